@@ -1,0 +1,137 @@
+"""Starting labels from k-means on the columns of the modularity matrix.
+
+A column ``b = a - (c / N) r`` is dense and as long as the matrix has rows, and so is each centre, which
+rules out handing vectors to a k-means library. Lloyd's algorithm needs only inner products, though. With
+``s = c / N`` and ``u = a . r``,
+
+    b . b' = a . a' - s u' - s' u + s s' (r . r)
+
+and summing ``a . a'`` over a cluster takes two sparse joins. Neither points nor centres are ever built.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+from contextlib import closing
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from warpweft.functions.labels import DEFAULT_SEED, require_clusters, seeded_fraction
+from warpweft.functions.numeric import double_array, long_array, sum_or_zero, zeros
+from warpweft.matrix import SparseMatrix
+from warpweft.operators.algebra import grand_total
+from warpweft.operators.modularity import require_centrable
+from warpweft.operators.vectors import sum_by_position
+from warpweft.storage import Scratch, checkpoint, persisted
+
+log = logging.getLogger(__name__)
+
+# Columns are told apart by their inner product with a vector of pseudo-random whole numbers below this.
+_PROBE_RANGE = 4093
+
+
+def kmeans_col_labels(
+    matrix: SparseMatrix,
+    k: int,
+    *,
+    center: bool = True,
+    max_iterations: int = 30,
+    runs: int = 1,
+    tolerance: float = 0.005,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """``(id, label, sq_distance)``: each column's cluster and its squared distance to that cluster's mean.
+
+    A run stops once at most the share ``tolerance`` of the columns is nearer to another cluster's mean.
+    Of several ``runs``, the one with the smallest summed distance is kept.
+    """
+    require_clusters(k)
+    if max_iterations < 1 or runs < 1:
+        raise ValueError("k-means needs at least one run of at least one iteration")
+    with persisted(matrix.cells) as cells, closing(Scratch(matrix.spark, "kmeans")) as scratch:
+        space = _ColumnSpace(matrix, cells, k, center, scratch)
+        results = [_lloyd(space, seed + run, max_iterations, tolerance) for run in range(runs)]
+    return results[0] if runs == 1 else min(results, key=lambda labels: grand_total(labels, "sq_distance"))
+
+
+def _lloyd(space: _ColumnSpace, seed: int, max_iterations: int, tolerance: float) -> DataFrame:
+    nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
+    points = space.first_centres(seed)
+    for iteration in range(max_iterations + 1):
+        measured = space.with_distances(points)
+        moving = measured.where(~F.col("label").eqNullSafe(nearest)).count()
+        log.info("k-means iteration %d: %d columns are nearer to another mean", iteration, moving)
+        if moving == 0 or (iteration > 0 and moving <= tolerance * space.size):
+            break
+        points = measured.withColumn("label", nearest).drop("distances")
+    own = F.greatest(F.col("distances")[F.col("label")], F.lit(0.0))
+    return checkpoint(measured.select("id", "label", own.alias("sq_distance")))
+
+
+class _ColumnSpace:
+    """The columns as points ``(id, share, pull, norm)``, which are ``s``, ``u`` and ``b . b``."""
+
+    def __init__(self, matrix: SparseMatrix, cells: DataFrame, k: int, center: bool, scratch: Scratch):
+        self._matrix, self._cells, self._k, self._scratch = matrix, cells, k, scratch
+        self.size = matrix.cols.size
+
+        row_sums = cells.groupBy(F.col("i").alias("id")).agg(F.sum("v").alias("r"))
+        sums = matrix.rows.join(cells, "i", row_sums).groupBy(F.col("j").alias("id"))
+        sums = sums.agg(
+            F.expr("sum(v) AS total"),
+            F.expr("sum(v * r) AS pull"),
+            F.expr("sum(v * v) AS squares"),
+            F.expr(f"sum(v * pmod(xxhash64(i), {_PROBE_RANGE})) AS probe"),
+        )
+        sums = checkpoint(matrix.cols.complete(sums).fillna(0.0, ["total", "pull", "squares", "probe"]))
+        total, self._r_norm, r_probe = sums.agg(*map(sum_or_zero, ["total", "pull", "probe"])).first()
+
+        share, probe = F.lit(0.0), F.col("probe")
+        if center:
+            require_centrable(total)
+            share, probe = F.col("total") / total, total * probe - F.col("total") * r_probe
+        norm = self._inner(F.col("squares"), F.col("share"), F.col("pull"))
+        self._points = sums.withColumns({"share": share, "probe": probe}).withColumn("norm", norm)
+
+    def _inner(self, raw: Column, other_share: Column, other_pull: Column) -> Column:
+        """Centre ``raw``, a column's inner product with another column or with a sum of columns."""
+        return raw - F.col("pull") * other_share - F.col("share") * (other_pull - other_share * self._r_norm)
+
+    def first_centres(self, seed: int) -> DataFrame:
+        """Label up to k different columns, drawn with probability proportional to their squared length."""
+        distinct = self._points.groupBy("probe", F.col("norm").cast("float").alias("norm"))
+        distinct = distinct.agg(F.min("id").alias("id"))
+        priority = F.col("norm") / -F.log(seeded_fraction(seed, "id"))
+        chosen = [point.id for point in distinct.orderBy(priority.desc(), "id").take(self._k)]
+        place = F.array_position(long_array(chosen), F.col("id"))
+        return self._points.select("id", "share", "pull", "norm", F.when(place > 0, place - 1).cast("int").alias("label"))
+
+    def with_distances(self, points: DataFrame) -> DataFrame:
+        """Add ``distances``: the squared distance to each cluster's mean, infinite if it is empty."""
+        k = self._k
+        products = self._products_with_clusters(points.select("id", "label").dropna())
+        measured = points.join(products, "id", "left").withColumn("raw", F.coalesce("raw", zeros(k)))
+        measured = self._scratch.replace("points", measured)
+
+        sizes, shares, pulls, norms = [1.0] * k, [0.0] * k, [0.0] * k, [math.inf] * k
+        clusters = measured.dropna(subset="label").groupBy("label")
+        clusters = clusters.agg(F.count("*"), F.sum("share"), F.sum("pull"), F.expr("sum(raw[label])"))
+        for g, size, share, pull, raw in clusters.collect():
+            sizes[g], shares[g], pulls[g] = size, share, pull
+            norms[g] = (raw - 2 * share * pull + share * share * self._r_norm) / size**2
+        sizes, shares, pulls, norms = map(double_array, (sizes, shares, pulls, norms))
+
+        def distance(raw: Column, g: Column) -> Column:
+            return F.col("norm") - 2 * self._inner(raw, shares[g], pulls[g]) / sizes[g] + norms[g]
+
+        return measured.withColumn("distances", F.transform("raw", distance)).drop("raw")
+
+    def _products_with_clusters(self, labels: DataFrame) -> DataFrame:
+        """``(id, raw)``: each column's uncentred inner product with the sum of each cluster's columns."""
+        rows, cols, k = self._matrix.rows, self._matrix.cols, self._k
+        sums = sum_by_position(cols.join(self._cells, "j", labels), ["i"], "label", k).selectExpr("i AS id", "vec")
+        products = ", ".join(f"sum(v * vec[{g}])" for g in range(k))
+        paired = rows.join(self._cells, "i", sums, payload_bytes=16 + 8 * k)
+        return paired.groupBy(F.col("j").alias("id")).agg(F.expr(f"array({products})").alias("raw"))
