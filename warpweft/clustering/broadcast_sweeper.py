@@ -24,7 +24,7 @@ from warpweft.operators.joins import CENSUS_FRACTION, fits_broadcast
 # A task's share of the work: entries per strip, and cells in its dense table of weights per cluster.
 MAX_STRIP_ENTRIES = 2_000_000
 _MIN_STRIP_ENTRIES = 25_000
-_MAX_TABLE_CELLS = 4_000_000
+MAX_TABLE_CELLS = 4_000_000
 _MIN_TABLE_CELLS = 100_000
 
 # Held per column: its id and sum, and for each run two labels, a score and the sum in transit.
@@ -56,7 +56,7 @@ class BroadcastSweeper:
         self._scores = np.zeros(self._labels.shape)
 
         table_cells = self._labels.size * problem.max_k
-        self._n_buckets = self._task_count(table_cells, _MIN_TABLE_CELLS, _MAX_TABLE_CELLS)
+        self._n_buckets = self._task_count(table_cells, _MIN_TABLE_CELLS, MAX_TABLE_CELLS)
         self._strips = self._pack().persist()
         self._resources.callback(self._strips.unpersist)
 
@@ -71,7 +71,9 @@ class BroadcastSweeper:
         self._seen_by_rows = self._labels, self.col_masses
 
     def sweep(self, active: np.ndarray) -> SweepSums:
-        labels, scores = self._labels.copy(), self._scores.copy()
+        # A matrix without rows has no strips and so no results; its columns keep these tie labels.
+        labels = np.array([np.full(len(self._col_ids), self._problem.tie.label(k), np.int32) for k in self._problem.ks])
+        scores = np.zeros_like(self._scores)
         row_masses = np.zeros_like(self.col_masses)
         after_rows, after_cols = np.zeros(active.shape), np.zeros(active.shape)
         for result in self._label_buckets(np.flatnonzero(active.any(axis=1)).tolist()):
@@ -134,7 +136,7 @@ class BroadcastSweeper:
         entries = matrix.cells if longest_row > MAX_STRIP_ENTRIES / 2 else matrix.stored
         n_strips = max(
             self._task_count(n_entries, _MIN_STRIP_ENTRIES, MAX_STRIP_ENTRIES),
-            math.ceil(n_rows * self._problem.max_k / _MAX_TABLE_CELLS),
+            math.ceil(n_rows * self._problem.max_k / MAX_TABLE_CELLS),
         )
         ids, parts, n_buckets = self._shared_ids, self._problem.parts, self._n_buckets
         by_row = entries.unionByName(declared_rows).repartition(n_strips, "i")
@@ -159,9 +161,9 @@ class BroadcastSweeper:
 
     def _rules(self, runs: list[int], col_masses: np.ndarray) -> strips.Rules:
         problem = self._problem
-        scale, masses = problem.scoring_terms(self.totals, col_masses)
+        scale, signs = problem.scoring_terms(self.totals)
         ks = {run: problem.ks[run] for run in runs}
-        return strips.Rules(ks, problem.max_k, problem.tie is Tie.LAST, self._n_buckets, scale, masses)
+        return strips.Rules(ks, problem.max_k, problem.tie is Tie.LAST, self._n_buckets, scale, signs, col_masses)
 
     def _masses(self) -> np.ndarray:
         parts, width = self._problem.parts, self._problem.max_k + 1

@@ -37,11 +37,11 @@ class Problem:
     def max_k(self) -> int:
         return max(self.ks)
 
-    def scoring_terms(self, totals: np.ndarray, masses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ``scale`` per part and the ``masses`` that score a cluster as ``scale * S - r * mass``."""
+    def scoring_terms(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per part, the ``scale`` and ``sign`` that score a cluster as ``scale * S - r * sign * mass``."""
         if not self.center:
-            return np.ones_like(totals), np.zeros_like(masses)
-        return np.where(totals == 0, 1.0, np.abs(totals)), masses * np.sign(totals)[:, None]
+            return np.ones_like(totals), np.zeros_like(totals)
+        return np.where(totals == 0, 1.0, np.abs(totals)), np.sign(totals)
 
 
 class SweepSums(NamedTuple):

@@ -105,7 +105,8 @@ class ShuffleSweeper:
         sums = received.groupBy("fit", F.col("target").alias("id"), "label").agg(F.sum("v").alias("v"))
         weights = sum_by_position(sums.repartition("fit", "id"), ["fit", "id"], "label", problem.max_k)
 
-        scale, masses = problem.scoring_terms(self.totals, masses)
+        scale, signs = problem.scoring_terms(self.totals)
+        masses = masses * signs[:, None]
         terms = [(fit, scale[fit % problem.parts], masses[divmod(fit, problem.parts)]) for fit in fits]
         terms = small_table(self._spark, terms, "fit int, scale double, masses array<double>")
         weights = lookup(weights, terms, "fit", max_rows=len(fits), payload_bytes=8 * problem.max_k, hot=lambda: fits)

@@ -53,6 +53,7 @@ class Rules(NamedTuple):
     last_wins: bool
     n_buckets: int
     scale: np.ndarray
+    signs: np.ndarray
     col_masses: np.ndarray
 
 
@@ -86,7 +87,7 @@ def _choose(
     """The best cluster, its score and the total for each line of a table of weights per cluster."""
     if len(rules.scale) == 1:
         parts = np.zeros(1, np.int32)
-    totals = weights.sum(axis=1)
+    totals, masses = weights.sum(axis=1), masses * rules.signs[:, None]
     scaled = weights[:, :k] * rules.scale[parts, None] - totals[:, None] * masses[parts, :k]
     labels = k - 1 - scaled[:, ::-1].argmax(axis=1) if rules.last_wins else scaled.argmax(axis=1)
     return labels, scaled[np.arange(len(labels)), labels] / rules.scale[parts], totals

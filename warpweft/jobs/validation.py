@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from warpweft.sources.matrix_text import CheckedLines, check_named_lines
+from warpweft.sources.matrix_text import CheckedLines, DeclaredShapes
 from warpweft.storage import persisted, require_absent, write_table
 
 
@@ -21,7 +21,7 @@ class Validation(NamedTuple):
 def validate_lines(lines: DataFrame, declarations: DataFrame, results_path: str) -> Validation:
     """Split ``(matrix, line)`` rows into typed entries and a quarantine, and count both, in a new folder."""
     require_absent(lines.sparkSession, results_path)
-    with persisted(check_named_lines(lines, declarations).frame) as frame:
+    with persisted(DeclaredShapes(declarations).check(lines).frame) as frame:
         checked = CheckedLines(frame)
         return Validation(
             write_table(checked.accepted, f"{results_path}/entries"),

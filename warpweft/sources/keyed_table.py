@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from warpweft.frames import small_table
 from warpweft.operators.joins import is_small
-from warpweft.storage import Version, VersionedFolder, persisted
+from warpweft.storage import Version, VersionedFolder
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
@@ -66,15 +66,15 @@ class KeyedTable:
                 self.read().write.parquet(path)
 
     def merge(self, version: int, rows: DataFrame, combine: Transform, delete_if: Column | None = None) -> None:
-        """Upsert what ``combine`` makes of ``rows`` together with the stored rows that share a key."""
+        """Upsert what ``combine`` makes of ``rows`` together with the stored rows that share a key.
+
+        ``rows`` is read several times, so it should be cheap to read.
+        """
         if self.has_version(version):
             return
-        if not (live := self._live_versions()):
-            self.upsert(version, combine(rows), delete_if)
-            return
-        with persisted(rows):
-            present = self._rows_for(rows, live).select(*rows.columns)
-            self.upsert(version, combine(rows.unionByName(present)), delete_if)
+        if live := self._live_versions():
+            rows = rows.unionByName(self._rows_for(rows, live).select(*rows.columns))
+        self.upsert(version, combine(rows), delete_if)
 
     def add(
         self, version: int, amounts: DataFrame, derive: Transform | None = None, delete_if: Column | None = None

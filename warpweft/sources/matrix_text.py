@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from warpweft.functions.numeric import is_finite
 from warpweft.functions.text import parse_decimal, parse_index
 from warpweft.operators.joins import lookup
-from warpweft.storage import require_absent
+from warpweft.storage import checkpoint, require_absent
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -65,13 +65,19 @@ def shapes_in_force(declarations: DataFrame) -> DataFrame:
     return declarations.groupBy("matrix").agg(F.max("n_rows").alias("n_rows"), F.max("n_cols").alias("n_cols"))
 
 
-def check_named_lines(lines: DataFrame, declarations: DataFrame) -> CheckedLines:
-    """Check ``(matrix, line)`` rows of several matrices, each against its own declared shape."""
-    shapes = shapes_in_force(declarations)
-    n_shapes, name_bytes = shapes.selectExpr("count(*)", "coalesce(max(octet_length(matrix)), 0)").first()
-    shaped = lookup(lines, shapes, "matrix", "left", max_rows=n_shapes, payload_bytes=name_bytes)
-    checked = check_lines(shaped, (F.col("n_rows"), F.col("n_cols")))
-    return CheckedLines(checked.frame.select(*lines.columns, "i", "j", "v", "reason"))
+class DeclaredShapes:
+    """The shapes of several named matrices, from a table of ``(matrix, n_rows, n_cols)`` declarations."""
+
+    def __init__(self, declarations: DataFrame):
+        self._shapes = checkpoint(shapes_in_force(declarations))
+        sizes = self._shapes.selectExpr("count(*)", "coalesce(max(octet_length(matrix)), 0)")
+        self._count, self._name_bytes = sizes.first()
+
+    def check(self, lines: DataFrame) -> CheckedLines:
+        """Check ``(matrix, line)`` rows, each against its own matrix. Without a shape nothing is inside."""
+        shaped = lookup(lines, self._shapes, "matrix", "left", max_rows=self._count, payload_bytes=self._name_bytes)
+        checked = check_lines(shaped, (F.col("n_rows"), F.col("n_cols")))
+        return CheckedLines(checked.frame.select(*lines.columns, "i", "j", "v", "reason"))
 
 
 def read_entries(spark: SparkSession, path: str, shape: tuple[int, int] | None = None) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warpweft.matrix import SparseMatrix
-from warpweft.sources.matrix_text import CheckedLines, check_named_lines
-from warpweft.storage import persisted
+from warpweft.sources.matrix_text import DeclaredShapes
 from warpweft.streaming.job import CountUpdateStream, TableStream
 
 
@@ -25,10 +24,8 @@ class MatrixUpserts(CountUpdateStream):
         super().__init__(home, matrix.rows.ids, matrix.cols.ids)
         self.table.initialise(matrix.cells)
 
-    def merge(self, batch: DataFrame, version: int) -> None:
-        with persisted(self.checked(batch)) as updates:
-            self.set_aside(updates.where("NOT usable").select(*self.feed_columns), version)
-            self.table.add(version, updates.where("usable").select("i", "j", "v"), delete_if=F.col("v") == 0)
+    def merge(self, accepted: DataFrame, version: int) -> None:
+        self.table.add(version, accepted.select("i", "j", "v"), delete_if=F.col("v") == 0)
 
 
 class MatrixIngest(TableStream):
@@ -42,10 +39,10 @@ class MatrixIngest(TableStream):
 
     def __init__(self, home: str, declarations: DataFrame):
         super().__init__(declarations.sparkSession, home)
-        self._declarations = declarations
+        self._shapes = DeclaredShapes(declarations)
 
-    def merge(self, batch: DataFrame, version: int) -> None:
-        with persisted(check_named_lines(batch, self._declarations).frame) as frame:
-            lines = CheckedLines(frame)
-            self.set_aside(lines.rejected, version)
-            self.table.add(version, lines.accepted.selectExpr(*self.keys, "v", "1L AS n_lines"))
+    def check(self, batch: DataFrame) -> DataFrame:
+        return self._shapes.check(batch).frame.selectExpr("*", "reason IS NULL AS usable")
+
+    def merge(self, accepted: DataFrame, version: int) -> None:
+        self.table.add(version, accepted.selectExpr(*self.keys, "v", "1L AS n_lines"))

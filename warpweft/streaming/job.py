@@ -14,16 +14,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from warpweft.functions.numeric import is_finite
 from warpweft.operators.joins import hot_keys, lookup
+from warpweft.session import session_settings
 from warpweft.sources.keyed_table import KeyedTable
-from warpweft.storage import VersionedFolder, persisted
+from warpweft.storage import VersionedFolder, exists, persisted
+
+_ACCEPTED, _QUARANTINED = "accepted", "quarantined"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class TableStream(ABC):
-    """A stream that maintains one keyed table. Table, checkpoint and quarantine all live under ``home``.
+    """A stream that maintains one keyed table under ``home``. A restart is a new object on the same home.
 
-    Micro-batch ``n`` becomes version ``n + 1`` of the table. After a crash Spark replays the last batch
-    under the same number, and the table ignores a version it already has, so nothing is lost or doubled.
-    A restart is a new object on the same ``home``.
+    Each micro-batch is checked once and landed in ``journal``, in the folders ``status=accepted`` and
+    ``status=quarantined``. Its accepted rows then become the next version of ``table``. After a crash
+    Spark replays the last batch under the same number, and neither step is done twice.
     """
 
     schema: str
@@ -33,55 +38,73 @@ class TableStream(ABC):
         self.spark = spark
         self.table = KeyedTable(spark, f"{home}/table", self.schema, self.keys)
         self._checkpoint = f"{home}/checkpoint"
-        self._quarantine = VersionedFolder(spark, f"{home}/quarantine")
-
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow ``feed`` with a batch every ``interval``, or, without one, until it is drained."""
+        self._journal = VersionedFolder(spark, f"{home}/journal")
+
+    def start(
+        self, feed: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Follow ``feed`` with a batch every ``interval``, or, without one, until it is drained.
+
+        The first start fixes the number of ``state_partitions``; it defaults to the shuffle partitions.
+        """
+        settings = {_STATE_STORE: _ROCKSDB, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(feed).writeStream.foreachBatch(self._handle).trigger(**trigger)
-        return writer.option("checkpointLocation", self._checkpoint).start()
+        with session_settings(feed.sparkSession, settings):
+            return writer.option("checkpointLocation", self._checkpoint).start()
 
-    def catch_up(self, feed: DataFrame) -> None:
+    def catch_up(self, feed: DataFrame, state_partitions: int | None = None) -> None:
         """Process what has arrived since the last run, then stop."""
-        self.start(feed).awaitTermination()
+        self.start(feed, state_partitions=state_partitions).awaitTermination()
 
     def result(self) -> DataFrame:
         return self.table.read()
 
     def quarantined(self) -> DataFrame | None:
-        """The rows that were set aside; ``None`` before the first batch that checks for any."""
-        paths = [version.path for version in self._quarantine.newest_first()]
+        """The rows that were set aside; ``None`` if there are none."""
+        paths = [f"{batch.path}/status={_QUARANTINED}" for batch in self._journal.newest_first()]
+        paths = [path for path in paths if exists(self.spark, path)]
         return self.spark.read.parquet(*paths) if paths else None
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        """The streaming part of the job, ahead of ``merge``."""
+        """The streaming part of the job."""
         return feed
 
     @abstractmethod
-    def merge(self, batch: DataFrame, version: int) -> None:
-        """Write one micro-batch to the table as ``version``."""
+    def check(self, batch: DataFrame) -> DataFrame:
+        """The rows of a micro-batch with a boolean column ``usable``; null counts as false."""
 
-    def set_aside(self, rows: DataFrame, version: int) -> None:
-        """Quarantine a batch's unusable rows. Call it before the table is written."""
-        latest = self._quarantine.latest()
-        if latest is None or latest.number < version:
-            with self._quarantine.commit(version, "rows") as path:
-                rows.write.parquet(path)
+    @abstractmethod
+    def merge(self, accepted: DataFrame, version: int) -> None:
+        """Write the usable rows of a micro-batch to the table as ``version``."""
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
         with persisted(batch):
-            # Stateful operators commit only once every partition has been read, even in a replay.
-            batch.count()
-            if not self.table.has_version(batch_id + 1):
-                self.merge(batch, batch_id + 1)
+            checked = self.check(batch)
+            landed = self._journal.latest()
+            if landed and landed.number > version:
+                raise ValueError(f"{self._checkpoint} is older than the table that it feeds")
+            if landed and landed.number == version:
+                # Stateful operators commit only once every partition has been read, even in a replay.
+                batch.count()
+                path = landed.path
+            else:
+                status = F.when(F.col("usable"), _ACCEPTED).otherwise(_QUARANTINED)
+                with self._journal.commit(version, "batch") as path:
+                    checked.withColumn("status", status).drop("usable").write.partitionBy("status").parquet(path)
+        if exists(self.spark, accepted := f"{path}/status={_ACCEPTED}"):
+            self.merge(self.spark.read.schema(checked.drop("usable").schema).parquet(accepted), version)
 
 
 def once_per_update(feed: DataFrame) -> DataFrame:
     """Let each ``update_id`` through once, however late its copies come.
 
-    That needs every id kept as state, since a watermark would drop late updates or let late copies count
-    twice; use the RocksDB state store for long feeds. Streaming deduplication has no map-side step, so
-    copies are thinned within each Arrow batch first, or a flood of them would all go to one task.
+    That needs every id kept as state, on disk in RocksDB: a watermark would drop late updates or let late
+    copies count twice. Streaming deduplication has no map-side step, so copies are first thinned within
+    each Arrow batch, or a flood of them would all go to one task.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,6 +118,7 @@ class CountUpdateStream(TableStream):
     """A stream of count updates ``(update_id, i, j, v)`` to a matrix with fixed rows and columns.
 
     ``rows`` and ``cols`` list those, one row per ``id``. Their other columns are joined to each update.
+    An update is usable if its value is finite and its row and column are listed.
     """
 
     feed_columns = ("update_id", "i", "j", "v")
@@ -106,11 +130,10 @@ class CountUpdateStream(TableStream):
     def prepare(self, feed: DataFrame) -> DataFrame:
         return once_per_update(feed.select(*self.feed_columns))
 
-    def checked(self, batch: DataFrame) -> DataFrame:
-        """The batch with ``usable``: whether the value is finite and the row and column are listed."""
-        updates = batch
+    def check(self, batch: DataFrame) -> DataFrame:
+        updates, columns = batch, batch.columns
         for key, table, size in self._listings:
-            listed = table.withColumnRenamed("id", key).withColumn(f"_has_{key}", F.lit(True))
+            listed = table.withColumnRenamed("id", key).selectExpr("*", f"true AS _has_{key}")
             updates = lookup(updates, listed, key, "left", max_rows=size, hot=partial(hot_keys, batch, key))
-        usable = (is_finite("v") & F.col("_has_i") & F.col("_has_j")).eqNullSafe(True)
-        return updates.withColumn("usable", usable).drop("_has_i", "_has_j")
+            columns += [name for name in table.columns if name != "id"]
+        return updates.select(*columns, (is_finite("v") & F.expr("_has_i AND _has_j")).alias("usable"))

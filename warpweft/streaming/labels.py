@@ -25,9 +25,11 @@ class LabelCorrections(TableStream):
     def prepare(self, feed: DataFrame) -> DataFrame:
         return once_per_update(feed.select("update_id", "id", "label", "event_ts"))
 
-    def merge(self, batch: DataFrame, version: int) -> None:
-        self.set_aside(batch.where(~self._usable), version)
-        self.table.merge(version, batch.where(self._usable).selectExpr("*", "1L AS n_updates"), _latest)
+    def check(self, batch: DataFrame) -> DataFrame:
+        return batch.withColumn("usable", self._usable)
+
+    def merge(self, accepted: DataFrame, version: int) -> None:
+        self.table.merge(version, accepted.selectExpr("*", "1L AS n_updates"), _latest)
 
 
 def _latest(corrections: DataFrame) -> DataFrame:

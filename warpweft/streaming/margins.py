@@ -21,7 +21,6 @@ class Margins(CountUpdateStream):
         sums = stack_sides(row=row_sums(matrix), col=col_sums(matrix))
         self.table.initialise(sums.selectExpr("*", "0L AS n_updates"))
 
-    def merge(self, batch: DataFrame, version: int) -> None:
-        updates = self.checked(batch).where("usable")
+    def merge(self, accepted: DataFrame, version: int) -> None:
         both_sides = "stack(2, 'row', i, 'col', j) AS (side, id)"
-        self.table.add(version, updates.selectExpr(both_sides, "v AS total", "1L AS n_updates"))
+        self.table.add(version, accepted.selectExpr(both_sides, "v AS total", "1L AS n_updates"))

@@ -40,9 +40,8 @@ class RowAssignments(CountUpdateStream):
         super().__init__(home, matrix.rows.ids, matrix.cols.complete(labels))
         self._scorer = Scorer.from_columns(col_sums(matrix).join(labels, "id", "left"), k)
 
-    def merge(self, batch: DataFrame, version: int) -> None:
-        updates = self.checked(batch).where("usable")
-        amounts = updates.selectExpr("i", "v AS weight", *_split_by_cluster(self._sums, "label"))
+    def merge(self, accepted: DataFrame, version: int) -> None:
+        amounts = accepted.selectExpr("i", "v AS weight", *_split_by_cluster(self._sums, "label"))
         self.table.add(version, amounts, derive=self._label)
 
     def _label(self, sums: DataFrame) -> DataFrame:
@@ -55,7 +54,7 @@ class RowAssignments(CountUpdateStream):
 class DailyModularity(CountUpdateStream):
     """The modularity of fixed labels on each UTC day's updates. A falling value says a refit is due.
 
-    ``row_labels`` and ``col_labels`` list every row and column. Updates without ``event_ts`` are dropped.
+    ``row_labels`` and ``col_labels`` list every row and column. Updates without ``event_ts`` are set aside.
     """
 
     keys = ("event_day",)
@@ -67,9 +66,11 @@ class DailyModularity(CountUpdateStream):
         self.schema += "".join(f", {name} double" for name in self._row_sums + self._col_sums)
         super().__init__(home, valid_labels(row_labels, k, "row_label"), valid_labels(col_labels, k, "col_label"))
 
-    def merge(self, batch: DataFrame, version: int) -> None:
-        updates = self.checked(batch).where("usable AND event_ts IS NOT NULL")
-        amounts = updates.selectExpr(
+    def check(self, batch: DataFrame) -> DataFrame:
+        return super().check(batch).withColumn("usable", F.expr("usable AND event_ts IS NOT NULL"))
+
+    def merge(self, accepted: DataFrame, version: int) -> None:
+        amounts = accepted.selectExpr(
             # Counting from the epoch keeps the day independent of the session's time zone.
             "date_from_unix_date(int(floor(unix_seconds(event_ts) / 86400))) AS event_day",
             "1L AS n_updates",
