@@ -29,6 +29,12 @@ def no_broadcast(spark):
         yield
 
 
+@pytest.fixture(params=["broadcast", "unbroadcast"])
+def either_budget(request):
+    if request.param == "unbroadcast":
+        request.getfixturevalue("no_broadcast")
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -41,6 +47,12 @@ def odd_tables(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(params=["sample_tables", "odd_tables"])
+def folder(request):
+    """Each folder of tables, with the usual broadcast budget."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(params=["sample", "odd-unbroadcast"])
 def tables(request):
     """A folder of tables: the sample as it would normally run, then odd rows on the large-table paths."""

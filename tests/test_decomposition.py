@@ -3,6 +3,7 @@ import pytest
 
 from tests.support.compare import fetch, rows_of
 from tests.support.dense import Dense, doc_term
+from warpweft.decomposition import gram
 from warpweft.decomposition.narrow import principal_components
 from warpweft.decomposition.wide import wide_principal_components
 from warpweft.frames import small_table
@@ -62,15 +63,13 @@ def assert_leading_components(dense, result, count):
     np.testing.assert_allclose(variances[:, 0], np.linalg.eigvalsh(covariance)[::-1][:count], rtol=0.05, atol=1e-9)
 
 
-@pytest.mark.parametrize("folder", ["sample_tables", "odd_tables"])
-def test_wide_components(spark, request, folder):
-    folder = request.getfixturevalue(folder)
+def test_wide_components(spark, folder):
     dense = doc_term(folder)
     assert_leading_components(dense, summaries.wide_principal_components(spark, folder), min(100, len(dense.cols)))
 
 
 @pytest.mark.parametrize(
-    ("values", "strip_cells"),
+    ("values", "strip_entries"),
     [
         (np.random.default_rng(1).poisson(1.0, (4, 40)), 1000),
         (np.zeros((3, 12)), 1000),
@@ -78,7 +77,8 @@ def test_wide_components(spark, request, folder):
     ],
     ids=["low-rank", "all-zero", "rows-longer-than-a-strip"],
 )
-def test_wide_components_of_awkward_matrices(spark, values, strip_cells):
+def test_wide_components_of_awkward_matrices(spark, monkeypatch, values, strip_entries):
+    monkeypatch.setattr(gram, "MAX_STRIP_ENTRIES", strip_entries)
     dense = Dense.of(values)
-    result = wide_principal_components(dense.to_spark(spark), 8, strip_cells=strip_cells)
+    result = wide_principal_components(dense.to_spark(spark), 8)
     assert_leading_components(dense, result.withColumnRenamed("id", "j"), 8)

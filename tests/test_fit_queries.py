@@ -15,11 +15,6 @@ from warpweft.plans import fits, graphs
 UPDATES = "(SELECT DISTINCT update_id, i, j, v FROM count_updates)"
 
 
-@pytest.fixture(params=["sample_tables", "odd_tables"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 def given_fit(folder, **rules):
     return doc_term(folder).fit(term_start(folder), 20, **rules)
 

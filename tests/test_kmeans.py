@@ -18,14 +18,12 @@ def assert_is_kmeans(dense, result, center=True):
     return labels
 
 
-@pytest.mark.parametrize("folder", ["sample_tables", "odd_tables"])
-def test_term_clusters(spark, request, folder):
-    folder = request.getfixturevalue(folder)
-    labels = assert_is_kmeans(doc_term(folder), fits.kmeans_col_labels(spark, folder))
+def test_term_clusters(spark, tables):
+    labels = assert_is_kmeans(doc_term(tables), fits.kmeans_col_labels(spark, tables))
     assert len(set(labels.values())) >= 10
 
 
-def test_equal_columns_share_a_label_and_distinct_ones_do_not(spark, no_broadcast):
+def test_equal_columns_share_a_label_and_distinct_ones_do_not(spark, either_budget):
     kinds = [0, 1, 0, 2, 1, 0, 3, 3]
     dense = Dense.of(np.array([[4, 0, 0], [0, 4, 0], [0, 0, 4], [0, 0, 0]])[kinds].T)
     labels = assert_is_kmeans(dense, kmeans_col_labels(dense.to_spark(spark), 6))

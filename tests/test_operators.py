@@ -50,9 +50,7 @@ def test_vectors_unpack_to_the_same_matrix(spark):
     assert (as_array(vectors.entries_from_sparse(vectors.sparse_rows(matrix.cells)), SIGNED.a.shape) == SIGNED.a).all()
 
 
-@pytest.mark.parametrize("budget", ["spark", "no_broadcast"])
-def test_product_with_a_narrow_operand(spark, request, budget):
-    request.getfixturevalue(budget)
+def test_product_with_a_narrow_operand(spark, either_budget):
     left = Dense.of(np.vstack([SIGNED.a.T, np.eye(9)[[4]]]))
     right = Dense.of(SIGNED.a[:, :3])
     expected = [(i, row) for i, row in enumerate((left.a @ right.a).tolist()) if left.a[i].any()]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import plan_of, rows_of
 from tests.support.dense import Dense, by_side, labelling
 from warpweft import FitSettings, SparseMatrix, fit
-from warpweft.clustering import broadcast_sweeper
+from warpweft.clustering import strips
 from warpweft.operators.joins import hot_keys, join_many, lookup
 from warpweft.operators.numbering import number_rows
 from warpweft.plans import matrices
@@ -55,11 +55,9 @@ def test_a_join_with_hot_keys_on_both_sides_keeps_every_pair(spark, skewed, no_b
     assert largest_share(joined) < largest_share(left.join(right, "t"))
 
 
-@pytest.mark.parametrize("budget", ["spark", "no_broadcast"])
-def test_a_fit_with_a_hot_cell_over_many_tasks(spark, request, monkeypatch, skewed, budget):
-    request.getfixturevalue(budget)
-    monkeypatch.setattr(broadcast_sweeper, "MAX_STRIP_ENTRIES", 20_000)
-    monkeypatch.setattr(broadcast_sweeper, "MAX_TABLE_CELLS", 250)
+def test_a_fit_with_a_hot_cell_over_many_tasks(spark, monkeypatch, skewed, either_budget):
+    monkeypatch.setattr(strips, "MAX_STRIP_ENTRIES", 20_000)
+    monkeypatch.setattr(strips, "MAX_TABLE_CELLS", 250)
     dense = Dense.from_entries(skewed.groupBy("i", "j").sum("v").collect(), range(300), range(200))
     start = dict(enumerate(np.random.default_rng(0).integers(4, size=200).tolist()))
     model = fit(SparseMatrix.shaped(skewed, 300, 200), FitSettings(4, max_iterations=1), labelling(spark, start))

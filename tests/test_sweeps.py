@@ -61,9 +61,7 @@ def test_fit_equals_brute_force(spark, values, start, k, center, graph):
     assert float(model.progress.final_criterion) == pytest.approx(expected.final_criterion)
 
 
-@pytest.mark.parametrize("budget", ["spark", "no_broadcast"])
-def test_negative_total_empty_lines_and_lowest_ties(spark, request, budget):
-    request.getfixturevalue(budget)
+def test_negative_total_empty_lines_and_lowest_ties(spark, either_budget):
     dense = Dense.of([[-3, 0, 1, 0], [0, 0, 0, 0], [1, 0, -4, -1], [2, 0, -2, 0]])
     start = {0: 2, 2: 1, 3: 7}
     model = fit(dense.to_spark(spark), FitSettings(3, method="graph"), labelling(spark, start))

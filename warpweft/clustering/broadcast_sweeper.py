@@ -1,36 +1,40 @@
 """Sweeps for matrices whose column labels fit the broadcast budget. The number of rows is unlimited.
 
-The entries are shuffled by row once and cached as strips. A sweep is then one pass over the strips and
-one shuffle of partial column sums. Row labels never leave the task that computes them.
+A whole sweep is one pass over the cached row strips and one shuffle. Each strip labels its rows and sends
+on its columns' weight per row cluster; each bucket then labels its columns. Row labels never leave the
+task that computes them.
 """
 
 from __future__ import annotations
 
-import math
-from contextlib import ExitStack
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from warpweft.clustering import strips
 from warpweft.clustering.problem import Problem, SweepSums
+from warpweft.clustering.strips import Bucket, PartialSums, RowStrips, Strip, sum_by_cell
 from warpweft.functions.labels import Tie
-from warpweft.operators.joins import CENSUS_FRACTION, fits_broadcast
+from warpweft.operators.joins import fits_broadcast
+from warpweft.packing import Batches
 
-# A task's share of the work: entries per strip, and cells in its dense table of weights per cluster.
-MAX_STRIP_ENTRIES = 2_000_000
-_MIN_STRIP_ENTRIES = 25_000
-MAX_TABLE_CELLS = 4_000_000
-_MIN_TABLE_CELLS = 100_000
-
-# Held per column: its id and sum, and for each run two labels, a score and the sum in transit.
+# Held per column: its id and sum, and for each run its labels, a score and the sum in transit.
 _BYTES_PER_COLUMN = 16
 _BYTES_PER_COLUMN_AND_RUN = 24
 
+_BUCKET_RESULT = {
+    "labels": np.int32,
+    "scores": np.float64,
+    "totals": np.float64,
+    "row_masses": np.float64,
+    "within_after_rows": np.float64,
+    "within_after_cols": np.float64,
+}
+
 
 def columns_fit_broadcast(problem: Problem) -> bool:
     per_column = _BYTES_PER_COLUMN + _BYTES_PER_COLUMN_AND_RUN * problem.runs
@@ -38,139 +42,147 @@ def columns_fit_broadcast(problem: Problem) -> bool:
 
 
 class BroadcastSweeper:
-    """A ``Sweeper`` for problems that pass ``columns_fit_broadcast``."""
+    """A ``Sweeper`` for problems that pass ``columns_fit_broadcast``. Label ``max_k`` means no cluster."""
 
     def __init__(self, problem: Problem):
         self._problem = problem
-        self._spark = problem.matrix.spark
-        self._resources = ExitStack()
-
-    def prepare(self) -> None:
-        problem = self._problem
         starts = problem.starts.toArrow().sort_by("id")
         self._col_ids = starts["id"].to_numpy()
         self._col_parts = self._col_ids % problem.parts
-        self._shared_ids = self._broadcast(self._col_ids)
+        self._col_totals = np.zeros(len(self._col_ids))
         labels = pc.list_flatten(starts["labels"]).fill_null(problem.max_k).to_numpy()
-        self._labels = labels.reshape(-1, problem.runs).T.copy()
+        self._labels = np.ascontiguousarray(labels.reshape(-1, problem.runs).T, np.min_scalar_type(problem.max_k))
         self._scores = np.zeros(self._labels.shape)
+        self._strips = RowStrips(problem.matrix, self._col_ids, problem.max_k, problem.runs, problem.parts)
 
-        table_cells = self._labels.size * problem.max_k
-        self._n_buckets = self._task_count(table_cells, _MIN_TABLE_CELLS, MAX_TABLE_CELLS)
-        self._strips = self._pack().persist()
-        self._resources.callback(self._strips.unpersist)
+    def prepare(self) -> None:
+        labels, parts, max_k = self._strips.share(self._labels), self._problem.parts, self._problem.max_k
 
-        # The column sums come out of any sweep, so one is run for them alone. It also fills the cache.
-        self.totals = np.ones(problem.parts)
-        self.col_masses = np.zeros((problem.runs, problem.parts, problem.max_k))
-        self._col_totals = np.zeros(len(self._col_ids))
-        for result in self._label_buckets([0]):
-            self._col_totals[result.bucket :: self._n_buckets] = result.totals
-        self.totals = np.bincount(self._col_parts, self._col_totals, problem.parts)
-        self.col_masses = self._masses()
+        def masses_in(strip: Strip) -> np.ndarray:
+            col_parts = np.zeros(len(strip.col_positions), np.intp)
+            col_parts[strip.cols] = strip.per_entry(strip.row_parts)
+            return _masses(labels.value[:, strip.col_positions], col_parts, strip.col_sums(strip.values), parts, max_k)
+
+        masses = self._strips.total(masses_in, (self._problem.runs, parts, max_k + 1))
+        self.totals, self.col_masses = masses[0].sum(axis=1), masses[..., :-1]
         self._seen_by_rows = self._labels, self.col_masses
 
     def sweep(self, active: np.ndarray) -> SweepSums:
-        # A matrix without rows has no strips and so no results; its columns keep these tie labels.
-        labels = np.array([np.full(len(self._col_ids), self._problem.tie.label(k), np.int32) for k in self._problem.ks])
-        scores = np.zeros_like(self._scores)
-        row_masses = np.zeros_like(self.col_masses)
-        after_rows, after_cols = np.zeros(active.shape), np.zeros(active.shape)
-        for result in self._label_buckets(np.flatnonzero(active.any(axis=1)).tolist()):
-            bucket = result.run, slice(result.bucket, None, self._n_buckets)
-            labels[bucket], scores[bucket] = result.labels, result.scores
-            row_masses[result.run].flat = result.row_masses
-            after_rows[result.run] += result.within_after_rows
-            after_cols[result.run] += result.within_after_cols
-
-        live = active[:, self._col_parts]
-        moved = np.zeros_like(active)
-        moved_runs, moved_cols = np.nonzero(live & (labels != self._labels))
-        moved[moved_runs, self._col_parts[moved_cols]] = True
-
+        problem, live = self._problem, active[:, self._col_parts]
         seen_labels, seen_masses = self._seen_by_rows
         self._seen_by_rows = (
             np.where(live, self._labels, seen_labels),
             np.where(active[..., None], self.col_masses, seen_masses),
         )
-        self._labels = np.where(live, labels, self._labels)
-        self._scores = np.where(live, scores, self._scores)
-        self.col_masses = self._masses()
-        return SweepSums(row_masses, after_rows, after_cols, moved)
+        steps = self._steps(np.flatnonzero(active.any(axis=1)).tolist())
+        results = self._strips.reduce_by_column(steps.row_step, problem.max_k, steps.col_step, _BUCKET_RESULT)
+        steps.col_labels.unpersist()
+
+        # A matrix without rows has no strips and so no results; its columns keep these tie labels.
+        labels, scores = np.empty_like(self._labels), np.zeros_like(self._scores)
+        labels[:] = [[problem.tie.label(k)] for k in problem.ks]
+        sums = SweepSums(np.zeros_like(self.col_masses), *np.zeros((2, *active.shape)), np.zeros_like(active))
+        for result in results:
+            labels[result.run, result.positions] = result.labels
+            scores[result.run, result.positions] = result.scores
+            self._col_totals[result.positions] = result.totals
+            sums.row_masses[result.run].flat = result.row_masses
+            sums.within_after_rows[result.run] += result.within_after_rows
+            sums.within_after_cols[result.run] += result.within_after_cols
+
+        moved_runs, moved_cols = np.nonzero(live & (labels != self._labels))
+        sums.cols_moved[moved_runs, self._col_parts[moved_cols]] = True
+        self._labels, self._scores = np.where(live, labels, self._labels), np.where(live, scores, self._scores)
+        masses = _masses(self._labels, self._col_parts, self._col_totals, problem.parts, problem.max_k)
+        self.col_masses = masses[..., :-1]
+        return sums
 
     def row_labels(self, runs: list[int]) -> DataFrame:
-        labels, masses = self._seen_by_rows
-        shared, rules = self._broadcast(labels), self._rules(runs, masses)
-        return self._strips.mapInArrow(
-            lambda batches: strips.emit_row_labels(batches, shared.value, rules), strips.ROW_LABELS_SCHEMA
-        )
+        return self._strips.flat_map(self._steps(runs).row_labels, "run int, id long, label int, score double")
 
     def col_labels(self, runs: list[int]) -> DataFrame:
         columns = {
             "run": np.repeat(np.int32(runs), len(self._col_ids)),
             "id": np.tile(self._col_ids, len(runs)),
-            "label": self._labels[runs].ravel(),
+            "label": self._labels[runs].ravel().astype(np.int32),
             "score": self._scores[runs].ravel(),
             "total": np.tile(self._col_totals, len(runs)),
         }
-        return self._spark.createDataFrame(pa.table(columns))
+        return self._problem.matrix.spark.createDataFrame(pa.table(columns))
 
     def close(self) -> None:
-        self._resources.close()
-
-    def _task_count(self, work: float, least: int, most: int) -> int:
-        """Enough tasks that none gets over ``most``, and every core busy if each gets ``least``."""
-        cores = self._spark.sparkContext.defaultParallelism
-        return max(1, math.ceil(work / most), min(cores, math.ceil(work / least)))
-
-    def _pack(self) -> DataFrame:
-        matrix = self._problem.matrix
-        declared_rows = matrix.rows.ids.selectExpr("id AS i", "bigint(NULL) AS j", "0D AS v")
-        sampled = matrix.stored.unionByName(declared_rows).sample(CENSUS_FRACTION, seed=0)
-        per_row = sampled.groupBy("i").agg(F.count("j").alias("entries"), F.count("*").alias("all"))
-        census = per_row.selectExpr("sum(entries)", "sum(all - entries)", "max(entries)").first()
-        n_entries, n_rows, longest_row = ((count or 0) / CENSUS_FRACTION for count in census)
-
-        # Repeated cells do no harm unless they make one row too long for a strip. Once they are added
-        # up, a row has at most one entry per column, and the number of columns has been checked.
-        entries = matrix.cells if longest_row > MAX_STRIP_ENTRIES / 2 else matrix.stored
-        n_strips = max(
-            self._task_count(n_entries, _MIN_STRIP_ENTRIES, MAX_STRIP_ENTRIES),
-            math.ceil(n_rows * self._problem.max_k / MAX_TABLE_CELLS),
-        )
-        ids, parts, n_buckets = self._shared_ids, self._problem.parts, self._n_buckets
-        by_row = entries.unionByName(declared_rows).repartition(n_strips, "i")
-        return by_row.mapInArrow(
-            lambda batches: strips.pack(batches, ids.value, parts, n_buckets), strips.STRIPS.schema
-        )
-
-    def _label_buckets(self, runs: list[int]) -> list:
-        ids, labels = self._shared_ids, self._spark.sparkContext.broadcast(self._labels)
-        rules = self._rules(runs, self.col_masses)
-        partial_sums = self._strips.mapInArrow(
-            lambda batches: strips.row_step(batches, labels.value, rules), strips.PARTIAL_SUMS.schema
-        )
-        labelled = partial_sums.repartitionById(self._n_buckets, "bucket").mapInArrow(
-            lambda batches: strips.col_step(batches, ids.value, labels.value, rules),
-            strips.BUCKET_LABELS.schema,
-        )
-        try:
-            return list(strips.BUCKET_LABELS.decode(labelled.toArrow().to_batches()))
-        finally:
-            labels.destroy()
+        self._strips.close()
 
-    def _rules(self, runs: list[int], col_masses: np.ndarray) -> strips.Rules:
-        problem = self._problem
-        scale, signs = problem.scoring_terms(self.totals)
+    def _steps(self, runs: list[int]) -> _SweepSteps:
+        """The latest sweep of each fit, from the column labels that its rows saw."""
+        problem, (labels, masses) = self._problem, self._seen_by_rows
         ks = {run: problem.ks[run] for run in runs}
-        return strips.Rules(ks, problem.max_k, problem.tie is Tie.LAST, self._n_buckets, scale, signs, col_masses)
-
-    def _masses(self) -> np.ndarray:
-        parts, width = self._problem.parts, self._problem.max_k + 1
-        sums = [np.bincount(self._col_parts * width + run, self._col_totals, parts * width) for run in self._labels]
-        return np.array(sums, dtype=float).reshape(-1, parts, width)[..., :-1]
+        scale, signs = problem.scoring_terms(self.totals)
+        return _SweepSteps(self._strips.share(labels), masses, ks, problem.tie is Tie.LAST, scale, signs)
+
+
+def _masses(labels: np.ndarray, parts: np.ndarray, totals: np.ndarray, n_parts: int, max_k: int) -> np.ndarray:
+    """The summed ``totals`` of some columns, indexed ``[run, part, label]``."""
+    sums = [np.bincount(parts * (max_k + 1) + run, totals, n_parts * (max_k + 1)) for run in labels]
+    return np.array(sums, dtype=float).reshape(len(labels), n_parts, max_k + 1)
+
+
+class _SweepSteps(NamedTuple):
+    """What the tasks do in one sweep. ``ks`` maps each run in play to its number of clusters."""
+
+    col_labels: Broadcast
+    col_masses: np.ndarray
+    ks: dict[int, int]
+    last_wins: bool
+    scale: np.ndarray
+    signs: np.ndarray
+
+    def row_step(self, strip: Strip) -> Iterator[PartialSums]:
+        _, n_parts, max_k = self.col_masses.shape
+        first_cells = strip.cols * max_k
+        for run in self.ks:
+            labels, _ = self._choose_rows(strip, run)
+            row_masses = np.bincount(strip.row_parts * max_k + labels, strip.row_totals, n_parts * max_k)
+            cells = strip.per_entry(labels) + first_cells
+            yield PartialSums(run, *sum_by_cell(cells, strip.values, len(strip.col_positions) * max_k), row_masses)
+
+    def col_step(self, bucket: Bucket) -> dict[str, np.ndarray]:
+        _, n_parts, max_k = self.col_masses.shape
+        parts, totals = bucket.col_ids % n_parts, bucket.sums.sum(axis=1)
+        labels, scores = self._choose(bucket.sums, totals, parts, bucket.overall.reshape(-1, max_k), bucket.run)
+
+        def within(col_labels: np.ndarray) -> np.ndarray:
+            labelled = np.flatnonzero(col_labels < max_k)
+            return np.bincount(parts[labelled], bucket.sums[labelled, col_labels[labelled]], n_parts)
+
+        return {
+            "labels": labels,
+            "scores": scores,
+            "totals": totals,
+            "row_masses": bucket.overall,
+            "within_after_rows": within(self.col_labels.value[bucket.run, bucket.positions]),
+            "within_after_cols": within(labels),
+        }
 
-    def _broadcast(self, value: np.ndarray) -> Broadcast:
-        shared = self._spark.sparkContext.broadcast(value)
-        self._resources.callback(shared.unpersist)
-        return shared
+    def row_labels(self, strip: Strip) -> Batches:
+        for run in self.ks:
+            labels, scores = self._choose_rows(strip, run)
+            runs = np.full(len(labels), run, np.int32)
+            yield pa.record_batch({"run": runs, "id": strip.row_ids, "label": np.int32(labels), "score": scores})
+
+    def _choose_rows(self, strip: Strip, run: int) -> tuple[np.ndarray, np.ndarray]:
+        weights = strip.weights_by_label(self.col_labels.value[run], self.col_masses.shape[2])
+        return self._choose(weights, strip.row_totals, strip.row_parts, self.col_masses[run], run)
+
+    def _choose(
+        self, weights: np.ndarray, totals: np.ndarray, parts: np.ndarray, masses: np.ndarray, run: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The best cluster and its score for each line of a table of weights per cluster."""
+        if len(self.scale) == 1:
+            parts = np.zeros(1, np.intp)
+        k = self.ks[run]
+        by_precedence = slice(k - 1, None, -1) if self.last_wins else slice(k)
+        scaled = weights[:, by_precedence] * self.scale[parts, None]
+        scaled -= totals[:, None] * (masses * self.signs[:, None])[parts, by_precedence]
+        best = scaled.argmax(axis=1)
+        return np.arange(k)[by_precedence][best], scaled[np.arange(len(best)), best] / self.scale[parts]

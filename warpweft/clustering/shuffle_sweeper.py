@@ -106,13 +106,15 @@ class ShuffleSweeper:
         weights = sum_by_position(sums.repartition("fit", "id"), ["fit", "id"], "label", problem.max_k)
 
         scale, signs = problem.scoring_terms(self.totals)
-        masses = masses * signs[:, None]
-        terms = [(fit, scale[fit % problem.parts], masses[divmod(fit, problem.parts)]) for fit in fits]
+        terms = []
+        for fit in fits:
+            run, part = divmod(fit, problem.parts)
+            signed = (signs[part] * masses[run, part, : problem.ks[run]]).tolist()
+            terms.append((fit, scale[part], signed + [None] * (problem.max_k - len(signed))))
         terms = small_table(self._spark, terms, "fit int, scale double, masses array<double>")
         weights = lookup(weights, terms, "fit", max_rows=len(fits), payload_bytes=8 * problem.max_k, hot=lambda: fits)
 
-        k = long_array(problem.ks)[F.expr(f"int(fit DIV {problem.parts})")].cast("int")
-        chosen = Scorer(F.col("scale"), F.slice("masses", F.lit(1), k)).assign(weights, problem.tie)
+        chosen = Scorer(problem.max_k, F.col("scale"), F.col("masses")).assign(weights, problem.tie)
         labels = chosen.withColumn("within", F.col("vec")[F.col("label")]).select(*_LABEL_COLUMNS)
         if side in self._labels and not active.all():
             labels = labels.unionByName(self._labels[side].where(~is_active))

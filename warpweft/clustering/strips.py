@@ -1,162 +1,242 @@
-"""The work of one task in a broadcast sweep.
+"""A cached layout for loops over a matrix whose per-column state fits the broadcast budget.
 
-A strip is a bounded set of whole rows, held as flat arrays. Given the column labels it can label its
-rows on its own, and then say how much weight each of its columns has in each row cluster. Those partial
-sums are shuffled to column buckets, where the columns choose in turn. A column sends at most k numbers
-per strip however many entries it has, so frequent columns cause no skew.
-
-Columns are known by their position in the sorted column ids; bucket ``b`` of ``n`` holds positions
-``b, b + n, b + 2n, ...``. Arrays travel between stages as binary columns.
+The entries are shuffled by row once and packed into *strips*: bounded sets of whole rows, held as flat
+arrays. Given the broadcast state of the columns, a strip can work on its rows alone and then say what it
+adds to a few sums per column. Those partial sums are shuffled to *buckets* of columns. A column sends the
+same few numbers from a strip however many entries it has there, so frequent columns cause no skew.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import ExitStack
+from functools import partial
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-
-from warpweft.packing import PackedRows
-
-STRIPS = PackedRows(
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from warpweft.matrix import SparseMatrix
+from warpweft.operators.joins import CENSUS_FRACTION
+from warpweft.packing import Batches, PackedRows, narrow_rows_to_arrow, sum_over_batches
+from warpweft.partitioning import task_count
+from warpweft.storage import persisted
+
+# A task's share of the work: entries per strip, and cells in a dense table of sums per row or column.
+MAX_STRIP_ENTRIES = 2_500_000
+MAX_TABLE_CELLS = 4_000_000
+_MIN_STRIP_ENTRIES = 25_000
+_MIN_BUCKET_SUMS = 1_000_000
+
+_STRIPS = PackedRows(
     row_ids=np.int64,
-    row_parts=np.int32,
-    col_positions=np.int64,
-    rows=np.int32,
-    cols=np.int32,
+    row_parts=np.intp,
+    row_lengths=np.intp,
+    row_totals=np.float64,
+    col_positions=np.intp,
+    cols=np.intp,
     values=np.float64,
 )
-PARTIAL_SUMS = PackedRows("bucket", "run", cells=np.int32, sums=np.float64, row_masses=np.float64)
-BUCKET_LABELS = PackedRows(
-    "bucket",
-    "run",
-    labels=np.int32,
-    scores=np.float64,
-    totals=np.float64,
-    row_masses=np.float64,
-    within_after_rows=np.float64,
-    within_after_cols=np.float64,
-)
-ROW_LABELS_SCHEMA = "run int, id long, label int, score double"
+_MESSAGES = PackedRows("bucket", "run", cells=np.intp, sums=np.float64, overall=np.float64)
 
-Batches = Iterator[pa.RecordBatch]
 
+class Strip(NamedTuple):
+    """Compressed sparse rows. ``cols`` index ``col_positions``, which index the sorted column ids."""
 
-class Rules(NamedTuple):
-    """How to choose in one sweep. ``ks`` maps each run in play to its k; label ``max_k`` means none."""
+    row_ids: np.ndarray
+    row_parts: np.ndarray
+    row_lengths: np.ndarray
+    row_totals: np.ndarray
+    col_positions: np.ndarray
+    cols: np.ndarray
+    values: np.ndarray
 
-    ks: dict[int, int]
-    max_k: int
-    last_wins: bool
-    n_buckets: int
-    scale: np.ndarray
-    signs: np.ndarray
-    col_masses: np.ndarray
+    def per_entry(self, per_row: np.ndarray) -> np.ndarray:
+        return np.repeat(per_row, self.row_lengths)
 
+    def col_sums(self, per_entry: np.ndarray) -> np.ndarray:
+        return np.bincount(self.cols, per_entry, len(self.col_positions))
 
-def pack(batches: Batches, col_ids: np.ndarray, parts: int, n_buckets: int) -> Batches:
-    """Build a strip from ``(i, j, v)`` rows, where a null ``j`` declares row ``i``.
+    def weights_by_label(self, col_labels: np.ndarray, k: int) -> np.ndarray:
+        """Each row's weight under each of ``k`` column labels, and last under ``k``, which means none."""
+        cells = self.per_entry(np.arange(len(self.row_ids)) * (k + 1))
+        cells += col_labels.take(self.col_positions).take(self.cols)
+        return np.bincount(cells, self.values, len(self.row_ids) * (k + 1)).reshape(-1, k + 1)
 
-    Entries of undeclared rows and columns are dropped here, which saves two joins.
+
+class PartialSums(NamedTuple):
+    """What a strip adds to the table of one run, and to ``overall``, a short array that all buckets get.
+
+    ``cells`` ascend, and sum ``s`` of the strip's column ``c`` is cell ``c * width + s``.
     """
-    received = list(batches)
-    if not received:
-        return
-    table = pa.Table.from_batches(received)
-    row_ids = table["i"].filter(table["j"].is_null()).combine_chunks()
 
-    seen = pc.unique(table["j"]).drop_null().to_numpy()
-    lower, upper = np.searchsorted(col_ids, seen), np.searchsorted(col_ids, seen, side="right")
-    positions = lower[lower < upper]
-    positions = positions[np.argsort(positions % n_buckets, kind="stable")]
+    run: int
+    cells: np.ndarray
+    sums: np.ndarray
+    overall: np.ndarray
 
-    local = [pc.index_in(table["i"], row_ids), pc.index_in(table["j"], pa.array(col_ids[positions])), table["v"]]
-    rows, cols, values = (column.to_numpy() for column in pa.table(local, names=list("ijv")).drop_null().columns)
-    row_parts = np.zeros(len(row_ids), np.int32)
-    row_parts[rows] = (col_ids[positions] % parts)[cols]
-    strip = dict(row_ids=row_ids.to_numpy(), row_parts=row_parts, col_positions=positions)
-    yield STRIPS.encode([dict(strip, rows=rows, cols=cols, values=values)])
 
+class Bucket(NamedTuple):
+    """The complete sums of one run for the columns at ``positions`` of the sorted ids."""
 
-def _choose(
-    weights: np.ndarray, parts: np.ndarray, masses: np.ndarray, k: int, rules: Rules
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The best cluster, its score and the total for each line of a table of weights per cluster."""
-    if len(rules.scale) == 1:
-        parts = np.zeros(1, np.int32)
-    totals, masses = weights.sum(axis=1), masses * rules.signs[:, None]
-    scaled = weights[:, :k] * rules.scale[parts, None] - totals[:, None] * masses[parts, :k]
-    labels = k - 1 - scaled[:, ::-1].argmax(axis=1) if rules.last_wins else scaled.argmax(axis=1)
-    return labels, scaled[np.arange(len(labels)), labels] / rules.scale[parts], totals
+    run: int
+    positions: slice
+    col_ids: np.ndarray
+    sums: np.ndarray
+    overall: np.ndarray
 
 
-def _choose_rows(strip, col_labels: np.ndarray, run: int, rules: Rules) -> tuple[np.ndarray, ...]:
-    width = rules.max_k + 1
-    cells = strip.rows * np.intp(width) + col_labels[run, strip.col_positions].take(strip.cols)
-    weights = np.bincount(cells, strip.values, len(strip.row_ids) * width).reshape(-1, width)
-    return _choose(weights, strip.row_parts, rules.col_masses[run], rules.ks[run], rules)
+class RowStrips:
+    """The strips of ``matrix``, cached until ``close``. Lost ones are rebuilt from the matrix.
 
+    ``col_ids`` are its sorted column ids. Tasks are sized for ``runs`` tables of ``width`` sums per row
+    or column. For ``parts`` see :mod:`warpweft.clustering.problem`.
+    """
 
-def _sum_by_cell(cells: np.ndarray, values: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    def __init__(self, matrix: SparseMatrix, col_ids: np.ndarray, width: int, runs: int = 1, parts: int = 1):
+        self._spark = spark = matrix.spark
+        self._resources = ExitStack()
+        by_row, n_strips = _partition_by_row(matrix, width)
+        n_buckets = task_count(spark, len(col_ids) * runs * width, _MIN_BUCKET_SUMS / n_strips, MAX_TABLE_CELLS)
+        ids = self.share(col_ids)
+        packed = by_row.mapInArrow(lambda batches: _pack(batches, ids.value, parts, n_buckets), _STRIPS.schema)
+        with narrow_rows_to_arrow(spark):
+            self._strips = self._resources.enter_context(persisted(packed))
+        self._col_ids, self._n_buckets = ids, n_buckets
+
+    def share(self, value: object) -> Broadcast:
+        """Broadcast ``value`` for as long as the strips live."""
+        shared = self._spark.sparkContext.broadcast(value)
+        self._resources.callback(shared.unpersist)
+        return shared
+
+    def total(self, measure: Callable[[Strip], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+        """The sum of a small array over all strips."""
+        with narrow_rows_to_arrow(self._spark):
+            return sum_over_batches(self._strips, lambda batch: sum(map(measure, _unpack([batch]))), shape)
+
+    def flat_map(self, emit: Callable[[Strip], Batches], schema: str) -> DataFrame:
+        return self._strips.mapInArrow(
+            lambda batches: (result for strip in _unpack(batches) for result in emit(strip)), schema
+        )
+
+    def reduce_by_column(
+        self,
+        send: Callable[[Strip], Iterable[PartialSums]],
+        width: int,
+        finish: Callable[[Bucket], Mapping[str, np.ndarray]],
+        result_types: Mapping[str, type],
+    ) -> list[SimpleNamespace]:
+        """Add up what the strips ``send``, and collect the arrays that ``finish`` makes of each bucket.
+
+        Each result has those arrays as attributes, with the bucket's ``run`` and ``positions``.
+        """
+        ids, n_buckets = self._col_ids, self._n_buckets
+        results = PackedRows("bucket", "run", **result_types)
+
+        def receive(batches: Batches) -> Batches:
+            for bucket in _gather(batches, ids.value, width, n_buckets):
+                yield results.encode([{"bucket": bucket.positions.start, "run": bucket.run, **finish(bucket)}])
+
+        scatter = partial(_scatter, send=send, width=width, n_buckets=n_buckets)
+        messages = self._strips.mapInArrow(scatter, _MESSAGES.schema).repartitionById(n_buckets, "bucket")
+        finished = list(results.decode(messages.mapInArrow(receive, results.schema).toArrow().to_batches()))
+        for result in finished:
+            result.positions = slice(result.bucket, None, n_buckets)
+        return finished
+
+    def close(self) -> None:
+        self._resources.close()
+
+
+def sum_by_cell(cells: np.ndarray, values: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
     """Ascending distinct ``cells`` with their sums; sorts when a dense table would be mostly empty."""
     if n_cells > 8 * len(cells):
-        filled, slots = np.unique(cells, return_inverse=True)
-        return filled, np.bincount(slots, values)
+        order = np.argsort(cells, kind="stable")
+        cells = cells[order]
+        starts = np.flatnonzero(np.diff(cells, prepend=-1) != 0)
+        return cells[starts], np.add.reduceat(values[order], starts)
     sums = np.bincount(cells, values, n_cells)
     filled = np.flatnonzero(sums != 0)
     return filled, sums[filled]
 
 
-def row_step(batches: Batches, col_labels: np.ndarray, rules: Rules) -> Batches:
-    """Label each strip's rows and send every bucket its columns' weight per row cluster."""
-    k, n_buckets = rules.max_k, rules.n_buckets
-    for strip in STRIPS.decode(batches):
+def _partition_by_row(matrix: SparseMatrix, width: int) -> tuple[DataFrame, int]:
+    """The entries, and a row with a null ``j`` for each declared row, in partitions of bounded size."""
+    declared_rows = matrix.rows.ids.selectExpr("id AS i", "bigint(NULL) AS j", "0D AS v")
+    sampled = matrix.stored.unionByName(declared_rows).sample(CENSUS_FRACTION, seed=0)
+    per_row = sampled.groupBy("i").agg(F.expr("count(j) AS entries"), F.expr("count_if(j IS NULL) AS declared"))
+    [census] = per_row.selectExpr("sum(entries)", "sum(declared)", "max(entries)").collect()
+    n_entries, n_rows, longest_row = ((count or 0) / CENSUS_FRACTION for count in census)
+
+    # Repeated cells do no harm unless they make one row too long for a strip. Once they are added up, a
+    # row has at most one entry per column, and the caller has checked the number of columns.
+    entries = matrix.cells if longest_row > MAX_STRIP_ENTRIES / 2 else matrix.stored
+    n_strips = max(
+        task_count(matrix.spark, n_entries, _MIN_STRIP_ENTRIES, MAX_STRIP_ENTRIES),
+        math.ceil(n_rows * width / MAX_TABLE_CELLS),
+    )
+    return entries.unionByName(declared_rows).repartition(n_strips, "i"), n_strips
+
+
+def _pack(batches: Batches, col_ids: np.ndarray, parts: int, n_buckets: int) -> Batches:
+    """Make one partition a strip. Entries outside the axes are dropped here, which saves two joins."""
+    if not (received := list(batches)):
+        return
+    table = pa.Table.from_batches(received)
+    row_ids = table["i"].filter(table["j"].is_null()).combine_chunks()
+
+    seen = np.sort(pc.unique(table["j"]).drop_null().to_numpy())
+    lower, upper = np.searchsorted(col_ids, seen), np.searchsorted(col_ids, seen, side="right")
+    positions = lower[lower < upper]
+    positions = positions[np.argsort(positions % n_buckets, kind="stable")]
+
+    rows, cols = pc.index_in(table["i"], row_ids), pc.index_in(table["j"], pa.array(col_ids[positions]))
+    inside = pa.table({"row": rows, "col": cols, "v": table["v"]}).drop_null()
+    rows, cols, values = (column.to_numpy() for column in inside.columns)
+    cells, values = sum_by_cell(rows * np.intp(len(positions)) + cols, values, len(row_ids) * len(positions))
+    rows, cols = np.divmod(cells, max(len(positions), 1))
+
+    row_parts = np.zeros(len(row_ids), np.intp)
+    row_parts[rows] = (col_ids[positions] % parts)[cols]
+    lengths, totals = np.bincount(rows, minlength=len(row_ids)), np.bincount(rows, values, len(row_ids))
+    yield _STRIPS.encode([Strip(row_ids.to_numpy(), row_parts, lengths, totals, positions, cols, values)._asdict()])
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Strip]:
+    return (Strip(**vars(row)) for row in _STRIPS.decode(batches))
+
+
+def _scatter(batches: Batches, send: Callable[[Strip], Iterable[PartialSums]], width: int, n_buckets: int) -> Batches:
+    """Cut each strip's sums into one message per bucket; a strip's columns are ordered by bucket."""
+    for strip in _unpack(batches):
         slots, buckets = np.divmod(strip.col_positions, n_buckets)
-        first_cells = np.searchsorted(buckets, np.arange(n_buckets + 1)) * k
-        for run in rules.ks:
-            labels, _, totals = _choose_rows(strip, col_labels, run, rules)
-            masses = np.bincount(strip.row_parts * k + labels, totals, len(rules.scale) * k)
-            cells = strip.cols * np.intp(k) + labels.take(strip.rows)
-            cells, sums = _sum_by_cell(cells, strip.values, len(slots) * k)
+        first_cells = np.searchsorted(buckets, np.arange(n_buckets + 1)) * width
+        shift_into_bucket = (slots - np.arange(len(slots))) * width
+        for run, cells, sums, overall in send(strip):
             cuts = np.searchsorted(cells, first_cells)
-            cells = slots[cells // k] * k + cells % k
-            yield PARTIAL_SUMS.encode(
-                dict(bucket=bucket, run=run, cells=cells[start:end], sums=sums[start:end], row_masses=masses)
+            cells = cells + shift_into_bucket[cells // width]
+            yield _MESSAGES.encode(
+                {"bucket": bucket, "run": run, "cells": cells[start:end], "sums": sums[start:end], "overall": overall}
                 for bucket, (start, end) in enumerate(zip(cuts, cuts[1:]))
             )
 
 
-def col_step(batches: Batches, col_ids: np.ndarray, col_labels: np.ndarray, rules: Rules) -> Batches:
-    """Add up the partial sums of each bucket as they stream in, then label its columns."""
-    k, n_buckets, n_parts = rules.max_k, rules.n_buckets, len(rules.scale)
-    sums = defaultdict(lambda: np.zeros((len(col_ids) // n_buckets + 1) * k))
-    row_masses = defaultdict(lambda: np.zeros(n_parts * k))
-    for partial in PARTIAL_SUMS.decode(batches):
-        sums[partial.bucket, partial.run][partial.cells] += partial.sums
-        row_masses[partial.bucket, partial.run] += partial.row_masses
-
-    for (bucket, run), masses in row_masses.items():
-        parts = col_ids[bucket::n_buckets] % n_parts
-        weights = sums[bucket, run].reshape(-1, k)[: len(parts)]
-        labels, scores, totals = _choose(weights, parts, masses.reshape(n_parts, k), rules.ks[run], rules)
-        chosen = dict(bucket=bucket, run=run, labels=labels, scores=scores, totals=totals, row_masses=masses)
-        chosen["within_after_rows"] = _within(weights, col_labels[run, bucket::n_buckets], parts, n_parts)
-        chosen["within_after_cols"] = _within(weights, labels, parts, n_parts)
-        yield BUCKET_LABELS.encode([chosen])
-
-
-def _within(weights: np.ndarray, labels: np.ndarray, parts: np.ndarray, n_parts: int) -> np.ndarray:
-    """Per part, the weight that columns have in the row cluster of their own label."""
-    labelled = np.flatnonzero(labels < weights.shape[1])
-    return np.bincount(parts[labelled], weights[labelled, labels[labelled]], n_parts)
-
-
-def emit_row_labels(batches: Batches, col_labels: np.ndarray, rules: Rules) -> Batches:
-    for strip in STRIPS.decode(batches):
-        for run in rules.ks:
-            labels, scores, _ = _choose_rows(strip, col_labels, run, rules)
-            columns = [np.full(len(labels), run, np.int32), strip.row_ids, labels.astype(np.int32), scores]
-            yield pa.record_batch(columns, names=["run", "id", "label", "score"])
+def _gather(batches: Batches, col_ids: np.ndarray, width: int, n_buckets: int) -> Iterator[Bucket]:
+    """Add up messages as they stream in, so that memory does not grow with the number of strips."""
+    tables = defaultdict(lambda: np.zeros((len(col_ids) // n_buckets + 1) * width))
+    overall = defaultdict(float)
+    for message in _MESSAGES.decode(batches):
+        tables[message.bucket, message.run][message.cells] += message.sums
+        overall[message.bucket, message.run] += message.overall
+    for (bucket, run), table in tables.items():
+        positions = slice(bucket, None, n_buckets)
+        ids = col_ids[positions]
+        yield Bucket(run, positions, ids, table.reshape(-1, width)[: len(ids)], overall[bucket, run])

@@ -22,7 +22,7 @@ from warpweft.clustering.problem import Problem, Sweeper
 from warpweft.clustering.settings import FitSettings, Method
 from warpweft.clustering.shuffle_sweeper import ShuffleSweeper
 from warpweft.frames import small_table
-from warpweft.functions.labels import require_clusters
+from warpweft.functions.labels import label_or_null, require_clusters
 from warpweft.matrix import SparseMatrix
 from warpweft.operators.blocks import excess_weight
 from warpweft.operators.modularity import require_centrable
@@ -97,8 +97,8 @@ class Sweeps:
     ):
         ks = tuple(ks or [settings.k])
         require_clusters(min(ks))
-        valid = (f"IF(labels[{run}] BETWEEN 0 AND {k - 1}, int(labels[{run}]), NULL)" for run, k in enumerate(ks))
-        starts = matrix.cols.complete(starts).selectExpr("id", f"array({', '.join(valid)}) AS labels")
+        valid = F.array(*(label_or_null(k, f"labels[{run}]") for run, k in enumerate(ks)))
+        starts = matrix.cols.complete(starts).select("id", valid.alias("labels"))
         self.settings = settings
         self.progress: dict[tuple[int, int], Progress] = {}
         self._whole_matrix = parts is None

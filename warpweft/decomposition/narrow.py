@@ -5,7 +5,6 @@ Spark reduces the rows to their second moments in one pass; only that small squa
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from warpweft.frames import small_table
 from warpweft.operators.vectors import complete_vectors
-from warpweft.packing import from_list_array, to_list_array
+from warpweft.packing import Batches, from_list_array, sum_over_batches, to_list_array
 
 # The covariance of this many columns takes 32 MB.
 MAX_WIDTH = 2_048
@@ -42,7 +41,7 @@ class PrincipalComponents:
         """``(i, scores, residual)``: each centred row's coordinates, and the squared length they miss."""
         means, loadings = self.means, self.loadings
 
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def score(batches: Batches) -> Batches:
             for batch in batches:
                 centred = from_list_array(batch["vec"], len(means)) - means
                 scores = centred @ loadings
@@ -81,12 +80,8 @@ def _second_moments(rows: DataFrame, origin: np.ndarray) -> np.ndarray:
     """``X' X``, where ``X`` is the rows minus ``origin`` with a column of ones appended."""
     size = len(origin) + 1
 
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moments = np.zeros((size, size))
-        for batch in batches:
-            shifted = np.column_stack([from_list_array(batch["vec"], size - 1) - origin, np.ones(batch.num_rows)])
-            moments += shifted.T @ shifted
-        yield pa.record_batch({"cell": np.arange(moments.size), "part": moments.ravel()})
+    def moments(batch: pa.RecordBatch) -> np.ndarray:
+        shifted = np.column_stack([from_list_array(batch["vec"], size - 1) - origin, np.ones(batch.num_rows)])
+        return shifted.T @ shifted
 
-    summed = rows.mapInArrow(accumulate, "cell long, part double").groupBy("cell").agg(F.sum("part").alias("v"))
-    return summed.toArrow().sort_by("cell")["v"].to_numpy().reshape(size, size)
+    return sum_over_batches(rows, moments, (size, size))

@@ -28,17 +28,16 @@ def require_clusters(k: int) -> None:
 
 def label_or_null(k: int, label: str = "label") -> Column:
     """The label if it names one of ``k`` clusters, otherwise null."""
-    return F.when(F.col(label).between(0, k - 1), F.col(label).cast("int"))
+    return F.expr(f"CASE WHEN {label} >= 0 AND {label} < {k} THEN int({label}) END")
 
 
-def seeded_label(key: Column | str, k: int, seed: int | str) -> Column:
+def seeded_label(key: str, k: int, seed: int | str) -> Column:
     """A uniform label below ``k``: the first eight hex digits of ``md5("seed:key")``, modulo ``k``.
 
     It depends on nothing but its arguments, so a retried task, or another system, draws the same.
     """
     require_clusters(k)
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), key))
-    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % k).cast("int")
+    return F.expr(f"int(bigint(conv(left(md5('{seed}:' || {key}), 8), 16, 10)) % {k})")
 
 
 def seeded_fraction(seed: int, *keys: Column | str) -> Column:
@@ -46,9 +45,8 @@ def seeded_fraction(seed: int, *keys: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 12) + 0.5) / float(2**52)
 
 
-def argmax(scores: Column | str, tie: Tie) -> Column:
+def argmax(scores: str, tie: Tie) -> Column:
     """The zero-based position of an array's largest element."""
-    best = F.array_max(scores)
     if Tie(tie) is Tie.FIRST:
-        return (F.array_position(scores, best) - 1).cast("int")
-    return (F.size(scores) - F.array_position(F.reverse(scores), best)).cast("int")
+        return F.expr(f"int(array_position({scores}, array_max({scores})) - 1)")
+    return F.expr(f"int(size({scores}) - array_position(reverse({scores}), array_max({scores})))")

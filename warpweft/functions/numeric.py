@@ -7,10 +7,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Per-element expressions are written out up to this length. Spark compiles those but interprets lambdas.
+MAX_UNROLLED = 32
 
-def is_finite(value: Column | str) -> Column:
+
+def is_finite(column: str) -> Column:
     """False for NaN and the infinities, null for null. Spark orders NaN above infinity."""
-    return F.abs(value) < float("inf")
+    return F.expr(f"abs({column}) < double('Infinity')")
 
 
 def sum_or_zero(value: Column | str) -> Column:
@@ -28,3 +31,10 @@ def long_array(values: Iterable[int]) -> Column:
 
 def zeros(length: Column | int) -> Column:
     return F.array_repeat(F.lit(0.0), length)
+
+
+def tabulate(length: int, element: str) -> Column:
+    """An array whose element ``p`` is the SQL expression ``element`` with ``p`` in place of ``{0}``."""
+    if length <= MAX_UNROLLED:
+        return F.expr(f"array({', '.join(map(element.format, range(length)))})")
+    return F.expr(f"transform(sequence(0, {length - 1}), _p -> {element.format('_p')})")

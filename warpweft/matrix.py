@@ -35,20 +35,25 @@ class Axis:
     the entries. The size and the hot ids are measured at most once.
     """
 
-    def __init__(self, ids: DataFrame, mentions: DataFrame, *, covers_entries: bool, size: int | None = None):
-        """``mentions`` holds the id of every stored entry; ``covers_entries`` says all are in ``ids``."""
-        self.ids = ids.toDF("id").selectExpr("bigint(id) AS id")
-        self._mentions = mentions.toDF("id")
+    def __init__(
+        self, ids: DataFrame, stored: DataFrame, index: str, *, covers_entries: bool, size: int | None = None
+    ):
+        """The axis of column ``index`` of ``stored``. ``covers_entries`` says that all its ids are listed."""
+        self._listed, self._stored, self._index = ids, stored, index
         self._covers_entries = covers_entries
         self._known_size = size
 
+    @cached_property
+    def ids(self) -> DataFrame:
+        return self._listed.toDF("id").selectExpr("bigint(id) AS id")
+
     @cached_property
     def size(self) -> int:
         return self.ids.count() if self._known_size is None else self._known_size
 
     @cached_property
     def hot(self) -> list[int]:
-        return hot_keys(self._mentions, "id")
+        return hot_keys(self._stored, self._index)
 
     def complete(self, table: DataFrame) -> DataFrame:
         """``table`` with exactly one row per id of the axis, null where it had none."""
@@ -89,31 +94,29 @@ class SparseMatrix:
         stored = finite_entries(entries)
         return cls(
             stored,
-            Axis(row_ids, stored.select("i"), covers_entries=False),
-            Axis(col_ids, stored.select("j"), covers_entries=False),
+            Axis(row_ids, stored, "i", covers_entries=False),
+            Axis(col_ids, stored, "j", covers_entries=False),
         )
 
     @classmethod
     def shaped(cls, entries: DataFrame, n_rows: int, n_cols: int) -> SparseMatrix:
         """A matrix with zero-based indices and the given shape."""
         spark = entries.sparkSession
-        inside = F.col("i").between(0, n_rows - 1) & F.col("j").between(0, n_cols - 1)
-        stored = finite_entries(entries).where(inside)
+        stored = finite_entries(entries).where(f"i >= 0 AND i < {n_rows:d} AND j >= 0 AND j < {n_cols:d}")
         return cls(
             stored,
-            Axis(spark.range(n_rows), stored.select("i"), covers_entries=True, size=n_rows),
-            Axis(spark.range(n_cols), stored.select("j"), covers_entries=True, size=n_cols),
+            Axis(spark.range(n_rows), stored, "i", covers_entries=True, size=n_rows),
+            Axis(spark.range(n_cols), stored, "j", covers_entries=True, size=n_cols),
         )
 
     @classmethod
     def from_entries(cls, entries: DataFrame) -> SparseMatrix:
         """A matrix whose axes are the ids that occur in its entries."""
         stored = finite_entries(entries)
-        rows, cols = stored.select("i"), stored.select("j")
         return cls(
             stored,
-            Axis(checkpoint(rows.distinct()), rows, covers_entries=True),
-            Axis(checkpoint(cols.distinct()), cols, covers_entries=True),
+            Axis(checkpoint(stored.select("i").distinct()), stored, "i", covers_entries=True),
+            Axis(checkpoint(stored.select("j").distinct()), stored, "j", covers_entries=True),
         )
 
     @property

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +15,7 @@ from warpweft.functions.numeric import sum_or_zero
 from warpweft.matrix import SparseMatrix
 from warpweft.operators.blocks import BlockWeights, labelled_entries
 from warpweft.operators.scoring import valid_labels
+from warpweft.packing import Batches, narrow_rows_to_arrow
 from warpweft.storage import checkpoint
 
 NO_CATEGORY = -1
@@ -54,12 +54,13 @@ def heavy_columns(entries: DataFrame, share: float = 0.001, error: float = 0.000
     """
     capacity = math.ceil(2 / error)
     summaries = entries.select("j").mapInArrow(lambda batches: _summarise(batches, capacity), "j long, entries long")
-    counts = checkpoint(summaries.groupBy("j").agg(F.sum("entries").alias("entries")))
+    with narrow_rows_to_arrow(entries.sparkSession):
+        counts = checkpoint(summaries.groupBy("j").agg(F.sum("entries").alias("entries")))
     n = counts.where("j IS NULL").selectExpr("coalesce(sum(entries), 0)").first()[0]
     return counts.where(F.col("j").isNotNull() & (F.col("entries") >= (share - error / 2) * n))
 
 
-def _summarise(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+def _summarise(batches: Batches, capacity: int) -> Batches:
     """At most ``capacity`` counters, followed by the number of entries seen under a null column."""
     ids, counts, seen = np.empty(0, np.int64), np.empty(0), 0
     for batch in batches:

@@ -17,11 +17,13 @@ from warpweft.matrix import SparseMatrix, nonzero_cells
 from warpweft.operators.algebra import col_sums, grand_total, row_sums
 from warpweft.operators.joins import lookup
 from warpweft.operators.vectors import complete_vectors, entries_from_dense
+from warpweft.partitioning import task_count
 from warpweft.storage import checkpoint
 
-# A dense row is produced in bands of about this many columns, and a task produces about this many cells.
+# A dense row is produced in bands of about this many columns. Tasks are sized by the cells they write.
 _BAND_COLUMNS = 512
-_CELLS_PER_TASK = 8_000_000
+_MIN_TASK_CELLS = 25_000
+_MAX_TASK_CELLS = 8_000_000
 
 
 def require_centrable(total: float) -> None:
@@ -62,10 +64,7 @@ def modularity_matrix(matrix: SparseMatrix, band_columns: int = _BAND_COLUMNS) -
     """
     rows, cols, total = _margins(matrix)
     n_bands = math.ceil(matrix.cols.size / band_columns)
-    n_tasks = max(
-        matrix.spark.sparkContext.defaultParallelism,
-        math.ceil(matrix.rows.size * matrix.cols.size / _CELLS_PER_TASK),
-    )
+    n_tasks = task_count(matrix.spark, matrix.rows.size * matrix.cols.size, _MIN_TASK_CELLS, _MAX_TASK_CELLS)
     band = F.pmod(F.xxhash64("j"), F.lit(n_bands)).alias("band")
     bands = cols.withColumnRenamed("id", "j").groupBy(band)
     bands = bands.agg(F.collect_list(F.struct("j", "col_sum")).alias("band_cols"))

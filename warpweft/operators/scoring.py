@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warpweft.functions.labels import Tie, argmax, label_or_null, require_clusters
-from warpweft.functions.numeric import double_array, zeros
-from warpweft.matrix import Axis, SparseMatrix
+from warpweft.functions.numeric import double_array, tabulate, zeros
+from warpweft.matrix import SparseMatrix
 from warpweft.operators.modularity import require_centrable
 from warpweft.operators.vectors import sum_by_position
 from warpweft.storage import checkpoint
@@ -27,9 +27,11 @@ from warpweft.storage import checkpoint
 class Scorer:
     """Turns ``(total, vec)``, a row's sum and its weight per cluster, into scores.
 
-    ``scale`` is ``|N|`` and ``masses`` holds each cluster's ``C`` times the sign of ``N``.
+    ``scale`` is ``|N|`` and ``masses`` holds each cluster's ``C`` times the sign of ``N``. A cluster
+    with a null mass does not compete.
     """
 
+    k: int
     scale: Column
     masses: Column
 
@@ -37,11 +39,11 @@ class Scorer:
     def centred(cls, total: float, masses: Sequence[float]) -> Scorer:
         require_centrable(total)
         sign = math.copysign(1.0, total)
-        return cls(F.lit(abs(total)), double_array(sign * mass for mass in masses))
+        return cls(len(masses), F.lit(abs(total)), double_array(sign * mass for mass in masses))
 
     @classmethod
     def uncentred(cls, k: int) -> Scorer:
-        return cls(F.lit(1.0), zeros(k))
+        return cls(k, F.lit(1.0), zeros(k))
 
     @classmethod
     def from_columns(cls, columns: DataFrame, k: int) -> Scorer:
@@ -49,16 +51,18 @@ class Scorer:
         masses = dict(columns.groupBy(label_or_null(k)).sum("total").collect())
         return cls.centred(math.fsum(masses.values()), [masses.get(g, 0.0) for g in range(k)])
 
-    def _scaled(self) -> Column:
-        return F.transform(self.masses, lambda mass, g: self.scale * F.col("vec")[g] - F.col("total") * mass)
+    def _scaled(self, weights: DataFrame) -> DataFrame:
+        terms = weights.withColumns({"_scale": self.scale, "_masses": self.masses})
+        return terms.withColumn("_scaled", tabulate(self.k, "_scale * vec[{0}] - total * _masses[{0}]"))
 
-    def scores(self) -> Column:
-        return F.transform(self._scaled(), lambda score: score / self.scale)
+    def score(self, weights: DataFrame) -> DataFrame:
+        """Add ``scores``, with one element per cluster."""
+        return self._scaled(weights).select(*weights.columns, tabulate(self.k, "_scaled[{0}] / _scale").alias("scores"))
 
     def assign(self, weights: DataFrame, tie: Tie) -> DataFrame:
         """Add the best ``label`` and its ``score``. Clusters that a row does not touch compete too."""
-        winner = {"label": argmax("_scaled", tie), "score": F.array_max("_scaled") / self.scale}
-        return weights.withColumn("_scaled", self._scaled()).withColumns(winner).drop("_scaled")
+        winner = argmax("_scaled", tie).alias("label"), F.expr("array_max(_scaled) / _scale AS score")
+        return self._scaled(weights).select(*weights.columns, *winner)
 
 
 def valid_labels(labels: DataFrame, k: int, name: str = "label") -> DataFrame:
@@ -67,14 +71,11 @@ def valid_labels(labels: DataFrame, k: int, name: str = "label") -> DataFrame:
     return labels.select("id", label_or_null(k).alias(name))
 
 
-def label_empty_ids(axis: Axis, assigned: DataFrame, k: int, tie: Tie) -> DataFrame:
-    """Extend ``assigned`` to the ids without entries, for which all clusters tie at 0."""
-    return axis.complete(assigned).fillna({"label": Tie(tie).label(k), "score": 0.0})
-
-
 def _weigh(matrix: SparseMatrix, col_labels: DataFrame, k: int, center: bool) -> tuple[DataFrame, Scorer]:
-    entries = matrix.annotated(cols=valid_labels(col_labels, k)).withColumnRenamed("i", "id")
-    weights = sum_by_position(entries, ["id"], "label", k)
+    """``(id, total, vec)`` for every row. Rows are checked after summing, which spares a join of entries."""
+    entries = matrix.cols.restrict(matrix.stored, "j", valid_labels(col_labels, k)).withColumnRenamed("i", "id")
+    weights = matrix.rows.complete(sum_by_position(entries, ["id"], "label", k))
+    weights = weights.fillna({"total": 0.0}).withColumn("vec", F.coalesce("vec", zeros(k)))
     if not center:
         return weights, Scorer.uncentred(k)
     weights = checkpoint(weights)
@@ -85,8 +86,7 @@ def _weigh(matrix: SparseMatrix, col_labels: DataFrame, k: int, center: bool) ->
 def row_scores(matrix: SparseMatrix, col_labels: DataFrame, k: int, *, center: bool = True) -> DataFrame:
     """``(id, scores)``: every row's score for each of the ``k`` clusters."""
     weights, scorer = _weigh(matrix, col_labels, k, center)
-    scored = matrix.rows.complete(weights.select("id", scorer.scores().alias("scores")))
-    return scored.withColumn("scores", F.coalesce("scores", zeros(k)))
+    return scorer.score(weights).select("id", "scores")
 
 
 def assign_rows(
@@ -94,7 +94,7 @@ def assign_rows(
 ) -> DataFrame:
     """``(id, label, score)``: every row's best cluster under the given column labels."""
     weights, scorer = _weigh(matrix, col_labels, k, center)
-    return label_empty_ids(matrix.rows, scorer.assign(weights, tie).select("id", "label", "score"), k, tie)
+    return scorer.assign(weights, tie).select("id", "label", "score")
 
 
 def assign_cols(
@@ -110,7 +110,6 @@ def misfiled_rows(matrix: SparseMatrix, row_labels: DataFrame, k: int) -> DataFr
     Each column first takes its best cluster under the given row labels.
     """
     weights, scorer = _weigh(matrix, assign_cols(matrix, row_labels, k), k, center=True)
-    filed = weights.join(valid_labels(row_labels, k, "filed").dropna(), "id")
-    gain = F.col("score") - scorer.scores()[F.col("filed")]
-    judged = scorer.assign(filed, Tie.LAST).withColumn("gain", gain)
-    return judged.where("gain > 0").selectExpr("id", "filed AS label", "label AS best_label", "gain")
+    filed = scorer.score(weights).join(valid_labels(row_labels, k).dropna(), "id")
+    gain = F.expr("array_max(scores) - scores[label] AS gain")
+    return filed.select("id", "label", argmax("scores", Tie.LAST).alias("best_label"), gain).where("gain > 0")

@@ -7,12 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from warpweft.functions.numeric import is_finite, zeros
+from warpweft.functions.numeric import MAX_UNROLLED, is_finite, zeros
 from warpweft.matrix import SparseMatrix
 
-# Up to this width, one conditional sum per position is cheaper than grouping twice.
-_MAX_CONDITIONAL_SUMS = 32
-
 
 def sum_by_position(frame: DataFrame, keys: Sequence[str], position: str, width: int) -> DataFrame:
     """``(*keys, total, vec)``: column ``v`` summed into an array of ``width`` elements per key.
@@ -20,7 +17,7 @@ def sum_by_position(frame: DataFrame, keys: Sequence[str], position: str, width:
     ``position`` is below ``width`` or null; rows with a null position count only in ``total``. Sums are
     combined before the shuffle, so a hot key costs no more than any other.
     """
-    if width <= _MAX_CONDITIONAL_SUMS:
+    if width <= MAX_UNROLLED:
         sums = ", ".join(f"sum(IF({position} = {p}, v, 0D))" for p in range(width))
         return frame.groupBy(*keys).agg(F.sum("v").alias("total"), F.expr(f"array({sums})").alias("vec"))
     summed = frame.groupBy(*keys, F.col(position).cast("int").alias("_at")).agg(F.sum("v").alias("v"))
@@ -65,5 +62,5 @@ def complete_vectors(vectors: DataFrame, width: int) -> DataFrame:
     """The rows of ``(i, vec)`` whose vector has exactly ``width`` elements, all finite."""
     # array_contains gives null rather than false when the array holds a null, which drops the row too.
     clean = ~F.array_contains("vec", float("nan"))
-    bounded = is_finite(F.array_min("vec")) & is_finite(F.array_max("vec"))
+    bounded = is_finite("array_min(vec)") & is_finite("array_max(vec)")
     return vectors.where((F.size("vec") == width) & clean & bounded).select("i", "vec")

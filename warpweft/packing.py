@@ -1,46 +1,94 @@
-"""DataFrame rows that carry NumPy arrays from one Arrow stage to the next.
-
-A binary column crosses between the JVM and Python as one copy, where an array column is converted
-element by element.
-"""
+"""Moving NumPy arrays between Spark and the Arrow tasks that work on them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
+
+from warpweft.session import session_settings
+
+Batches = Iterator[pa.RecordBatch]
+
+_NARROW_TYPES = (np.uint8, np.uint16, np.int32, np.float32)
+_MIN_NARROWED_LENGTH = 1_024
+_HEADER_BYTES = 8
 
 
 class PackedRows:
-    """A row format: integer ``keys`` that Spark can partition by, and flat arrays of the given types."""
+    """A row format: integer ``keys`` that Spark can partition by, and flat arrays of the given types.
+
+    Each array is one binary value, which crosses between the JVM and Python as a single copy. It is held
+    in the narrowest type that loses nothing, since counts and positions rarely need eight bytes.
+    """
 
     def __init__(self, *keys: str, **arrays: type):
         self._keys = keys
         self._arrays = arrays
 
-    @property
-    def schema(self) -> str:
-        return ", ".join([f"`{key}` int" for key in self._keys] + [f"`{name}` binary" for name in self._arrays])
-
     def encode(self, rows: Iterable[Mapping]) -> pa.RecordBatch:
         rows = list(rows)
         columns = {key: pa.array([row[key] for row in rows], pa.int32()) for key in self._keys}
         for name, dtype in self._arrays.items():
-            columns[name] = pa.array([np.asarray(row[name], dtype).tobytes() for row in rows], pa.binary())
+            columns[name] = pa.array([_to_bytes(np.asarray(row[name], dtype)) for row in rows], pa.binary())
         return pa.record_batch(columns)
 
     def decode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[SimpleNamespace]:
-        """Each row with its fields as attributes. The arrays are read-only views of the batch."""
+        """Each row, with its fields as attributes."""
         for batch in batches:
             columns = dict(zip(batch.column_names, batch.columns))
             for index in range(batch.num_rows):
                 row = {key: columns[key][index].as_py() for key in self._keys}
                 for name, dtype in self._arrays.items():
-                    row[name] = np.frombuffer(columns[name][index].as_buffer(), dtype)
+                    row[name] = _from_bytes(columns[name][index].as_buffer()).astype(dtype, copy=False)
                 yield SimpleNamespace(**row)
 
+    @property
+    def schema(self) -> StructType:
+        keys = [StructField(key, IntegerType()) for key in self._keys]
+        return StructType(keys + [StructField(name, BinaryType()) for name in self._arrays])
+
+
+def _to_bytes(array: np.ndarray) -> bytes:
+    if array.size >= _MIN_NARROWED_LENGTH:
+        with np.errstate(all="ignore"):
+            candidates = (array.astype(dtype) for dtype in _NARROW_TYPES)
+            array = next((narrow for narrow in candidates if np.array_equal(narrow.astype(array.dtype), array)), array)
+    return array.dtype.str.encode().ljust(_HEADER_BYTES) + array.tobytes()
+
+
+def _from_bytes(buffer: pa.Buffer) -> np.ndarray:
+    return np.frombuffer(buffer, buffer[:_HEADER_BYTES].to_pybytes().strip(), offset=_HEADER_BYTES)
+
+
+def narrow_rows_to_arrow(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a block whose jobs send rows of a few numbers to Arrow tasks.
+
+    Spark otherwise measures the batch after every row, which takes most of the transfer time. The limit
+    on rows per batch still applies, and for such rows it bounds the bytes too.
+    """
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)})
+
+
+def sum_over_batches(
+    frame: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum of an array of fixed ``shape`` over all batches. The tasks' sums are added up by a shuffle."""
+
+    def per_task(batches: Batches) -> Batches:
+        total = sum(map(measure, batches), np.zeros(shape)).ravel()
+        yield pa.record_batch({"cell": np.flatnonzero(total), "part": total[total != 0]})
+
+    cells, sums = frame.mapInArrow(per_task, "cell long, part double").groupBy("cell").sum("part").toArrow()
+    total = np.zeros(shape)
+    total.flat[cells.to_numpy()] = sums.to_numpy()
+    return total
+
 
 def to_list_array(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a two-dimensional array as an Arrow list column."""

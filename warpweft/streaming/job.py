@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from warpweft.functions.numeric import is_finite
 from warpweft.operators.joins import hot_keys, lookup
+from warpweft.packing import Batches
 from warpweft.session import session_settings
 from warpweft.sources.keyed_table import KeyedTable
 from warpweft.storage import VersionedFolder, exists, persisted
@@ -107,7 +106,7 @@ def once_per_update(feed: DataFrame) -> DataFrame:
     each Arrow batch, or a flood of them would all go to one task.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def thin(batches: Batches) -> Batches:
         for batch in batches:
             yield batch.take(np.unique(batch["update_id"].to_numpy(), return_index=True)[1])
 
