@@ -11,6 +11,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from warpweft.sources.tables import SCHEMAS
+
 DOCS = [-7, *range(0, 150, 3), 3999, 4000, 2**40]
 TERMS = [-2, *range(1, 80, 2), 2**45]
 VALUES = [1.0] * 8 + [2.0, 2.0, 3.0, 7.0, 0.0, -1.0, -1.0, 0.25, None, nan, inf, -inf]
@@ -53,71 +55,104 @@ VERDICTS = {
     "9223372036854775807,0,1": "out_of_shape",
 }
 
-LONG, INT, DOUBLE, TEXT, TIME = pa.int64(), pa.int32(), pa.float64(), pa.string(), pa.timestamp("us", "UTC")
+# Some listed ids never occur, some that occur are not listed, and term 7 is frequent.
+USED_DOCS = DOCS[:-5] + DOCS[-3:] + [1, 5 * 10**9]
+USED_TERMS = TERMS[:-4] + [7] * 15 + [2**45, 0]
+
+ARROW_TYPES = {
+    "long": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "array<double>": pa.list_(pa.float64()),
+}
 
 
-def write_odd_tables(folder: Path) -> None:
-    rng = random.Random(7)
-    pick = rng.choice
+class Draws(random.Random):
+    def with_copies(self, rows: list) -> list:
+        return rows + self.sample(rows, len(rows) // 10) + [rows[0]] * 20
 
-    def write(name: str, rows: list, **columns: pa.DataType) -> None:
-        table = pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns))
-        pq.write_table(table, folder / f"{name}.parquet")
+    def moment(self) -> datetime:
+        return datetime(2025, 3, 1, tzinfo=UTC) + timedelta(hours=self.choice([0, 1, 1, 23, 24, 50, 71]))
 
-    def with_copies(rows: list) -> list:
-        return rows + rng.sample(rows, len(rows) // 10) + [rows[0]] * 20
+    def rows(self, count: int, *columns: list) -> list[tuple]:
+        return [tuple(map(self.choice, columns)) for _ in range(count)]
 
-    def moment() -> datetime:
-        return datetime(2025, 3, 1, tzinfo=UTC) + timedelta(hours=pick([0, 1, 1, 23, 24, 50, 71]))
 
-    docs, terms = DOCS[:-5] + DOCS[-3:] + [1, 5 * 10**9], TERMS[:-4] + [7] * 15 + [2**45, 0]
-    write("corpus_docs", [(i, pick(["a", "a", "a", "A", "", None]), pick(LABELS)) for i in DOCS] + [(151, "empty", 3)], i=LONG, corpus=TEXT, label=INT)
-    write("corpus_terms", [(j, pick(["x", "X ", None, f"t{j}"]), pick(LABELS)) for j in TERMS], j=LONG, term=TEXT, label=INT)
-    counts = [(pick(docs), pick(terms), pick(VALUES)) for _ in range(700)]
-    write("term_counts", with_copies(counts), i=LONG, j=LONG, v=DOUBLE)
+def corpus_tables(rng: Draws) -> dict[str, list]:
+    docs = [(i, rng.choice(["a", "a", "a", "A", "", None]), rng.choice(LABELS)) for i in DOCS]
+    terms = [(j, rng.choice(["x", "X ", None, f"t{j}"]), rng.choice(LABELS)) for j in TERMS]
+    counts = rng.with_copies(rng.rows(700, USED_DOCS, USED_TERMS, VALUES))
 
-    links = [(pick(terms[5:]), pick(terms), pick(VALUES + [-0.5] * 12)) for _ in range(90)]
+    links = rng.rows(90, USED_TERMS[5:], USED_TERMS, VALUES + [-0.5] * 12)
     links += [(1, j, -1.0 - (j % 3 == 0)) for j in TERMS] + [(3, j, -1.0) for j in TERMS if j not in (9, 41)]
     links += [(5, 5, 2.0), (5, 9, 1.0), (9, 5, -1.0), (-2, -2, 1.0), (-2, -2, -1.0)]
-    write("term_links", links, from_j=LONG, to_j=LONG, v=DOUBLE)
 
-    vectors = [[pick([0.0, 0.0, 1.0, 4.0, -1.0]) for _ in range(128)] for _ in range(12)]
+    vectors = [[rng.choice([0.0, 0.0, 1.0, 4.0, -1.0]) for _ in range(128)] for _ in range(12)]
     vectors += [None, [], [1.0] * 127, [1.0] * 129, [0.0] * 128] + [[2.0] * 127 + [x] for x in (None, nan, -inf)]
-    write("doc_vectors", list(zip(DOCS, vectors)), i=LONG, vec=pa.list_(DOUBLE))
 
-    changes = [(pick(docs + [None, 147]), pick(terms + [None]), pick(VALUES), pick([moment()] * 9 + [None])) for _ in range(200)]
-    changes += [(i, j, -v, moment()) for i, j, v in counts[100:140] if v]
+    cell = USED_DOCS + [None, 147], USED_TERMS + [None], VALUES
+    changes = [(*map(rng.choice, cell), rng.choice([rng.moment()] * 9 + [None])) for _ in range(200)]
+    changes += [(i, j, -v, rng.moment()) for i, j, v in counts[100:140] if v]
     changes += [(0, 1, v, datetime(1969, 12, 31, 12, tzinfo=UTC)) for v in (1.0, -1.0)]
-    write(
-        "count_updates",
-        with_copies([(n, *change, moment()) for n, change in enumerate(changes)]),
-        update_id=LONG, i=LONG, j=LONG, v=DOUBLE, event_ts=TIME, logged_ts=TIME,
-    )
+    return {
+        "corpus_docs": docs + [(151, "empty", 3)],
+        "corpus_terms": terms,
+        "term_counts": counts,
+        "term_links": links,
+        "doc_vectors": list(zip(DOCS, vectors)),
+        "count_updates": rng.with_copies([(n, *change, rng.moment()) for n, change in enumerate(changes)]),
+    }
 
+
+def text_tables(rng: Draws) -> dict[str, list]:
     lines = []
     for matrix, n_cols in (("narrow", 11), ("wide", 45), ("Wide", 3), ("", 3), ("a/b=c", 3)):
-        plain = [f"{rng.randrange(28)},{rng.randrange(n_cols)},{pick([1, 1, 2.0, 5, -1])}" for _ in range(12 * n_cols)]
+        plain = [f"{i},{j},{v}" for i, j, v in rng.rows(12 * n_cols, range(28), range(n_cols), [1, 1, 2.0, 5, -1])]
         lines += [(matrix, line) for line in ["\N{BOM}0,0,9", *plain, *VERDICTS]]
-    write("matrix_lines", [(n, *line) for n, line in enumerate(lines)], line_id=LONG, matrix=TEXT, line=TEXT)
     shapes = [("narrow", 30, 5), ("narrow", 10, 12), ("wide", 30, 50), ("", 9, 9), ("a/b=c", 9, 2), ("idle", 1, 1)]
-    write("matrix_shapes", shapes, matrix=TEXT, n_rows=LONG, n_cols=LONG)
-    operands = [
-        (pick([3, 20, 100, 5]), pick([80, 90, 10]), rng.randint(-1, 13), rng.randint(-1, 21), pick(VALUES))
-        for _ in range(600)
-    ]
-    write("small_operands", with_copies(operands), width=INT, sparsity=INT, row_pos=LONG, col_pos=LONG, v=DOUBLE)
+    operands = rng.rows(600, [3, 20, 100, 5], [80, 90, 10], range(-1, 14), range(-1, 22), VALUES)
+    return {
+        "matrix_lines": [(n, *line) for n, line in enumerate(lines)],
+        "matrix_shapes": shapes,
+        "small_operands": rng.with_copies(operands),
+    }
 
+
+def graph_tables(rng: Draws) -> dict[str, list]:
     words = [2**40 + n for n in range(15)]
-    edges = [(pick(words * 4 + DOCS[:9]), pick(DOCS[:40] + words[:5]), pick(VALUES)) for _ in range(220)]
-    write("graph_edges", with_copies(edges + [(3, 3, 2.0), (900, 901, 0.0)]), src=LONG, dst=LONG, weight=DOUBLE)
+    edges = rng.rows(220, words * 4 + DOCS[:9], DOCS[:40] + words[:5], VALUES) + [(3, 3, 2.0), (900, 901, 0.0)]
     vertices = DOCS[4:45] + words[2:]
-    write("graph_vertices", [(vertex, pick(LABELS)) for vertex in vertices], id=LONG, label=INT)
-    corrections = [(n, pick(vertices[:25] + [None, -5]), pick(LABELS), pick([moment(), moment(), None]), moment()) for n in range(120)]
-    write("label_updates", with_copies(corrections), update_id=LONG, id=LONG, label=INT, event_ts=TIME, logged_ts=TIME)
 
-    vocabularies = [["Éa", "éb", "zc", "\N{DESERET SMALL LETTER BEE}"], ["ka", "KB", "k3c", "\N{FULLWIDTH LATIN SMALL LETTER A}"]]
+    def correction(n: int) -> tuple:
+        vertex, label = rng.choice(vertices[:25] + [None, -5]), rng.choice(LABELS)
+        return n, vertex, label, rng.choice([rng.moment(), rng.moment(), None]), rng.moment()
+
+    return {
+        "graph_edges": rng.with_copies(edges),
+        "graph_vertices": [(vertex, rng.choice(LABELS)) for vertex in vertices],
+        "label_updates": rng.with_copies([correction(n) for n in range(120)]),
+    }
+
+
+def raw_tables(rng: Draws) -> dict[str, list]:
+    # The last two letters sort one way by code point and the other way in UTF-16.
+    vocabularies = [
+        ["Éa", "éb", "zc", "\N{DESERET SMALL LETTER BEE}"],
+        ["ka", "KB", "k3c", "\N{FULLWIDTH LATIN SMALL LETTER A}"],
+    ]
     texts = [" ".join(rng.choices(vocabularies[n % 2] + ["both"], k=8)) for n in range(24)] + [None, "", "rare 123"]
-    write("documents", list(zip(DOCS, texts)), doc_id=LONG, text=TEXT)
-    write("orders", [(n, pick([*range(12), None])) for n in range(40)], o_orderkey=LONG, o_custkey=LONG)
-    items = [(rng.randrange(44), pick([*range(15), None]), pick(VALUES)) for _ in range(150)]
-    write("lineitem", with_copies(items), l_orderkey=LONG, l_partkey=LONG, l_quantity=DOUBLE)
+    return {
+        "documents": list(zip(DOCS, texts)),
+        "orders": [(n, rng.choice([*range(12), None])) for n in range(40)],
+        "lineitem": rng.with_copies(rng.rows(150, range(44), [*range(15), None], VALUES)),
+    }
+
+
+def write_odd_tables(folder: Path) -> None:
+    rng = Draws(7)
+    for name, rows in (corpus_tables(rng) | text_tables(rng) | graph_tables(rng) | raw_tables(rng)).items():
+        columns = {column: ARROW_TYPES[kind] for column, kind in map(str.split, SCHEMAS[name].split(", "))}
+        table = pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], pa.schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet")

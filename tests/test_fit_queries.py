@@ -126,9 +126,8 @@ def test_prediction_from_a_saved_model(spark, odd_tables):
     dense, new = doc_term(odd_tables), doc_term(odd_tables, UPDATES)
     centred = dense.a.sum() * new.a - np.outer(new.a.sum(1), dense.a.sum(0))
     labels = dict(zip(new.rows, choose(centred @ one_hot(list(given_fit(odd_tables).cols.values()), 20))))
-    delivered = fetch(
-        odd_tables, "SELECT DISTINCT i FROM count_updates JOIN corpus_docs USING (i) JOIN corpus_terms USING (j) WHERE isfinite(v)"
-    )
+    listed = "count_updates JOIN corpus_docs USING (i) JOIN corpus_terms USING (j)"
+    delivered = fetch(odd_tables, f"SELECT DISTINCT i FROM {listed} WHERE isfinite(v)")
     assert rows_of(fits.model_save_and_predict_job(spark, odd_tables)) == sorted((i, labels[i]) for (i,) in delivered)
 
 
@@ -143,7 +142,8 @@ def test_top_terms(spark, folder):
 
 def test_quality_scores(spark, odd_tables):
     clusters = given_fit(odd_tables).rows
-    pairs = [(clusters[i], g) for i, g in fetch(odd_tables, "SELECT i, label FROM corpus_docs WHERE label BETWEEN 0 AND 19")]
+    categories = fetch(odd_tables, "SELECT i, label FROM corpus_docs WHERE label BETWEEN 0 AND 19")
+    pairs = [(clusters[i], g) for i, g in categories]
     n, (found, filed) = len(pairs), zip(*pairs)
 
     def entropy(values):
@@ -153,7 +153,8 @@ def test_quality_scores(spark, odd_tables):
     nmi = 2 - 2 * entropy(pairs) / (entropy(found) + entropy(filed))
     kinds = Counter((a[0] == b[0], a[1] == b[1]) for a, b in combinations(pairs, 2))
     both, first, second, neither = kinds[True, True], kinds[True, False], kinds[False, True], kinds[False, False]
-    ari = 2 * (both * neither - first * second) / ((both + first) * (first + neither) + (both + second) * (second + neither))
+    spread = (both + first) * (first + neither) + (both + second) * (second + neither)
+    ari = 2 * (both * neither - first * second) / spread
     assert tuple(fits.fit_quality_scores(spark, odd_tables).first()) == pytest.approx((n, purity, nmi, ari))
 
 

@@ -74,7 +74,8 @@ def test_matrix_file_to_label_file(spark, tmp_path, required, extra, rules):
 
 def test_export_with_settings_from_a_file_and_a_flag(spark, tmp_path, required):
     config = tmp_path / "job.toml"
-    config.write_text("".join(f"{key} = {value!r}\n" for key, value in (required | {"algorithm": "modularity"}).items()))
+    in_file = required | {"algorithm": "modularity"}
+    config.write_text("".join(f"{key} = {value!r}\n" for key, value in in_file.items()))
     main(["run", f"--config={config}", "--algorithm=compute-independence"])
 
     expected = np.divide(*MATRIX.scaled())
@@ -138,7 +139,8 @@ def test_products_of_files(spark, tmp_path, required):
 
 
 def test_validation_accounts_for_every_line(spark, tmp_path):
-    lines = small_table(spark, [("a", "0,1,2"), ("a", "0,1,2"), ("a", None), ("b", "0,0,1")], "matrix string, line string")
+    text = [("a", "0,1,2"), ("a", "0,1,2"), ("a", None), ("b", "0,0,1")]
+    lines = small_table(spark, text, "matrix string, line string")
     shapes = small_table(spark, [("a", 1, 1), ("a", 0, 2)], "matrix string, n_rows long, n_cols long")
     result = validate_lines(lines, shapes, str(tmp_path / "checked"))
     assert rows_of(result.entries) == [("a", 0, 1, 2.0)] * 2

@@ -32,6 +32,7 @@ def test_equal_columns_share_a_label_and_distinct_ones_do_not(spark, either_budg
 
 def test_best_run_on_uncentred_columns_finds_separated_groups(spark):
     groups = np.array([0, 1, 1, 0, 1, 0])
-    dense = Dense.of(np.array([[50, 0, 50, 0], [0, 50, 0, 50]])[groups].T + np.random.default_rng(0).integers(3, size=(4, 6)))
+    noise = np.random.default_rng(0).integers(3, size=(4, 6))
+    dense = Dense.of(np.array([[50, 0, 50, 0], [0, 50, 0, 50]])[groups].T + noise)
     labels = assert_is_kmeans(dense, kmeans_col_labels(dense.to_spark(spark), 2, center=False, runs=2), center=False)
     assert len(set(zip(groups, labels.values()))) == len(set(labels.values())) == 2

@@ -6,7 +6,6 @@ import pytest
 from tests.support.compare import rows_of
 from tests.support.dense import Dense, choose, labelling, one_hot
 from warpweft import Graph
-from warpweft.frames import small_table
 from warpweft.functions.labels import Tie
 from warpweft.operators import algebra, blocks, scoring, vectors
 from warpweft.operators.argmax import labels_from_matrix
@@ -41,7 +40,8 @@ def test_scores_equal_the_dense_product(spark, k, center, tie):
 @pytest.mark.parametrize("tie", list(Tie))
 def test_absent_cells_beat_negative_ones(spark, tie):
     dense = Dense.of([[-2, 0, 0, -1], [-1, -3, -1, -2], [0, 0, 0, 0], [0, 5, -1, 5]])
-    assert [label for _, label in rows_of(labels_from_matrix(dense.to_spark(spark), tie))] == choose(dense.a, tie is Tie.LAST)
+    decoded = labels_from_matrix(dense.to_spark(spark), tie)
+    assert [label for _, label in rows_of(decoded)] == choose(dense.a, tie is Tie.LAST)
 
 
 def test_vectors_unpack_to_the_same_matrix(spark):

@@ -4,7 +4,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
-from hypothesis import HealthCheck, Phase, assume, given, settings
+from hypothesis import Phase, assume, given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
@@ -44,7 +44,7 @@ def test_worked_example(spark, method, start, center, criteria, rows, cols):
     assert (in_id_order(model.rows), in_id_order(model.cols)) == (rows, cols)
 
 
-@settings(max_examples=12, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+@settings(max_examples=12, deadline=None, derandomize=True, phases=[Phase.generate])
 @given(
     values=arrays(np.int64, (7, 6), elements=st.sampled_from([0, 0, 1, 1, 2, -1, -3]), fill=st.nothing()),
     start=st.lists(st.none() | st.integers(-1, 4), min_size=6, max_size=6),
@@ -54,8 +54,8 @@ def test_worked_example(spark, method, start, center, criteria, rows, cols):
 )
 def test_fit_equals_brute_force(spark, values, start, k, center, graph):
     assume(values.sum() != 0 or not center)
-    dense = Dense.of(values)
-    model = fit(dense.to_spark(spark), FitSettings(k, center=center, method="graph" if graph else "row"), labelling(spark, start))
+    dense, method = Dense.of(values), "graph" if graph else "row"
+    model = fit(dense.to_spark(spark), FitSettings(k, center=center, method=method), labelling(spark, start))
     expected = dense.fit(dict(enumerate(start)), k, center, last=not graph, epsilon=-1 if graph else 1e-9)
     assert by_side(model.labels.collect()) == expected.labels
     assert float(model.progress.final_criterion) == pytest.approx(expected.final_criterion)
@@ -115,7 +115,8 @@ def test_random_labels_depend_on_the_seed_alone(spark):
 
 def test_distributed_runs_stop_independently(spark):
     start = {0: 0, 1: 1, 2: 2, 3: 3, 4: 0}
-    table = compare_cluster_counts(TINY.to_spark(spark), FitSettings(3, method="block"), [3, 1, 2], labelling(spark, start))
+    distributed = FitSettings(3, method="block")
+    table = compare_cluster_counts(TINY.to_spark(spark), distributed, [3, 1, 2], labelling(spark, start))
     for row in table.collect():
         expected = TINY.fit({j: label % row.k for j, label in start.items()}, row.k)
         assert (row.sweeps, row.modularity) == (len(expected.criteria), pytest.approx(expected.final_criterion / 24))

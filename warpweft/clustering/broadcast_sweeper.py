@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from warpweft.clustering.problem import Problem, SweepSums
 from warpweft.clustering.strips import Bucket, PartialSums, RowStrips, Strip, sum_by_cell
+from warpweft.frames import from_arrow
 from warpweft.functions.labels import Tie
 from warpweft.operators.joins import fits_broadcast
 from warpweft.packing import Batches
@@ -108,7 +109,7 @@ class BroadcastSweeper:
             "score": self._scores[runs].ravel(),
             "total": np.tile(self._col_totals, len(runs)),
         }
-        return self._problem.matrix.spark.createDataFrame(pa.table(columns))
+        return from_arrow(self._problem.matrix.spark, pa.table(columns))
 
     def close(self) -> None:
         self._strips.close()

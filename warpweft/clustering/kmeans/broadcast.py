@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from warpweft.clustering.kmeans.geometry import PROBE_BITS, ColumnSpace, centred_product
 from warpweft.clustering.strips import Bucket, PartialSums, RowStrips, Strip
+from warpweft.frames import from_arrow
 from warpweft.matrix import SparseMatrix
 from warpweft.operators.modularity import require_centrable
 from warpweft.storage import checkpoint
@@ -96,4 +97,4 @@ class _BroadcastSpace:
 
     def result(self) -> DataFrame:
         table = pa.table({"id": self._col_ids, "label": self._labels, "sq_distance": self._distances.clip(min=0)})
-        return checkpoint(self._spark.createDataFrame(table))
+        return checkpoint(from_arrow(self._spark, table))

@@ -2,7 +2,7 @@
 
 In a sweep every vertex with an in-edge takes the label that weighs most among its sources, and then every
 vertex with an out-edge takes the label that weighs most among its targets. The first half reads only
-labels that the second half sets, and the other way round. So this is an uncentred fit of the matrix whose
+labels that the second half sets, and vice versa. So this is an uncentred fit of the matrix whose
 rows are targets and whose columns are sources, even if a vertex is both; such a vertex ends a sweep with
 its column label.
 """

@@ -72,8 +72,9 @@ def principal_components(vectors: DataFrame, width: int, n_components: int) -> P
 
     variances, loadings = np.linalg.eigh(covariance)
     variances, loadings = variances[::-1][:n_components], loadings[:, ::-1][:, :n_components]
-    largest = loadings[np.abs(loadings).argmax(axis=0), np.arange(len(variances))]
-    return PrincipalComponents(origin + sums / n, loadings * np.sign(largest), variances.clip(min=0), covariance.trace())
+    # An eigenvector's sign is arbitrary; making its largest element positive keeps reruns alike.
+    loadings *= np.sign(loadings[np.abs(loadings).argmax(axis=0), np.arange(len(variances))])
+    return PrincipalComponents(origin + sums / n, loadings, variances.clip(min=0), covariance.trace())
 
 
 def _second_moments(rows: DataFrame, origin: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_SETTING = "spark.warpweft.broadcastBytes"
@@ -32,12 +32,17 @@ def is_small(table: DataFrame, n_rows: int, payload_bytes: int = 0) -> bool:
 
 
 def hot_keys(facts: DataFrame, key: str) -> list:
-    """The keys worth salting. Any other holds at most about a thousandth of the rows."""
-    seen = facts.select(key).sample(CENSUS_FRACTION, seed=0).dropna().groupBy(key).count()
+    """The keys worth salting, null included. Any other holds at most about a thousandth of the rows."""
+    seen = facts.select(key).sample(CENSUS_FRACTION, seed=0).groupBy(key).count()
     hot = seen.where(F.col("count") >= _HOT_KEY_ROWS * CENSUS_FRACTION)
     return [row[key] for row in hot.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)]
 
 
+def _is_among(key: str, keys: Sequence) -> Column:
+    listed = F.col(key).isin(*keys)
+    return listed | F.col(key).isNull() if None in keys else listed
+
+
 def _salt_count(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -45,12 +50,12 @@ def _salt_count(frame: DataFrame) -> int:
 def salted(facts: DataFrame, key: str, hot: Sequence, salt: str = "_salt") -> DataFrame:
     """Add a salt that spreads each hot key's rows, exact copies included, by their input partition."""
     spread = F.spark_partition_id() % _salt_count(facts)
-    return facts.withColumn(salt, F.when(F.col(key).isin(*hot), spread).otherwise(0))
+    return facts.withColumn(salt, F.when(_is_among(key, hot), spread).otherwise(0))
 
 
 def replicated(table: DataFrame, key: str, hot: Sequence, salt: str = "_salt") -> DataFrame:
     """The partner of ``salted``: repeat each hot key's rows once per salt."""
-    last = F.when(F.col(key).isin(*hot), _salt_count(table) - 1).otherwise(0)
+    last = F.when(_is_among(key, hot), _salt_count(table) - 1).otherwise(0)
     return table.withColumn(salt, F.explode(F.sequence(F.lit(0), last)))
 
 

@@ -18,7 +18,6 @@ from warpweft.frames import stack_sides
 from warpweft.jobs.matrix_file import StartedFit
 from warpweft.operators.quality import agreement_scores, contingency
 from warpweft.operators.updates import apply_updates, update_matrix
-from warpweft.partitioning import spread_scan
 from warpweft.sources.builders import document_term_matrix, purchase_matrix
 from warpweft.sources.tables import N_CLUSTERS, Tables
 from warpweft.storage import new_folder, write_json, write_table
@@ -107,7 +106,7 @@ def cocluster_per_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cocluster_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From raw text to four groups of documents that share their words."""
-    documents = spread_scan(Tables(spark, sf_dir).read("documents").toDF("id", "text"))
+    documents = Tables(spark, sf_dir).read("documents").toDF("id", "text")
     matrix, _ = document_term_matrix(documents, min_documents=5)
     return fit(matrix, FitSettings(k=4)).rows.selectExpr("id AS doc_id", "label")
 

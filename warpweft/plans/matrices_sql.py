@@ -43,7 +43,9 @@ FROM entries
 # A row's outermost absent cells lie within one more than its number of links from either end.
 ROW_ARGMAX = f"""
 WITH {LINKS},
-ranked AS (SELECT j, least(row_number() OVER (ORDER BY j), row_number() OVER (ORDER BY j DESC)) AS depth FROM corpus_terms),
+ranked AS (
+    SELECT j, least(row_number() OVER (ORDER BY j), row_number() OVER (ORDER BY j DESC)) AS depth FROM corpus_terms
+),
 probes AS (
     SELECT j AS from_j, unnest(range(1, count(to_j) + 2)) AS depth
     FROM corpus_terms LEFT JOIN links ON links.from_j = j GROUP BY j

@@ -18,7 +18,8 @@ def document_term_matrix(documents: DataFrame, min_documents: int) -> tuple[Spar
     A word is kept if it occurs in ``min_documents`` documents; ``j`` is its rank in code point order.
     """
     spark = documents.sparkSession
-    tokens = documents.select(F.col("id").alias("i"), F.explode(words("text")).alias("term"))
+    # The text is smaller than its words, so it is what gets shuffled; the counting is then local.
+    tokens = documents.repartition("id").select(F.col("id").alias("i"), F.explode(words("text")).alias("term"))
     counts = checkpoint(tokens.groupBy("i", "term").agg(F.count("*").alias("v")))
     common = counts.groupBy("term").count().where(F.col("count") >= min_documents)
     vocabulary = number_rows(common.select("term"), ["term"], "j")

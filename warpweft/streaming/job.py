@@ -18,8 +18,14 @@ from warpweft.sources.keyed_table import KeyedTable
 from warpweft.storage import VersionedFolder, exists, persisted
 
 _ACCEPTED, _QUARANTINED = "accepted", "quarantined"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Used unless the session has settings of its own for them.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class TableStream(ABC):
@@ -46,12 +52,13 @@ class TableStream(ABC):
 
         The first start fixes the number of ``state_partitions``; it defaults to the shuffle partitions.
         """
-        settings = {_STATE_STORE: _ROCKSDB, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+        session = feed.sparkSession
+        settings = {key: session.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(feed).writeStream.foreachBatch(self._handle).trigger(**trigger)
-        with session_settings(feed.sparkSession, settings):
+        with session_settings(session, settings):
             return writer.option("checkpointLocation", self._checkpoint).start()
 
     def catch_up(self, feed: DataFrame, state_partitions: int | None = None) -> None:

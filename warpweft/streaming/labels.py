@@ -33,5 +33,5 @@ class LabelCorrections(TableStream):
 
 
 def _latest(corrections: DataFrame) -> DataFrame:
-    combined = corrections.groupBy("id").agg(latest_label_update().alias("latest"), F.sum("n_updates").alias("n_updates"))
-    return combined.select("id", "latest.*", "n_updates")
+    latest, count = latest_label_update().alias("latest"), F.sum("n_updates").alias("n_updates")
+    return corrections.groupBy("id").agg(latest, count).select("id", "latest.*", "n_updates")
