@@ -17,9 +17,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from warpweft.clustering.problem import Problem, SweepSums
-from warpweft.clustering.strips import Bucket, PartialSums, RowStrips, Strip, sum_by_cell
+from warpweft.clustering.strips import Bucket, PartialSums, RowStrips, Strip
 from warpweft.frames import from_arrow
 from warpweft.functions.labels import Tie
+from warpweft.kernels import sum_by_cell
 from warpweft.operators.joins import fits_broadcast
 from warpweft.packing import Batches
 

@@ -23,6 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from warpweft.kernels import sum_by_cell
 from warpweft.matrix import SparseMatrix
 from warpweft.operators.joins import CENSUS_FRACTION
 from warpweft.packing import Batches, PackedRows, narrow_rows_to_arrow, sum_over_batches
@@ -156,18 +157,6 @@ class RowStrips:
         self._resources.close()
 
 
-def sum_by_cell(cells: np.ndarray, values: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ascending distinct ``cells`` with their sums; sorts when a dense table would be mostly empty."""
-    if n_cells > 8 * len(cells):
-        order = np.argsort(cells, kind="stable")
-        cells = cells[order]
-        starts = np.flatnonzero(np.diff(cells, prepend=-1) != 0)
-        return cells[starts], np.add.reduceat(values[order], starts)
-    sums = np.bincount(cells, values, n_cells)
-    filled = np.flatnonzero(sums != 0)
-    return filled, sums[filled]
-
-
 def _partition_by_row(matrix: SparseMatrix, width: int) -> tuple[DataFrame, int]:
     """The entries, and a row with a null ``j`` for each declared row, in partitions of bounded size."""
     declared_rows = matrix.rows.ids.selectExpr("id AS i", "bigint(NULL) AS j", "0D AS v")
