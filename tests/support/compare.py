@@ -43,12 +43,6 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
             assert left.equals(right), name
 
 
-def stated_queries(queries, statements) -> list[tuple]:
-    """Each query function of a module with the statement of the same name in its SQL module."""
-    names = [name for name in vars(statements) if name.isupper() and callable(getattr(queries, name.lower(), None))]
-    return [(getattr(queries, name.lower()), getattr(statements, name)) for name in names]
-
-
 def query_name(parameter: object) -> str:
     return getattr(parameter, "__name__", "sql")
 

@@ -75,6 +75,7 @@ def test_matrix_file_to_label_file(spark, tmp_path, required, extra, rules):
 def test_export_with_settings_from_a_file_and_a_flag(spark, tmp_path, required):
     config = tmp_path / "job.toml"
     in_file = required | {"algorithm": "modularity"}
+    del in_file["k"], in_file["max-iterations"], in_file["epsilon"]
     config.write_text("".join(f"{key} = {value!r}\n" for key, value in in_file.items()))
     main(["run", f"--config={config}", "--algorithm=compute-independence"])
 

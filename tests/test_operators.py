@@ -9,7 +9,7 @@ from warpweft import Graph
 from warpweft.functions.labels import Tie
 from warpweft.operators import algebra, blocks, scoring, vectors
 from warpweft.operators.argmax import labels_from_matrix
-from warpweft.operators.modularity import modularity_matrix, stored_cell_excess
+from warpweft.operators.modularity import all_cell_excess, stored_cell_excess
 from warpweft.operators.products import multiply_to_vectors
 from warpweft.operators.quality import agreement_scores, contingency
 
@@ -21,7 +21,8 @@ def as_array(entries, shape):
 
 
 def test_modularity_matrix_across_several_bands(spark, no_broadcast):
-    cells = modularity_matrix(SIGNED.to_spark(spark), band_columns=7)
+    cells = all_cell_excess(SIGNED.to_spark(spark), band_columns=7).select("i", "j", "excess")
+    assert cells.count() == SIGNED.a.size
     assert (as_array(cells, SIGNED.a.shape) == np.divide(*SIGNED.scaled())).all()
 
 

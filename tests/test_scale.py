@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import plan_of, rows_of
 from tests.support.dense import Dense, by_side, labelling
-from warpweft import FitSettings, SparseMatrix, fit
+from warpweft import CoClustering, FitSettings, SparseMatrix, fit
 from warpweft.clustering import strips
+from warpweft.clustering.sweeps import Sweeps, single_start
 from warpweft.operators.joins import hot_keys, join_many, lookup
 from warpweft.operators.numbering import number_rows
 from warpweft.plans import matrices
@@ -44,6 +45,12 @@ def test_a_lookup_beyond_the_budget_spreads_the_hot_key(spark, skewed, no_broadc
     assert joined.where("twice <=> IF(j < 100, j * 2, NULL)").count() == joined.count() == ROWS
 
 
+def test_null_keys_are_spread_like_any_other(spark, skewed, no_broadcast, fixed_partitions):
+    joined = lookup(skewed.selectExpr("nullif(j, 7) AS j"), spark.range(100).toDF("j"), "j", "left")
+    assert largest_share(joined) < 0.2
+    assert joined.count() == ROWS
+
+
 def test_a_join_with_hot_keys_on_both_sides_keeps_every_pair(spark, skewed, no_broadcast, fixed_partitions):
     def side(hot, name):
         return spark.range(ROWS, numPartitions=8).selectExpr(f"IF(id % 3 = 0, {hot}, id) AS t", f"id AS {name}")
@@ -65,6 +72,19 @@ def test_a_fit_with_a_hot_cell_over_many_tasks(spark, monkeypatch, skewed, eithe
     assert "WindowGroupLimit" in plan_of(model.top_columns(3))
 
 
+@pytest.mark.parametrize("method", ["row", "block"])
+def test_a_fit_survives_losing_its_cached_blocks(spark, method):
+    dense = Dense.of(np.random.default_rng(3).poisson(0.6, (30, 24)))
+    start = {j: j % 4 for j in dense.cols}
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager()
+    with Sweeps(dense.to_spark(spark), single_start(labelling(spark, start)), FitSettings(4, method=method)) as sweeps:
+        for _ in range(2):
+            sweeps.step()
+            assert sum(map(blocks.removeRdd, list(spark._jsc.getPersistentRDDs()))) > 0
+        model = CoClustering.from_sweeps(sweeps)
+    assert by_side(model.labels.collect()) == dense.fit(start, 4, sweeps=2).labels
+
+
 def test_numbering_runs_on_many_partitions(spark, fixed_partitions):
     numbered = number_rows(spark.range(5000).selectExpr("xxhash64(id) AS key"), ["key"], "n")
     assert [n for _, n in rows_of(numbered)] == list(range(5000))

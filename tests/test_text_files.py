@@ -9,7 +9,7 @@ from tests.support.odd_data import VERDICTS
 from warpweft.frames import small_table
 from warpweft.session import session_settings
 from warpweft.sources.label_text import read_labels, write_labels
-from warpweft.sources.matrix_text import check_lines, read_entries, write_entries
+from warpweft.sources.matrix_text import check_lines, read_entries, read_matrix_folders, write_entries
 
 
 def test_each_line_gets_the_first_reason_that_applies(spark):
@@ -32,6 +32,16 @@ def test_a_strict_read_fails_on_a_bad_line(spark, tmp_path):
         read_entries(spark, str(tmp_path), (2, 2)).count()
 
 
+def test_folders_are_read_against_the_shape_of_their_own_name(spark, tmp_path):
+    for name in ("007", "7"):
+        (tmp_path / "input" / f"matrix={name}").mkdir(parents=True)
+        (tmp_path / "input" / f"matrix={name}" / "lines.csv").write_bytes(b"0,1,2\r\n3,0,1\r\n")
+    shapes = small_table(spark, [("007", 2, 2)], "matrix string, n_rows long, n_cols long")
+    entries = read_matrix_folders(spark, str(tmp_path / "input"), shapes, str(tmp_path / "rejected"))
+    assert rows_of(entries) == [("007", 0, 1, 2.0)]
+    assert spark.read.parquet(str(tmp_path / "rejected")).count() == 3
+
+
 def test_label_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
     labels = spark.range(-500, 2500).selectExpr("id * 7 AS id", "IF(id = 9, NULL, int(pmod(id * id, 13))) AS label")
     expected = [n * n % 13 if n != 9 and n * n % 13 < 12 else -1 for n in range(-500, 2500)]

@@ -44,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     for setting in fields(JobSettings):
         kind, default = setting.metadata["type"], setting.default
         parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
-        note = " (required)" if default is MISSING else f" (default: {default})" if default != "" else ""
+        note = {MISSING: " (required)", None: " (required for a fit)", "": ""}.get(default, f" (default: {default})")
         run.add_argument(f"--{setting.name.replace('_', '-')}", help=setting.metadata["help"] + note, **parsing)
 
     multiply = commands.add_parser("multiply", help="multiply a tall matrix by several narrow ones")

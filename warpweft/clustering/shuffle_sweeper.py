@@ -20,9 +20,12 @@ from warpweft.matrix import Axis
 from warpweft.operators.joins import lookup, replicated, salted
 from warpweft.operators.scoring import Scorer
 from warpweft.operators.vectors import sum_by_position
+from warpweft.partitioning import task_count
 from warpweft.storage import Scratch, persisted
 
 _LABEL_COLUMNS = ["fit", "id", "label", "score", "total", "within"]
+_MIN_TASK_CELLS = 25_000
+_MAX_TASK_CELLS = 4_000_000
 
 
 class _Links(NamedTuple):
@@ -56,6 +59,7 @@ class ShuffleSweeper:
     def prepare(self) -> None:
         problem = self._problem
         cells = self._scratch.replace("cells", problem.matrix.cells)
+        self._n_partitions = task_count(self._spark, cells.count(), _MIN_TASK_CELLS, _MAX_TASK_CELLS)
         self._to_rows = self._link(cells.selectExpr("j AS source", "i AS target", "v"), problem.matrix.cols)
         self._to_cols = self._link(cells.selectExpr("i AS source", "j AS target", "v"), problem.matrix.rows)
 
@@ -88,7 +92,7 @@ class ShuffleSweeper:
 
     def _link(self, cells: DataFrame, sources: Axis) -> _Links:
         keys = ["source", "_salt"]
-        placed = salted(cells, "source", sources.hot).repartition(*keys).sortWithinPartitions(*keys)
+        placed = salted(cells, "source", sources.hot).repartition(self._n_partitions, *keys).sortWithinPartitions(*keys)
         cached = self._resources.enter_context(persisted(placed))
         # Later plans can rely on the partitioning of a cache only once it is filled.
         cached.count()

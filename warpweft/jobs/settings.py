@@ -23,17 +23,25 @@ def _setting(help_text: str, kind: type, default: object = MISSING):
     return field(default=default, metadata={"help": help_text, "type": kind})
 
 
+def _require(names: list[str], values: Mapping[str, object]) -> None:
+    if missing := [name for name in names if values.get(name) is None]:
+        raise ValueError(f"missing required settings: {', '.join(missing)}")
+
+
 @dataclass(frozen=True)
 class JobSettings:
-    """Settings without a default are required. All are checked before the job reads or writes anything."""
+    """Settings without a default are required, and those that default to ``None`` are required for a fit.
+
+    All are checked here, before the job reads or writes anything.
+    """
 
     input_path: str = _setting("file or folder of i,j,value lines", str)
     n_rows: int = _setting("declared number of rows", int)
     n_cols: int = _setting("declared number of columns", int)
-    k: int = _setting("number of paired clusters", int)
-    max_iterations: int = _setting("number of the last sweep, counting from 0", int)
-    epsilon: float = _setting("stop when the criterion changes by at most this", float)
     results_path: str = _setting("new folder for the label file or the exported matrix", str)
+    k: int | None = _setting("number of paired clusters", int, None)
+    max_iterations: int | None = _setting("number of the last sweep, counting from 0", int, None)
+    epsilon: float | None = _setting("stop when the criterion changes by at most this", float, None)
     algorithm: Algorithm = _setting("modularity (fit) or compute-independence (export)", str, Algorithm.FIT)
     method: Method = _setting("row, block or graph", str, Method.GRAPH)
     center: bool = _setting("subtract expected weights before a fit; an export always does", bool, False)
@@ -41,19 +49,21 @@ class JobSettings:
     kmeans_max_iterations: int = _setting("iteration limit of k-means", int, 30)
     kmeans_runs: int = _setting("number of k-means runs, of which the best is kept", int, 1)
     seed: int = _setting("seed of the random or k-means start", int, DEFAULT_SEED)
-    report_path: str = _setting("new folder for the report and rejected lines; RESULTS_PATH-report", str, "")
+    report_path: str = _setting("new folder for the report and bad lines (default: RESULTS_PATH-report)", str, "")
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "algorithm", Algorithm(self.algorithm))
+        object.__setattr__(self, "method", Method(self.method))
         for setting in fields(self):
             value, kind = getattr(self, setting.name), setting.metadata["type"]
-            if not isinstance(value, (int, float) if kind is float else kind):
+            if value is not setting.default and not isinstance(value, (int, float) if kind is float else kind):
                 raise ValueError(f"{setting.name} must be of type {kind.__name__}, got {value!r}")
         if min(self.n_rows, self.n_cols) < 0:
             raise ValueError(f"the shape must not be negative, got {self.n_rows} x {self.n_cols}")
         if min(self.kmeans_max_iterations, self.kmeans_runs) < 1:
             raise ValueError("kmeans_max_iterations and kmeans_runs must be at least 1")
-        object.__setattr__(self, "algorithm", Algorithm(self.algorithm))
-        object.__setattr__(self, "method", self.fit_settings.method)
+        if self.algorithm is Algorithm.FIT:
+            self.fit_settings()
         object.__setattr__(self, "report_path", self.report_path or f"{self.results_path.rstrip('/')}-report")
 
     @classmethod
@@ -62,10 +72,10 @@ class JobSettings:
         values = {key.replace("-", "_"): value for key, value in given.items() if value is not None}
         if unknown := sorted(values.keys() - {setting.name for setting in fields(cls)}):
             raise ValueError(f"unknown settings: {', '.join(unknown)}")
-        if missing := [s.name for s in fields(cls) if s.default is MISSING and s.name not in values]:
-            raise ValueError(f"missing required settings: {', '.join(missing)}")
+        _require([setting.name for setting in fields(cls) if setting.default is MISSING], values)
         return cls(**values)
 
-    @property
     def fit_settings(self) -> FitSettings:
+        """The part that concerns a fit. Raises if it is incomplete or invalid."""
+        _require(["k", "max_iterations", "epsilon"], vars(self))
         return FitSettings(self.k, self.max_iterations, self.epsilon, self.center, self.method)

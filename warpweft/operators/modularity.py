@@ -31,9 +31,11 @@ def require_centrable(total: float) -> None:
         raise ValueError(f"a matrix whose total is {total:g} cannot be centred")
 
 
-def _excess(observed: Column, total: float) -> Column:
-    """Dividing last keeps the result exactly 0 where whole-number weights match their expectation."""
-    return (total * observed - F.col("row_sum") * F.col("col_sum")) / total
+def _compare(cells: DataFrame, observed: Column, total: float) -> DataFrame:
+    """Dividing last keeps the excess exactly 0 where whole-number weights match their expectation."""
+    product = F.col("row_sum") * F.col("col_sum")
+    expected, excess = product / total, (total * observed - product) / total
+    return cells.select("i", "j", observed.alias("observed"), expected.alias("expected"), excess.alias("excess"))
 
 
 def _margins(matrix: SparseMatrix) -> tuple[DataFrame, DataFrame, float]:
@@ -47,17 +49,11 @@ def stored_cell_excess(matrix: SparseMatrix) -> DataFrame:
     """``(i, j, observed, expected, excess)`` at the nonzero cells of ``A`` only."""
     rows, cols, total = _margins(matrix)
     cells = matrix.cols.join(matrix.rows.join(nonzero_cells(matrix.stored), "i", rows), "j", cols)
-    return cells.select(
-        "i",
-        "j",
-        F.col("v").alias("observed"),
-        (F.col("row_sum") * F.col("col_sum") / total).alias("expected"),
-        _excess(F.col("v"), total).alias("excess"),
-    )
+    return _compare(cells, F.col("v"), total)
 
 
-def modularity_matrix(matrix: SparseMatrix, band_columns: int = _BAND_COLUMNS) -> DataFrame:
-    """``(i, j, v)`` for every cell of ``B`` that is not exactly 0, stored in ``A`` or not.
+def all_cell_excess(matrix: SparseMatrix, band_columns: int = _BAND_COLUMNS) -> DataFrame:
+    """``(i, j, observed, expected, excess)`` at every cell of the shape, stored in ``A`` or not.
 
     Columns are hashed into bands. Each (row, band) pair meets that band's column sums and its own stored
     cells, and is expanded after the last shuffle, so the dense result is never shuffled.
@@ -75,8 +71,12 @@ def modularity_matrix(matrix: SparseMatrix, band_columns: int = _BAND_COLUMNS) -
     pieces = pieces.repartition(n_tasks, "i", "band").join(stored.hint("merge"), ["i", "band"], "left")
     pieces = lookup(pieces, bands, "band", max_rows=n_bands, payload_bytes=32 * band_columns)
     cells = pieces.select("i", "row_sum", "stored", F.inline("band_cols"))
-    observed = F.coalesce(F.try_element_at("stored", "j"), F.lit(0.0))
-    return cells.select("i", "j", _excess(observed, total).alias("v")).where("v != 0")
+    return _compare(cells, F.coalesce(F.try_element_at("stored", "j"), F.lit(0.0)), total)
+
+
+def modularity_matrix(matrix: SparseMatrix) -> DataFrame:
+    """``(i, j, v)`` for every cell of ``B`` that is not exactly 0."""
+    return all_cell_excess(matrix).selectExpr("i", "j", "excess AS v").where("v != 0")
 
 
 def expected_weights(vectors: DataFrame, width: int) -> DataFrame:

@@ -10,15 +10,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warpweft.frames import small_table
 from warpweft.functions.numeric import is_finite
 from warpweft.functions.text import parse_decimal, parse_index
 from warpweft.operators.joins import lookup
-from warpweft.storage import checkpoint, require_absent
+from warpweft.storage import checkpoint, child_names, require_absent
+
+# A carriage return before it counts as white space after the value.
+_LINE_END = "\n"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The files' lines as column ``line``. Only a line feed ends a line; a value may end in a return."""
-    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
+    """The files' lines as column ``line``."""
+    return spark.read.text(path, lineSep=_LINE_END).withColumnRenamed("value", "line")
 
 
 @dataclass(frozen=True)
@@ -80,6 +84,22 @@ class DeclaredShapes:
         return CheckedLines(checked.frame.select(*lines.columns, "i", "j", "v", "reason"))
 
 
+def read_matrix_folders(spark: SparkSession, path: str, declarations: DataFrame, rejected_path: str) -> DataFrame:
+    """``(matrix, i, j, v)`` from one folder ``path/matrix=NAME`` per matrix, each with a declared shape.
+
+    Lines that do not pass are written to ``rejected_path`` with their reason.
+    """
+    require_absent(spark, rejected_path)
+    schema = "value string, matrix string"
+    if any(name.startswith("matrix=") for name in child_names(spark, path)):
+        lines = spark.read.schema(schema).text(path, lineSep=_LINE_END)
+    else:
+        lines = small_table(spark, [], schema)
+    checked = DeclaredShapes(declarations).check(lines.selectExpr("matrix", "value AS line"))
+    checked.rejected.write.parquet(rejected_path)
+    return checked.accepted
+
+
 def read_entries(spark: SparkSession, path: str, shape: tuple[int, int] | None = None) -> DataFrame:
     """The ``(i, j, v)`` entries of trusted files. A line that does not pass fails the job that reads it."""
     checked = check_lines(read_lines(spark, path), shape).frame
