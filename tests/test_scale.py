@@ -9,7 +9,7 @@ from tests.support.dense import Dense, by_side, labelling
 from warpweft import CoClustering, FitSettings, SparseMatrix, fit
 from warpweft.clustering import strips
 from warpweft.clustering.sweeps import Sweeps, single_start
-from warpweft.operators.joins import hot_keys, join_many, lookup
+from warpweft.operators.joins import hot_keys, join_many, lookup, repeated_join
 from warpweft.operators.numbering import number_rows
 from warpweft.plans import matrices
 from warpweft.session import session_settings
@@ -36,6 +36,16 @@ def largest_share(frame):
     return max(sizes) / sum(sizes)
 
 
+def lose_cached_blocks(spark):
+    """Drop every cached block behind Spark's back, as the loss of an executor would."""
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager()
+    first_blocks = [spark._jvm.org.apache.spark.storage.RDDBlockId(rdd, 0) for rdd in spark._jsc.getPersistentRDDs()]
+    assert any(blocks.getStatus(block).isDefined() for block in first_blocks)
+    for block in first_blocks:
+        blocks.removeRdd(block.rddId())
+    assert not any(blocks.getStatus(block).isDefined() for block in first_blocks)
+
+
 def test_a_lookup_beyond_the_budget_spreads_the_hot_key(spark, skewed, no_broadcast, fixed_partitions):
     table = spark.range(100).selectExpr("id AS j", "id * 2 AS twice")
     joined = lookup(skewed, table, "j", "left")
@@ -51,6 +61,15 @@ def test_null_keys_are_spread_like_any_other(spark, skewed, no_broadcast, fixed_
     assert joined.count() == ROWS
 
 
+@pytest.mark.parametrize("hot", [[], [7]])
+def test_a_repeated_join_shuffles_only_the_table(spark, skewed, hot):
+    with repeated_join(skewed, "j", hot, 5) as join:
+        joined = join(spark.range(200).toDF("j"))
+        above_the_cache, _, _ = plan_of(joined).partition("InMemoryTableScan")
+        assert "SortMergeJoin" in above_the_cache and "Exchange" not in above_the_cache
+        assert joined.count() == ROWS
+
+
 def test_a_join_with_hot_keys_on_both_sides_keeps_every_pair(spark, skewed, no_broadcast, fixed_partitions):
     def side(hot, name):
         return spark.range(ROWS, numPartitions=8).selectExpr(f"IF(id % 3 = 0, {hot}, id) AS t", f"id AS {name}")
@@ -76,11 +95,10 @@ def test_a_fit_with_a_hot_cell_over_many_tasks(spark, monkeypatch, skewed, eithe
 def test_a_fit_survives_losing_its_cached_blocks(spark, method):
     dense = Dense.of(np.random.default_rng(3).poisson(0.6, (30, 24)))
     start = {j: j % 4 for j in dense.cols}
-    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager()
     with Sweeps(dense.to_spark(spark), single_start(labelling(spark, start)), FitSettings(4, method=method)) as sweeps:
         for _ in range(2):
             sweeps.step()
-            assert sum(map(blocks.removeRdd, list(spark._jsc.getPersistentRDDs()))) > 0
+            lose_cached_blocks(spark)
         model = CoClustering.from_sweeps(sweeps)
     assert by_side(model.labels.collect()) == dense.fit(start, 4, sweeps=2).labels
 

@@ -17,25 +17,19 @@ from warpweft.clustering.problem import Problem, SweepSums
 from warpweft.frames import small_table
 from warpweft.functions.numeric import long_array
 from warpweft.matrix import Axis
-from warpweft.operators.joins import lookup, replicated, salted
+from warpweft.operators.joins import Join, lookup, repeated_join
 from warpweft.operators.scoring import Scorer
 from warpweft.operators.vectors import sum_by_position
 from warpweft.partitioning import task_count
-from warpweft.storage import Scratch, persisted
+from warpweft.storage import Scratch
 
-_LABEL_COLUMNS = ["fit", "id", "label", "score", "total", "within"]
 _MIN_TASK_CELLS = 25_000
 _MAX_TASK_CELLS = 4_000_000
 
 
-class _Links(NamedTuple):
-    """The cells as ``(source, target, v)``, ready to be joined to the labels of the sources."""
-
-    cells: DataFrame
-    hot: list[int]
-
-
 class _Tally(NamedTuple):
+    """Sums over a label table, per fit. The 64-bit ``fingerprint`` tells whether any label has changed."""
+
     masses: np.ndarray
     totals: np.ndarray
     within: np.ndarray
@@ -59,9 +53,14 @@ class ShuffleSweeper:
     def prepare(self) -> None:
         problem = self._problem
         cells = self._scratch.replace("cells", problem.matrix.cells)
-        self._n_partitions = task_count(self._spark, cells.count(), _MIN_TASK_CELLS, _MAX_TASK_CELLS)
-        self._to_rows = self._link(cells.selectExpr("j AS source", "i AS target", "v"), problem.matrix.cols)
-        self._to_cols = self._link(cells.selectExpr("i AS source", "j AS target", "v"), problem.matrix.rows)
+        n_tasks = task_count(self._spark, cells.count(), _MIN_TASK_CELLS, _MAX_TASK_CELLS)
+
+        def placed_by(source: str, target: str, axis: Axis) -> Join:
+            links = cells.selectExpr(f"{source} AS source", f"{target} AS id", "v")
+            return self._resources.enter_context(repeated_join(links, "source", axis.hot, n_tasks))
+
+        self._to_rows = placed_by("j", "i", problem.matrix.cols)
+        self._to_cols = placed_by("i", "j", problem.matrix.rows)
 
         totals = cells.groupBy(F.col("j").alias("id")).agg(F.sum("v").alias("total"))
         starts = totals.join(problem.starts, "id").selectExpr("id", "total", "posexplode(labels) AS (run, label)")
@@ -90,39 +89,34 @@ class ShuffleSweeper:
     def close(self) -> None:
         self._resources.close()
 
-    def _link(self, cells: DataFrame, sources: Axis) -> _Links:
-        keys = ["source", "_salt"]
-        placed = salted(cells, "source", sources.hot).repartition(self._n_partitions, *keys).sortWithinPartitions(*keys)
-        cached = self._resources.enter_context(persisted(placed))
-        # Later plans can rely on the partitioning of a cache only once it is filled.
-        cached.count()
-        return _Links(cached, sources.hot)
-
     def _relabel(
-        self, side: str, links: _Links, sources: DataFrame, masses: np.ndarray, active: np.ndarray
+        self, side: str, join_cells: Join, sources: DataFrame, masses: np.ndarray, active: np.ndarray
     ) -> _Tally:
+        """Give one side its best clusters, under the labels and cluster masses of the other."""
         problem = self._problem
         fits = np.flatnonzero(active).tolist()
         is_active = F.array_contains(long_array(fits), F.col("fit"))
-        sent = sources.where(is_active).selectExpr("fit", "id AS source", "label")
-        received = links.cells.join(replicated(sent, "source", links.hot).hint("merge"), ["source", "_salt"])
-        sums = received.groupBy("fit", F.col("target").alias("id"), "label").agg(F.sum("v").alias("v"))
+        received = join_cells(sources.where(is_active).selectExpr("fit", "id AS source", "label"))
+        sums = received.groupBy("fit", "id", "label").agg(F.sum("v").alias("v"))
         weights = sum_by_position(sums.repartition("fit", "id"), ["fit", "id"], "label", problem.max_k)
 
+        scorer = Scorer(problem.max_k, F.col("scale"), F.col("masses"))
+        chosen = scorer.assign(self._with_scoring_terms(weights, fits, masses), problem.tie)
+        labels = chosen.selectExpr("fit", "id", "label", "score", "total", "vec[label] AS within")
+        if side in self._labels and not active.all():
+            labels = labels.unionByName(self._labels[side].where(~is_active))
+        return self._store(side, labels)
+
+    def _with_scoring_terms(self, weights: DataFrame, fits: list[int], masses: np.ndarray) -> DataFrame:
+        problem = self._problem
         scale, signs = problem.scoring_terms(self.totals)
         terms = []
         for fit in fits:
             run, part = divmod(fit, problem.parts)
             signed = (signs[part] * masses[run, part, : problem.ks[run]]).tolist()
             terms.append((fit, scale[part], signed + [None] * (problem.max_k - len(signed))))
-        terms = small_table(self._spark, terms, "fit int, scale double, masses array<double>")
-        weights = lookup(weights, terms, "fit", max_rows=len(fits), payload_bytes=8 * problem.max_k, hot=lambda: fits)
-
-        chosen = Scorer(problem.max_k, F.col("scale"), F.col("masses")).assign(weights, problem.tie)
-        labels = chosen.withColumn("within", F.col("vec")[F.col("label")]).select(*_LABEL_COLUMNS)
-        if side in self._labels and not active.all():
-            labels = labels.unionByName(self._labels[side].where(~is_active))
-        return self._store(side, labels)
+        table = small_table(self._spark, terms, "fit int, scale double, masses array<double>")
+        return lookup(weights, table, "fit", max_rows=len(fits), payload_bytes=8 * problem.max_k, hot=lambda: fits)
 
     def _store(self, side: str, labels: DataFrame) -> _Tally:
         problem = self._problem

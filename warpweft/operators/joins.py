@@ -6,10 +6,14 @@ the join is a shuffle in which the hottest keys are salted.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from warpweft.storage import persisted
 
 BROADCAST_SETTING = "spark.warpweft.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 << 20
@@ -18,8 +22,11 @@ DEFAULT_BROADCAST_BYTES = 256 << 20
 CENSUS_FRACTION = 0.001
 _HOT_KEY_ROWS = 20_000
 _MAX_SALTED_KEYS = 1_000
+_MIN_SALTS = 128
 _HASH_ENTRY_BYTES = 48
 
+Join = Callable[[DataFrame], DataFrame]
+
 
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     return n_bytes < int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
@@ -44,12 +51,16 @@ def _is_among(key: str, keys: Sequence) -> Column:
 
 
 def _salt_count(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(_MIN_SALTS, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def salted(facts: DataFrame, key: str, hot: Sequence, salt: str = "_salt") -> DataFrame:
-    """Add a salt that spreads each hot key's rows, exact copies included, by their input partition."""
-    spread = F.spark_partition_id() % _salt_count(facts)
+    """Add a salt that spreads each hot key's rows by their content, and exact copies by input partition.
+
+    Unlike a random salt, it comes out the same when a task is retried.
+    """
+    numbers = [field.name for field in facts.schema if isinstance(field.dataType, NumericType)]
+    spread = F.pmod(F.hash(F.spark_partition_id(), *numbers), F.lit(_salt_count(facts)))
     return facts.withColumn(salt, F.when(_is_among(key, hot), spread).otherwise(0))
 
 
@@ -90,3 +101,18 @@ def join_many(left: DataFrame, right: DataFrame, key: str, max_right_rows: int)
     left = replicated(salted(left, key, hot_left, "_left"), key, hot_right, "_right")
     right = replicated(salted(right, key, hot_right, "_right"), key, hot_left, "_left")
     return left.join(right, [key, "_left", "_right"]).drop("_left", "_right")
+
+
+@contextmanager
+def repeated_join(facts: DataFrame, key: str, hot: Sequence, n_partitions: int) -> Iterator[Join]:
+    """Yield a function that joins ``facts`` to a table on ``key``, and shuffles only that table.
+
+    The facts are salted, partitioned, sorted and cached once, for loops that join them again and again.
+    """
+    # Without hot keys the salt is a constant, and Spark would not recognise a partitioning on it.
+    keys = [key, "_salt"] if hot else [key]
+    placed = (salted(facts, key, hot) if hot else facts).repartition(n_partitions, *keys)
+    with persisted(placed.sortWithinPartitions(*keys)) as cached:
+        # Later plans can rely on the partitioning of a cache only once it is filled.
+        cached.count()
+        yield lambda table: cached.join((replicated(table, key, hot) if hot else table).hint("merge"), keys)

@@ -17,6 +17,7 @@ from warpweft.frames import small_table
 from warpweft.operators.joins import is_small
 from warpweft.storage import Version, VersionedFolder
 
+# A snapshot shares its number with the change set it ends on, and counts as the newer by its name.
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 # Allowed per key when sizing a broadcast, for keys that hold a short name.
