@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from dataclasses import MISSING, fields
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
+
 from warpweft.jobs.matrix_file import run_job
 from warpweft.jobs.products import run_product_batch
 from warpweft.jobs.settings import JobSettings
@@ -65,5 +67,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("warpweft").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (ValueError, FileExistsError, FileNotFoundError) as error:
+    except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")

@@ -14,15 +14,21 @@ from warpweft.clustering.kmeans.geometry import PROBE_BITS, ColumnSpace, centred
 from warpweft.clustering.strips import Bucket, PartialSums, RowStrips, Strip
 from warpweft.frames import from_arrow
 from warpweft.matrix import SparseMatrix
+from warpweft.operators.joins import fits_broadcast
 from warpweft.operators.modularity import require_centrable
 from warpweft.storage import checkpoint
 
 # A column's id, share, pull, length, probe, distance and two labels.
-BYTES_PER_COLUMN = 56
+_BYTES_PER_COLUMN = 56
 
 _MOMENTS = ("total", "pull", "squares", "probe")
 
 
+def points_fit_broadcast(matrix: SparseMatrix, k: int) -> bool:
+    """A task also holds k inner products for each column of its strip, so those count too."""
+    return fits_broadcast(matrix.spark, matrix.cols.size * (_BYTES_PER_COLUMN + 8 * k))
+
+
 @contextmanager
 def broadcast_space(matrix: SparseMatrix, k: int, center: bool) -> Iterator[ColumnSpace]:
     col_ids = np.sort(matrix.cols.ids.toArrow()["id"].to_numpy())

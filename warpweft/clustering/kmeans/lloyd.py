@@ -6,13 +6,12 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from warpweft.clustering.kmeans.broadcast import BYTES_PER_COLUMN, broadcast_space
+from warpweft.clustering.kmeans.broadcast import broadcast_space, points_fit_broadcast
 from warpweft.clustering.kmeans.geometry import ColumnSpace
 from warpweft.clustering.kmeans.shuffle import shuffle_space
 from warpweft.functions.labels import DEFAULT_SEED, require_clusters
 from warpweft.matrix import SparseMatrix
 from warpweft.operators.algebra import grand_total
-from warpweft.operators.joins import fits_broadcast
 
 log = logging.getLogger(__name__)
 
@@ -35,10 +34,9 @@ def kmeans_col_labels(
     require_clusters(k)
     if max_iterations < 1 or runs < 1:
         raise ValueError("k-means needs at least one run of at least one iteration")
-    size = matrix.cols.size
-    open_space = broadcast_space if fits_broadcast(matrix.spark, size * BYTES_PER_COLUMN) else shuffle_space
+    open_space = broadcast_space if points_fit_broadcast(matrix, k) else shuffle_space
     with open_space(matrix, k, center) as space:
-        results = [_run(space, seed + run, max_iterations, tolerance * size) for run in range(runs)]
+        results = [_run(space, seed + run, max_iterations, tolerance * matrix.cols.size) for run in range(runs)]
     return results[0] if runs == 1 else min(results, key=lambda labels: grand_total(labels, "sq_distance"))
 
 

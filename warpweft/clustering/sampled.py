@@ -18,6 +18,9 @@ from warpweft.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
+# Smaller relative gains on the sample only fit its noise.
+_WORTHWHILE_GAIN = 0.01
+
 
 class SampledFit(NamedTuple):
     model: CoClustering
@@ -48,9 +51,18 @@ def fit_on_sample(
     # As one part, a sample that cannot be centred is skipped instead of failing the whole fit.
     with Sweeps(sample, single_start(start), settings, parts=1) as sweeps:
         if not sweeps.finished:
-            sweeps.finish()
+            _sweep_while_gaining(sweeps)
             learned = checkpoint(sweeps.col_labels().where("score != 0"))
             start = overwrite_labels(matrix.cols.complete(start.select("id", "label")), learned)
     model = fit(matrix, replace(settings, max_iterations=full_sweeps - 1), start)
     log.info("%d rows sampled; modularity on all rows %s", sample.rows.size, model.progress.modularity)
     return SampledFit(model, sample.rows.size)
+
+
+def _sweep_while_gaining(sweeps: Sweeps) -> None:
+    progress = sweeps.progress[0, 0]
+    while not sweeps.finished:
+        before = progress.final_criterion
+        sweeps.step()
+        if progress.final_criterion - before <= _WORTHWHILE_GAIN * abs(before):
+            return

@@ -34,7 +34,10 @@ from warpweft.storage import persisted
 MAX_STRIP_ENTRIES = 2_500_000
 MAX_TABLE_CELLS = 4_000_000
 _MIN_STRIP_ENTRIES = 25_000
+
+# A bucket should have enough to add up, and be wide enough that its messages are not mostly overhead.
 _MIN_BUCKET_SUMS = 1_000_000
+_MIN_BUCKET_CELLS = 4_000
 
 _STRIPS = PackedRows(
     row_ids=np.int64,
@@ -105,7 +108,8 @@ class RowStrips:
         self._spark = spark = matrix.spark
         self._resources = ExitStack()
         by_row, n_strips = _partition_by_row(matrix, width)
-        n_buckets = task_count(spark, len(col_ids) * runs * width, _MIN_BUCKET_SUMS / n_strips, MAX_TABLE_CELLS)
+        least_cells = max(_MIN_BUCKET_SUMS / n_strips, _MIN_BUCKET_CELLS)
+        n_buckets = task_count(spark, len(col_ids) * runs * width, least_cells, MAX_TABLE_CELLS)
         ids = self.share(col_ids)
         packed = by_row.mapInArrow(lambda batches: _pack(batches, ids.value, parts, n_buckets), _STRIPS.schema)
         with narrow_rows_to_arrow(spark):

@@ -26,7 +26,7 @@ def double_array(values: Iterable[float]) -> Column:
 
 
 def long_array(values: Iterable[int]) -> Column:
-    return F.expr("array(" + ", ".join(f"{int(value)}L" for value in values) + ")")
+    return F.expr("CAST(array(" + ", ".join(f"{int(value)}L" for value in values) + ") AS array<bigint>)")
 
 
 def zeros(length: Column | int) -> Column:

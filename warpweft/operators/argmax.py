@@ -49,6 +49,11 @@ def indicator_entries(labels: DataFrame, k: int) -> DataFrame:
     return valid.selectExpr("id AS i", "bigint(label) AS j", "1D AS v")
 
 
+def indicator_matrix(labels: DataFrame, k: int) -> SparseMatrix:
+    """The one-hot matrix with a row for each id of ``labels`` and a column for each cluster."""
+    return SparseMatrix.declared(indicator_entries(labels, k), labels.select("id"), labels.sparkSession.range(k))
+
+
 def labels_from_matrix(matrix: SparseMatrix, tie: Tie = Tie.LAST) -> DataFrame:
     """Decode a one-hot or score matrix with one column per cluster into ``(id, label)``."""
     return row_argmax(matrix).selectExpr("i AS id", f"int({Tie(tie)}_j) AS label")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from warpweft.frames import stack_sides
 from warpweft.jobs.compaction import write_compact_matrix
-from warpweft.matrix import SparseMatrix, transpose
+from warpweft.matrix import transpose
 from warpweft.operators import algebra, argmax, modularity, vectors
-from warpweft.operators.products import multiply
+from warpweft.operators.products import multiply, multiply_to_vectors
 from warpweft.operators.reindex import order_by_cluster
 from warpweft.sources.tables import N_CLUSTERS, N_FEATURES, Tables
 from warpweft.storage import new_folder
@@ -53,9 +53,7 @@ def indicator_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def labels_from_indicator(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Document labels decoded from their one-hot matrix. An all-zero row gets the highest cluster."""
-    labels = Tables(spark, sf_dir).doc_labels()
-    entries = argmax.indicator_entries(labels, N_CLUSTERS)
-    one_hot = SparseMatrix.declared(entries, labels.select("id"), spark.range(N_CLUSTERS))
+    one_hot = argmax.indicator_matrix(Tables(spark, sf_dir).doc_labels(), N_CLUSTERS)
     return argmax.labels_from_matrix(one_hot).withColumnRenamed("id", "i")
 
 
@@ -97,6 +95,13 @@ def matrix_product(spark: SparkSession, sf_dir: str) -> DataFrame:
     return multiply(tables.doc_term_matrix(), tables.link_matrix())
 
 
+def matrix_times_indicator(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The document-term matrix times the one-hot term labels: each document's weight per term cluster."""
+    tables = Tables(spark, sf_dir)
+    one_hot = argmax.indicator_matrix(tables.term_labels(), N_CLUSTERS)
+    return multiply_to_vectors(tables.doc_term_matrix(), one_hot).withColumnRenamed("vec", "product")
+
+
 def independence_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The weight each cell of the document vectors would have if rows and columns were independent."""
     return modularity.expected_weights(Tables(spark, sf_dir).read("doc_vectors"), N_FEATURES)

@@ -73,6 +73,12 @@ SELECT i, to_j AS j, sum(cells.v * links.v) AS v FROM cells JOIN links ON cells.
 GROUP BY i, to_j HAVING sum(cells.v * links.v) <> 0
 """
 
+MATRIX_TIMES_INDICATOR = f"""
+WITH {DOC_TERM}
+SELECT i, list(coalesce(s, 0) ORDER BY g) AS product FROM (SELECT DISTINCT i FROM entries) CROSS JOIN clusters
+LEFT JOIN (SELECT i, col_label AS g, sum(v) AS s FROM entries GROUP BY ALL) USING (i, g) GROUP BY i
+"""
+
 INDEPENDENCE_MATRIX = """
 WITH flat AS (
     SELECT i, generate_subscripts(vec, 1) - 1 AS j, unnest(vec) AS v FROM doc_vectors

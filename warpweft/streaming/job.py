@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from warpweft.functions.numeric import is_finite
-from warpweft.operators.joins import hot_keys, lookup
+from warpweft.operators.joins import hot_keys, is_small, lookup
 from warpweft.packing import Batches
 from warpweft.session import session_settings
 from warpweft.sources.keyed_table import KeyedTable
-from warpweft.storage import VersionedFolder, exists, persisted
+from warpweft.storage import VersionedFolder, checkpoint, exists, persisted
 
 _ACCEPTED, _QUARANTINED = "accepted", "quarantined"
 
@@ -106,7 +106,7 @@ class TableStream(ABC):
 
 
 def once_per_update(feed: DataFrame) -> DataFrame:
-    """Let each ``update_id`` through once, however late its copies come.
+    """Let each ``update_id`` through once, however late its copies come. Rows without one all pass.
 
     That needs every id kept as state, on disk in RocksDB: a watermark would drop late updates or let late
     copies count twice. Streaming deduplication has no map-side step, so copies are first thinned within
@@ -117,14 +117,15 @@ def once_per_update(feed: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.take(np.unique(batch["update_id"].to_numpy(), return_index=True)[1])
 
-    return feed.mapInArrow(thin, feed.schema).dropDuplicates(["update_id"])
+    identified = feed.where("update_id IS NOT NULL").mapInArrow(thin, feed.schema).dropDuplicates(["update_id"])
+    return identified.unionByName(feed.where("update_id IS NULL"))
 
 
 class CountUpdateStream(TableStream):
     """A stream of count updates ``(update_id, i, j, v)`` to a matrix with fixed rows and columns.
 
     ``rows`` and ``cols`` list those, one row per ``id``. Their other columns are joined to each update.
-    An update is usable if its value is finite and its row and column are listed.
+    An update is usable if it has an id, its value is finite, and its row and column are listed.
     """
 
     feed_columns = ("update_id", "i", "j", "v")
@@ -140,6 +141,12 @@ class CountUpdateStream(TableStream):
         updates, columns = batch, batch.columns
         for key, table, size in self._listings:
             listed = table.withColumnRenamed("id", key).selectExpr("*", f"true AS _has_{key}")
+            if not is_small(listed, size):
+                # Cut down to the batch's ids first, a long listing is scanned rather than shuffled.
+                size = batch.count()
+                wanted = batch.select(key).distinct()
+                listed = checkpoint(lookup(listed, wanted, key, "left_semi", max_rows=size, hot=list))
             updates = lookup(updates, listed, key, "left", max_rows=size, hot=partial(hot_keys, batch, key))
             columns += [name for name in table.columns if name != "id"]
-        return updates.select(*columns, (is_finite("v") & F.expr("_has_i AND _has_j")).alias("usable"))
+        usable = is_finite("v") & F.expr("update_id IS NOT NULL AND _has_i AND _has_j")
+        return updates.select(*columns, usable.alias("usable"))

@@ -12,7 +12,7 @@ from warpweft.streaming.job import TableStream, once_per_update
 class LabelCorrections(TableStream):
     """Keeps each vertex's latest correction by event time, so a late, older one never overwrites it.
 
-    Corrections without a vertex or without one of the ``k`` labels are quarantined.
+    Corrections that lack an id, a vertex or one of the ``k`` labels are quarantined.
     """
 
     schema = "id long, label int, update_id long, event_ts timestamp, n_updates long"
@@ -20,7 +20,7 @@ class LabelCorrections(TableStream):
 
     def __init__(self, spark: SparkSession, home: str, k: int):
         super().__init__(spark, home)
-        self._usable = is_usable_label_update(k)
+        self._usable = F.col("update_id").isNotNull() & is_usable_label_update(k)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return once_per_update(feed.select("update_id", "id", "label", "event_ts"))
