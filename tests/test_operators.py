@@ -78,6 +78,7 @@ def test_the_graph_of_a_matrix_has_just_the_edge_ends_as_vertices(spark):
     graph = Graph.from_matrix(Dense.of([[0, 2], [0, 0], [0, 3]]).to_spark(spark))
     assert rows_of(graph.vertices) == [(0, 1), (2, 1), (4, 1)]
     assert rows_of(graph.relabelled(labelling(spark, {2: 0, 1: 0})).vertices) == [(0, 1), (2, 0), (4, 1)]
+    assert list(map(rows_of, graph.matrix_labels(3))) == [[(0, 1), (2, 1)], [(1, 1)]]
     assert rows_of(graph.reversed().reversed().edges) == rows_of(graph.edges) == [(4, 0, 2.0), (4, 2, 3.0)]
 
 

@@ -55,6 +55,11 @@ class Graph:
         known = ends.unionByName(self.labels, allowMissingColumns=True).groupBy("id")
         return known.agg(F.coalesce(F.max("label"), F.lit(self.default_label)).alias("label"))
 
+    def matrix_labels(self, n_rows: int) -> tuple[DataFrame, DataFrame]:
+        """The row labels and the column labels of a graph that was made from a zero-based matrix."""
+        is_row = F.col("id") < n_rows
+        return self.vertices.where(is_row), self.vertices.where(~is_row).withColumn("id", F.col("id") - n_rows)
+
     def reversed(self) -> Graph:
         flipped = self.edges.selectExpr("dst AS src", "src AS dst", "weight")
         return Graph(flipped, self.labels, self.default_label)

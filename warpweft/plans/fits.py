@@ -132,8 +132,10 @@ def model_save_and_predict_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Labels for newly delivered documents from a saved and reloaded model, without refitting."""
     tables, path = Tables(spark, sf_dir), new_folder(spark, "model")
     _fit_from_given_labels(tables).save(path)
-    delivered = update_matrix(tables.doc_term_matrix(), tables.read("count_updates"))
-    return CoClustering.load(spark, path).predict(delivered.entries).selectExpr("id AS i", "label")
+
+    model = CoClustering.load(spark, path)
+    delivered = update_matrix(tables.read("count_updates"), model.rows.select("id"), model.cols.select("id"))
+    return model.predict(delivered.entries).selectExpr("id AS i", "label")
 
 
 def top_terms_per_cluster(spark: SparkSession, sf_dir: str) -> DataFrame:

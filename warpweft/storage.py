@@ -7,6 +7,7 @@ go through Hadoop's file system layer and may name any store that Spark can reac
 from __future__ import annotations
 
 import json
+import logging
 import re
 import tempfile
 import uuid
@@ -16,6 +17,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _COMMIT_MARKER = "_COMMITTED"
 
@@ -35,8 +38,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/warpweft/{purpose}-{uuid.uuid4().hex}"
+    """An unused path inside the shared folder. It is logged, so that side outputs can be found."""
+    path = f"{shared_folder(spark).rstrip('/')}/warpweft/{purpose}-{uuid.uuid4().hex}"
+    log.info("%s goes to %s", purpose, path)
+    return path
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
