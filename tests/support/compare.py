@@ -1,7 +1,5 @@
 """Comparing Spark results with DuckDB's."""
 
-from functools import cache
-
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -11,7 +9,6 @@ from pyspark.sql import DataFrame
 from warpweft.sources.tables import SCHEMAS
 
 
-@cache
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
@@ -20,12 +17,14 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def fetch(folder: str, sql: str) -> list[tuple]:
-    return database(folder).execute(sql).fetchall()
+    with database(folder) as connection:
+        return connection.execute(sql).fetchall()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The same columns and the same rows in any order, with doubles equal up to rounding."""
-    actual, expected = result.toArrow(), pa.table(database(folder).sql(sql))
+    with database(folder) as connection:
+        actual, expected = result.toArrow(), pa.table(connection.sql(sql))
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     expected = expected.cast(pa.schema([(field.name, field.type) for field in actual.schema]))

@@ -72,6 +72,15 @@ def test_matrix_file_to_label_file(spark, tmp_path, required, extra, rules):
     assert dict(spark.read.parquet(str(tmp_path / "results-report" / "rejected")).collect()) == BAD_LINES
 
 
+def test_a_learned_start(spark, tmp_path, required):
+    options = {"method": "row", "center": True, "use-kmeans": True, "kmeans-runs": 2}
+    result = run_job(spark, JobSettings.from_mapping(required | options))
+
+    start = dict(result.start.select("id", "label").collect())
+    assert MATRIX.share_nearest_own_mean(start) == 1
+    assert written_lines(tmp_path / "results") == [str(label) for label in MATRIX.fit(start, 3).rows.values()]
+
+
 def test_export_with_settings_from_a_file_and_a_flag(spark, tmp_path, required):
     config = tmp_path / "job.toml"
     in_file = required | {"algorithm": "modularity"}

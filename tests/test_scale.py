@@ -9,6 +9,7 @@ from tests.support.dense import Dense, by_side, labelling
 from warpweft import CoClustering, FitSettings, SparseMatrix, fit
 from warpweft.clustering import strips
 from warpweft.clustering.sweeps import Sweeps, single_start
+from warpweft.operators import modularity
 from warpweft.operators.joins import hot_keys, join_many, lookup, repeated_join
 from warpweft.operators.numbering import number_rows
 from warpweft.plans import matrices
@@ -109,6 +110,12 @@ def test_numbering_runs_on_many_partitions(spark, fixed_partitions):
     assert largest_share(numbered) < 0.25
 
 
+def test_the_dense_export_is_expanded_in_tasks_sized_for_its_output(spark, monkeypatch):
+    monkeypatch.setattr(modularity, "MAX_TASK_CELLS", 100)
+    cells = modularity.modularity_matrix(Dense.of(np.eye(40, 50)).to_spark(spark))
+    assert cells.rdd.getNumPartitions() == 20
+
+
 def test_the_row_slice_is_pushed_into_the_scan(spark, sample_tables):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "LessThanOrEqual(i,3999)" in plan_of(matrices.row_slice(spark, sample_tables))

@@ -23,7 +23,7 @@ from warpweft.storage import checkpoint
 # A dense row is produced in bands of about this many columns. Tasks are sized by the cells they write.
 _BAND_COLUMNS = 512
 _MIN_TASK_CELLS = 25_000
-_MAX_TASK_CELLS = 8_000_000
+MAX_TASK_CELLS = 8_000_000
 
 
 def require_centrable(total: float) -> None:
@@ -60,11 +60,11 @@ def all_cell_excess(matrix: SparseMatrix, band_columns: int = _BAND_COLUMNS) ->
     """
     rows, cols, total = _margins(matrix)
     n_bands = math.ceil(matrix.cols.size / band_columns)
-    n_tasks = task_count(matrix.spark, matrix.rows.size * matrix.cols.size, _MIN_TASK_CELLS, _MAX_TASK_CELLS)
+    n_tasks = task_count(matrix.spark, matrix.rows.size * matrix.cols.size, _MIN_TASK_CELLS, MAX_TASK_CELLS)
     band = F.pmod(F.xxhash64("j"), F.lit(n_bands)).alias("band")
     bands = cols.withColumnRenamed("id", "j").groupBy(band)
     bands = bands.agg(F.collect_list(F.struct("j", "col_sum")).alias("band_cols"))
-    stored = matrix.cells.groupBy("i", band)
+    stored = matrix.cells.select("*", band).repartition(n_tasks, "i", "band").groupBy("i", "band")
     stored = stored.agg(F.map_from_entries(F.collect_list(F.struct("j", "v"))).alias("stored"))
 
     pieces = rows.selectExpr("id AS i", "row_sum", f"explode(sequence(0L, {n_bands - 1}L)) AS band")

@@ -25,7 +25,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply runtime settings for the length of a block, then put back what was there."""
+    """Apply runtime settings for the length of a block, then put back what was there.
+
+    Other threads that use the session see them meanwhile, so they must only affect speed, never results.
+    """
     before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
