@@ -73,9 +73,11 @@ def test_wide_components(spark, folder):
     [
         (np.random.default_rng(1).poisson(1.0, (4, 40)), 1000),
         (np.zeros((3, 12)), 1000),
+        (np.tile(np.arange(25), (6, 1)), 1000),
+        (np.random.default_rng(3).poisson(0.5, (60, 30)) + 1e5 * np.eye(60, 30, 29), 1000),
         (np.random.default_rng(2).poisson(0.2, (30, 22)) + 3 * (np.arange(30) < 2)[:, None], 15),
     ],
-    ids=["low-rank", "all-zero", "rows-longer-than-a-strip"],
+    ids=["low-rank", "all-zero", "equal-rows", "one-huge-cell", "rows-longer-than-a-strip"],
 )
 def test_wide_components_of_awkward_matrices(spark, monkeypatch, values, strip_entries):
     monkeypatch.setattr(gram, "MAX_STRIP_ENTRIES", strip_entries)

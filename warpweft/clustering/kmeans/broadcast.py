@@ -102,5 +102,7 @@ class _BroadcastSpace:
         self._labels = self._nearest
 
     def result(self) -> DataFrame:
-        table = pa.table({"id": self._col_ids, "label": self._labels, "sq_distance": self._distances.clip(min=0)})
+        # A column on its own is its cluster's mean, whatever rounding makes of a very long one.
+        distances = np.where(np.bincount(self._labels)[self._labels] == 1, 0.0, self._distances.clip(min=0))
+        table = pa.table({"id": self._col_ids, "label": self._labels, "sq_distance": distances})
         return checkpoint(from_arrow(self._spark, table))

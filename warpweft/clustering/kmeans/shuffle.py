@@ -74,7 +74,8 @@ class _ShuffleSpace:
 
         def distance(raw: Column, g: Column) -> Column:
             product = centred_product(raw, (F.col("share"), F.col("pull")), (shares[g], pulls[g]), r_norm)
-            return F.col("norm") - 2 * product / sizes[g] + mean_norms[g]
+            is_the_mean = (F.col("label") == g) & (sizes[g] == 1)
+            return F.when(is_the_mean, 0.0).otherwise(F.col("norm") - 2 * product / sizes[g] + mean_norms[g])
 
         self._measured = points.withColumn("distances", F.transform("raw", distance)).drop("raw")
         return self._measured.where(f"NOT label <=> {_NEAREST}").count()

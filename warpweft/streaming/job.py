@@ -138,7 +138,7 @@ class CountUpdateStream(TableStream):
         return once_per_update(feed.select(*self.feed_columns))
 
     def check(self, batch: DataFrame) -> DataFrame:
-        updates, columns = batch, batch.columns
+        updates, columns = batch, list(batch.columns)
         for key, table, size in self._listings:
             listed = table.withColumnRenamed("id", key).selectExpr("*", f"true AS _has_{key}")
             if not is_small(listed, size):
