@@ -87,6 +87,13 @@ def lookup(
     """
     if is_small(table, table.count() if max_rows is None else max_rows, payload_bytes):
         return facts.join(F.broadcast(table), key, how)
+    return shuffle_lookup(facts, table, key, how, hot)
+
+
+def shuffle_lookup(
+    facts: DataFrame, table: DataFrame, key: str, how: str = "inner", hot: Callable[[], Sequence] | None = None
+) -> DataFrame:
+    """As ``lookup``, for a table that grows with the facts and so is never worth a broadcast."""
     keys = hot() if hot else hot_keys(facts, key)
     if not keys:
         return facts.join(table, key, how)
