@@ -100,9 +100,9 @@ def shuffle_lookup(
     return salted(facts, key, keys).join(replicated(table, key, keys), [key, "_salt"], how).drop("_salt")
 
 
-def join_many(left: DataFrame, right: DataFrame, key: str, max_right_rows: int) -> DataFrame:
+def join_many(left: DataFrame, right: DataFrame, key: str, max_right_rows: int, payload_bytes: int = 0) -> DataFrame:
     """An inner join in which a key may be hot on either side; such keys are spread over a grid of tasks."""
-    if is_small(right, max_right_rows):
+    if is_small(right, max_right_rows, payload_bytes):
         return left.join(F.broadcast(right), key)
     hot_left, hot_right = hot_keys(left, key), hot_keys(right, key)
     left = replicated(salted(left, key, hot_left, "_left"), key, hot_right, "_right")
