@@ -46,6 +46,12 @@ def join_lists(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
+def interleave(chosen: np.ndarray, if_chosen: pa.Array, otherwise: pa.Array) -> pa.Array:
+    """Undo a split by the mask ``chosen``."""
+    places = np.where(chosen, np.cumsum(chosen), len(if_chosen) + np.cumsum(~chosen)) - 1
+    return pa.concat_arrays([if_chosen, otherwise]).take(places)
+
+
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and bounds of strings without nulls. The bytes are not copied."""
     strings = strings.cast(pa.large_binary())
@@ -136,16 +142,20 @@ def split_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class Memo:
-    """Remembers what ``compute`` gave for the first ``capacity`` strings, which include the frequent ones."""
+    """Applies ``compute`` to each distinct string once, ``budget`` bytes of them at a time.
+
+    It remembers the results for the first ``capacity`` strings, which include the frequent ones.
+    """
 
-    def __init__(self, compute: ArrayFunction, capacity: int = 500_000):
-        self._compute, self._capacity = compute, capacity
+    def __init__(self, compute: ArrayFunction, capacity: int = 500_000, budget: int = BATCH_BYTES):
+        self._compute, self._capacity, self._budget = compute, capacity, budget
         self._keys = pa.array([], pa.string())
         self._values = compute(self._keys)
 
-    def __call__(self, distinct: pa.Array) -> pa.Array:
-        known = len(self._keys)
-        encoded = pa.concat_arrays([self._keys, distinct]).dictionary_encode()
-        values = pa.concat_arrays([self._values, self._compute(encoded.dictionary[known:])])
+    def __call__(self, strings: pa.Array) -> pa.Array:
+        n_known = len(self._keys)
+        encoded = pa.concat_arrays([self._keys, strings]).dictionary_encode()
+        new = encoded.dictionary[n_known:]
+        values = pa.concat_arrays([self._values, *(self._compute(new[run]) for run in text_runs(new, self._budget))])
         self._keys, self._values = encoded.dictionary[: self._capacity], values[: self._capacity]
-        return values.take(encoded.indices[known:])
+        return values.take(encoded.indices[n_known:])

@@ -31,6 +31,7 @@ UNDETERMINED = "und"
 _LONGEST_GRAM = 4
 _N_HASHES = 3
 _WORD_BYTES_AT_ONCE = 32 << 10
+_REMEMBERED_COUNTS = 2_500_000
 
 
 @dataclass(frozen=True)
@@ -92,8 +93,8 @@ class LanguageFilters:
         return batched_udf("identify_language", self._identifier, "lang string, score double")(whole_text(text))
 
     def _identifier(self) -> ArrayFunction:
-        popcounts, false_rates = Memo(self._popcounts, 4_000_000 // (len(self.languages) + 4)), self.false_positive_rates
-        names = pa.array([*self.languages, UNDETERMINED])
+        names, false_rates = pa.array([*self.languages, UNDETERMINED]), self.false_positive_rates
+        popcounts = Memo(self._popcounts, _REMEMBERED_COUNTS // len(names), _WORD_BYTES_AT_ONCE)
 
         def identify(texts: pa.Array) -> pa.Array:
             words = Words.split(texts)
@@ -112,13 +113,10 @@ class LanguageFilters:
 
     def _popcounts(self, words: pa.Array) -> pa.Array:
         """For each word, how many of its n-grams each filter accepts, and last how many it has."""
-        counts = np.zeros((len(words), len(self.languages) + 1), np.int32)
-        for run in text_runs(words, _WORD_BYTES_AT_ONCE):
-            owners, grams = _grams(words[run])
-            masks = np.bitwise_and.reduce([self.slots.take(places, 0) for places in _slots_of(grams, len(self.slots))])
-            for number, bits in enumerate([*self._bits_by_language(masks), None]):
-                counts[run, number] = np.bincount(owners, bits, run.stop - run.start)
-        return pa.FixedSizeListArray.from_arrays(counts.ravel(), counts.shape[1])
+        owners, grams = _grams(words)
+        masks = np.bitwise_and.reduce([self.slots.take(places, 0) for places in _slots_of(grams, len(self.slots))])
+        counts = [np.bincount(owners, bits, len(words)) for bits in [*self._bits_by_language(masks), None]]
+        return pa.FixedSizeListArray.from_arrays(np.int32(counts).T.ravel(), len(counts))
 
     def _bits_by_language(self, masks: np.ndarray) -> Iterator[np.ndarray]:
         return (masks[:, number // 8] >> number % 8 & 1 for number in range(len(self.languages)))
@@ -133,8 +131,9 @@ def _slots_of(grams: np.ndarray, n_slots: int) -> Iterator[np.ndarray]:
 def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The word and the hash of every character n-gram."""
     letters = pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM]+", " ")
-    characters = np.frombuffer(f" {'  '.join(letters.to_pylist())} ".encode("utf-32-le"), "<u4")
-    word_at = np.repeat(np.arange(len(words)), pc.utf8_length(letters).to_numpy() + 2)
+    letters = pc.binary_join_element_wise("", letters, "", " ")
+    characters = np.frombuffer("".join(letters.to_numpy(zero_copy_only=False)).encode("utf-32-le"), "<u4")
+    word_at = np.repeat(np.arange(len(words)), pc.utf8_length(letters).to_numpy())
     is_letter = characters != ord(" ")
 
     hashes, valid = scramble(characters.astype(np.uint64)), is_letter

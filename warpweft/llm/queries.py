@@ -5,20 +5,27 @@ Files that they write go to new folders under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warpweft.llm.bpe import BpeCodec
 from warpweft.llm.columns import is_held_out
 from warpweft.llm.decontamination import find_contamination
 from warpweft.llm.files import read_tokenizer
 from warpweft.llm.language_id import LanguageFilters
+from warpweft.llm.language_model import score_texts
+from warpweft.llm.license_templates import BASE_NAMES, TEMPLATES
+from warpweft.llm.licenses import scan_licenses
 from warpweft.llm.quality import QualityRules, text_measures
+from warpweft.llm.simhash import near_duplicate_groups
 from warpweft.llm.tables import read_table
 from warpweft.llm.token_files import TokenLayout, read_token_documents, write_token_files
+from warpweft.llm.toxicity import ToxicityModel
 from warpweft.llm.warc import read_records, write_warc
 from warpweft.storage import new_folder, write_table
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
 
@@ -29,6 +36,42 @@ def token_file_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_token_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document with a lexicon learned from the labels of four fifths of them."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), is_held_out(5)
+    model = ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("found"))
+    return found.selectExpr(
+        "doc_id", "held_out", "found.score", "int(found.score >= 0.5) AS predicted", "size(found.hits) AS n_hits"
+    )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of nine tenths of them, and under single words."""
+    scores = score_texts(read_table(spark, sf_dir, "documents"), ~is_held_out(10))
+    return scores.selectExpr(
+        "doc_id", "NOT trained AS held_out", "n_tokens", "n_known", "train_tokens", "unigram_score AS base_score", "score"
+    )
+
+
+def bpe_round_trip(docs: DataFrame) -> DataFrame:
+    """``(doc_id, n_tokens, ids_sha256, decoded_sha256, ids)``, with a lexicon compiled from ``docs`` themselves."""
+    lexicon_path = f"{new_folder(docs.sparkSession, 'bpe')}/lexicon.arrow"
+    codec = BpeCodec.compile(docs, read_tokenizer(WORD_TOKENIZER), lexicon_path)
+    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+        "doc_id",
+        F.expr("octet_length(ids) DIV 4 AS n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        "ids",
+    )
+
+
+def bpe_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode and decode every document, and report its number of tokens and the digests of both results."""
+    return bpe_round_trip(read_table(spark, sf_dir, "documents")).drop("ids")
+
+
 def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict every document's language with filters learned on four fifths of the documents."""
     docs, held_out = read_table(spark, sf_dir, "documents"), is_held_out(5)
@@ -58,3 +101,30 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     flat = judged.select("doc_id", "measures.*", "verdict.*")
     return flat.select("doc_id", *counts, "base_failed", "kept", "severity", "risk_bound")
+
+
+def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's fingerprint of four-word shingles, and the least id that steps of four bits lead to."""
+    groups = near_duplicate_groups(read_table(spark, sf_dir, "documents"), shingle_words=4, max_distance=4)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: where it names one of the three common licenses, all labels found, and the best similarity."""
+    matches, base = F.col("matches"), F.col("base")
+    scanned = scan_licenses(read_table(spark, sf_dir, "documents"))
+    is_base = [TEMPLATES.index(name) for name in BASE_NAMES]
+
+    def labels(found: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(found["label"])), ",")
+
+    return scanned.withColumn("base", F.filter(matches, lambda match: match["template"].isin(is_base))).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).cast("long").alias("first_word"),
+        F.array_max(base["start"]).cast("long").alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(matches).alias("labels"),
+        F.coalesce(F.array_max(matches["similarity"]), F.lit(0.0)).alias("score"),
+    )

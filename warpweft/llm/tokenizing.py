@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from warpweft.llm.batches import Memo, as_lists, bounds_of, flat_bytes, from_flat_bytes, join_lists, runs
+from warpweft.llm.batches import Memo, as_lists, bounds_of, flat_bytes, from_flat_bytes, interleave, join_lists, runs
 
 _IDS = pa.list_(pa.int32())
 _JOINED_BYTES = 4_000
@@ -57,8 +57,7 @@ class BatchTokenizer:
         joined_bounds = bounds[[0, *(run.stop for run in runs(bounds, _JOINED_BYTES))]]
         ids = self._encode_each(from_flat_bytes(data, joined_bounds, pa.string())).values
         together = as_lists(ids, np.searchsorted(bounds_of(self._token_bytes[ids.to_numpy()]), bounds))
-        places = np.where(joinable, np.cumsum(joinable), len(together) + np.cumsum(~joinable)) - 1
-        return pa.concat_arrays([together, self._encode_each(pieces.filter(~joinable))]).take(places)
+        return interleave(joinable, together, self._encode_each(pieces.filter(~joinable)))
 
 
 def _spaces_after_visible(data: np.ndarray) -> np.ndarray:
