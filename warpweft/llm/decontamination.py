@@ -68,7 +68,7 @@ def _matches(docs: DataFrame, items: DataFrame, shingle_words: int, min_containm
     suspects = lookup(docs, candidates.select("doc"), "doc", "left_semi", payload_bytes=_KEY_BYTES)
     offered = with_shingles(suspects.select("doc", "doc_id", _words().alias("words")), widths, _phrase, "shingle")
     any_item = shingles.select("shingle").distinct()
-    present = lookup(offered, any_item, "shingle", max_rows=n_shingles, payload_bytes=row_bytes).distinct()
+    present = lookup(offered.drop("position"), any_item, "shingle", max_rows=n_shingles, payload_bytes=row_bytes).distinct()
     whole_items = shingles.select("item", "item_id", "size", "needed", "shingle")
     found = join_many(candidates, whole_items, "item", n_shingles, row_bytes).join(present, ["doc", "shingle"])
     counted = found.groupBy("doc", "doc_id", "item", "item_id", "size", "needed").count()
