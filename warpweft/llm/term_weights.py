@@ -12,7 +12,7 @@ import numpy as np
 
 from warpweft.llm.batches import bounds_of
 
-_L1, _L2 = 0.3, 0.05
+_L1, _L2 = 0.1, 0.02
 _PASSES = 60
 _NEW_TERMS_PER_PASS = 50
 
