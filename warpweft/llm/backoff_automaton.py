@@ -33,8 +33,13 @@ class Smoothing:
     def unigram(self, counts: np.ndarray, n_tokens: int, n_distinct: int) -> np.ndarray:
         return (counts + self.pseudo_count) / (n_tokens + self.pseudo_count * (n_distinct + 1))
 
-    def followers(self, counts: np.ndarray) -> np.ndarray:
-        return self.heaps_factor * np.maximum(counts, 1) ** self.heaps_exponent
+    def interpolate(
+        self, grams: Grams, counts: np.ndarray, context_counts: np.ndarray, lower: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams' probabilities, given those of the ``lower`` order, and each context's backoff weight."""
+        followers = self.heaps_factor * np.maximum(context_counts, 1) ** self.heaps_exponent
+        mass = context_counts + followers
+        return (followers[grams.context] * lower[grams.suffix] + counts) / mass[grams.context], followers / mass
 
 
 class Grams(NamedTuple):
@@ -53,23 +58,26 @@ class BackoffAutomaton:
         first_state = np.cumsum([0, 1, *(len(grams.word) for grams in orders)])
         self._n_words, self._order = len(unigram), len(orders)
         self._start = first_state[1] + END if len(orders) > 1 else 0
-        arcs, failures, probabilities = [], [(np.zeros(1, np.int32), np.zeros(1))], unigram
+        # The arcs of the empty context come first, so each has the number of its word.
+        first_arc = np.cumsum([0, len(unigram), *map(np.count_nonzero, counts[1:])])
+        self._keys, self._targets, self._weights = (np.empty(first_arc[-1], kind) for kind in ("i8", "i4", "f8"))
+        self._failure_targets, self._failure_weights = (np.zeros(first_state[-2], kind) for kind in ("i4", "f8"))
 
+        probabilities = unigram
         for level, (grams, count) in enumerate(zip(orders, counts)):
+            arcs, states = slice(*first_arc[level : level + 2]), slice(*first_state[level : level + 2])
             if level:
-                reserve = smoothing.followers(counts[level - 1])
-                mass = counts[level - 1] + reserve
-                probabilities = (count + reserve[grams.context] * probabilities[grams.suffix]) / mass[grams.context]
-                failures.append((np.int32(first_state[level - 1] + orders[level - 1].suffix), np.log10(reserve / mass)))
-            seen = np.flatnonzero((count > 0) | (level == 0))
-            is_highest = level == len(orders) - 1
-            targets = first_state[level] + grams.suffix[seen] if is_highest else first_state[level + 1] + seen
-            targets[grams.word[seen] == END] = self._start
-            keys = (first_state[level] + grams.context[seen]) * self._n_words + grams.word[seen]
-            arcs.append((keys, np.int32(targets), np.log10(probabilities[seen])))
-
-        self._keys, self._targets, self._weights = map(np.concatenate, zip(*arcs))
-        self._failure_targets, self._failure_weights = map(np.concatenate, zip(*failures))
+                probabilities, backoff = smoothing.interpolate(grams, count, counts[level - 1], probabilities)
+                self._failure_targets[states] = first_state[level - 1] + orders[level - 1].suffix
+                self._failure_weights[states] = np.log10(backoff)
+            seen = (count > 0) | (level == 0)
+            self._keys[arcs] = (first_state[level] + grams.context[seen]) * self._n_words + grams.word[seen]
+            self._weights[arcs] = np.log10(probabilities[seen])
+            if level + 1 < len(orders):
+                self._targets[arcs] = first_state[level + 1] + np.flatnonzero(seen)
+            else:
+                self._targets[arcs] = first_state[level] + grams.suffix[seen]
+            self._targets[arcs][grams.word[seen] == END] = self._start
 
     def step(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one word in each of some states: the next states, and the log10 probabilities."""

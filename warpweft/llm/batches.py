@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
@@ -71,6 +71,16 @@ def pack_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return from_flat_bytes(ids.astype("<u4"), 4 * bounds.astype(np.int64), pa.binary())
 
 
+def distinct_with_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``np.unique`` with the inverse, in half the memory."""
+    order, is_first = np.argsort(keys).astype(np.int32), np.ones(len(keys), bool)
+    keys = keys[order]
+    is_first[1:] = keys[1:] != keys[:-1]
+    places = np.empty_like(order)
+    places[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return keys[is_first], places
+
+
 def scramble(keys: np.ndarray) -> np.ndarray:
     """Mix the bits of unsigned 64-bit keys one to one, with the SplitMix64 finaliser."""
     keys = (keys ^ (keys >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -86,7 +96,9 @@ def runs(bounds: np.ndarray, budget: int) -> Iterator[slice]:
 
 
 def text_runs(texts: pa.Array, budget: int = BATCH_BYTES) -> Iterator[slice]:
-    return runs(flat_bytes(texts)[1], budget)
+    """``runs`` by bytes. Arrow's spare memory is then given back, since a worker may idle long after its task."""
+    yield from runs(flat_bytes(texts)[1], budget)
+    pa.default_memory_pool().release_unused()
 
 
 def batched_udf(
@@ -147,7 +159,7 @@ class Memo:
     It remembers the results for the first ``capacity`` strings, which include the frequent ones.
     """
 
-    def __init__(self, compute: ArrayFunction, capacity: int = 500_000, budget: int = BATCH_BYTES):
+    def __init__(self, compute: ArrayFunction, capacity: int = 250_000, budget: int = BATCH_BYTES):
         self._compute, self._capacity, self._budget = compute, capacity, budget
         self._keys = pa.array([], pa.string())
         self._values = compute(self._keys)

@@ -35,8 +35,7 @@ from warpweft.llm.transducer import MAX_WORD_BYTES, Transducer, compile_transduc
 from warpweft.packing import Batches
 from warpweft.storage import qualified, require_absent
 
-_WORD_BYTES_AT_ONCE = 512 << 10
-_ID_BYTES_AT_ONCE = 4 << 20
+_WORD_BYTES_AT_ONCE = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -77,13 +76,20 @@ class BpeCodec:
 
         Null ids give an empty text, and an id outside the vocabulary is an error.
         """
-        tokens = self.vocabulary.tokens
+        return batched_udf("bpe_decode", lambda: self._spell, "string")(F.coalesce(ids, F.lit(b"")))
 
-        def spell(packed: pa.Array) -> pa.Array:
-            data, bounds = flat_bytes(packed)
-            return pc.binary_join(as_lists(tokens.take(data.view("<u4")), bounds // 4), " ")
+    def round_trip(self, text: Column | str) -> Column:
+        """``struct(ids, decoded)``: both steps in one worker, which spares sending the ids back and forth."""
 
-        return batched_udf("bpe_decode", lambda: spell, "string", _ID_BYTES_AT_ONCE)(F.coalesce(ids, F.lit(b"")))
+        def prepare() -> ArrayFunction:
+            encode = self._encoder()
+            return lambda texts: pa.StructArray.from_arrays([ids := encode(texts), self._spell(ids)], ["ids", "decoded"])
+
+        return batched_udf("bpe_round_trip", prepare, "ids binary, decoded string")(whole_text(text))
+
+    def _spell(self, packed: pa.Array) -> pa.Array:
+        data, bounds = flat_bytes(packed)
+        return pc.binary_join(as_lists(self.vocabulary.tokens.take(data.view("<u4")), bounds // 4), " ")
 
     def _encoder(self) -> ArrayFunction:
         lexicon = Transducer(self.lexicon_uri)

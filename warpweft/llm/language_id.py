@@ -31,7 +31,7 @@ UNDETERMINED = "und"
 _LONGEST_GRAM = 4
 _N_HASHES = 3
 _WORD_BYTES_AT_ONCE = 32 << 10
-_REMEMBERED_COUNTS = 2_500_000
+_REMEMBERED_COUNTS = 1_250_000
 
 
 @dataclass(frozen=True)

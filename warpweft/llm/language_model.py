@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from warpweft.frames import union_all
 from warpweft.llm.backoff_automaton import END, BackoffAutomaton, Grams, Smoothing
-from warpweft.llm.batches import Words, as_lists, bounds_of, ranges, scramble, text_runs
+from warpweft.llm.batches import Words, as_lists, bounds_of, distinct_with_places, ranges, scramble, text_runs
 from warpweft.llm.columns import whole_text
 from warpweft.llm.files import create_file, open_file
 from warpweft.llm.shared_counts import REQUESTS, CountExchange, read_totals
@@ -80,18 +80,15 @@ def score_texts(
 
     def score(replies: pa.Table) -> pa.Table:
         block = _Block.load(folder, replies["sender"][0].as_py())
-        orders, counts = [], []
-        for n, (grams, hashes, _) in zip(range(1, order + 1), block.orders()):
-            orders.append(grams)
-            counts.append(read_totals(replies.filter(pc.equal(replies["n"], n)))[np.unique_inverse(hashes)[1]])
+        orders, counts = block.with_corpus_counts(replies, order)
         unigram = smoothing.unigram(counts[0], n_tokens, n_distinct)
         by_token = {
-            "n_known": (counts[0] > 0)[block.tokens].astype(np.int64),
-            "unigram_score": np.log10(unigram)[block.tokens],
             "score": BackoffAutomaton(orders, counts, unigram, smoothing).traverse(block.tokens),
+            "unigram_score": np.log10(unigram)[block.tokens],
+            "n_known": np.int64(counts[0] > 0)[block.tokens],
         }
         sums = {name: np.add.reduceat(values, bounds_of(block.lengths)[:-1]) for name, values in by_token.items()}
-        return pa.table({name: block.texts[name] for name in ("doc_id", "trained")} | {"n_tokens": block.lengths} | sums)
+        return pa.table({name: block.texts[name] for name in ("doc_id", "trained")} | sums | {"n_tokens": block.lengths})
 
     replies = union_all([word_counts, *map(corpus_counts, range(2, order + 1))])
     scores = replies.repartition(n_tasks, "sender").groupBy("sender").applyInArrow(score, _SCORES)
@@ -151,7 +148,7 @@ class _Block(NamedTuple):
         ending_at, room = tokens.copy(), ranges(np.zeros(len(self.texts), np.int64), self.lengths).astype(np.int32)
         while True:
             fits = room >= 0
-            keys, found = np.unique(np.roll(ending_at, 1)[fits] * np.int64(n_words) + tokens[fits], return_inverse=True)
+            keys, found = distinct_with_places(np.roll(ending_at, 1)[fits] * np.int64(n_words) + tokens[fits])
             grams = Grams(*np.int32(np.divmod(keys, n_words)), np.empty(len(keys), np.int32))
             grams.suffix[found] = ending_at[fits]
             hashes = scramble(scramble(hashes)[grams.context] + self.word_hashes[grams.word]) >> 64 - _GRAM_BITS
@@ -159,6 +156,13 @@ class _Block(NamedTuple):
             room -= 1
             yield grams, hashes, np.bincount(found[trained[fits]], minlength=len(keys))
 
+    def with_corpus_counts(self, replies: pa.Table, order: int) -> tuple[list[Grams], list[np.ndarray]]:
+        orders, counts = [], []
+        for n, (grams, hashes, _) in zip(range(1, order + 1), self.orders()):
+            orders.append(grams)
+            counts.append(read_totals(replies.filter(pc.equal(replies["n"], n)))[distinct_with_places(hashes)[1]])
+        return orders, counts
+
 
 def _store_blocks(batches: Batches, folder: str, block_bytes: int) -> Batches:
     for batch in batches:
@@ -171,5 +175,5 @@ def _store_blocks(batches: Batches, folder: str, block_bytes: int) -> Batches:
 def _ask(batches: Batches, folder: str, n: int, exchange: CountExchange) -> Batches:
     for number in chain.from_iterable(batch["block"].to_pylist() for batch in batches):
         _, hashes, counts = next(islice(_Block.load(folder, number).orders(), n - 1, None))
-        keys, places = np.unique(hashes, return_inverse=True)
+        keys, places = distinct_with_places(hashes)
         yield from exchange.requests(number, keys, np.bincount(places, counts))

@@ -58,12 +58,12 @@ def bpe_round_trip(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_tokens, ids_sha256, decoded_sha256, ids)``, with a lexicon compiled from ``docs`` themselves."""
     lexicon_path = f"{new_folder(docs.sparkSession, 'bpe')}/lexicon.arrow"
     codec = BpeCodec.compile(docs, read_tokenizer(WORD_TOKENIZER), lexicon_path)
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+    return docs.select("doc_id", codec.round_trip("text").alias("coded")).selectExpr(
         "doc_id",
-        F.expr("octet_length(ids) DIV 4 AS n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
-        "ids",
+        "octet_length(coded.ids) DIV 4 AS n_tokens",
+        "sha2(coded.ids, 256) AS ids_sha256",
+        "sha2(coded.decoded, 256) AS decoded_sha256",
+        "coded.ids",
     )
 
 

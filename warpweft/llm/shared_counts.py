@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from warpweft.llm.batches import distinct_with_places
 from warpweft.packing import Batches
 
 REQUESTS = "sender long, part long, keys binary, counts binary"
@@ -74,7 +75,7 @@ def read_totals(replies: pa.Table) -> np.ndarray:
 def _merge(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """The distinct keys of some requests, their summed counts, and where among them each request's keys are."""
     asked = [np.cumsum(_unpack(gaps)) for gaps in messages["keys"]]
-    keys, places = np.unique(np.concatenate(asked), return_inverse=True)
+    keys, places = distinct_with_places(np.concatenate(asked))
     sums = np.bincount(places, np.concatenate([_unpack(counts) for counts in messages["counts"]])).astype(np.int64)
     return keys, sums, np.split(places, np.cumsum(list(map(len, asked)))[:-1])
 

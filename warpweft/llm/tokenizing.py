@@ -34,7 +34,7 @@ class BatchTokenizer:
         self.n_ids = max(vocabulary.values()) + 1
         self._token_bytes = np.zeros(self.n_ids, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._piece_ids = Memo(self._encode_pieces, 1_000_000) if _is_byte_level(json.loads(tokenizer_json)) else None
+        self._piece_ids = Memo(self._encode_pieces) if _is_byte_level(json.loads(tokenizer_json)) else None
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if self._piece_ids is None:
