@@ -9,9 +9,10 @@ from tests.support.dense import Dense, by_side, labelling
 from warpweft import CoClustering, FitSettings, SparseMatrix, fit
 from warpweft.clustering import strips
 from warpweft.clustering.sweeps import Sweeps, single_start
-from warpweft.operators import modularity
-from warpweft.operators.joins import hot_keys, join_many, lookup, repeated_join
+from warpweft.operators import joins, modularity
+from warpweft.operators.joins import hot_keys, join_many, lookup
 from warpweft.operators.numbering import number_rows
+from warpweft.operators.products import multiply, multiply_to_vectors
 from warpweft.plans import matrices
 from warpweft.session import session_settings
 
@@ -50,7 +51,7 @@ def lose_cached_blocks(spark):
 def test_a_lookup_beyond_the_budget_spreads_the_hot_key(spark, skewed, no_broadcast, fixed_partitions):
     table = spark.range(100).selectExpr("id AS j", "id * 2 AS twice")
     joined = lookup(skewed, table, "j", "left")
-    assert hot_keys(skewed, "j") == [7]
+    assert hot_keys(skewed, "j") == {7: pytest.approx(ROWS / 3, rel=0.4)}
     assert "Broadcast" not in plan_of(joined)
     assert largest_share(joined) < 0.2 < largest_share(skewed.join(table, "j", "left"))
     assert joined.where("twice <=> IF(j < 100, j * 2, NULL)").count() == joined.count() == ROWS
@@ -62,13 +63,41 @@ def test_null_keys_are_spread_like_any_other(spark, skewed, no_broadcast, fixed_
     assert joined.count() == ROWS
 
 
-@pytest.mark.parametrize("hot", [[], [7]])
-def test_a_repeated_join_shuffles_only_the_table(spark, skewed, hot):
-    with repeated_join(skewed, "j", hot, 5) as join:
-        joined = join(spark.range(200).toDF("j"))
-        above_the_cache, _, _ = plan_of(joined).partition("InMemoryTableScan")
-        assert "SortMergeJoin" in above_the_cache and "Exchange" not in above_the_cache
-        assert joined.count() == ROWS
+def test_the_salts_of_a_hot_key_grow_with_it(spark, skewed, no_broadcast, fixed_partitions):
+    table = spark.range(100).toDF("j")
+    plans = [plan_of(lookup(skewed, table, "j", hot=lambda: {7: n_rows})) for n_rows in (10**6, 10**10)]
+    assert "THEN 128" in plans[0] and "THEN 16384" in plans[1]
+    assert 10**10 / joins.salt_count(spark, 10**10) <= joins.ROWS_PER_SALT
+
+
+def test_a_key_that_is_hot_on_neither_side_is_split_for_its_pairs(spark, no_broadcast, fixed_partitions):
+    left, right = (spark.range(9_000).selectExpr(f"IF(id < {n}, -1, id) AS t", f"id AS v{n}") for n in (8_000, 600))
+    joined = join_many(left, right, "t", 9_000)
+    assert not hot_keys(left, "t") and not hot_keys(right, "t")
+    assert largest_share(joined) < 0.3 and joined.count() == 8_000 * 600 + 1_000
+
+
+def test_products_with_a_small_side_shuffle_the_tall_one_once(spark, fixed_partitions):
+    rng = np.random.default_rng(1)
+    left, right = Dense.of(rng.integers(1, 4, (9, 7))), Dense.of(rng.integers(3, size=(7, 4)))
+    factors = left.to_spark(spark), right.to_spark(spark)
+    cells, vectors = multiply(*factors), multiply_to_vectors(*factors)
+    assert plan_of(cells).count(" Exchange ") == plan_of(vectors).count(" Exchange ") == 1
+    assert Dense.from_entries(cells.collect(), range(9), range(4)).a.tolist() == (left.a @ right.a).tolist()
+    assert [vector for _, vector in rows_of(vectors)] == (left.a @ right.a).tolist()
+
+
+def test_a_product_keeps_its_very_long_rows(spark, skewed):
+    dense, right = Dense.from_entries(skewed.collect(), range(300), range(200)), Dense.of(np.eye(200, 3, -6))
+    cells = multiply(SparseMatrix.shaped(skewed, 300, 200), right.to_spark(spark)).collect()
+    assert Dense.from_entries(cells, range(300), range(3)).a.tolist() == (dense.a @ right.a).tolist()
+
+
+def test_a_distributed_sweep_leaves_the_strips_in_place(spark, skewed):
+    start = single_start(labelling(spark, [j % 4 for j in range(200)]))
+    with Sweeps(SparseMatrix.shaped(skewed, 300, 200), start, FitSettings(4, method="block")) as sweeps:
+        above_the_cache, _, _ = plan_of(sweeps.row_labels()).partition("InMemoryTableScan")
+    assert "FlatMapCoGroupsInArrow" in above_the_cache and "Exchange" not in above_the_cache
 
 
 def test_a_join_with_hot_keys_on_both_sides_keeps_every_pair(spark, skewed, no_broadcast, fixed_partitions):

@@ -16,10 +16,9 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from warpweft.clustering.problem import Problem, SweepSums
+from warpweft.clustering.problem import Chooser, Problem, SweepSums
 from warpweft.clustering.strips import Bucket, PartialSums, RowStrips, Strip
 from warpweft.frames import from_arrow
-from warpweft.functions.labels import Tie
 from warpweft.kernels import sum_by_cell
 from warpweft.operators.joins import fits_broadcast
 from warpweft.packing import Batches
@@ -117,10 +116,8 @@ class BroadcastSweeper:
 
     def _steps(self, runs: list[int]) -> _SweepSteps:
         """The latest sweep of each fit, from the column labels that its rows saw."""
-        problem, (labels, masses) = self._problem, self._seen_by_rows
-        ks = {run: problem.ks[run] for run in runs}
-        scale, signs = problem.scoring_terms(self.totals)
-        return _SweepSteps(self._strips.share(labels), masses, ks, problem.tie is Tie.LAST, scale, signs)
+        labels, masses = self._seen_by_rows
+        return _SweepSteps(self._strips.share(labels), masses, runs, self._problem.chooser(self.totals))
 
 
 def _masses(labels: np.ndarray, parts: np.ndarray, totals: np.ndarray, n_parts: int, max_k: int) -> np.ndarray:
@@ -130,19 +127,17 @@ def _masses(labels: np.ndarray, parts: np.ndarray, totals: np.ndarray, n_parts:
 
 
 class _SweepSteps(NamedTuple):
-    """What the tasks do in one sweep. ``ks`` maps each run in play to its number of clusters."""
+    """What the tasks do in one sweep of some runs."""
 
     col_labels: Broadcast
     col_masses: np.ndarray
-    ks: dict[int, int]
-    last_wins: bool
-    scale: np.ndarray
-    signs: np.ndarray
+    runs: list[int]
+    choose: Chooser
 
     def row_step(self, strip: Strip) -> Iterator[PartialSums]:
         _, n_parts, max_k = self.col_masses.shape
         first_cells = strip.cols * max_k
-        for run in self.ks:
+        for run in self.runs:
             labels, _ = self._choose_rows(strip, run)
             row_masses = np.bincount(strip.row_parts * max_k + labels, strip.row_totals, n_parts * max_k)
             cells = strip.per_entry(labels) + first_cells
@@ -151,7 +146,7 @@ class _SweepSteps(NamedTuple):
     def col_step(self, bucket: Bucket) -> dict[str, np.ndarray]:
         _, n_parts, max_k = self.col_masses.shape
         parts, totals = bucket.col_ids % n_parts, bucket.sums.sum(axis=1)
-        labels, scores = self._choose(bucket.sums, totals, parts, bucket.overall.reshape(-1, max_k), bucket.run)
+        labels, scores = self.choose(bucket.sums, totals, parts, bucket.overall.reshape(-1, max_k), bucket.run)
 
         def within(col_labels: np.ndarray) -> np.ndarray:
             labelled = np.flatnonzero(col_labels < max_k)
@@ -167,24 +162,11 @@ class _SweepSteps(NamedTuple):
         }
 
     def row_labels(self, strip: Strip) -> Batches:
-        for run in self.ks:
+        for run in self.runs:
             labels, scores = self._choose_rows(strip, run)
             runs = np.full(len(labels), run, np.int32)
             yield pa.record_batch({"run": runs, "id": strip.row_ids, "label": np.int32(labels), "score": scores})
 
     def _choose_rows(self, strip: Strip, run: int) -> tuple[np.ndarray, np.ndarray]:
         weights = strip.weights_by_label(self.col_labels.value[run], self.col_masses.shape[2])
-        return self._choose(weights, strip.row_totals, strip.row_parts, self.col_masses[run], run)
-
-    def _choose(
-        self, weights: np.ndarray, totals: np.ndarray, parts: np.ndarray, masses: np.ndarray, run: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The best cluster and its score for each line of a table of weights per cluster."""
-        if len(self.scale) == 1:
-            parts = np.zeros(1, np.intp)
-        k = self.ks[run]
-        by_precedence = slice(k - 1, None, -1) if self.last_wins else slice(k)
-        scaled = weights[:, by_precedence] * self.scale[parts, None]
-        scaled -= totals[:, None] * (masses * self.signs[:, None])[parts, by_precedence]
-        best = scaled.argmax(axis=1)
-        return np.arange(k)[by_precedence][best], scaled[np.arange(len(best)), best] / self.scale[parts]
+        return self.choose(weights, strip.row_totals, strip.row_parts, self.col_masses[run], run)

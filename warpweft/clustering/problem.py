@@ -37,11 +37,32 @@ class Problem:
     def max_k(self) -> int:
         return max(self.ks)
 
-    def scoring_terms(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per part, the ``scale`` and ``sign`` that score a cluster as ``scale * S - r * sign * mass``."""
-        if not self.center:
-            return np.ones_like(totals), np.zeros_like(totals)
-        return np.where(totals == 0, 1.0, np.abs(totals)), np.sign(totals)
+    def chooser(self, totals: np.ndarray) -> Chooser:
+        """The rule for choosing clusters, given the total of each part."""
+        centred = totals if self.center else np.zeros_like(totals)
+        return Chooser(self.ks, self.tie is Tie.LAST, np.where(centred == 0, 1.0, np.abs(centred)), np.sign(centred))
+
+
+class Chooser(NamedTuple):
+    """Scores a cluster as ``scale * S - r * sign * mass``, with a scale and a sign per part."""
+
+    ks: tuple[int, ...]
+    last_wins: bool
+    scale: np.ndarray
+    signs: np.ndarray
+
+    def __call__(
+        self, weights: np.ndarray, totals: np.ndarray, parts: np.ndarray, masses: np.ndarray, run: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The best cluster and its score for each line of a table of weights per cluster."""
+        if len(self.scale) == 1:
+            parts = np.zeros(1, np.intp)
+        k = self.ks[run]
+        by_precedence = slice(k - 1, None, -1) if self.last_wins else slice(k)
+        scaled = weights[:, by_precedence] * self.scale[parts, None]
+        scaled -= totals[:, None] * (masses * self.signs[:, None])[parts, by_precedence]
+        best = scaled.argmax(axis=1)
+        return np.arange(k)[by_precedence][best], scaled[np.arange(len(best)), best] / self.scale[parts]
 
 
 class SweepSums(NamedTuple):

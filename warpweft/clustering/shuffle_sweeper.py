@@ -1,144 +1,295 @@
-"""Sweeps as joins and aggregations, for any number of rows and columns.
+"""Sweeps for any number of rows and columns, with no label on the driver or in a broadcast.
 
-The cells are cached twice, partitioned and sorted by column and by row with hot ids salted, so a join
-moves only labels. Each half of a sweep writes its labels to the shared folder, which cuts the lineage.
+The entries are shuffled by row once and cached as strips. In a sweep, each strip gets the labels of the columns it
+uses, labels its rows, and sends its columns' weight per row cluster to their buckets. Each bucket labels its columns
+and replies to the strips that wrote to it. Only the replies are stored, which cuts the lineage; row labels never
+leave their task. A row too long for a strip is dealt over all of them, and its weights are added up beforehand.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
+from functools import partial
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from warpweft.clustering.problem import Problem, SweepSums
-from warpweft.frames import small_table
+from warpweft.clustering.problem import Chooser, Problem, SweepSums
+from warpweft.clustering.strips import (
+    MAX_TABLE_CELLS,
+    STRIP_ARRAYS,
+    RowCensus,
+    Strip,
+    make_strip,
+    with_declared_rows,
+)
 from warpweft.functions.numeric import long_array
-from warpweft.matrix import Axis
-from warpweft.operators.joins import Join, lookup, repeated_join
-from warpweft.operators.scoring import Scorer
-from warpweft.operators.vectors import sum_by_position
-from warpweft.partitioning import task_count
-from warpweft.storage import Scratch
+from warpweft.kernels import sum_by_cell
+from warpweft.packing import Batches, PackedRows, from_binary_runs, narrow_rows_to_arrow, to_binary_runs
+from warpweft.storage import Scratch, persisted
 
-_MIN_TASK_CELLS = 25_000
-_MAX_TASK_CELLS = 4_000_000
+_STRIPS = PackedRows("strip", "n_declared", col_ids=np.int64, col_buckets=np.int32, **STRIP_ARRAYS)
 
-
-class _Tally(NamedTuple):
-    """Sums over a label table, per fit. The 64-bit ``fingerprint`` tells whether any label has changed."""
-
-    masses: np.ndarray
-    totals: np.ndarray
-    within: np.ndarray
-    fingerprint: np.ndarray
+# A row is a message between a strip and a bucket, a bucket's own columns, or a task's tallies. Each uses some arrays.
+_ARRAYS = {"ids": "i8", "seen": "i4", "labels": "i4", "cells": "i4", "sums": "f8", "scores": "f8"}
+_MAIL = pa.schema(
+    dict.fromkeys(["run", "strip", "bucket"], pa.int32())
+    | dict.fromkeys(_ARRAYS, pa.binary())
+    | {"tallies": pa.list_(pa.float64())}
+)
+_MAIL_SCHEMA = from_arrow_schema(_MAIL)
 
 
 class ShuffleSweeper:
-    """A ``Sweeper`` that collects nothing but a few sums per fit and cluster.
+    """A ``Sweeper`` that collects nothing but a few sums per fit and cluster. Label ``max_k`` means no cluster.
 
-    Its label tables have a row per fit and non-empty id, where ``fit = run * parts + part``.
+    A reply has the labels that the rows have ``seen`` and the newer ``labels``. A fit that has stopped stays with the
+    former, so it merely repeats its last sweep.
     """
 
     def __init__(self, problem: Problem):
         self._problem = problem
-        self._spark = problem.matrix.spark
         self._resources = ExitStack()
-        self._scratch = Scratch(self._spark, "sweeps")
+        self._scratch = Scratch(problem.matrix.spark, "sweeps")
         self._resources.callback(self._scratch.close)
-        self._labels: dict[str, DataFrame] = {}
 
     def prepare(self) -> None:
-        problem = self._problem
-        cells = self._scratch.replace("cells", problem.matrix.cells)
-        n_tasks = task_count(self._spark, cells.count(), _MIN_TASK_CELLS, _MAX_TASK_CELLS)
-
-        def placed_by(source: str, target: str, axis: Axis) -> Join:
-            links = cells.selectExpr(f"{source} AS source", f"{target} AS id", "v")
-            return self._resources.enter_context(repeated_join(links, "source", axis.hot, n_tasks))
+        problem, matrix = self._problem, self._problem.matrix
+        self._n_strips, long_rows = RowCensus.of(matrix, problem.max_k)
+        self._n_buckets = max(self._n_strips, matrix.cols.size * problem.max_k // MAX_TABLE_CELLS)
+        with narrow_rows_to_arrow(matrix.spark):
+            self._strips = self._resources.enter_context(persisted(self._lay_out(long_rows)))
+            # Later plans can rely on the partitioning of a cache only once it is filled.
+            self._strips.count()
 
-        self._to_rows = placed_by("j", "i", problem.matrix.cols)
-        self._to_cols = placed_by("i", "j", problem.matrix.rows)
-
-        totals = cells.groupBy(F.col("j").alias("id")).agg(F.sum("v").alias("total"))
-        starts = totals.join(problem.starts, "id").selectExpr("id", "total", "posexplode(labels) AS (run, label)")
-        fit = f"int(run * {problem.parts} + pmod(id, {problem.parts})) AS fit"
-        starts = starts.selectExpr(fit, "id", "label", "0D AS score", "total", "0D AS within")
-        self._col_tally = self._store("cols", starts)
-        self.totals = self._col_tally.totals[0]
-
-    @property
-    def col_masses(self) -> np.ndarray:
-        return self._col_tally.masses
+        shape = problem.runs, problem.parts, problem.max_k
+        sums = self._strips.mapInArrow(_column_sums, _MAIL_SCHEMA)
+        starts = problem.starts.withColumn("bucket", self._bucket_of("id"))
+        met = sums.groupBy("bucket").cogroup(starts.groupBy("bucket"))
+        self._replies = self._scratch.replace("replies", met.applyInArrow(_starter(*shape), _MAIL_SCHEMA))
+        masses = self._tallies(self._replies, problem.parts, problem.max_k + 1)
+        self.totals, self.col_masses = masses[0].sum(axis=1), masses[..., :-1]
+        self._rows = _RowStep(problem.chooser(self.totals), self.col_masses, np.zeros(shape[:2], bool), long_rows)
 
     def sweep(self, active: np.ndarray) -> SweepSums:
-        before = self._col_tally
-        rows = self._relabel("rows", self._to_rows, self._labels["cols"], before.masses, active)
-        cols = self._relabel("cols", self._to_cols, self._labels["rows"], rows.masses, active)
-        self._col_tally = cols
-        return SweepSums(rows.masses, rows.within, cols.within, cols.fingerprint != before.fingerprint)
+        parts, k = self._problem.parts, self._problem.max_k
+        masses = np.where(active[..., None], self.col_masses, self._rows.masses)
+        rows = self._rows._replace(active=active, masses=masses)
+        if len(rows.long_rows):
+            rows = rows._replace(long_sums=self._tallies(self._on_strips(rows.weigh_long), len(rows.long_rows), k + 3))
+        with persisted(self._on_strips(rows.send)) as sent:
+            row_masses = self._tallies(sent, parts, k)
+            buckets = sent.where("bucket IS NOT NULL").repartitionById(self._n_buckets, "bucket")
+            replies = buckets.groupBy("bucket", "run").applyInArrow(_col_step(rows.choose, row_masses), _MAIL_SCHEMA)
+            self._replies = self._scratch.replace("replies", replies)
+        tallies = self._tallies(self._replies, parts, k + 3)
+        self._rows, self.col_masses = rows._replace(active=np.zeros_like(active)), tallies[..., :k]
+        return SweepSums(row_masses, tallies[..., k], tallies[..., k + 1], tallies[..., k + 2] > 0)
 
     def row_labels(self, runs: list[int]) -> DataFrame:
-        return self._for_every_id(self._problem.matrix.rows, self._labels["rows"], runs).drop("total")
+        labels = self._on_strips(self._rows.label, "run int, id long, label int, score double")
+        return labels.where(F.col("run").isin(runs))
 
     def col_labels(self, runs: list[int]) -> DataFrame:
-        return self._for_every_id(self._problem.matrix.cols, self._labels["cols"], runs)
+        own = self._replies.where("strip IS NULL").where(F.col("run").isin(runs))
+        found = own.mapInArrow(_unpack_columns, "run int, id long, label int, score double, total double")
+        wanted = self._problem.matrix.cols.ids.withColumn("run", F.explode(long_array(runs).cast("array<int>")))
+        tie_label = long_array(map(self._problem.tie.label, self._problem.ks))[F.col("run")]
+        label = F.coalesce("label", tie_label).cast("int").alias("label")
+        return wanted.join(found, ["run", "id"], "left").select("run", "id", label, "score", "total").fillna(0.0)
 
     def close(self) -> None:
         self._resources.close()
 
-    def _relabel(
-        self, side: str, join_cells: Join, sources: DataFrame, masses: np.ndarray, active: np.ndarray
-    ) -> _Tally:
-        """Give one side its best clusters, under the labels and cluster masses of the other."""
-        problem = self._problem
-        fits = np.flatnonzero(active).tolist()
-        is_active = F.array_contains(long_array(fits), F.col("fit"))
-        received = join_cells(sources.where(is_active).selectExpr("fit", "id AS source", "label"))
-        sums = received.groupBy("fit", "id", "label").agg(F.sum("v").alias("v"))
-        weights = sum_by_position(sums.repartition("fit", "id"), ["fit", "id"], "label", problem.max_k)
-
-        scorer = Scorer(problem.max_k, F.col("scale"), F.col("masses"))
-        chosen = scorer.assign(self._with_scoring_terms(weights, fits, masses), problem.tie)
-        labels = chosen.selectExpr("fit", "id", "label", "score", "total", "vec[label] AS within")
-        if side in self._labels and not active.all():
-            labels = labels.unionByName(self._labels[side].where(~is_active))
-        return self._store(side, labels)
-
-    def _with_scoring_terms(self, weights: DataFrame, fits: list[int], masses: np.ndarray) -> DataFrame:
-        problem = self._problem
-        scale, signs = problem.scoring_terms(self.totals)
-        terms = []
-        for fit in fits:
-            run, part = divmod(fit, problem.parts)
-            signed = (signs[part] * masses[run, part, : problem.ks[run]]).tolist()
-            terms.append((fit, scale[part], signed + [None] * (problem.max_k - len(signed))))
-        table = small_table(self._spark, terms, "fit int, scale double, masses array<double>")
-        return lookup(weights, table, "fit", max_rows=len(fits), payload_bytes=8 * problem.max_k, hot=lambda: fits)
-
-    def _store(self, side: str, labels: DataFrame) -> _Tally:
-        problem = self._problem
-        self._labels[side] = self._scratch.replace(side, labels)
-        clusters = self._labels[side].fillna({"label": problem.max_k}).groupBy("fit", "label")
-        sums = clusters.agg(F.sum("total"), F.sum("within"), F.bit_xor(F.xxhash64("id", "label")))
-
-        shape = problem.runs, problem.parts
-        masses = np.zeros((*shape, problem.max_k + 1))
-        within, fingerprint = np.zeros(shape), np.zeros(shape, np.int64)
-        for fit, label, mass, inside, digest in sums.collect():
-            run, part = divmod(fit, problem.parts)
-            masses[run, part, label] = mass
-            within[run, part] += inside
-            fingerprint[run, part] ^= digest
-        return _Tally(masses[..., :-1], masses.sum(axis=2), within, fingerprint)
-
-    def _for_every_id(self, axis: Axis, labels: DataFrame, runs: list[int]) -> DataFrame:
-        problem = self._problem
-        wanted = axis.ids.withColumn("run", F.explode(long_array(runs).cast("array<int>")))
-        found = labels.withColumn("run", F.expr(f"int(fit DIV {problem.parts})"))
-        tie_label = long_array(problem.tie.label(k) for k in problem.ks)[F.col("run")]
-        label = F.coalesce("label", tie_label).cast("int").alias("label")
-        joined = wanted.join(found, ["run", "id"], "left").select("run", "id", label, "score", "total")
-        return joined.fillna(0.0, ["score", "total"])
+    def _bucket_of(self, col_id: str) -> Column:
+        return F.pmod(F.hash(col_id), F.lit(self._n_buckets))
+
+    def _lay_out(self, long_rows: np.ndarray) -> DataFrame:
+        matrix, n_strips = self._problem.matrix, self._n_strips
+        entries = matrix.cells if len(long_rows) else matrix.cols.restrict(matrix.stored, "j")
+        dealt_by = F.when(F.col("i").isin(long_rows.tolist()), F.col("j"))
+        placed = with_declared_rows(matrix, entries).withColumn("strip", F.pmod(F.hash("i", dealt_by), F.lit(n_strips)))
+        placed = placed.repartitionById(n_strips, "strip").withColumn("bucket", self._bucket_of("j"))
+        packed = placed.mapInArrow(partial(_pack, long_rows=long_rows, parts=self._problem.parts), _STRIPS.schema)
+        return packed.repartitionById(n_strips, "strip").sortWithinPartitions("strip")
+
+    def _on_strips(self, step: Callable[[pa.Table, pa.Table], pa.Table], schema: object = _MAIL_SCHEMA) -> DataFrame:
+        """Apply ``step`` to each strip and the replies to it. The strips stay where they are."""
+        replies = self._replies.where("strip IS NOT NULL").select("run", "strip", "bucket", "seen", "labels")
+        replies = replies.repartitionById(self._n_strips, "strip")
+        return self._strips.groupBy("strip").cogroup(replies.groupBy("strip")).applyInArrow(
+            lambda strip, labels: step(strip, labels), schema
+        )
+
+    def _tallies(self, mail: DataFrame, *shape: int) -> np.ndarray:
+        summed = np.zeros((self._problem.runs, *shape))
+        for run, cell, value in mail.select("run", F.posexplode("tallies")).groupBy("run", "pos").sum("col").collect():
+            summed[run].flat[cell] = value
+        return summed
+
+
+class _RowStep(NamedTuple):
+    """What a strip does with the replies to it.
+
+    ``long_sums[run, n]`` has a long row's weight under each label, its length, and its length times its part.
+    """
+
+    choose: Chooser
+    masses: np.ndarray
+    active: np.ndarray
+    long_rows: np.ndarray
+    long_sums: np.ndarray | None = None
+
+    def weigh_long(self, packed: pa.Table, replies: pa.Table) -> pa.Table:
+        (strip, extra), mail = _unpack(packed), []
+        is_long = np.isin(strip.row_ids, self.long_rows)
+        for run, _, weights in self._weights(strip, extra, replies):
+            sums = np.column_stack([weights, strip.row_lengths, strip.row_lengths * strip.row_parts])
+            tallies = np.zeros((len(self.long_rows), sums.shape[1]))
+            tallies[np.searchsorted(self.long_rows, strip.row_ids[is_long])] = sums[is_long]
+            mail.append(_mail(run, tallies=[tallies.ravel()]))
+        return pa.concat_tables(mail)
+
+    def send(self, packed: pa.Table, replies: pa.Table) -> pa.Table:
+        (strip, extra), (_, n_parts, k), mail = _unpack(packed), self.masses.shape, []
+        for run, seen, weights in self._weights(strip, extra, replies):
+            labels, _ = self._choose(strip, run, weights)
+            cells, sums = sum_by_cell(strip.cols * k + strip.per_entry(labels), strip.values, len(seen) * k)
+            row_masses = np.bincount(strip.row_parts * k + labels, strip.row_totals, n_parts * k)
+            mail += [_to_buckets(run, extra, seen, cells, sums, k), _mail(run, tallies=[row_masses])]
+        return pa.concat_tables(mail)
+
+    def label(self, packed: pa.Table, replies: pa.Table) -> pa.Table:
+        (strip, extra), tables = _unpack(packed), []
+        for run, _, weights in self._weights(strip, extra, replies):
+            labels, scores = self._choose(strip, run, weights)
+            columns = [np.full(len(labels), run, np.int32), strip.row_ids, np.int32(labels), scores]
+            tables.append(pa.table(columns, ["run", "id", "label", "score"])[: extra.n_declared])
+        return pa.concat_tables(tables)
+
+    def _weights(self, strip: Strip, extra: SimpleNamespace, replies: pa.Table) -> Iterator[tuple]:
+        """Per run: the labels in force for the strip's columns, and each row's weight under each label."""
+        n_runs, n_parts, k = self.masses.shape
+        replies = replies.sort_by([("run", "ascending"), ("bucket", "ascending")])
+        newer, older = (_array(replies, name).reshape(n_runs, -1) for name in ("labels", "seen"))
+        for run, labels in enumerate(np.where(self.active[:, extra.col_ids % n_parts], newer, older)):
+            yield run, labels, strip.weights_by_label(labels, k)
+
+    def _choose(self, strip: Strip, run: int, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        totals, parts = strip.row_totals.copy(), strip.row_parts.copy()
+        if (is_long := np.isin(strip.row_ids, self.long_rows)).any():
+            whole = self.long_sums[run, np.searchsorted(self.long_rows, strip.row_ids[is_long])]
+            weights = weights.astype(float)
+            weights[is_long], totals[is_long] = whole[:, :-2], whole[:, :-2].sum(axis=1)
+            parts[is_long] = whole[:, -1] / whole[:, -2].clip(min=1)
+        return self.choose(weights, totals, parts, self.masses[run], run)
+
+
+def _col_step(choose: Chooser, row_masses: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+    """Per part, a bucket tallies its cluster masses, its weight inside clusters before and after, and its moves."""
+    _, n_parts, k = row_masses.shape
+
+    def relabel(messages: pa.Table) -> pa.Table:
+        run, seen = messages["run"][0].as_py(), _array(messages, "seen")
+        asked, bounds = from_binary_runs(messages["ids"], _ARRAYS["ids"])
+        cells, cell_bounds = from_binary_runs(messages["cells"], _ARRAYS["cells"])
+        ids, slots = np.unique_inverse(asked)
+        cols = slots[cells // k + np.repeat(bounds[:-1], np.diff(cell_bounds))]
+        weights = np.bincount(cols * (k + 1) + cells % k, _array(messages, "sums"), len(ids) * (k + 1))
+        weights = weights.reshape(-1, k + 1)
+
+        parts, totals, old = ids % n_parts, weights.sum(axis=1), np.empty(len(ids), np.intp)
+        labels, scores = choose(weights, totals, parts, row_masses[run], run)
+        old[slots], every = seen, np.arange(len(ids))
+        masses = np.bincount(parts * k + labels, totals, n_parts * k).reshape(-1, k)
+        per_column = weights[every, old], weights[every, labels], old != labels
+        sums = [np.bincount(parts, values, n_parts) for values in per_column]
+        own = _runs([0, len(ids)], ids=ids, labels=labels, scores=scores, sums=totals)
+        summary = _mail(run, tallies=[np.column_stack([masses, *sums]).ravel()], **own)
+        return pa.concat_tables([_replies(run, messages, bounds, seen, labels[slots]), summary])
+
+    return relabel
+
+
+def _starter(n_runs: int, n_parts: int, k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A bucket replies with the starting labels, and tallies the mass under each label."""
+
+    def start(messages: pa.Table, starts: pa.Table) -> pa.Table:
+        (asked, bounds), mail = from_binary_runs(messages["ids"], _ARRAYS["ids"]), []
+        wanted = starts["labels"].take(pc.index_in(asked, starts["id"]))
+        for run, labels in enumerate(pc.list_flatten(wanted).fill_null(k).to_numpy().reshape(-1, n_runs).T):
+            masses = np.bincount(asked % n_parts * (k + 1) + labels, _array(messages, "sums"), n_parts * (k + 1))
+            mail += [_replies(run, messages, bounds, labels, labels), _mail(run, tallies=[masses])]
+        return pa.concat_tables(mail)
+
+    return start
+
+
+def _pack(batches: Batches, long_rows: np.ndarray, parts: int) -> Batches:
+    """Make one partition a strip: its declared rows, then the long rows of other strips; columns by bucket."""
+    if not (received := list(batches)):
+        return
+    table = pa.Table.from_batches(received)
+    declared = table["i"].filter(table["j"].is_null()).to_numpy()
+    row_ids = np.concatenate([declared, np.setdiff1d(long_rows, declared)])
+    cols = table.group_by(["bucket", "j"], use_threads=False).aggregate([]).drop_null().sort_by("bucket")
+    col_ids = cols["j"].to_numpy()
+    extra = {"strip": table["strip"][0].as_py(), "n_declared": len(declared), "col_buckets": cols["bucket"]}
+    strip = make_strip(table, row_ids, col_ids, np.arange(len(col_ids)), parts)
+    yield _STRIPS.encode([{"col_ids": col_ids, **extra, **strip._asdict()}])
+
+
+def _unpack(packed: pa.Table) -> tuple[Strip, SimpleNamespace]:
+    [row] = _STRIPS.decode(packed.to_batches())
+    return Strip(*(getattr(row, name) for name in Strip._fields)), row
+
+
+def _column_sums(batches: Batches) -> Batches:
+    for row in _STRIPS.decode(batches):
+        sums = np.bincount(row.cols, row.values, len(row.col_ids))
+        yield from _to_buckets(0, row, np.zeros_like(row.col_ids), row.col_positions, sums, 1).to_batches()
+
+
+def _unpack_columns(batches: Batches) -> Batches:
+    for batch in batches:
+        ids, bounds = from_binary_runs(batch["ids"], _ARRAYS["ids"])
+        measures = [_array(batch, name) for name in ("labels", "scores", "sums")]
+        runs = np.repeat(batch["run"].to_numpy(), np.diff(bounds))
+        yield pa.record_batch([runs, ids, *measures], ["run", "id", "label", "score", "total"])
+
+
+def _to_buckets(
+    run: int, strip: SimpleNamespace, seen: np.ndarray, cells: np.ndarray, sums: np.ndarray, k: int
+) -> pa.Table:
+    """One message per bucket that a strip has columns in. Cells are renumbered from each message's first column."""
+    buckets, firsts = np.unique(strip.col_buckets, return_index=True)
+    bounds = np.append(firsts, len(seen))
+    cuts = np.searchsorted(cells, bounds * k)
+    per_cell = _runs(cuts, cells=cells - np.repeat(firsts * k, np.diff(cuts)), sums=sums)
+    per_column = _runs(bounds, ids=strip.col_ids, seen=seen)
+    return _mail(run, strip=np.full_like(buckets, strip.strip), bucket=buckets, **per_column, **per_cell)
+
+
+def _replies(run: int, messages: pa.Table, bounds: np.ndarray, seen: np.ndarray, labels: np.ndarray) -> pa.Table:
+    return _mail(run, strip=messages["strip"], bucket=messages["bucket"], **_runs(bounds, seen=seen, labels=labels))
+
+
+def _mail(run: int, **columns: object) -> pa.Table:
+    n_rows = len(next(iter(columns.values())))
+    blank = {field.name: pa.nulls(n_rows, field.type) for field in _MAIL}
+    return pa.table(blank | columns | {"run": np.full(n_rows, run, np.int32)}, schema=_MAIL)
+
+
+def _runs(bounds: np.ndarray, **arrays: np.ndarray) -> dict[str, pa.Array]:
+    return {name: to_binary_runs(values.astype(_ARRAYS[name]), bounds) for name, values in arrays.items()}
+
+
+def _array(mail: pa.Table, name: str) -> np.ndarray:
+    return from_binary_runs(mail[name], _ARRAYS[name])[0]

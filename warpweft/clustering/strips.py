@@ -39,15 +39,16 @@ _MIN_STRIP_ENTRIES = 25_000
 _MIN_BUCKET_SUMS = 1_000_000
 _MIN_BUCKET_CELLS = 4_000
 
-_STRIPS = PackedRows(
-    row_ids=np.int64,
-    row_parts=np.intp,
-    row_lengths=np.intp,
-    row_totals=np.float64,
-    col_positions=np.intp,
-    cols=np.intp,
-    values=np.float64,
-)
+STRIP_ARRAYS = {
+    "row_ids": np.int64,
+    "row_parts": np.intp,
+    "row_lengths": np.intp,
+    "row_totals": np.float64,
+    "col_positions": np.intp,
+    "cols": np.intp,
+    "values": np.float64,
+}
+_STRIPS = PackedRows(**STRIP_ARRAYS)
 _MESSAGES = PackedRows("bucket", "run", cells=np.intp, sums=np.float64, overall=np.float64)
 
 
@@ -161,22 +162,49 @@ class RowStrips:
         self._resources.close()
 
 
-def _partition_by_row(matrix: SparseMatrix, width: int) -> tuple[DataFrame, int]:
-    """The entries, and a row with a null ``j`` for each declared row, in partitions of bounded size."""
-    declared_rows = matrix.rows.ids.selectExpr("id AS i", "bigint(NULL) AS j", "0D AS v")
-    sampled = matrix.stored.unionByName(declared_rows).sample(CENSUS_FRACTION, seed=0)
-    per_row = sampled.groupBy("i").agg(F.expr("count(j) AS entries"), F.expr("count_if(j IS NULL) AS declared"))
-    [census] = per_row.selectExpr("sum(entries)", "sum(declared)", "max(entries)").collect()
-    n_entries, n_rows, longest_row = ((count or 0) / CENSUS_FRACTION for count in census)
+class RowCensus(NamedTuple):
+    """How many strips a matrix needs, and the rows that may be too long for one. Both are estimated on a sample."""
+
+    n_strips: int
+    long_rows: np.ndarray
+
+    @classmethod
+    def of(cls, matrix: SparseMatrix, width: int) -> RowCensus:
+        sampled = with_declared_rows(matrix, matrix.stored).sample(CENSUS_FRACTION, seed=0)
+        per_row = sampled.groupBy("i").agg(F.expr("count(j) AS entries"), F.expr("count_if(j IS NULL) AS declared"))
+        long_rows = f"collect_list(i) FILTER (WHERE entries > {MAX_STRIP_ENTRIES / 2 * CENSUS_FRACTION})"
+        [(*counts, long_rows)] = per_row.selectExpr("sum(entries)", "sum(declared)", long_rows).collect()
+        n_entries, n_rows = ((count or 0) / CENSUS_FRACTION for count in counts)
+        by_entries = task_count(matrix.spark, n_entries, _MIN_STRIP_ENTRIES, MAX_STRIP_ENTRIES)
+        return cls(max(by_entries, math.ceil(n_rows * width / MAX_TABLE_CELLS)), np.sort(np.int64(long_rows)))
+
+
+def with_declared_rows(matrix: SparseMatrix, entries: DataFrame) -> DataFrame:
+    """The entries, and a row with a null ``j`` for each declared row."""
+    return entries.unionByName(matrix.rows.ids.selectExpr("id AS i", "bigint(NULL) AS j", "0D AS v"))
+
+
+def make_strip(entries: pa.Table, row_ids: np.ndarray, col_ids: np.ndarray, positions: np.ndarray, parts: int) -> Strip:
+    """The strip of some rows and of the columns ``col_ids[positions]``. Other entries are dropped."""
+    rows, cols = pc.index_in(entries["i"], pa.array(row_ids)), pc.index_in(entries["j"], pa.array(col_ids[positions]))
+    inside = pa.table({"row": rows, "col": cols, "v": entries["v"]}).drop_null()
+    rows, cols, values = (column.to_numpy() for column in inside.columns)
+    cells, values = sum_by_cell(rows * np.intp(len(positions)) + cols, values, len(row_ids) * len(positions))
+    rows, cols = np.divmod(cells, max(len(positions), 1))
+
+    row_parts = np.zeros(len(row_ids), np.intp)
+    row_parts[rows] = (col_ids[positions] % parts)[cols]
+    lengths, totals = np.bincount(rows, minlength=len(row_ids)), np.bincount(rows, values, len(row_ids))
+    return Strip(row_ids, row_parts, lengths, totals, positions, cols, values)
+
 
+def _partition_by_row(matrix: SparseMatrix, width: int) -> tuple[DataFrame, int]:
+    """The entries and declared rows in partitions of bounded size."""
+    n_strips, long_rows = RowCensus.of(matrix, width)
     # Repeated cells do no harm unless they make one row too long for a strip. Once they are added up, a
     # row has at most one entry per column, and the caller has checked the number of columns.
-    entries = matrix.cells if longest_row > MAX_STRIP_ENTRIES / 2 else matrix.stored
-    n_strips = max(
-        task_count(matrix.spark, n_entries, _MIN_STRIP_ENTRIES, MAX_STRIP_ENTRIES),
-        math.ceil(n_rows * width / MAX_TABLE_CELLS),
-    )
-    return entries.unionByName(declared_rows).repartition(n_strips, "i"), n_strips
+    entries = matrix.cells if len(long_rows) else matrix.stored
+    return with_declared_rows(matrix, entries).repartition(n_strips, "i"), n_strips
 
 
 def _pack(batches: Batches, col_ids: np.ndarray, parts: int, n_buckets: int) -> Batches:
@@ -184,23 +212,13 @@ def _pack(batches: Batches, col_ids: np.ndarray, parts: int, n_buckets: int) ->
     if not (received := list(batches)):
         return
     table = pa.Table.from_batches(received)
-    row_ids = table["i"].filter(table["j"].is_null()).combine_chunks()
+    row_ids = table["i"].filter(table["j"].is_null()).to_numpy()
 
     seen = np.sort(pc.unique(table["j"]).drop_null().to_numpy())
     lower, upper = np.searchsorted(col_ids, seen), np.searchsorted(col_ids, seen, side="right")
     positions = lower[lower < upper]
     positions = positions[np.argsort(positions % n_buckets, kind="stable")]
-
-    rows, cols = pc.index_in(table["i"], row_ids), pc.index_in(table["j"], pa.array(col_ids[positions]))
-    inside = pa.table({"row": rows, "col": cols, "v": table["v"]}).drop_null()
-    rows, cols, values = (column.to_numpy() for column in inside.columns)
-    cells, values = sum_by_cell(rows * np.intp(len(positions)) + cols, values, len(row_ids) * len(positions))
-    rows, cols = np.divmod(cells, max(len(positions), 1))
-
-    row_parts = np.zeros(len(row_ids), np.intp)
-    row_parts[rows] = (col_ids[positions] % parts)[cols]
-    lengths, totals = np.bincount(rows, minlength=len(row_ids)), np.bincount(rows, values, len(row_ids))
-    yield _STRIPS.encode([Strip(row_ids.to_numpy(), row_parts, lengths, totals, positions, cols, values)._asdict()])
+    yield _STRIPS.encode([make_strip(table, row_ids, col_ids, positions, parts)._asdict()])
 
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Strip]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warpweft.functions.numeric import is_finite
-from warpweft.operators.joins import hot_keys, lookup
+from warpweft.operators.joins import HotKeys, hot_keys, lookup
 from warpweft.storage import checkpoint
 
 
@@ -52,7 +52,7 @@ class Axis:
         return self.ids.count() if self._known_size is None else self._known_size
 
     @cached_property
-    def hot(self) -> list[int]:
+    def hot(self) -> HotKeys:
         return hot_keys(self._stored, self._index)
 
     def complete(self, table: DataFrame) -> DataFrame:

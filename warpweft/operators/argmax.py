@@ -39,7 +39,9 @@ def _outermost_non_negative(matrix: SparseMatrix, negative: DataFrame) -> DataFr
     probes = beside.unionByName(ends).where(F.col("place").between(0, size - 1))
     free = probes.groupBy("i", "place").agg(F.max("taken").alias("taken")).where("NOT taken")
     outermost = free.groupBy("i").agg(F.explode(F.array(F.min("place"), F.max("place"))).alias("place"))
-    located = lookup(outermost, places, "place", max_rows=size, hot=lambda: [0, size - 1])
+    located = lookup(
+        outermost, places, "place", max_rows=size, hot=lambda: dict.fromkeys([0, size - 1], matrix.rows.size)
+    )
     return located.selectExpr("i", "id AS j", "0D AS v")
 
 
@@ -54,6 +56,12 @@ def indicator_matrix(labels: DataFrame, k: int) -> SparseMatrix:
     return SparseMatrix.declared(indicator_entries(labels, k), labels.select("id"), labels.sparkSession.range(k))
 
 
+def labels_from_indicator(matrix: SparseMatrix) -> DataFrame:
+    """The inverse of ``indicator_matrix``: ``(id, label)``, with null for a row without a positive cell."""
+    marked = matrix.cells.where("v > 0").groupBy(F.col("i").alias("id"))
+    return matrix.rows.complete(marked.agg(F.expr("int(max_by(j, (v, j))) AS label")))
+
+
 def labels_from_matrix(matrix: SparseMatrix, tie: Tie = Tie.LAST) -> DataFrame:
-    """Decode a one-hot or score matrix with one column per cluster into ``(id, label)``."""
+    """Decode a matrix of scores, with one column per cluster, into ``(id, label)``. Absent cells score 0."""
     return row_argmax(matrix).selectExpr("i AS id", f"int({Tie(tie)}_j) AS label")

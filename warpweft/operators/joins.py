@@ -6,15 +6,14 @@ the join is a shuffle in which the hottest keys are salted.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import math
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from warpweft.storage import persisted
-
 BROADCAST_SETTING = "spark.warpweft.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 << 20
 
@@ -25,11 +24,22 @@ _MAX_SALTED_KEYS = 1_000
 _MIN_SALTS = 128
 _HASH_ENTRY_BYTES = 48
 
-Join = Callable[[DataFrame], DataFrame]
+# A salt, or a cell of a grid of salts, gets at most about this many rows of a join's result.
+ROWS_PER_SALT = 1_000_000
+
+# The estimated number of rows of each hot key.
+HotKeys = Mapping[object, int]
+
+
+def broadcast_budget(spark: SparkSession) -> int:
+    """The setting, or else the default cut to what a small driver can hold a few times over."""
+    if (configured := spark.conf.get(BROADCAST_SETTING, None)) is not None:
+        return int(configured)
+    return min(DEFAULT_BROADCAST_BYTES, spark._jvm.Runtime.getRuntime().maxMemory() // 8)
 
 
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
-    return n_bytes < int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return n_bytes < broadcast_budget(spark)
 
 
 def is_small(table: DataFrame, n_rows: int, payload_bytes: int = 0) -> bool:
@@ -38,36 +48,46 @@ def is_small(table: DataFrame, n_rows: int, payload_bytes: int = 0) -> bool:
     return fits_broadcast(table.sparkSession, n_rows * row_bytes)
 
 
-def hot_keys(facts: DataFrame, key: str) -> list:
+def _census(facts: DataFrame, key: str) -> DataFrame:
+    sample = facts.select(key).sample(CENSUS_FRACTION, seed=0)
+    return sample.groupBy(key).agg((F.count("*") / CENSUS_FRACTION).cast("long").alias("_rows"))
+
+
+def hot_keys(facts: DataFrame, key: str) -> HotKeys:
     """The keys worth salting, null included. Any other holds at most about a thousandth of the rows."""
-    seen = facts.select(key).sample(CENSUS_FRACTION, seed=0).groupBy(key).count()
-    hot = seen.where(F.col("count") >= _HOT_KEY_ROWS * CENSUS_FRACTION)
-    return [row[key] for row in hot.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)]
+    hot = _census(facts, key).where(F.col("_rows") >= _HOT_KEY_ROWS)
+    return dict(hot.orderBy(F.desc("_rows")).take(_MAX_SALTED_KEYS))
 
 
-def _is_among(key: str, keys: Sequence) -> Column:
-    listed = F.col(key).isin(*keys)
-    return listed | F.col(key).isNull() if None in keys else listed
+def salt_count(spark: SparkSession, n_rows: int) -> int:
+    """Enough salts to reach every partition, and more as a key grows."""
+    return max(_MIN_SALTS, int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_rows / ROWS_PER_SALT))
 
 
-def _salt_count(frame: DataFrame) -> int:
-    return max(_MIN_SALTS, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def _salts_of(key: str, salts: Mapping[object, int]) -> Column:
+    """Each key's number of salts, rounded up to a power of two so that few lists of keys are tested."""
+    by_count, result = defaultdict(list), F.lit(1)
+    for value, count in salts.items():
+        by_count[1 << (count - 1).bit_length()].append(value)
+    for count, values in by_count.items():
+        listed = F.col(key).isin(*values)
+        result = F.when(listed | F.col(key).isNull() if None in values else listed, count).otherwise(result)
+    return result
 
 
-def salted(facts: DataFrame, key: str, hot: Sequence, salt: str = "_salt") -> DataFrame:
+def _salted(facts: DataFrame, key: str, salts: Mapping[object, int], salt: str) -> DataFrame:
     """Add a salt that spreads each hot key's rows by their content, and exact copies by input partition.
 
     Unlike a random salt, it comes out the same when a task is retried.
     """
     numbers = [field.name for field in facts.schema if isinstance(field.dataType, NumericType)]
-    spread = F.pmod(F.hash(F.spark_partition_id(), *numbers), F.lit(_salt_count(facts)))
-    return facts.withColumn(salt, F.when(_is_among(key, hot), spread).otherwise(0))
+    content = (F.col(f"`{name.replace('`', '``')}`") for name in numbers)
+    return facts.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *content), _salts_of(key, salts)))
 
 
-def replicated(table: DataFrame, key: str, hot: Sequence, salt: str = "_salt") -> DataFrame:
-    """The partner of ``salted``: repeat each hot key's rows once per salt."""
-    last = F.when(_is_among(key, hot), _salt_count(table) - 1).otherwise(0)
-    return table.withColumn(salt, F.explode(F.sequence(F.lit(0), last)))
+def _replicated(table: DataFrame, key: str, salts: Mapping[object, int], salt: str) -> DataFrame:
+    """The partner of ``_salted``: repeat each hot key's rows once per salt."""
+    return table.withColumn(salt, F.explode(F.sequence(F.lit(0), _salts_of(key, salts) - 1)))
 
 
 def lookup(
@@ -78,7 +98,7 @@ def lookup(
     *,
     max_rows: int | None = None,
     payload_bytes: int = 0,
-    hot: Callable[[], Sequence] | None = None,
+    hot: Callable[[], HotKeys] | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``table`` that has at most one row per ``key``.
 
@@ -91,35 +111,31 @@ def lookup(
 
 
 def shuffle_lookup(
-    facts: DataFrame, table: DataFrame, key: str, how: str = "inner", hot: Callable[[], Sequence] | None = None
+    facts: DataFrame, table: DataFrame, key: str, how: str = "inner", hot: Callable[[], HotKeys] | None = None
 ) -> DataFrame:
     """As ``lookup``, for a table that grows with the facts and so is never worth a broadcast."""
     keys = hot() if hot else hot_keys(facts, key)
     if not keys:
         return facts.join(table, key, how)
-    return salted(facts, key, keys).join(replicated(table, key, keys), [key, "_salt"], how).drop("_salt")
+    salts = {value: salt_count(facts.sparkSession, n_rows) for value, n_rows in keys.items()}
+    salt = "_salt" + "_" * max(map(len, facts.columns))
+    return _salted(facts, key, salts, salt).join(_replicated(table, key, salts, salt), [key, salt], how).drop(salt)
 
 
 def join_many(left: DataFrame, right: DataFrame, key: str, max_right_rows: int, payload_bytes: int = 0) -> DataFrame:
-    """An inner join in which a key may be hot on either side; such keys are spread over a grid of tasks."""
+    """An inner join in which keys repeat on both sides. Those that make many pairs are spread over a grid of tasks."""
     if is_small(right, max_right_rows, payload_bytes):
         return left.join(F.broadcast(right), key)
-    hot_left, hot_right = hot_keys(left, key), hot_keys(right, key)
-    left = replicated(salted(left, key, hot_left, "_left"), key, hot_right, "_right")
-    right = replicated(salted(right, key, hot_right, "_right"), key, hot_left, "_left")
+    sides = _census(left, key).join(right.groupBy(key).count(), key, "full").dropna(subset=key)
+    sizes = sides.select(key, F.expr("coalesce(_rows, 1) AS _left"), F.expr("coalesce(count, 1) AS _right"))
+    hot = sizes.where(f"greatest(_left, _right) >= {_HOT_KEY_ROWS} OR double(_left) * _right >= {ROWS_PER_SALT}")
+
+    left_salts, right_salts = {}, {}
+    for value, n_left, n_right in hot.orderBy(F.expr("double(_left) * _right").desc()).take(_MAX_SALTED_KEYS):
+        # Sides in proportion to the two counts replicate the fewest rows.
+        n_cells = salt_count(left.sparkSession, n_left * n_right)
+        left_salts[value] = min(n_cells, math.ceil(math.sqrt(n_cells * n_left / n_right)))
+        right_salts[value] = math.ceil(n_cells / left_salts[value])
+    left = _replicated(_salted(left, key, left_salts, "_left"), key, right_salts, "_right")
+    right = _replicated(_salted(right, key, right_salts, "_right"), key, left_salts, "_left")
     return left.join(right, [key, "_left", "_right"]).drop("_left", "_right")
-
-
-@contextmanager
-def repeated_join(facts: DataFrame, key: str, hot: Sequence, n_partitions: int) -> Iterator[Join]:
-    """Yield a function that joins ``facts`` to a table on ``key``, and shuffles only that table.
-
-    The facts are salted, partitioned, sorted and cached once, for loops that join them again and again.
-    """
-    # Without hot keys the salt is a constant, and Spark would not recognise a partitioning on it.
-    keys = [key, "_salt"] if hot else [key]
-    placed = (salted(facts, key, hot) if hot else facts).repartition(n_partitions, *keys)
-    with persisted(placed.sortWithinPartitions(*keys)) as cached:
-        # Later plans can rely on the partitioning of a cache only once it is filled.
-        cached.count()
-        yield lambda table: cached.join((replicated(table, key, hot) if hot else table).hint("merge"), keys)

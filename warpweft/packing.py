@@ -111,3 +111,16 @@ def from_binary_array(vectors: pa.Array, width: int) -> np.ndarray:
     fixed = vectors.cast(pa.binary(8 * width))
     flat = np.frombuffer(fixed.buffers()[1], np.float64, len(fixed) * width, 8 * width * fixed.offset)
     return flat.reshape(-1, width)
+
+
+def to_binary_runs(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """``values[bounds[n]:bounds[n + 1]]`` as row ``n`` of a binary column, at no cost per row."""
+    offsets = pa.array(np.multiply(bounds, values.itemsize), pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+
+
+def from_binary_runs(column: pa.Array | pa.ChunkedArray, dtype: str) -> tuple[np.ndarray, np.ndarray]:
+    whole = pa.chunked_array(column.cast(pa.large_binary())).combine_chunks()
+    _, offsets, data = whole.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(whole) + 1, 8 * whole.offset) // np.dtype(dtype).itemsize
+    return np.frombuffer(data or b"", dtype, bounds[-1])[bounds[0] :], bounds - bounds[0]

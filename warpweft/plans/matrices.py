@@ -52,9 +52,9 @@ def indicator_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def labels_from_indicator(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Document labels decoded from their one-hot matrix. An all-zero row gets the highest cluster."""
+    """Document labels decoded from their one-hot matrix. An all-zero row has no label."""
     one_hot = argmax.indicator_matrix(Tables(spark, sf_dir).doc_labels(), N_CLUSTERS)
-    return argmax.labels_from_matrix(one_hot).withColumnRenamed("id", "i")
+    return argmax.labels_from_indicator(one_hot).withColumnRenamed("id", "i")
 
 
 def col_sums(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -118,11 +118,11 @@ def compact_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return write_compact_matrix(entries, new_folder(spark, "compact-matrix")).cells.toDF("dst", "src", "i", "j", "v")
 
 
-def reorder_matrix_by_cluster(spark: SparkSession, sf_dir: str) -> DataFrame:
+def reorder_matrix_by_cluster(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
     """The cells renumbered so that the given clusters form diagonal blocks. Writes both orders."""
     tables = Tables(spark, sf_dir)
     ordered = order_by_cluster(tables.doc_term_matrix(), tables.doc_labels(), tables.term_labels(), N_CLUSTERS)
-    folder = new_folder(spark, "cluster-order")
+    folder = output or new_folder(spark, "cluster-order")
     ordered.row_map.write.parquet(f"{folder}/rows")
     ordered.col_map.write.parquet(f"{folder}/cols")
     return ordered.cells

@@ -25,7 +25,7 @@ WHERE label BETWEEN 0 AND 19
 """
 
 LABELS_FROM_INDICATOR = """
-SELECT i, CASE WHEN label BETWEEN 0 AND 19 THEN label ELSE 19 END AS label FROM corpus_docs
+SELECT i, CASE WHEN label BETWEEN 0 AND 19 THEN label END AS label FROM corpus_docs
 """
 
 COL_SUMS = f"WITH {DOC_TERM} SELECT j, c AS total FROM col_totals"
