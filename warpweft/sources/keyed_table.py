@@ -2,20 +2,27 @@
 
 Plain Parquet cannot change a row in place. Each upsert therefore writes just the changed rows as a new
 numbered version, and a read lays those over the last snapshot. Applying a version number again does
-nothing, which makes replays safe. Files are never changed or removed.
+nothing, which makes replays safe.
+
+A snapshot is a list of files that are sorted by key, with the range of each. A merge reads only the files whose
+range holds one of its keys, and the next snapshot rewrites only those that have changed and lists the others again.
 """
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from warpweft.frames import small_table
 from warpweft.operators.joins import is_small
-from warpweft.storage import Version, VersionedFolder
+from warpweft.storage import Version, VersionedFolder, read_json, write_json, write_table
 
 # A snapshot shares its number with the change set it ends on, and counts as the newer by its name.
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -26,33 +33,52 @@ _KEY_BYTES = 64
 Transform = Callable[[DataFrame], DataFrame]
 
 
+class _File(NamedTuple):
+    """A file of a snapshot, by its path inside the table, and the least and greatest position of its keys."""
+
+    path: str
+    low: float
+    high: float
+
+
 class KeyedTable:
-    """Keys are never null. After ``max_change_sets`` upserts, the next one writes a new snapshot."""
+    """Keys are never null, and files are ranged by the first numeric one.
+
+    After ``max_change_sets`` upserts, the next one writes a new snapshot. Whatever the last ``keep_snapshots`` do not
+    need has then *expired*; the default leaves a reader one snapshot's time to finish. The table removes the expired
+    folders that it wrote itself, and ``expired_paths`` lists those of earlier runs.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_change_sets: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        max_change_sets: int = 16,
+        keep_snapshots: int = 2,
+        file_rows: int = 2_000_000,
     ):
-        self._spark = spark
+        self._spark, self._path = spark, path.rstrip("/")
         self._versions = VersionedFolder(spark, path)
-        self._schema = schema
-        self._columns = StructType.fromDDL(schema).names
-        self._keys = list(keys)
+        self._schema, fields = schema, StructType.fromDDL(schema)
+        self._columns, self._keys = fields.names, list(keys)
         self._values = [name for name in self._columns if name not in keys]
-        self._max_change_sets = max_change_sets
+        self._range_keys = [key for key in keys if isinstance(fields[key].dataType, NumericType)][:1]
+        self._max_change_sets, self._keep_snapshots, self._file_rows = max_change_sets, keep_snapshots, file_rows
 
     def has_version(self, number: int) -> bool:
         latest = self._versions.latest()
         return latest is not None and latest.number >= number
 
     def read(self) -> DataFrame:
-        snapshot, changes = self._layers(self._live_versions())
-        return snapshot if changes is None else self._overlay(snapshot, changes)
+        files, changes = self._layers()
+        return self._scan(files) if changes is None else self._overlay(self._scan(files), changes)
 
     def initialise(self, rows: DataFrame) -> None:
         """Store ``rows`` as version 0, unless the table has been written before."""
         if not self.has_version(0):
-            with self._versions.commit(0, _SNAPSHOT) as path:
-                rows.select(*self._columns).write.parquet(path)
+            self._write_snapshot(0, rows.select(*self._columns), [])
 
     def upsert(self, version: int, rows: DataFrame, delete_if: Column | None = None) -> None:
         """Insert or replace ``rows``, which have distinct keys; those matching ``delete_if`` are deleted."""
@@ -62,9 +88,8 @@ class KeyedTable:
         changes = rows.select(*self._columns, deleted.alias("_deleted"), F.lit(version).cast("long").alias("_version"))
         with self._versions.commit(version, _CHANGES) as path:
             changes.write.parquet(path)
-        if len(self._live_versions()) > self._max_change_sets:
-            with self._versions.commit(version, _SNAPSHOT) as path:
-                self.read().write.parquet(path)
+        if len(self._versions_since(1)) > self._max_change_sets:
+            self._compact(version)
 
     def merge(self, version: int, rows: DataFrame, combine: Transform, delete_if: Column | None = None) -> None:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows that share a key.
@@ -73,8 +98,8 @@ class KeyedTable:
         """
         if self.has_version(version):
             return
-        if live := self._live_versions():
-            rows = rows.unionByName(self._rows_for(rows, live).select(*rows.columns))
+        if self.has_version(0):
+            rows = rows.unionByName(self._rows_for(rows).select(*rows.columns))
         self.upsert(version, combine(rows), delete_if)
 
     def add(
@@ -90,28 +115,73 @@ class KeyedTable:
         self.merge(version, amounts, combine, delete_if)
 
     def superseded_paths(self) -> list[str]:
-        """Folders that a snapshot has replaced, for a retention job to clear once readers are done."""
-        live = self._live_versions()
-        return [version.path for version in self._versions.newest_first() if version not in live]
-
-    def _live_versions(self) -> list[Version]:
-        """The last snapshot and the change sets since, newest first."""
-        live = []
+        """The folders that the current state does not need, expired or not."""
+        return [version.path for version in self._unneeded(1)]
+
+    def expired_paths(self) -> list[str]:
+        """Expired folders that earlier runs wrote, for a retention job to clear."""
+        return [version.path for version in self._unneeded(self._keep_snapshots)]
+
+    def _unneeded(self, n_snapshots: int) -> list[Version]:
+        recent = self._versions_since(n_snapshots)
+        listed = {file.path.partition("/")[0] for version in recent for file in self._files_of(version)}
+        older = (version for version in self._versions.newest_first() if version not in recent)
+        return [version for version in older if version.path.rpartition("/")[2] not in listed]
+
+    def _versions_since(self, n_snapshots: int) -> list[Version]:
+        """The last ``n_snapshots`` snapshots, at least one, and the change sets since, newest first."""
+        recent = []
         for version in self._versions.newest_first():
-            live.append(version)
-            if version.kind == _SNAPSHOT:
+            recent.append(version)
+            if version.kind == _SNAPSHOT and (n_snapshots := n_snapshots - 1) <= 0:
                 break
-        return live
-
-    def _layers(self, live: list[Version]) -> tuple[DataFrame, DataFrame | None]:
-        def scan(kind: str, schema: str) -> DataFrame | None:
-            paths = [version.path for version in live if version.kind == kind]
-            return self._spark.read.schema(schema).parquet(*paths) if paths else None
-
-        snapshot = scan(_SNAPSHOT, self._schema)
-        if snapshot is None:
-            snapshot = small_table(self._spark, [], self._schema)
-        return snapshot, scan(_CHANGES, f"{self._schema}, _deleted boolean, _version long")
+        return recent
+
+    def _files_of(self, version: Version) -> list[_File]:
+        listed = read_json(self._spark, f"{version.path}/files.json")["files"] if version.kind == _SNAPSHOT else []
+        return [_File(*file) for file in listed]
+
+    def _layers(self) -> tuple[list[_File], DataFrame | None]:
+        """The files of the last snapshot, and the changes since."""
+        live = self._versions_since(1)
+        paths = [version.path for version in live if version.kind == _CHANGES]
+        reader = self._spark.read.schema(f"{self._schema}, _deleted boolean, _version long")
+        return self._files_of(live[-1]) if live else [], reader.parquet(*paths) if paths else None
+
+    def _scan(self, files: Sequence[_File]) -> DataFrame:
+        if not files:
+            return small_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*(f"{self._path}/{file.path}" for file in files))
+
+    def _position(self) -> Column:
+        """Rounding to a double keeps the order of keys, so it can only make a range hold more of them."""
+        return F.coalesce(*self._range_keys, F.lit(0)).cast("double").alias("position")
+
+    def _touched(self, files: list[_File], rows: DataFrame) -> list[_File]:
+        """The files whose range holds a key of ``rows``. At most two numbers per file are collected."""
+        if len(files) < 2:
+            return files
+        ends = {file: (file.low, math.nextafter(file.high, math.inf)) for file in files}
+        cuts = sorted({-math.inf, math.inf}.union(*ends.values()))
+        spans = Bucketizer(splits=cuts, inputCol="position", outputCol="span").transform(rows.select(self._position()))
+        hit = sorted(cuts[int(span)] for (span,) in spans.select("span").distinct().collect())
+        return [file for file, (low, above) in ends.items() if bisect_left(hit, low) < bisect_left(hit, above)]
+
+    def _compact(self, number: int) -> None:
+        files, changes = self._layers()
+        touched = self._touched(files, changes)
+        self._write_snapshot(number, self._overlay(self._scan(touched), changes), sorted(set(files) - set(touched)))
+        for version in self._unneeded(self._keep_snapshots):
+            self._versions.discard(version)
+
+    def _write_snapshot(self, number: int, rows: DataFrame, kept: list[_File]) -> None:
+        with self._versions.commit(number, _SNAPSHOT) as path:
+            ordered = rows.orderBy(*dict.fromkeys(self._range_keys + self._keys))
+            written = write_table(ordered, f"{path}/rows", maxRecordsPerFile=str(self._file_rows))
+            by_file = written.select("_metadata.file_name", self._position()).groupBy("file_name")
+            ranges, folder = by_file.agg(F.min("position"), F.max("position")).collect(), path.rpartition("/")[2]
+            files = kept + [_File(f"{folder}/rows/{name}", low, high) for name, low, high in ranges]
+            write_json(self._spark, f"{path}/files.json", {"files": files})
 
     def _key_filter(self, rows: DataFrame) -> DataFrame:
         """The keys of ``rows``, broadcast if few enough, so that the snapshot is scanned but not shuffled."""
@@ -127,10 +197,10 @@ class KeyedTable:
         newest = changes.groupBy(*self._keys).agg(row).select(*self._keys, "_row.*")
         return newest.where("NOT _deleted").select(*self._columns)
 
-    def _rows_for(self, wanted: DataFrame, live: list[Version]) -> DataFrame:
+    def _rows_for(self, wanted: DataFrame) -> DataFrame:
         """The stored rows with a key in ``wanted``."""
-        snapshot, changes = self._layers(live)
-        history = snapshot.selectExpr("*", "false AS _deleted", "-1L AS _version")
+        files, changes = self._layers()
+        history = self._scan(self._touched(files, wanted)).selectExpr("*", "false AS _deleted", "-1L AS _version")
         if changes is not None:
             history = history.unionByName(changes)
         return self._newest(history.join(self._key_filter(wanted), self._keys, "left_semi"))

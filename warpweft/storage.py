@@ -11,7 +11,7 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -50,9 +50,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def write_table(frame: DataFrame, path: str, **options: str) -> DataFrame:
+def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     """Write ``frame`` as Parquet to a new folder and return it as read back."""
-    frame.write.options(**options).parquet(path)
+    frame.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -118,6 +118,11 @@ def read_json(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
+def _remove(spark: SparkSession, own_path: str) -> None:
+    file_system, location = _locate(spark, own_path)
+    file_system.delete(location, True)
+
+
 class Scratch:
     """Tables that carry a loop from one step to the next, in a new folder that ``close`` removes."""
 
@@ -126,21 +131,17 @@ class Scratch:
         self._folder = new_folder(spark, purpose)
         self._latest: dict[str, str] = {}
 
-    def replace(self, name: str, frame: DataFrame, **options: str) -> DataFrame:
+    def replace(self, name: str, frame: DataFrame, **options: object) -> DataFrame:
         """Write ``frame``, drop the table last written under ``name``, and read the new one back."""
         path = f"{self._folder}/{name}-{uuid.uuid4().hex}"
         table = write_table(frame, path, **options)
         if name in self._latest:
-            self._remove(self._latest[name])
+            _remove(self._spark, self._latest[name])
         self._latest[name] = path
         return table
 
     def close(self) -> None:
-        self._remove(self._folder)
-
-    def _remove(self, own_path: str) -> None:
-        file_system, location = _locate(self._spark, own_path)
-        file_system.delete(location, True)
+        _remove(self._spark, self._folder)
 
 
 class Version(NamedTuple):
@@ -161,6 +162,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path.rstrip("/")
+        self._written: set[str] = set()
 
     def newest_first(self) -> Iterator[Version]:
         names = filter(None, map(self._NAME.fullmatch, child_names(self._spark, self._path)))
@@ -178,3 +180,12 @@ class VersionedFolder:
         path = f"{self._path}/{number:08d}-{kind}-{uuid.uuid4().hex}"
         yield path
         write_json(self._spark, f"{path}/{_COMMIT_MARKER}", {})
+        self._written.add(path)
+
+    def discard(self, version: Version, subfolder: str = "") -> None:
+        """Remove a version, or a part of it, if this object wrote it. What earlier runs wrote is never removed."""
+        if version.path in self._written:
+            self._written.remove(version.path)
+            if not subfolder:
+                _remove(self._spark, f"{version.path}/{_COMMIT_MARKER}")
+            _remove(self._spark, f"{version.path}/{subfolder}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from functools import partial
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +35,13 @@ class TableStream(ABC):
     Each micro-batch is checked once and landed in ``journal``, in the folders ``status=accepted`` and
     ``status=quarantined``. Its accepted rows then become the next version of ``table``. After a crash
     Spark replays the last batch under the same number, and neither step is done twice.
+
+    Accepted rows leave the journal after ``keep_batches`` more batches of the same run. Quarantined rows stay.
     """
 
     schema: str
     keys: tuple[str, ...]
+    keep_batches = 16
 
     def __init__(self, spark: SparkSession, home: str):
         self.spark = spark
@@ -103,6 +107,8 @@ class TableStream(ABC):
                     checked.withColumn("status", status).drop("usable").write.partitionBy("status").parquet(path)
         if exists(self.spark, accepted := f"{path}/status={_ACCEPTED}"):
             self.merge(self.spark.read.schema(checked.drop("usable").schema).parquet(accepted), version)
+        for expired in islice(self._journal.newest_first(), self.keep_batches + 1, self.keep_batches + 2):
+            self._journal.discard(expired, f"status={_ACCEPTED}")
 
 
 def once_per_update(feed: DataFrame) -> DataFrame:
@@ -145,7 +151,7 @@ class CountUpdateStream(TableStream):
                 # Cut down to the batch's ids first, a long listing is scanned rather than shuffled.
                 size = batch.count()
                 wanted = batch.select(key).distinct()
-                listed = checkpoint(lookup(listed, wanted, key, "left_semi", max_rows=size, hot=list))
+                listed = checkpoint(lookup(listed, wanted, key, "left_semi", max_rows=size, hot=dict))
             updates = lookup(updates, listed, key, "left", max_rows=size, hot=partial(hot_keys, batch, key))
             columns += [name for name in table.columns if name != "id"]
         usable = is_finite("v") & F.expr("update_id IS NOT NULL AND _has_i AND _has_j")
