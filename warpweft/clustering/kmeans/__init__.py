@@ -1,5 +1,5 @@
 """Starting labels from k-means on the columns of the modularity matrix."""
 
-from warpweft.clustering.kmeans.lloyd import kmeans_col_labels
+from warpweft.clustering.kmeans.lloyd import KMeansRuns, kmeans_col_labels, kmeans_runs
 
-__all__ = ["kmeans_col_labels"]
+__all__ = ["KMeansRuns", "kmeans_col_labels", "kmeans_runs"]

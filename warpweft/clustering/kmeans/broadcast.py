@@ -7,10 +7,16 @@ from contextlib import closing, contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pandas.util import hash_array
 from pyspark.sql import DataFrame, SparkSession
 
-from warpweft.clustering.kmeans.geometry import PROBE_BITS, ColumnSpace, centred_product
+from warpweft.clustering.kmeans.geometry import (
+    ColumnSpace,
+    Measures,
+    centred_product,
+    distance_beyond_norm,
+    first_centres,
+    row_probe,
+)
 from warpweft.clustering.strips import Bucket, PartialSums, RowStrips, Strip
 from warpweft.frames import from_arrow
 from warpweft.matrix import SparseMatrix
@@ -43,8 +49,7 @@ def _as_partial_sums(columns: list[np.ndarray], overall: np.ndarray) -> list[Par
 
 
 def _column_moments(strip: Strip) -> list[PartialSums]:
-    probe = hash_array(strip.row_ids) >> np.uint64(64 - PROBE_BITS)
-    factors = [1.0, strip.per_entry(strip.row_totals), strip.values, strip.per_entry(probe)]
+    factors = [1.0, strip.per_entry(strip.row_totals), strip.values, strip.per_entry(row_probe(strip.row_ids))]
     return _as_partial_sums([strip.col_sums(strip.values * factor) for factor in factors], np.zeros(0))
 
 
@@ -59,22 +64,22 @@ class _BroadcastSpace:
         for result in strips.reduce_by_column(_column_moments, len(_MOMENTS), Bucket._asdict, {"sums": np.float64}):
             moments[result.positions] = result.sums.reshape(-1, len(_MOMENTS))
         totals, pulls, squares, probes = moments.T
-        self._points = np.array([totals / total if center else np.zeros_like(totals), pulls])
+        self._sums, self._divisor = (totals, pulls), total if center else np.inf
+        self._points = np.array([totals / self._divisor, pulls])
         self._shared_points = strips.share(self._points)
         self._norms = centred_product(squares, self._points, self._points, self._r_norm)
         self._probes = total * probes - totals * probes.sum() if center else probes
 
     def start(self, seed: int) -> None:
-        _, distinct = np.unique(self._probes + 1j * self._norms.astype(np.float32), return_index=True)
-        priority = self._norms / np.random.default_rng(seed % 2**64).exponential(size=len(self._norms))
-        chosen = distinct[np.argsort(-priority[distinct], kind="stable")[: self._k]]
+        points = pa.table({"id": self._col_ids, "norm": self._norms, "probe": self._probes})
+        chosen = first_centres(from_arrow(self._spark, points), self._k, seed)
         self._labels = np.full(len(self._col_ids), self._k, np.int32)
-        self._labels[chosen] = np.arange(len(chosen))
+        self._labels[np.searchsorted(self._col_ids, chosen)] = np.arange(len(chosen))
 
-    def measure(self) -> int:
+    def measure(self) -> Measures:
         k, r_norm, points, labels = self._k, self._r_norm, self._shared_points, self._strips.share(self._labels)
-        sizes = np.bincount(self._labels, minlength=k)[:k]
-        clusters = [np.bincount(self._labels, values, k)[:k] for values in self._points]
+        sizes, totals, pulls = (np.bincount(self._labels, values, k)[:k] for values in (None, *self._sums))
+        shares = totals / self._divisor
 
         def products_with_clusters(strip: Strip) -> list[PartialSums]:
             summed = strip.weights_by_label(labels.value, k)[:, :k]
@@ -82,27 +87,26 @@ class _BroadcastSpace:
             return _as_partial_sums(products, np.square(summed).sum(axis=0))
 
         def nearest_means(bucket: Bucket) -> dict[str, np.ndarray]:
-            """Distances leave out the column's own squared length, which is the same for every mean."""
-            members = sizes.clip(min=1)
-            mean_norms = centred_product(bucket.overall, clusters, clusters, r_norm) / members / members
-            products = centred_product(bucket.sums, points.value[:, bucket.positions, None], clusters, r_norm)
-            distances = np.where(sizes > 0, mean_norms - 2 * products / members, np.inf)
-            own = labels.value[bucket.positions].clip(max=k - 1)
-            return {"nearest": distances.argmin(axis=1), "to_own": distances[np.arange(len(own)), own]}
-
-        self._nearest, self._distances = np.zeros_like(self._labels), self._norms.copy()
-        types = {"nearest": np.int32, "to_own": np.float64}
+            clusters = shares, pulls, bucket.overall, sizes.clip(min=1)
+            distances = distance_beyond_norm(bucket.sums, points.value[:, bucket.positions, None], clusters, r_norm)
+            distances[:, sizes == 0] = np.inf
+            own = distances[np.arange(len(distances)), labels.value[bucket.positions] % k]
+            return {"nearest": distances.argmin(axis=1), "to_own": own, "saving": [(own - distances.min(axis=1)).sum()]}
+
+        self._nearest, distances, saving = np.zeros_like(self._labels), self._norms.copy(), 0.0
+        types = {"nearest": np.int32, "to_own": np.float64, "saving": np.float64}
         for result in self._strips.reduce_by_column(products_with_clusters, k, nearest_means, types):
             self._nearest[result.positions] = result.nearest
-            self._distances[result.positions] += result.to_own
+            distances[result.positions] += result.to_own
+            saving += result.saving[0]
         labels.unpersist()
-        return np.count_nonzero(self._nearest != self._labels)
+        # A column on its own is its cluster's mean, whatever rounding makes of a very long one.
+        self._distances = np.where(np.bincount(self._labels)[self._labels] == 1, 0.0, distances.clip(min=0))
+        return Measures(np.count_nonzero(self._nearest != self._labels), saving, float(self._distances.sum()))
 
     def advance(self) -> None:
         self._labels = self._nearest
 
     def result(self) -> DataFrame:
-        # A column on its own is its cluster's mean, whatever rounding makes of a very long one.
-        distances = np.where(np.bincount(self._labels)[self._labels] == 1, 0.0, self._distances.clip(min=0))
-        table = pa.table({"id": self._col_ids, "label": self._labels, "sq_distance": distances})
+        table = pa.table({"id": self._col_ids, "label": self._labels, "sq_distance": self._distances})
         return checkpoint(from_arrow(self._spark, table))

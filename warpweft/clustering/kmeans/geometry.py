@@ -7,17 +7,24 @@ a column's *share* ``s = c / N`` and *pull* ``u = a . r``,
     b . b' = a . a' - s u' - s' u + s s' (r . r)
 
 The same holds for a sum of columns, so neither points nor centres are ever built.
+
+Everything that decides a label is defined here once, for arrays and columns alike, so the result does not depend on
+whether the columns are few enough to broadcast.
 """
 
 from __future__ import annotations
 
-from typing import Protocol, TypeVar
+from collections.abc import Sequence
+from typing import NamedTuple, Protocol, TypeVar
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from warpweft.functions.labels import seeded_fraction
 
-# Columns are told apart by their inner product with a vector of pseudo-random whole numbers of this size.
-PROBE_BITS = 12
+_PRIME = 2**31 - 1
+_PROBE_VALUES = 4_096
 
 Numbers = TypeVar("Numbers", float, np.ndarray, Column)
 
@@ -30,14 +37,49 @@ def centred_product(
     return raw - pull * other_share - share * (other_pull - other_share * r_norm)
 
 
+def distance_beyond_norm(
+    raw: Numbers, point: tuple[Numbers, Numbers], cluster: Sequence[Numbers], r_norm: float
+) -> Numbers:
+    """The squared distance to a cluster's mean, less the point's own squared length.
+
+    ``cluster`` holds the share, pull and raw square of the sum of its columns, and their number.
+    """
+    *summed, square, size = cluster
+    mean_norm = centred_product(square, summed, summed, r_norm) / size / size
+    return mean_norm - 2 * centred_product(raw, point, summed, r_norm) / size
+
+
+def row_probe(row_id: Numbers) -> Numbers:
+    """A scattered small whole number per row. Columns are told apart by their inner product with these."""
+    x = (row_id % _PRIME + _PRIME) % _PRIME
+    for offset in (1_234_567, 7_654_321):
+        x = (x + offset) * (x + 2 * offset) % _PRIME
+    return x % _PROBE_VALUES
+
+
+def first_centres(points: DataFrame, k: int, seed: int) -> list[int]:
+    """Up to ``k`` unequal columns of ``(id, norm, probe)``, drawn in proportion to their squared length."""
+    distinct = points.groupBy("probe", F.expr("float(norm) AS norm")).agg(F.min("id").alias("id"))
+    priority = F.col("norm") / -F.log(seeded_fraction(seed, "id"))
+    return [point.id for point in distinct.orderBy(priority.desc(), "id").take(k)]
+
+
+class Measures(NamedTuple):
+    """How many columns are nearer to another mean, what moving them would save, and the summed distance."""
+
+    misplaced: int
+    saving: float
+    cost: float
+
+
 class ColumnSpace(Protocol):
     """The columns of a matrix as labelled points."""
 
     def start(self, seed: int) -> None:
-        """Label up to k different columns, drawn in proportion to their squared length, and no others."""
+        """Label the ``first_centres``, and no other columns."""
 
-    def measure(self) -> int:
-        """Find each column's nearest cluster mean, and count those for which it is not their own."""
+    def measure(self) -> Measures:
+        """Find each column's nearest cluster mean."""
 
     def advance(self) -> None:
         """Move each column to the mean that was measured as nearest."""

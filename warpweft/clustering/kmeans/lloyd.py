@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -11,12 +12,23 @@ from warpweft.clustering.kmeans.geometry import ColumnSpace
 from warpweft.clustering.kmeans.shuffle import shuffle_space
 from warpweft.functions.labels import DEFAULT_SEED, require_clusters
 from warpweft.matrix import SparseMatrix
-from warpweft.operators.algebra import grand_total
 
 log = logging.getLogger(__name__)
 
 
-def kmeans_col_labels(
+class KMeansRuns(NamedTuple):
+    """Per run, the table ``(id, label, sq_distance)`` and its summed distance."""
+
+    labels: tuple[DataFrame, ...]
+    costs: tuple[float, ...]
+
+    @property
+    def best(self) -> int:
+        """The first run of least cost. Costs that differ only by rounding count as equal."""
+        return next(run for run, cost in enumerate(self.costs) if cost <= min(self.costs) * (1 + 1e-12))
+
+
+def kmeans_runs(
     matrix: SparseMatrix,
     k: int,
     *,
@@ -25,28 +37,32 @@ def kmeans_col_labels(
     runs: int = 1,
     tolerance: float = 0.005,
     seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """``(id, label, sq_distance)``: each column's cluster and its squared distance to that cluster's mean.
+) -> KMeansRuns:
+    """Cluster the columns ``runs`` times; ``sq_distance`` is a column's squared distance to its cluster's mean.
 
-    A run stops once at most the share ``tolerance`` of the columns is nearer to another cluster's mean.
-    Of several ``runs``, the one with the smallest summed distance is kept.
+    A run stops once at most the share ``tolerance`` of the columns is nearer to another cluster's mean, and moving
+    them would save at most that share of the cost.
     """
     require_clusters(k)
     if max_iterations < 1 or runs < 1:
         raise ValueError("k-means needs at least one run of at least one iteration")
-    open_space = broadcast_space if points_fit_broadcast(matrix, k) else shuffle_space
-    with open_space(matrix, k, center) as space:
-        results = [_run(space, seed + run, max_iterations, tolerance * matrix.cols.size) for run in range(runs)]
-    return results[0] if runs == 1 else min(results, key=lambda labels: grand_total(labels, "sq_distance"))
-
-
-def _run(space: ColumnSpace, seed: int, max_iterations: int, tolerated: float) -> DataFrame:
-    space.start(seed)
-    space.measure()
-    for iteration in range(1, max_iterations + 1):
-        space.advance()
-        misplaced = space.measure()
-        log.info("k-means iteration %d: %d columns are nearer to another mean", iteration, misplaced)
-        if misplaced <= tolerated:
-            break
-    return space.result()
+
+    def run(space: ColumnSpace, number: int) -> tuple[DataFrame, float]:
+        space.start(seed + number)
+        space.measure()
+        for iteration in range(1, max_iterations + 1):
+            space.advance()
+            misplaced, saving, cost = space.measure()
+            log.info("k-means iteration %d: %d columns are nearer to another mean", iteration, misplaced)
+            if misplaced <= tolerance * matrix.cols.size and saving <= tolerance * cost:
+                break
+        return space.result(), cost
+
+    with (broadcast_space if points_fit_broadcast(matrix, k) else shuffle_space)(matrix, k, center) as opened:
+        return KMeansRuns(*zip(*(run(opened, number) for number in range(runs))))
+
+
+def kmeans_col_labels(matrix: SparseMatrix, k: int, **options: object) -> DataFrame:
+    """The labels of the best of ``kmeans_runs``, which explains the options."""
+    runs = kmeans_runs(matrix, k, **options)
+    return runs.labels[runs.best]

@@ -9,8 +9,14 @@ from contextlib import closing, contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from warpweft.clustering.kmeans.geometry import PROBE_BITS, ColumnSpace, centred_product
-from warpweft.functions.labels import seeded_fraction
+from warpweft.clustering.kmeans.geometry import (
+    ColumnSpace,
+    Measures,
+    centred_product,
+    distance_beyond_norm,
+    first_centres,
+    row_probe,
+)
 from warpweft.functions.numeric import double_array, long_array, sum_or_zero, zeros
 from warpweft.matrix import SparseMatrix
 from warpweft.operators.modularity import require_centrable
@@ -27,7 +33,7 @@ def shuffle_space(matrix: SparseMatrix, k: int, center: bool) -> Iterator[Column
 
 
 class _ShuffleSpace:
-    """Holds the points as a table ``(id, share, pull, norm, label)``, where ``norm`` is ``b . b``."""
+    """Holds the points as a table ``(id, total, share, pull, norm, label)``, where ``norm`` is ``b . b``."""
 
     def __init__(self, matrix: SparseMatrix, cells: DataFrame, k: int, center: bool, scratch: Scratch):
         self._matrix, self._cells, self._k, self._scratch = matrix, cells, k, scratch
@@ -37,54 +43,52 @@ class _ShuffleSpace:
             F.expr("sum(v) AS total"),
             F.expr("sum(v * r) AS pull"),
             F.expr("sum(v * v) AS squares"),
-            F.expr(f"sum(v * shiftrightunsigned(xxhash64(i), {64 - PROBE_BITS})) AS probe"),
+            F.sum(F.col("v") * row_probe(F.col("i"))).alias("probe"),
         )
         sums = checkpoint(matrix.cols.complete(sums).fillna(0.0, ["total", "pull", "squares", "probe"]))
         total, self._r_norm, r_probe = sums.agg(*map(sum_or_zero, ["total", "pull", "probe"])).first()
 
-        share, probe = F.lit(0.0), F.col("probe")
+        self._divisor, probe = math.inf, F.col("probe")
         if center:
             require_centrable(total)
-            share, probe = F.col("total") / total, total * probe - F.col("total") * r_probe
-        point = share, F.col("pull")
+            self._divisor, probe = total, total * probe - F.col("total") * r_probe
+        point = F.col("total") / self._divisor, F.col("pull")
         norm = centred_product(F.col("squares"), point, point, self._r_norm)
-        self._points = sums.select("id", share.alias("share"), "pull", norm.alias("norm"), probe.alias("probe"))
+        self._points = sums.withColumns({"share": point[0], "norm": norm, "probe": probe}).drop("squares")
 
     def start(self, seed: int) -> None:
-        distinct = self._points.groupBy("probe", F.expr("float(norm) AS norm")).agg(F.min("id").alias("id"))
-        priority = F.col("norm") / -F.log(seeded_fraction(seed, "id"))
-        chosen = [point.id for point in distinct.orderBy(priority.desc(), "id").take(self._k)]
+        chosen = first_centres(self._points, self._k, seed)
         place = F.array_position(long_array(chosen), F.col("id"))
         self._labelled = self._points.drop("probe").withColumn("label", F.when(place > 0, place - 1).cast("int"))
 
-    def measure(self) -> int:
+    def measure(self) -> Measures:
         k, r_norm = self._k, self._r_norm
         products = self._products_with_clusters(self._labelled.select("id", "label").dropna())
         points = self._labelled.join(products, "id", "left").withColumn("raw", F.coalesce("raw", zeros(k)))
         points = self._scratch.replace("points", points)
 
-        # An empty cluster is infinitely far from everything.
-        sizes, shares, pulls, mean_norms = [1.0] * k, [0.0] * k, [0.0] * k, [math.inf] * k
+        sums = [(0.0,) * 4] * k
         clusters = points.dropna(subset="label").groupBy("label")
-        clusters = clusters.agg(F.count("*"), F.sum("share"), F.sum("pull"), F.expr("sum(raw[label])"))
-        for g, size, share, pull, raw in clusters.collect():
-            sizes[g], shares[g], pulls[g] = size, share, pull
-            mean_norms[g] = centred_product(raw, (share, pull), (share, pull), r_norm) / size**2
-        sizes, shares, pulls, mean_norms = map(double_array, (sizes, shares, pulls, mean_norms))
+        clusters = clusters.agg(F.sum("total") / self._divisor, F.sum("pull"), F.expr("sum(raw[label])"), F.count("*"))
+        for g, *measures in clusters.collect():
+            sums[g] = measures
+        *_, sizes = clusters = list(map(double_array, zip(*sums)))
 
         def distance(raw: Column, g: Column) -> Column:
-            product = centred_product(raw, (F.col("share"), F.col("pull")), (shares[g], pulls[g]), r_norm)
-            is_the_mean = (F.col("label") == g) & (sizes[g] == 1)
-            return F.when(is_the_mean, 0.0).otherwise(F.col("norm") - 2 * product / sizes[g] + mean_norms[g])
+            point, cluster = (F.col("share"), F.col("pull")), [values[g] for values in clusters]
+            return F.when(sizes[g] > 0, distance_beyond_norm(raw, point, cluster, r_norm)).otherwise(math.inf)
 
-        self._measured = points.withColumn("distances", F.transform("raw", distance)).drop("raw")
-        return self._measured.where(f"NOT label <=> {_NEAREST}").count()
+        own = F.when(sizes[F.col("label")] > 1, F.expr("greatest(norm + distances[label], 0D)")).otherwise(0.0)
+        self._measured = points.withColumn("distances", F.transform("raw", distance)).withColumn("sq_distance", own)
+        saving = F.expr("distances[label] - array_min(distances)")
+        misplaced = F.expr(f"count_if(NOT label <=> {_NEAREST})")
+        return Measures(*self._measured.agg(misplaced, sum_or_zero(saving), sum_or_zero("sq_distance")).first())
 
     def advance(self) -> None:
-        self._labelled = self._measured.withColumn("label", F.expr(_NEAREST)).drop("distances")
+        self._labelled = self._measured.withColumn("label", F.expr(_NEAREST)).drop("raw", "distances", "sq_distance")
 
     def result(self) -> DataFrame:
-        return checkpoint(self._measured.selectExpr("id", "label", "greatest(distances[label], 0D) AS sq_distance"))
+        return checkpoint(self._measured.select("id", "label", "sq_distance"))
 
     def _products_with_clusters(self, labels: DataFrame) -> DataFrame:
         """``(id, raw)``: each column's uncentred inner product with the sum of each cluster's columns."""
