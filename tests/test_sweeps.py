@@ -94,7 +94,7 @@ def test_a_total_of_zero_cannot_be_centred_and_leaves_no_cache(spark):
 
 
 @pytest.mark.parametrize("shape", [(0, 0), (2, 0), (0, 2), (2, 3)])
-def test_a_matrix_without_entries_fits_uncentred(spark, shape):
+def test_a_matrix_without_entries_fits_uncentred(spark, shape, either_budget):
     model = fit(Dense.of(np.zeros(shape)).to_spark(spark), FitSettings(4, center=False))
     assert list(by_side(model.labels.collect()).values()) == [3] * sum(shape)
 
@@ -163,6 +163,10 @@ def test_a_halted_fit_resumes_past_a_torn_save_without_repeating_sweeps(spark, t
     started.clear()
     assert fit_resumably(*arguments).progress == resumed.progress
     assert not started
+    with pytest.raises(ValueError, match="another set of entries"):
+        fit_resumably(Dense.of(NOISE.a[::-1]).to_spark(spark), *arguments[1:])
+    with pytest.raises(ValueError, match="another start"):
+        fit_resumably(*arguments[:2], labelling(spark, [0, 1]), arguments[3])
 
 
 def test_a_saved_model_predicts_without_the_matrix(spark, tmp_path):

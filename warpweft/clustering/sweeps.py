@@ -8,7 +8,6 @@ steps, and never falls from one sweep to the next.
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
@@ -129,8 +128,6 @@ class Sweeps:
 
     def resume(self, earlier: Progress) -> None:
         """Carry on a single fit whose column labels were passed as the start."""
-        if not math.isclose(earlier.total, self.progress[0, 0].total, rel_tol=1e-9, abs_tol=1e-6):
-            raise ValueError("the saved sweeps belong to a matrix with another total")
         self.progress[0, 0] = earlier
 
     def finish(self) -> None:
