@@ -84,3 +84,17 @@ def test_wide_components_of_awkward_matrices(spark, monkeypatch, values, strip_e
     dense = Dense.of(values)
     result = wide_principal_components(dense.to_spark(spark), 8)
     assert_leading_components(dense, result.withColumnRenamed("id", "j"), 8)
+
+
+def test_common_columns_are_broadcast_and_the_others_joined(spark, monkeypatch):
+    monkeypatch.setattr(gram, "MAX_STRIP_ENTRIES", 300)
+    monkeypatch.setattr(gram, "_MAX_COMMON_BYTES", 1_500)
+    dense = Dense.of(np.random.default_rng(4).poisson(np.linspace(2, 0.02, 14), (80, 14)))
+    result = wide_principal_components(dense.to_spark(spark), 4)
+    assert_leading_components(dense, result.withColumnRenamed("id", "j"), 4)
+
+
+def test_components_that_have_not_converged_are_an_error(spark):
+    matrix = Dense.of(np.random.default_rng(5).poisson(0.5, (60, 40))).to_spark(spark)
+    with pytest.raises(RuntimeError, match="not converged"):
+        wide_principal_components(matrix, 3, tolerance=1e-9, max_passes=2)
