@@ -5,17 +5,16 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from warpweft.frames import small_table
 from warpweft.functions.labels import DEFAULT_SEED, seeded_fraction
 from warpweft.functions.numeric import sum_or_zero
-from warpweft.matrix import SparseMatrix
-from warpweft.operators.blocks import BlockWeights, labelled_entries
+from warpweft.matrix import Axis, SparseMatrix
+from warpweft.operators.blocks import BlockWeights
+from warpweft.operators.joins import lookup
 from warpweft.operators.scoring import valid_labels
-from warpweft.packing import Batches, narrow_rows_to_arrow
 from warpweft.storage import checkpoint
 
 NO_CATEGORY = -1
@@ -46,33 +45,13 @@ def profile_by_category(matrix: SparseMatrix, row_labels: DataFrame, k: int) ->
     return counts.join(quantiles.selectExpr("label", "q[0] AS p50_weight", "q[1] AS p99_weight"), "label")
 
 
-def heavy_columns(entries: DataFrame, share: float = 0.001, error: float = 0.0001) -> DataFrame:
-    """``(j, entries)`` for all columns with ``share`` of the entries, and none with under ``share - error``.
+def heavy_columns(entries: DataFrame, share: float = 0.001) -> DataFrame:
+    """``(j, entries)`` for the columns with at least ``share`` of the entries.
 
-    Each task keeps a Misra-Gries summary of fixed size, so the shuffle does not grow with the number of
-    columns. In any input order, counts are too low by less than ``error`` times the number of entries.
+    The counts are exact: combined within each task before the shuffle, they cost less than a sketch would.
     """
-    capacity = math.ceil(2 / error)
-    summaries = entries.select("j").mapInArrow(lambda batches: _summarise(batches, capacity), "j long, entries long")
-    with narrow_rows_to_arrow(entries.sparkSession):
-        counts = checkpoint(summaries.groupBy("j").agg(F.sum("entries").alias("entries")))
-    n = counts.where("j IS NULL").selectExpr("coalesce(sum(entries), 0)").first()[0]
-    return counts.where(F.col("j").isNotNull() & (F.col("entries") >= (share - error / 2) * n))
-
-
-def _summarise(batches: Batches, capacity: int) -> Batches:
-    """At most ``capacity`` counters, followed by the number of entries seen under a null column."""
-    ids, counts, seen = np.empty(0, np.int64), np.empty(0), 0
-    for batch in batches:
-        seen += batch.num_rows
-        new_ids, new_counts = np.unique(batch["j"].to_numpy(), return_counts=True)
-        ids, slots = np.unique(np.concatenate([ids, new_ids]), return_inverse=True)
-        counts = np.bincount(slots, np.concatenate([counts, new_counts]))
-        if len(ids) > capacity:
-            counts -= np.partition(counts, -capacity - 1)[-capacity - 1]
-            ids, counts = ids[counts > 0], counts[counts > 0]
-    yield pa.record_batch({"j": ids, "entries": counts.astype(np.int64)})
-    yield pa.record_batch({"j": pa.nulls(1, pa.int64()), "entries": [seen]})
+    counts = checkpoint(entries.groupBy("j").agg(F.count("*").alias("entries")))
+    return counts.where(F.col("entries") >= share * counts.agg(sum_or_zero("entries")).first()[0])
 
 
 def estimate_modularity(
@@ -101,12 +80,17 @@ def estimate_modularity(
     # An entry lighter than the threshold is drawn by chance and then counts with the threshold's weight.
     # A power of two keeps the sums exact, and so the result repeatable.
     first = 2.0 ** (math.frexp(mass / wanted_draws)[1] - 1)
+    sides = ("i", matrix.rows, row_labels, "row_label"), ("j", matrix.cols, col_labels, "col_label")
 
     for threshold in (first, first / 8, first / 64, 0.0):
-        sample = SparseMatrix(drawn.where(F.abs("v") > F.col("draw") * threshold), matrix.rows, matrix.cols)
+        sample = checkpoint(drawn.where(F.abs("v") > F.col("draw") * threshold).select("i", "j", "v"))
+        labelled, size = sample, sample.count()
+        for key, axis, labels, name in sides:
+            found = _labels_of(sample, key, size, axis, labels, k).toDF(key, name)
+            labelled = lookup(labelled, found, key, max_rows=size)
         weight = F.signum("v") * F.greatest(F.abs("v"), F.lit(threshold))
         variance = threshold * F.greatest(threshold - F.abs("v"), F.lit(0.0))
-        blocks = labelled_entries(sample, row_labels, col_labels, k).groupBy("row_label", "col_label")
+        blocks = labelled.groupBy("row_label", "col_label")
         sums = blocks.agg(F.sum(weight).alias("weight"), F.sum(variance).alias("variance")).collect()
         weights = BlockWeights(sums, k)
         if weights.total == 0 and threshold > 0:
@@ -119,6 +103,14 @@ def estimate_modularity(
     return small_table(matrix.spark, [row], "estimate double, lower_bound double, upper_bound double")
 
 
+def _labels_of(sample: DataFrame, key: str, size: int, axis: Axis, labels: DataFrame, k: int) -> DataFrame:
+    """``(id, label)`` for the sample's ids on the axis. The sample goes to the tables, which are only scanned."""
+    listed = axis.ids.selectExpr("id", f"{k} AS label").unionByName(valid_labels(labels, k))
+    wanted = lookup(listed, sample.selectExpr(f"{key} AS id"), "id", "left_semi", max_rows=size, hot=dict)
+    found = wanted.groupBy("id").agg(F.min("label").alias("label"), F.max("label").alias("mark"))
+    return found.where(F.col("mark") == k).drop("mark")
+
+
 def _margin_of_error(blocks: BlockWeights, sums: list[Row], threshold: float) -> float:
     """Bernstein's bound on the modularity, taken as linear in the block weights near the estimate."""
     shares = blocks.weights / blocks.total
