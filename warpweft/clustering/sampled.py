@@ -1,48 +1,43 @@
-"""A cheaper fit: most sweeps run on a random share of the rows."""
+"""A cheaper fit: the sweeps run on a random share of the rows."""
 
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
+from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from warpweft.clustering.model import CoClustering, fit
+from warpweft.clustering.model import CoClustering
 from warpweft.clustering.settings import FitSettings
 from warpweft.clustering.sweeps import Sweeps, single_start
 from warpweft.functions.labels import DEFAULT_SEED, seeded_fraction
+from warpweft.functions.numeric import sum_or_zero
 from warpweft.matrix import SparseMatrix
 from warpweft.operators.graph import overwrite_labels
+from warpweft.operators.scoring import weigh_rows
 from warpweft.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
-# Smaller relative gains on the sample only fit its noise.
-_WORTHWHILE_GAIN = 0.01
-
 
 class SampledFit(NamedTuple):
+    """The model's history is that of the sample, and its final criterion that of the whole matrix."""
+
     model: CoClustering
     sampled_rows: int
 
 
 def fit_on_sample(
-    matrix: SparseMatrix,
-    settings: FitSettings,
-    start: DataFrame,
-    *,
-    share: float = 0.2,
-    min_rows: int = 2_000,
-    full_sweeps: int = 2,
-    seed: int = DEFAULT_SEED,
+    matrix: SparseMatrix, settings: FitSettings, start: DataFrame, *, share: float = 0.2, seed: int = DEFAULT_SEED
 ) -> SampledFit:
-    """Learn column labels on ``share`` of the rows, then label everything in ``full_sweeps`` sweeps.
+    """Fit on ``share`` of the rows by the stop rule of ``settings``, then label all rows and all columns once.
 
-    The share is raised for a small matrix, to draw about ``min_rows`` rows. Columns about which the
-    sample says nothing keep their label from ``start``.
+    Only the sample is laid out and cached. Columns about which it says nothing keep their label from ``start``
+    until that last step.
     """
-    share = max(share, min_rows / max(matrix.rows.size, 1))
+    if not 0 < share <= 1:
+        raise ValueError(f"share must be above 0 and at most 1, got {share}")
     sample = SparseMatrix.declared(
         matrix.stored.where(seeded_fraction(seed, "i") < share),
         matrix.rows.ids.where(seeded_fraction(seed, "id") < share),
@@ -51,18 +46,17 @@ def fit_on_sample(
     # As one part, a sample that cannot be centred is skipped instead of failing the whole fit.
     with Sweeps(sample, single_start(start), settings, parts=1) as sweeps:
         if not sweeps.finished:
-            _sweep_while_gaining(sweeps)
-            learned = checkpoint(sweeps.col_labels().where("score != 0"))
-            start = overwrite_labels(matrix.cols.complete(start.select("id", "label")), learned)
-    model = fit(matrix, replace(settings, max_iterations=full_sweeps - 1), start)
-    log.info("%d rows sampled; modularity on all rows %s", sample.rows.size, model.progress.modularity)
-    return SampledFit(model, sample.rows.size)
-
-
-def _sweep_while_gaining(sweeps: Sweeps) -> None:
-    progress = sweeps.progress[0, 0]
-    while not sweeps.finished:
-        before = progress.final_criterion
-        sweeps.step()
-        if progress.final_criterion - before <= _WORTHWHILE_GAIN * abs(before):
-            return
+            sweeps.finish()
+            learned = sweeps.col_labels().where("score != 0")
+            start = checkpoint(overwrite_labels(matrix.cols.complete(start.select("id", "label")), learned))
+
+    def label_rows(of: SparseMatrix, col_labels: DataFrame) -> DataFrame:
+        weights, scorer = weigh_rows(of, col_labels, settings.k, settings.center)
+        return checkpoint(scorer.assign(weights, settings.tie).select("id", "label", "score", "total"))
+
+    rows = label_rows(matrix, start)
+    cols, progress = label_rows(matrix.transposed(), rows), sweeps.progress[0, 0]
+    criterion, progress.total = cols.agg(sum_or_zero("score"), sum_or_zero("total")).first()
+    progress.final_criterion = Fraction(criterion)
+    log.info("%d rows sampled; modularity on all rows %s", sample.rows.size, progress.modularity)
+    return SampledFit(CoClustering(rows.drop("total"), cols, settings, progress), sample.rows.size)

@@ -71,7 +71,7 @@ def valid_labels(labels: DataFrame, k: int, name: str = "label") -> DataFrame:
     return labels.select("id", label_or_null(k).alias(name))
 
 
-def _weigh(matrix: SparseMatrix, col_labels: DataFrame, k: int, center: bool) -> tuple[DataFrame, Scorer]:
+def weigh_rows(matrix: SparseMatrix, col_labels: DataFrame, k: int, center: bool) -> tuple[DataFrame, Scorer]:
     """``(id, total, vec)`` for every row. Rows are checked after summing, which spares a join of entries."""
     entries = matrix.cols.restrict(matrix.stored, "j", valid_labels(col_labels, k)).withColumnRenamed("i", "id")
     weights = matrix.rows.complete(sum_by_position(entries, ["id"], "label", k))
@@ -85,7 +85,7 @@ def _weigh(matrix: SparseMatrix, col_labels: DataFrame, k: int, center: bool) ->
 
 def row_scores(matrix: SparseMatrix, col_labels: DataFrame, k: int, *, center: bool = True) -> DataFrame:
     """``(id, scores)``: every row's score for each of the ``k`` clusters."""
-    weights, scorer = _weigh(matrix, col_labels, k, center)
+    weights, scorer = weigh_rows(matrix, col_labels, k, center)
     return scorer.score(weights).select("id", "scores")
 
 
@@ -93,7 +93,7 @@ def assign_rows(
     matrix: SparseMatrix, col_labels: DataFrame, k: int, *, center: bool = True, tie: Tie = Tie.LAST
 ) -> DataFrame:
     """``(id, label, score)``: every row's best cluster under the given column labels."""
-    weights, scorer = _weigh(matrix, col_labels, k, center)
+    weights, scorer = weigh_rows(matrix, col_labels, k, center)
     return scorer.assign(weights, tie).select("id", "label", "score")
 
 
@@ -109,7 +109,7 @@ def misfiled_rows(matrix: SparseMatrix, row_labels: DataFrame, k: int) -> DataFr
 
     Each column first takes its best cluster under the given row labels.
     """
-    weights, scorer = _weigh(matrix, assign_cols(matrix, row_labels, k), k, center=True)
+    weights, scorer = weigh_rows(matrix, assign_cols(matrix, row_labels, k), k, center=True)
     filed = scorer.score(weights).join(valid_labels(row_labels, k).dropna(), "id")
     gain = F.expr("array_max(scores) - scores[label] AS gain")
     return filed.select("id", "label", argmax("scores", Tie.LAST).alias("best_label"), gain).where("gain > 0")

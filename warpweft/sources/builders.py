@@ -25,6 +25,7 @@ def document_term_matrix(documents: DataFrame, min_documents: int) -> tuple[Spar
     vocabulary = number_rows(common.select("term"), ["term"], "j")
     n_terms, term_bytes = vocabulary.selectExpr("count(*)", "int(coalesce(avg(octet_length(term)), 0))").first()
     entries = lookup(counts, vocabulary, "term", max_rows=n_terms, payload_bytes=2 * (term_bytes + 8))
+    entries = checkpoint(entries.select("i", "j", "v"))
     return SparseMatrix.declared(entries, documents.select("id"), spark.range(n_terms)), vocabulary
 
 
