@@ -1,6 +1,7 @@
 """The ready-made fits against dense brute-force fits of the same tables."""
 
 import hashlib
+import json
 import math
 from collections import Counter
 from itertools import combinations, groupby
@@ -46,12 +47,18 @@ def test_resumed_fit(spark, sample_tables):
     assert by_side(rows) == given_fit(sample_tables).labels
 
 
-def test_best_of_five(spark, sample_tables):
-    rows, dense = fits.cocluster_best_of_n(spark, sample_tables).collect(), doc_term(sample_tables)
+def report_in(folder):
+    return json.loads((folder / "report.json").read_text())
+
+
+def test_best_of_five(spark, sample_tables, tmp_path):
+    rows = fits.cocluster_best_of_n(spark, sample_tables, output=str(tmp_path)).collect()
+    dense = doc_term(sample_tables)
     runs = [dense.fit({row.id: row.start_labels[run] for row in rows if row.side == "col"}, 20) for run in range(5)]
     best = int(np.argmax([run.final_criterion for run in runs]))
     assert {row.best_run for row in rows} == {best}
     assert by_side(rows) == runs[best].labels
+    assert report_in(tmp_path) == {"final_criteria": pytest.approx([run.final_criterion for run in runs])}
 
 
 def test_cluster_count(spark, folder):
@@ -71,9 +78,20 @@ def test_consensus_is_as_good_as_a_typical_random_start(spark, sample_tables):
     assert all(1 / 9 <= row.stability <= 1 for row in rows)
 
 
-def test_sampled_fit_keeps_most_of_the_criterion(spark, folder):
-    labels = by_side(fits.cocluster_sampled_fit(spark, folder).collect())
-    assert doc_term(folder).criterion(labels) >= 0.9 * given_fit(folder).final_criterion
+def test_sampled_fit_keeps_most_of_the_criterion(spark, folder, tmp_path):
+    labels, dense = by_side(fits.cocluster_sampled_fit(spark, folder, output=str(tmp_path)).collect()), doc_term(folder)
+    assert dense.criterion(labels) >= 0.9 * given_fit(folder).final_criterion
+    assert 0 < report_in(tmp_path)["sampled_rows"] < len(dense.rows) / 2
+    assert report_in(tmp_path)["modularity"] == pytest.approx(dense.criterion(labels) / dense.a.sum())
+
+
+def test_fit_on_tf_idf_weights(spark, folder):
+    dense, rows = doc_term(folder), fits.weight_then_cocluster_job(spark, folder).collect()
+    dense.a = dense.a.clip(min=0) * np.log(len(dense.rows) / (dense.a > 0).sum(0).clip(min=1))
+    dense.a /= np.linalg.norm(dense.a, axis=1, keepdims=True).clip(min=1e-300)
+    expected = dense.fit(term_start(folder), 20).labels
+    assert by_side(rows, "weight") == pytest.approx(dict(zip(expected, [*dense.a.sum(1), *dense.a.sum(0)])))
+    assert by_side(rows) == expected
 
 
 def test_per_corpus(spark, folder):
@@ -103,13 +121,28 @@ def test_raw_documents(spark, folder):
     assert dict(fits.cocluster_documents(spark, folder).collect()) == expected.rows
 
 
-def test_customers_and_parts(spark, odd_tables):
+def purchases(folder):
     bought = fetch(
-        odd_tables,
+        folder,
         """SELECT o_custkey, l_partkey, l_quantity FROM orders JOIN lineitem ON o_orderkey = l_orderkey
         WHERE o_custkey IS NOT NULL AND l_partkey IS NOT NULL AND isfinite(l_quantity)""",
     )
-    dense = Dense.from_entries(bought, {line[0] for line in bought}, {line[1] for line in bought})
+    pairs = {line[:2] for line in bought}
+    return pairs, Dense.from_entries(bought, *map(set, zip(*pairs)))
+
+
+def test_recommendations(spark, tables):
+    pairs, dense = purchases(tables)
+    fitted = dense.fit({j: int(hashlib.md5(f"42:{j}".encode()).hexdigest()[:8], 16) % 20 for j in dense.cols}, 20)
+    buyers, expected = Counter(j for i, j in pairs if fitted.rows[i] == fitted.cols[j]), []
+    for i, label in fitted.rows.items():
+        unbought = sorted((-buyers[j], j) for j in dense.cols if fitted.cols[j] == label and (i, j) not in pairs)
+        expected += [(i, rank, j, label, buyers[j]) for rank, (_, j) in enumerate(unbought[:10], 1)]
+    assert rows_of(fits.recommend_parts_job(spark, tables)) == expected
+
+
+def test_customers_and_parts(spark, odd_tables):
+    _, dense = purchases(odd_tables)
     rows = fits.cocluster_customers_parts(spark, odd_tables).replace({"customer": "row", "part": "col"}).collect()
     assert by_side(rows) == dense.fit({row.id: row.start_label for row in rows if row.side == "col"}, 20).labels
 
@@ -140,7 +173,7 @@ def test_top_terms(spark, folder):
     assert rows_of(fits.top_terms_per_cluster(spark, folder)) == expected
 
 
-def test_quality_scores(spark, odd_tables):
+def test_quality_scores(spark, odd_tables, tmp_path):
     clusters = given_fit(odd_tables).rows
     categories = fetch(odd_tables, "SELECT i, label FROM corpus_docs WHERE label BETWEEN 0 AND 19")
     pairs = [(clusters[i], g) for i, g in categories]
@@ -155,7 +188,9 @@ def test_quality_scores(spark, odd_tables):
     both, first, second, neither = kinds[True, True], kinds[True, False], kinds[False, True], kinds[False, False]
     spread = (both + first) * (first + neither) + (both + second) * (second + neither)
     ari = 2 * (both * neither - first * second) / spread
-    assert tuple(fits.fit_quality_scores(spark, odd_tables).first()) == pytest.approx((n, purity, nmi, ari))
+    scores = fits.fit_quality_scores(spark, odd_tables, output=f"{tmp_path}/counts").first()
+    assert tuple(scores) == pytest.approx((n, purity, nmi, ari))
+    assert {row[:2]: row[2] for row in spark.read.parquet(f"{tmp_path}/counts").collect()} == Counter(pairs)
 
 
 def graph_of(folder):
@@ -176,6 +211,20 @@ def test_label_propagation_from_random_words(spark, odd_tables):
     assert rows_of(graphs.graph_propagation_from_random_words(spark, odd_tables)) == sorted(expected.items())
 
 
+def test_graph_to_label_file(spark, folder, tmp_path):
+    (edges, labels), path = graph_of(folder), tmp_path / "labels"
+    rows = rows_of(graphs.graph_to_label_file_job(spark, folder, output=str(path)))
+    drawn = {vertex: label for vertex, label, _, _ in rows if label is not None}
+    final = sorted(propagate(edges, labels | drawn, k=20, sweeps=31)[-1].items())
+
+    assert drawn.keys() == {src for src, _, _ in edges} and len(set(drawn.values())) > 1
+    assert rows == [(v, drawn.get(v), label, n if v < 2**40 else None) for n, (v, label) in enumerate(final)]
+    written = "".join(part.read_text() for part in sorted(path.glob("part-*")))
+    assert written == "".join(f"{label}\n" for vertex, label in final if vertex < 2**40)
+    with pytest.raises(FileExistsError):
+        graphs.graph_to_label_file_job(spark, folder, output=str(path))
+
+
 def test_cut_history(spark, folder):
     edges, labels = graph_of(folder)
     states = propagate(edges, labels, k=20, sweeps=31)

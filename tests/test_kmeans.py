@@ -1,8 +1,12 @@
+import json
+
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
 
 from tests.support.compare import rows_of
-from tests.support.dense import Dense, doc_term
+from tests.support.dense import Dense, by_side, doc_term, text_matrix
+from warpweft import ModularityCoClustering
 from warpweft.clustering.kmeans import kmeans_col_labels
 from warpweft.plans import fits
 
@@ -36,3 +40,38 @@ def test_best_run_on_uncentred_columns_finds_separated_groups(spark):
     dense = Dense.of(np.array([[50, 0, 50, 0], [0, 50, 0, 50]])[groups].T + noise)
     labels = assert_is_kmeans(dense, kmeans_col_labels(dense.to_spark(spark), 2, center=False, runs=2), center=False)
     assert len(set(zip(groups, labels.values()))) == len(set(labels.values())) == 2
+
+
+def test_labels_do_not_depend_on_the_broadcast_budget(spark, folder, request):
+    broadcast = rows_of(fits.kmeans_col_labels(spark, folder))
+    request.getfixturevalue("no_broadcast")
+    assert rows_of(fits.kmeans_col_labels(spark, folder)) == [pytest.approx(row, rel=1e-12) for row in broadcast]
+
+
+def test_saved_model_from_the_best_of_three_runs(spark, folder, tmp_path):
+    rows = fits.kmeans_restarts_model_job(spark, folder, output=str(tmp_path)).collect()
+    dense = text_matrix(folder, "wide")
+    runs = [{row.id: row.kmeans_labels[run] for row in rows if row.side == "col"} for run in range(3)]
+    costs = []
+    for labels in runs:
+        distances = dense.distances_to_means(labels)
+        costs.append(sum(distances[labels[j]][j] for j in dense.cols))
+        assert np.min(list(distances.values()), axis=0).sum() >= 0.99 * costs[-1] - 1e-9
+
+    [best] = {row.best_run for row in rows}
+    assert costs[best] == pytest.approx(min(costs))
+    assert by_side(rows) == dense.fit(runs[best], 20).labels
+    report = json.loads((tmp_path / "report.json").read_text())
+    assert report == {"kmeans_costs": pytest.approx(costs, abs=1e-6), "changed_predictions": 0}
+
+
+def test_a_fitted_pipeline_is_saved_with_its_settings(spark, tmp_path):
+    entries = Dense.of(np.random.default_rng(3).poisson(0.6, (12, 9))).to_spark(spark).entries
+    estimator = ModularityCoClustering(k=3, shape=[14, 9], initMode="kmeans", kmeansRuns=2, kmeansMaxIter=4)
+    Pipeline(stages=[estimator]).save(str(tmp_path / "plan"))
+    fitted = Pipeline.load(str(tmp_path / "plan")).fit(entries)
+    fitted.save(str(tmp_path / "fitted"))
+    loaded = PipelineModel.load(str(tmp_path / "fitted"))
+
+    assert loaded.stages[0].getOrDefault("kmeansMaxIter") == 4 and loaded.stages[0].result.rows.count() == 14
+    assert rows_of(loaded.transform(entries)) == rows_of(fitted.transform(entries))

@@ -9,7 +9,7 @@ from tests.support.odd_data import VERDICTS
 from warpweft.frames import small_table
 from warpweft.session import session_settings
 from warpweft.sources.label_text import read_labels, write_labels
-from warpweft.sources.matrix_text import check_lines, read_entries, read_matrix_folders, write_entries
+from warpweft.sources.matrix_text import check_lines, read_entries, read_lines, read_matrix_folders, write_entries
 
 
 def test_each_line_gets_the_first_reason_that_applies(spark):
@@ -62,3 +62,10 @@ def test_writers_refuse_an_existing_folder(spark, tmp_path):
         write_labels(rows, 2, str(tmp_path))
     with pytest.raises(FileExistsError):
         write_entries(rows, str(tmp_path))
+
+
+def test_a_byte_order_mark_is_allowed_only_at_the_start_of_a_file(spark, tmp_path):
+    (tmp_path / "matrix.csv").write_text("\N{BOM}0,0,1\n\N{BOM}1,1,2\n", encoding="utf-8")
+    lines = check_lines(read_lines(spark, str(tmp_path)))
+    assert rows_of(lines.accepted) == [(0, 0, 1.0)]
+    assert rows_of(lines.rejected) == [("\N{BOM}1,1,2", "bad_index")]

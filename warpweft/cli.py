@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 
 from warpweft.jobs.matrix_file import run_job
 from warpweft.jobs.products import run_product_batch
-from warpweft.jobs.settings import JobSettings
+from warpweft.jobs.settings import FIT_SETTINGS, JobSettings
 from warpweft.matrix import SparseMatrix
 from warpweft.session import build_session
 from warpweft.sources.matrix_text import read_entries
@@ -46,7 +46,8 @@ def _parser() -> argparse.ArgumentParser:
     for setting in fields(JobSettings):
         kind, default = setting.metadata["type"], setting.default
         parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
-        note = {MISSING: " (required)", None: " (required for a fit)", "": ""}.get(default, f" (default: {default})")
+        note = {MISSING: " (required)", None: "", "": ""}.get(default, f" (default: {default})")
+        note += " (required for a fit)" * (setting.name in FIT_SETTINGS)
         run.add_argument(f"--{setting.name.replace('_', '-')}", help=setting.metadata["help"] + note, **parsing)
 
     multiply = commands.add_parser("multiply", help="multiply a tall matrix by several narrow ones")

@@ -9,6 +9,8 @@ from enum import StrEnum
 from warpweft.clustering.settings import FitSettings, Method
 from warpweft.functions.labels import DEFAULT_SEED
 
+FIT_SETTINGS = ["k", "max_iterations", "epsilon"]
+
 
 class Algorithm(StrEnum):
     FIT = "modularity"
@@ -30,7 +32,7 @@ def _require(names: list[str], values: Mapping[str, object]) -> None:
 
 @dataclass(frozen=True)
 class JobSettings:
-    """Settings without a default are required, and those that default to ``None`` are required for a fit.
+    """Settings without a default are required, and a fit also requires ``FIT_SETTINGS``.
 
     All are checked here, before the job reads or writes anything.
     """
@@ -44,7 +46,7 @@ class JobSettings:
     epsilon: float | None = _setting("stop when the criterion changes by at most this", float, None)
     algorithm: Algorithm = _setting("modularity (fit) or compute-independence (export)", str, Algorithm.FIT)
     method: Method = _setting("row, block or graph", str, Method.GRAPH)
-    center: bool = _setting("subtract expected weights before a fit; an export always does", bool, False)
+    center: bool | None = _setting("subtract expected weights (default: for an export, not for a fit)", bool, None)
     use_kmeans: bool = _setting("start from k-means on the columns, not from random labels", bool, False)
     kmeans_max_iterations: int = _setting("iteration limit of k-means", int, 30)
     kmeans_runs: int = _setting("number of k-means runs, of which the best is kept", int, 1)
@@ -58,6 +60,8 @@ class JobSettings:
             value, kind = getattr(self, setting.name), setting.metadata["type"]
             if value is not setting.default and not isinstance(value, (int, float) if kind is float else kind):
                 raise ValueError(f"{setting.name} must be of type {kind.__name__}, got {value!r}")
+        if self.center is None:
+            object.__setattr__(self, "center", self.algorithm is Algorithm.EXPORT)
         if min(self.n_rows, self.n_cols) < 0:
             raise ValueError(f"the shape must not be negative, got {self.n_rows} x {self.n_cols}")
         if min(self.kmeans_max_iterations, self.kmeans_runs) < 1:
@@ -77,5 +81,5 @@ class JobSettings:
 
     def fit_settings(self) -> FitSettings:
         """The part that concerns a fit. Raises if it is incomplete or invalid."""
-        _require(["k", "max_iterations", "epsilon"], vars(self))
+        _require(FIT_SETTINGS, vars(self))
         return FitSettings(self.k, self.max_iterations, self.epsilon, self.center, self.method)

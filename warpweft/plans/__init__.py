@@ -1,5 +1,6 @@
 """Ready-made queries over the standard input tables.
 
-Each takes a session and the folder that holds the tables, and returns a DataFrame. Side outputs go to a
-new folder inside the shared one. A ``*_sql`` module states in DuckDB SQL what its neighbour computes.
+Each takes a session and the folder that holds the tables, and returns a DataFrame. Reports and other side
+outputs go to the new folder ``output`` where a query takes one, and by default to a new folder inside the shared
+one. A ``*_sql`` module states in DuckDB SQL what its neighbour computes.
 """

@@ -8,19 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warpweft.clustering import kmeans, restarts
+from warpweft.clustering.estimator import CoClusteringModel, ModularityCoClustering
 from warpweft.clustering.grouped import fit_per_group
 from warpweft.clustering.model import CoClustering, fit
+from warpweft.clustering.recommendation import recommend
 from warpweft.clustering.resumable import fit_resumably
 from warpweft.clustering.sampled import fit_on_sample
 from warpweft.clustering.settings import FitSettings, Method
 from warpweft.clustering.starts import random_labels
-from warpweft.frames import stack_sides
+from warpweft.clustering.sweeps import Sweeps, single_start
+from warpweft.frames import stack_sides, union_all
 from warpweft.jobs.matrix_file import StartedFit
+from warpweft.matrix import SparseMatrix
+from warpweft.operators.algebra import row_sums
 from warpweft.operators.quality import agreement_scores, contingency
 from warpweft.operators.updates import apply_updates, update_matrix
+from warpweft.operators.weighting import tf_idf
 from warpweft.sources.builders import document_term_matrix, purchase_matrix
+from warpweft.sources.matrix_text import check_lines
 from warpweft.sources.tables import N_CLUSTERS, Tables
-from warpweft.storage import new_folder, write_json, write_table
+from warpweft.storage import checkpoint, new_folder, write_json, write_table
 
 SETTINGS = FitSettings(N_CLUSTERS)
 
@@ -29,6 +36,11 @@ def _fit_from_given_labels(tables: Tables, settings: FitSettings = SETTINGS) ->
     return fit(tables.doc_term_matrix(), settings, tables.term_labels())
 
 
+def _purchases(tables: Tables) -> SparseMatrix:
+    orders = tables.read("orders").toDF("order", "customer")
+    return purchase_matrix(orders, tables.read("lineitem").toDF("order", "product", "quantity"))
+
+
 def random_col_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A repeatable random starting cluster for every term."""
     return random_labels(Tables(spark, sf_dir).term_labels(), N_CLUSTERS).withColumnRenamed("id", "j")
@@ -57,7 +69,10 @@ def cocluster_uncentred(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def convergence_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fit's criterion sweep by sweep, and whether it converged."""
-    return _fit_from_given_labels(Tables(spark, sf_dir)).history
+    tables = Tables(spark, sf_dir)
+    with Sweeps(tables.doc_term_matrix(), single_start(tables.term_labels()), SETTINGS) as sweeps:
+        sweeps.finish()
+    return sweeps.progress[0, 0].history(spark)
 
 
 def cocluster_resume_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,10 +83,10 @@ def cocluster_resume_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return at_stop.join(fit_resumably(*arguments).labels, ["side", "id"])
 
 
-def cocluster_best_of_n(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cocluster_best_of_n(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
     """The best of five fits from random starts. Reports each run's final criterion."""
     best = restarts.best_of(Tables(spark, sf_dir).doc_term_matrix(), SETTINGS, runs=5)
-    write_json(spark, f"{new_folder(spark, 'restarts')}/report.json", {"final_criteria": best.criteria})
+    write_json(spark, f"{output or new_folder(spark, 'restarts')}/report.json", {"final_criteria": best.criteria})
     both = stack_sides(row=best.model.rows, col=best.model.cols.join(best.starts, "id"))
     return both.select("side", "id", F.col("labels").alias("start_labels"), F.lit(best.run).alias("best_run"), "label")
 
@@ -87,12 +102,12 @@ def consensus_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return restarts.consensus(Tables(spark, sf_dir).doc_term_matrix(), SETTINGS, runs=9)
 
 
-def cocluster_sampled_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
+def cocluster_sampled_fit(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
     """A fit on a fifth of the documents, extended to all. Reports the sample size and the modularity."""
     tables = Tables(spark, sf_dir)
     model, sampled_rows = fit_on_sample(tables.doc_term_matrix(), SETTINGS, tables.term_labels())
     report = {"sampled_rows": sampled_rows, "modularity": model.progress.modularity}
-    write_json(spark, f"{new_folder(spark, 'sampled-fit')}/report.json", report)
+    write_json(spark, f"{output or new_folder(spark, 'sampled-fit')}/report.json", report)
     return model.labels
 
 
@@ -113,13 +128,49 @@ def cocluster_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cocluster_customers_parts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customers and parts segmented together by purchased quantity."""
-    tables = Tables(spark, sf_dir)
-    orders = tables.read("orders").toDF("order", "customer")
-    matrix = purchase_matrix(orders, tables.read("lineitem").toDF("order", "product", "quantity"))
+    matrix = _purchases(Tables(spark, sf_dir))
     start = random_labels(matrix.cols.ids, N_CLUSTERS)
     return StartedFit(fit(matrix, SETTINGS, start), start).labels("customer", "part")
 
 
+def recommend_parts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each customer, the ten parts most bought within their segment that they have not bought."""
+    matrix = _purchases(Tables(spark, sf_dir))
+    return recommend(matrix, fit(matrix, SETTINGS), 10).toDF("custkey", "rank", "partkey", "label", "buyers")
+
+
+def weight_then_cocluster_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fit on TF-IDF weights instead of raw counts, with each document's and term's summed weight."""
+    tables = Tables(spark, sf_dir)
+    matrix = tf_idf(tables.doc_term_matrix())
+    model = fit(matrix, SETTINGS, tables.term_labels())
+    both = stack_sides(row=model.rows.join(row_sums(matrix), "id"), col=model.cols)
+    return both.selectExpr("side", "id", "total AS weight", "label")
+
+
+def kmeans_restarts_model_job(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
+    """A reusable model of the wide text matrix, started from the best of three k-means runs.
+
+    The settings are saved and loaded before the fit, and the model after it. Reports each run's cost, and for how
+    many rows the loaded model predicts otherwise than the fitted one.
+    """
+    tables, folder = Tables(spark, sf_dir), output or new_folder(spark, "kmeans-model")
+    shape = tables.text_shape("wide")
+    entries = checkpoint(check_lines(tables.text_lines("wide"), shape).accepted)
+    ModularityCoClustering(k=N_CLUSTERS, shape=shape, initMode="kmeans", kmeansRuns=3).save(f"{folder}/settings")
+    fitted = ModularityCoClustering.load(f"{folder}/settings").fit(entries)
+    fitted.save(f"{folder}/model")
+    loaded, runs = CoClusteringModel.load(f"{folder}/model"), fitted.kmeans
+
+    before, after = (model.transform(entries).drop("score") for model in (fitted, loaded))
+    report = {"kmeans_costs": runs.costs, "changed_predictions": after.exceptAll(before).count()}
+    write_json(spark, f"{folder}/report.json", report)
+    by_run = union_all(labels.withColumn("run", F.lit(run)) for run, labels in enumerate(runs.labels))
+    starts = by_run.groupBy("id").agg(F.expr("sort_array(collect_list((run, label))).label AS kmeans_labels"))
+    both = stack_sides(row=loaded.result.rows, col=loaded.result.cols.join(starts, "id"))
+    return both.select("side", "id", "kmeans_labels", F.lit(runs.best).alias("best_run"), "label")
+
+
 def refit_after_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Labels before and after the count updates. The second fit starts where the first ended."""
     tables = Tables(spark, sf_dir)
@@ -147,8 +198,8 @@ def top_terms_per_cluster(spark: SparkSession, sf_dir: str) -> DataFrame:
     return named.select("label", "rank", "j", "term", "score")
 
 
-def fit_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def fit_quality_scores(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
     """How well the fitted clusters match the editors' categories. Writes the counts behind the scores."""
     tables = Tables(spark, sf_dir)
     counts = contingency(_fit_from_given_labels(tables).rows, tables.doc_labels())
-    return agreement_scores(write_table(counts, new_folder(spark, "contingency")))
+    return agreement_scores(write_table(counts, output or new_folder(spark, "contingency")))

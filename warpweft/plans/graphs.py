@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from warpweft.clustering.propagation import cut_history, propagate_labels
-from warpweft.frames import stack_sides
+from warpweft.frames import stack_sides, union_all
+from warpweft.jobs.graph_labels import run_graph_job
 from warpweft.operators import graph
+from warpweft.operators.numbering import number_rows
 from warpweft.operators.updates import latest_labels
-from warpweft.sources.tables import N_CLUSTERS, Tables
+from warpweft.sources.label_text import read_labels
+from warpweft.sources.tables import FIRST_WORD_VERTEX, N_CLUSTERS, Tables
 from warpweft.storage import new_folder
 
 
-def bipartite_graph(spark: SparkSession, sf_dir: str) -> DataFrame:
+def bipartite_graph(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
     """The document-term matrix as edges from words to documents. Writes the vertex table."""
     bipartite = graph.Graph.from_matrix(Tables(spark, sf_dir).doc_term_matrix())
-    bipartite.vertices.write.parquet(new_folder(spark, "vertices"))
+    bipartite.vertices.write.parquet(output or new_folder(spark, "vertices"))
     return bipartite.edges
 
 
@@ -64,6 +67,18 @@ def graph_propagation_from_random_words(spark: SparkSession, sf_dir: str) -> Dat
     return propagate_labels(start, N_CLUSTERS).labels
 
 
+def graph_to_label_file_job(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
+    """Label the graph from random words and write the documents' label file; returns their labels as read back."""
+    tables, path = Tables(spark, sf_dir), output or new_folder(spark, "graph-labels")
+    given = tables.read("graph_edges"), tables.read("graph_vertices")
+    drawn, labels = run_graph_job(*given, FIRST_WORD_VERTEX, N_CLUSTERS, max_iterations=30, results_path=path)
+
+    is_document = labels["id"] < FIRST_WORD_VERTEX
+    lines = number_rows(labels.where(is_document).select("id"), ["id"], "line_no")
+    vertices = union_all([lines.join(read_labels(spark, path), "line_no"), labels.where(~is_document)])
+    return vertices.join(drawn.toDF("id", "start_label"), "id", "left").select("id", "start_label", "label", "line_no")
+
+
 def graph_cut_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The weight of the cut, and the number of vertices that moved, after each of 31 sweeps."""
     return cut_history(Tables(spark, sf_dir).graph(), N_CLUSTERS)

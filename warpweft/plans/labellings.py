@@ -68,14 +68,14 @@ def misfiled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return misfiled.withColumnRenamed("id", "i")
 
 
-def classify_unlabelled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+def classify_unlabelled_documents(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
     """A category for every document that is unfiled or held out. Reports the held-out accuracy."""
     tables = Tables(spark, sf_dir)
     filed = tables.doc_labels().dropna().withColumn("held_out", F.col("id") % HOLD_OUT_EVERY == 0)
     predicted = checkpoint(classify_rows(tables.doc_term_matrix(), filed.where("NOT held_out"), N_CLUSTERS))
 
     report = {"held_out_accuracy": accuracy(predicted, filed.where("held_out"))}
-    write_json(spark, f"{new_folder(spark, 'classification')}/report.json", report)
+    write_json(spark, f"{output or new_folder(spark, 'classification')}/report.json", report)
     log.info("%s", report)
     flagged = predicted.join(filed.select("id", "held_out"), "id", "left")
     return flagged.selectExpr("id AS i", "coalesce(held_out, false) AS held_out", "label AS predicted")

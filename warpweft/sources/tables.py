@@ -16,6 +16,9 @@ from warpweft.sources.matrix_text import shapes_in_force
 N_CLUSTERS = 20
 N_FEATURES = 128
 
+# In the graph, smaller vertex ids are documents.
+FIRST_WORD_VERTEX = 2**40
+
 # The columns that are read from each table. Stating them spares a job per read to infer the schema.
 SCHEMAS = {
     "term_counts": "i long, j long, v double",
