@@ -11,7 +11,8 @@ from warpweft.llm.decontamination import drop_contaminated, find_contamination
 ITEM_SCHEMA = "item_id long, text string"
 STOCK = "which of the following statements is true"
 ITEMS = [(length, f"{STOCK} {prose(length, length)}") for length in (2, 7, 13, 14, 30, 61, 200)]
-ITEMS += [(300, "Exactly three, words"), (301, None), (302, "..."), (None, prose("no id", 12)), ITEMS[1], (7, "A b C d")]
+ITEMS += [(300, "Exactly three, words"), (301, None), (302, "..."), (None, prose("no id", 12))]
+ITEMS += [ITEMS[1], (7, "A b C d")]
 
 
 def planted_rows():
@@ -35,7 +36,8 @@ def brute_force(docs, items, threshold):
     found = []
     for doc_id, text in set(docs):
         offered = set().union(*(shingles(text, width) for width in (3, 4, 5)))
-        shares = ((item_id, len(own & offered) / len(own)) for item_id, item in set(items) if (own := shingles(item, 0)))
+        wanted = ((item_id, shingles(item, 0)) for item_id, item in set(items))
+        shares = ((item_id, len(own & offered) / len(own)) for item_id, own in wanted if own)
         found += [(doc_id, item_id, share, text) for item_id, share in shares if share >= threshold]
     return found
 
@@ -44,7 +46,8 @@ def brute_force(docs, items, threshold):
 def test_search_equals_brute_force(spark, threshold, request):
     if threshold < 0.8:
         request.getfixturevalue("no_broadcast")
-    found = find_contamination(table(spark, planted_rows()), table(spark, ITEMS, ITEM_SCHEMA), min_containment=threshold)
+    docs, items = table(spark, planted_rows()), table(spark, ITEMS, ITEM_SCHEMA)
+    found = find_contamination(docs, items, min_containment=threshold)
     expected = [match[:3] for match in brute_force(planted_rows(), ITEMS, threshold)]
     assert in_order(found.collect()) == in_order(expected)
     assert {threshold, 1.0} < {share for _, _, share in expected}

@@ -56,5 +56,6 @@ def test_nothing_to_learn_from(spark):
 
 
 def test_held_out_accuracy(spark, sample_tables):
-    both = queries.language_predictions(spark, sample_tables).join(read_table(spark, sample_tables, "documents"), "doc_id")
+    docs = read_table(spark, sample_tables, "documents")
+    both = queries.language_predictions(spark, sample_tables).join(docs, "doc_id")
     assert both.where("held_out").selectExpr("avg(int(lang = lang_pred))").first()[0] >= 0.95

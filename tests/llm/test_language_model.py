@@ -44,7 +44,8 @@ def assert_same(actual, expected):
 @pytest.mark.parametrize(("order", "team_size"), [(1, 256), (2, 3), (4, 256)])
 def test_scores_follow_the_definition_however_the_corpus_is_cut(spark, order, team_size):
     rows = odd_rows() + [(200 + seed, prose(seed % 30, 90)) for seed in range(40)]
-    scores = score_texts(table(spark, rows), F.col("doc_id") % 3 != 0, order=order, block_bytes=1_500, team_size=team_size)
+    trains = F.col("doc_id") % 3 != 0
+    scores = score_texts(table(spark, rows), trains, order=order, block_bytes=1_500, team_size=team_size)
     assert_same(scores.collect(), brute_force([(i, bool(i and i % 3), text) for i, text in rows], order))
 
 

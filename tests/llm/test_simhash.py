@@ -38,7 +38,7 @@ def brute_force(rows):
     values = {value for _, value in marked}
     group = groups_of(values, close_pairs(values, 4))
     return [
-        (doc_id, value, min((other for other, near in marked if near in group[value] and other is not None), default=None))
+        (doc_id, value, min((i for i, near in marked if near in group[value] and i is not None), default=None))
         for doc_id, value in marked
     ]
 

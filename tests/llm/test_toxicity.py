@@ -18,11 +18,15 @@ MODEL = ToxicityModel([Term("idiot", 5.0), Term("numbskull", 6.0), Term("scum",
 
 
 def scored(spark, model, texts):
-    return [found for _, found in sorted(table(spark, enumerate(texts)).select("doc_id", model.score("text")).collect())]
+    rows = table(spark, enumerate(texts)).select("doc_id", model.score("text")).collect()
+    return [found for _, found in sorted(rows)]
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.dictionaries(st.text("abé", min_size=1, max_size=6), st.integers(0, 3)), st.lists(st.text("abéx", max_size=9)))
+@given(
+    lexicon=st.dictionaries(st.text("abé", min_size=1, max_size=6), st.integers(0, 3)),
+    words=st.lists(st.text("abéx", max_size=9)),
+)
 def test_intersection_finds_the_nearest_term(lexicon, words):
     terms, edits = LexiconTrie(list(lexicon), list(lexicon.values())).nearest(pa.array(words, pa.string()))
     for word, found in zip(words, zip(edits, terms), strict=True):

@@ -33,10 +33,11 @@ def test_every_page_comes_back_or_refers_to_its_copy(spark, tmp_path, min_bytes,
     path, expected = str(tmp_path / "warc"), []
     for page_id, _, html in PAGES:
         payload = (html or "").encode()
-        largest = max((other for other, _, same in PAGES if (same or "") == (html or "") and other is not None), default=None)
+        largest = max((i for i, _, same in PAGES if (same or "") == (html or "") and i is not None), default=None)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         is_revisit = page_id != largest and len(payload) >= min_bytes
-        expected.append((page_id, digest, len(payload), *(("revisit", largest, None) if is_revisit else ("response", None, payload))))
+        record = ("revisit", largest, None) if is_revisit else ("response", None, payload)
+        expected.append((page_id, digest, len(payload), *record))
 
     records = read_records(write_warc(table(spark, PAGES, SCHEMA), path, min_revisit_bytes=min_bytes), path)
     columns = "page_id", "payload_digest", "payload_bytes", "record_type", "refers_to", "payload"

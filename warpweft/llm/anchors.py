@@ -43,7 +43,7 @@ _PAIRS_AT_ONCE = 1_000_000
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Links ``(child, parent)`` that connect the distinct ``fingerprint`` values as all pairs within the distance would.
+    """Links ``(child, parent)`` that connect distinct ``fingerprint`` values as all pairs within the distance would.
 
     Close pairs are contracted as they are found, so a crowd of near copies gives links in proportion to its size.
     """

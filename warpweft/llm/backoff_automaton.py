@@ -10,7 +10,6 @@ any part of it can be built from the counts of that part's n-grams alone.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -53,7 +52,7 @@ class Grams(NamedTuple):
 class BackoffAutomaton:
     """The automaton of ``orders[0]``, ``orders[1]``, ..., given their ``counts`` and the words' own probabilities."""
 
-    def __init__(self, orders: Sequence[Grams], counts: Sequence[np.ndarray], unigram: np.ndarray, smoothing: Smoothing):
+    def __init__(self, orders: list[Grams], counts: list[np.ndarray], unigram: np.ndarray, smoothing: Smoothing):
         # State 0 is the empty context. The n-grams of every order but the highest follow.
         first_state = np.cumsum([0, 1, *(len(grams.word) for grams in orders)])
         self._n_words, self._order = len(unigram), len(orders)

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -83,7 +82,12 @@ class BpeCodec:
 
         def prepare() -> ArrayFunction:
             encode = self._encoder()
-            return lambda texts: pa.StructArray.from_arrays([ids := encode(texts), self._spell(ids)], ["ids", "decoded"])
+
+            def both_steps(texts: pa.Array) -> pa.Array:
+                ids = encode(texts)
+                return pa.StructArray.from_arrays([ids, self._spell(ids)], ["ids", "decoded"])
+
+            return both_steps
 
         return batched_udf("bpe_round_trip", prepare, "ids binary, decoded string")(whole_text(text))
 

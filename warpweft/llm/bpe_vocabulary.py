@@ -17,7 +17,12 @@ from tokenizers import Regex, normalizers, pre_tokenizers
 from warpweft.llm.batches import as_lists, bounds_of, flat_bytes
 from warpweft.llm.merges import MergeTable
 
-_NORMALIZER = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZER = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 # ASCII and the Latin letters: text of these is already composed, and all Unicode versions agree about it.
 _PLAIN_TEXT = r"^[\x21-\x7E\x{C0}-\x{24F}]*$"
@@ -101,7 +106,7 @@ def _is_supported(config: dict) -> bool:
         config["decoder"],
         *map(byte_level.get, ["add_prefix_space", "use_regex"]),
         *map(model.get, ["dropout", "continuing_subword_prefix", "ignore_merges"]),
-        *(token[flag] for token in config["added_tokens"] for flag in ("single_word", "lstrip", "rstrip", "normalized")),
+        *(token[flag] for token in config["added_tokens"] for flag in _TOKEN_OPTIONS),
     ]
     return (
         not any(options)

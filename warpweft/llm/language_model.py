@@ -88,7 +88,8 @@ def score_texts(
             "n_known": np.int64(counts[0] > 0)[block.tokens],
         }
         sums = {name: np.add.reduceat(values, bounds_of(block.lengths)[:-1]) for name, values in by_token.items()}
-        return pa.table({name: block.texts[name] for name in ("doc_id", "trained")} | sums | {"n_tokens": block.lengths})
+        given = {"doc_id": block.texts["doc_id"], "trained": block.texts["trained"], "n_tokens": block.lengths}
+        return pa.table(given | sums)
 
     replies = union_all([word_counts, *map(corpus_counts, range(2, order + 1))])
     scores = replies.repartition(n_tasks, "sender").groupBy("sender").applyInArrow(score, _SCORES)
@@ -112,8 +113,8 @@ class _Block(NamedTuple):
     def save(self, folder: str, number: int) -> None:
         for kind, table in {"texts": pa.table(self.texts), "words": pa.table({"hash": self.word_hashes})}.items():
             with create_file(f"{folder}/{number}.{kind}.parquet") as sink:
-                split_tokens = ["tokens.list.element"]
-                pq.write_table(table, sink, compression="zstd", use_dictionary=False, use_byte_stream_split=split_tokens)
+                tokens = ["tokens.list.element"]
+                pq.write_table(table, sink, compression="zstd", use_dictionary=False, use_byte_stream_split=tokens)
 
     @classmethod
     def load(cls, folder: str, number: int) -> _Block:

@@ -50,7 +50,13 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's log10 probability under a trigram model of nine tenths of them, and under single words."""
     scores = score_texts(read_table(spark, sf_dir, "documents"), ~is_held_out(10))
     return scores.selectExpr(
-        "doc_id", "NOT trained AS held_out", "n_tokens", "n_known", "train_tokens", "unigram_score AS base_score", "score"
+        "doc_id",
+        "NOT trained AS held_out",
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "unigram_score AS base_score",
+        "score",
     )
 
 

@@ -57,7 +57,9 @@ WITH hashed AS (
 )
 SELECT page_id, payload_bytes,
     array_to_string([
-        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ((('0x' || substr(hex, 1 + n // 4 * 5, 5))::INT >> (15 - n % 4 * 5)) & 31)]
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+            1 + ((('0x' || substr(hex, 1 + n // 4 * 5, 5))::INT >> (15 - n % 4 * 5)) & 31)
+        ]
         FOR n IN range(32)
     ], '') AS payload_digest,
     IF(page_id = original, 'response', 'revisit') AS record_type, nullif(original, page_id) AS refers_to

@@ -106,6 +106,7 @@ def certify(good_rows: DataFrame, limit: RiskLimit) -> DataFrame:
 
     n, k = F.col("n_good"), F.col("n_rejected")
     hopeful = strata.select("stratum", n, F.inline("tests")).where(k <= limit.false_rejection * n)
-    certified = hopeful.withColumn("risk_bound", upper_bound(k, n, error)).where(F.col("risk_bound") <= limit.false_rejection)
+    bounded = hopeful.withColumn("risk_bound", upper_bound(k, n, error))
+    certified = bounded.where(F.col("risk_bound") <= limit.false_rejection)
     strictest = F.min(F.struct("slack", n, k, "risk_bound")).alias("strictest")
     return certified.groupBy("stratum").agg(strictest).select("stratum", "strictest.*")

@@ -40,9 +40,9 @@ class CountExchange:
         parts = range(within_part * self._fan_out, (within_part + 1) * self._fan_out)
         cuts = np.searchsorted(keys, np.array([(part << self._key_bits) // self._n_parts for part in parts], np.uint64))
         rows = [
-            {"sender": sender, "part": part, "keys": _pack(_gaps(keys[start:stop])), "counts": _pack(counts[start:stop])}
-            for part, (start, stop) in zip(parts, pairwise([*cuts, len(keys)]))
-            if start < stop
+            {"sender": sender, "part": part, "keys": _pack(_gaps(keys[low:high])), "counts": _pack(counts[low:high])}
+            for part, (low, high) in zip(parts, pairwise([*cuts, len(keys)]))
+            if low < high
         ]
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
@@ -63,7 +63,7 @@ class CountExchange:
             return pa.Table.from_batches(above.requests(team, keys, sums, part))
 
         answered = above.replies(gathered.applyInArrow(pass_up, REQUESTS))
-        answered = answered.selectExpr("sender AS team", f"part DIV {above._fan_out} AS whole", "part", "totals", "n_seen")
+        answered = answered.withColumns({"team": F.col("sender"), "whole": F.expr(f"part DIV {above._fan_out}")})
         return gathered.cogroup(answered.groupBy("team", "whole")).applyInArrow(_pass_down, _REPLIES)
 
 

@@ -46,7 +46,8 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 4, max_distan
     unless the group has no other, other columns are ignored, and an empty table gives no rows.
     """
     rows, groups = _grouped(docs, F.col("doc_id"), shingle_words, max_distance)
-    return shuffle_lookup(rows, groups, "fingerprint").selectExpr("rank AS doc_id", "fingerprint", "first AS component_id")
+    grouped = shuffle_lookup(rows, groups, "fingerprint")
+    return grouped.selectExpr("rank AS doc_id", "fingerprint", "first AS component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:

@@ -125,7 +125,8 @@ def _candidates(counts: DataFrame, toxic_share: float, max_words: int) -> list[s
     expected = (F.col("n_toxic") + F.col("n_clean")) * toxic_share
     surprise = (F.col("n_toxic") - expected) / F.sqrt(expected * (1 - toxic_share))
     usable = counts.where(F.length("word").between(1, MAX_TERM_LETTERS) & (F.col("n_toxic") >= _MIN_TOXIC_TEXTS))
-    return [row.word for row in usable.where(surprise >= _MIN_SURPRISE).orderBy(surprise.desc(), "word").take(max_words)]
+    ranked = usable.where(surprise >= _MIN_SURPRISE).orderBy(surprise.desc(), "word")
+    return [row.word for row in ranked.take(max_words)]
 
 
 def _weigh(sample: DataFrame, candidates: list[str], max_sample: int) -> TermWeights:

@@ -109,7 +109,7 @@ def _with_revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     # SHA-1 collisions can be crafted, so equality is decided by a stronger digest.
     eligible = described.where(F.col("payload_bytes") >= min_revisit_bytes)
     digests = checkpoint(eligible.withColumn("content", F.sha2("payload", 256)).drop("payload"))
-    groups = digests.groupBy("content").agg(F.max(F.struct("page_id", "url")).alias("original"), F.expr("count(*) AS n"))
+    groups = digests.groupBy("content").agg(F.expr("max((page_id, url)) AS original"), F.expr("count(*) AS n"))
     copies = shuffle_lookup(digests, groups.where("n > 1").drop("n"), "content").drop("content")
     revisits = checkpoint(copies.where("page_id IS DISTINCT FROM original.page_id"))
     responses = lookup(described, revisits.select("key"), "key", "left_anti", payload_bytes=_KEY_BYTES)
