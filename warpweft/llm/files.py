@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import posixpath
+import re
 import uuid
 from pathlib import Path
 
@@ -21,15 +22,20 @@ def attempt_name() -> str:
     return f"{TaskContext.get().partitionId():07d}-{uuid.uuid4().hex}"
 
 
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Hadoop has its own name for the S3 scheme."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
+
+
 def create_file(uri: str) -> pa.NativeFile:
-    store, path = fs.FileSystem.from_uri(uri)
+    store, path = _locate(uri)
     store.create_dir(posixpath.dirname(path))
     return store.open_output_stream(path, compression=None)
 
 
 def open_file(uri: str) -> pa.NativeFile:
     """Open for random access: memory-mapped on a mounted file system, by range requests on any other."""
-    store, path = fs.FileSystem.from_uri(uri)
+    store, path = _locate(uri)
     return pa.memory_map(path) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(path)
 
 
