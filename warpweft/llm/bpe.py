@@ -9,6 +9,7 @@ Ids travel as binary values of little-endian unsigned 32-bit integers; ``numpy.f
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -30,9 +31,10 @@ from warpweft.llm.batches import (
 )
 from warpweft.llm.bpe_vocabulary import Vocabulary
 from warpweft.llm.columns import whole_text
+from warpweft.llm.ranking import top_rows
 from warpweft.llm.transducer import MAX_WORD_BYTES, Transducer, compile_transducer
 from warpweft.packing import Batches
-from warpweft.storage import qualified, require_absent
+from warpweft.storage import Scratch, qualified, require_absent
 
 _WORD_BYTES_AT_ONCE = 256 << 10
 
@@ -55,13 +57,16 @@ class BpeCodec:
         split = batched_udf("split_words", lambda: vocabulary.words, "array<string>")
         merge = batched_udf("merge_bytes", lambda: vocabulary.merge, "array<int>")
 
-        def most_frequent(counts: DataFrame) -> DataFrame:
-            totals = counts.where(F.octet_length("word") <= MAX_WORD_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
-            return totals.orderBy(F.desc("n"), "word").limit(lexicon_size)
+        def summed(counts: DataFrame) -> DataFrame:
+            return counts.where(F.octet_length("word") <= MAX_WORD_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
 
-        chunks = most_frequent(docs.select(whole_text("text")).mapInArrow(_count_chunks, "word string, n long"))
-        words = most_frequent(chunks.select(F.explode(split(F.col("word"))).alias("word"), "n"))
-        lexicon = words.select(F.col("word").cast("binary"), merge(F.col("word"))).toArrow()
+        # Runs of non-blank text are counted as they stand, and only the frequent ones are split into words.
+        partial = docs.select(whole_text("text")).mapInArrow(_count_chunks, "word string, n long")
+        with closing(Scratch(spark, "word-counts")) as scratch:
+            chunks = top_rows(scratch.replace("chunks", summed(partial)), F.col("n"), "word", lexicon_size)
+            words = summed(chunks.select(F.explode(split(F.col("word"))).alias("word"), "n"))
+            words = scratch.replace("words", words.orderBy(F.desc("n"), "word").limit(lexicon_size))
+            lexicon = words.select(F.col("word").cast("binary"), merge(F.col("word"))).toArrow()
         codec = cls(vocabulary, qualified(spark, lexicon_path))
         compile_transducer(zip(*(column.to_pylist() for column in lexicon)), codec.lexicon_uri)
         return codec

@@ -21,7 +21,7 @@ from warpweft.operators.joins import lookup
 from warpweft.storage import checkpoint
 
 # In lower-cased text, a word is a run of ASCII letters and digits and of any characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 _SPAN_BYTES, _BYTES_PER_LETTER = 192, 4
 
 

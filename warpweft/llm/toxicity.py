@@ -7,6 +7,7 @@ times the weight of its context (:mod:`warpweft.llm.term_hits`). The lexicon can
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,17 +20,20 @@ from warpweft.kernels import sum_by_cell
 from warpweft.llm.batches import ArrayFunction, as_lists, batched_udf, bounds_of, text_runs
 from warpweft.llm.columns import whole_text
 from warpweft.llm.levenshtein import MAX_TERM_LETTERS
+from warpweft.llm.ranking import top_rows
 from warpweft.llm.term_hits import CONTEXT_WEIGHTS, TermFinder, bare_words
 from warpweft.llm.term_weights import TermWeights, fit_term_weights, logistic
 from warpweft.operators.joins import lookup
 from warpweft.packing import Batches
-from warpweft.storage import checkpoint, new_folder, write_table
+from warpweft.storage import Scratch, checkpoint
 
 _RESULT = "score double, hits array<struct<position: long, word: string, term: string, edits: byte, context: string>>"
+_WORD_COUNTS = "word string, n_toxic long, n_clean long"
 _TYPICAL_WORDS = 256
 
-# A candidate term is in this many toxic texts, and that is this many standard deviations over chance.
-_MIN_TOXIC_TEXTS, _MIN_SURPRISE = 2, 3.0
+# A candidate term is in this many toxic texts, which is this many standard deviations over chance, and it is this
+# many times as common in toxic texts as in clean ones.
+_MIN_TOXIC_TEXTS, _MIN_SURPRISE, _MIN_ODDS = 2, 3.0, 3.0
 
 
 class Term(NamedTuple):
@@ -62,20 +66,22 @@ class ToxicityModel:
         """
         verdicts = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("any(toxic = 1) AS toxic"))
         labelled = lookup(docs.select("doc_id", whole_text("text").alias("text")), checkpoint(verdicts), "doc_id")
-        n_texts, n_toxic = labelled.selectExpr("count(*)", "count_if(toxic)").first()
-        if not 0 < n_toxic < n_texts:
-            return cls([])
-
-        partial = labelled.select("toxic", "text").mapInArrow(_count_words, "word string, n_toxic long, n_clean long")
-        counts = partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("n_toxic", "n_clean")))
-        counts = write_table(counts, new_folder(docs.sparkSession, "word-labels"))
-        candidates = _candidates(counts, n_toxic / n_texts, max_words)
-        sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_texts)) < max_sample)
-        bias, length_weight, weights = _weigh(sample, candidates, max_sample)
-
-        chosen = sorted(np.flatnonzero(weights), key=lambda number: -weights[number])
-        spellings = [candidates[number] for number in chosen]
-        ordinary, trusts = _neighbours(counts, spellings, max_words)
+        with closing(Scratch(docs.sparkSession, "toxicity")) as scratch:
+            labelled = scratch.replace("labelled", labelled)
+            n_texts, n_toxic = labelled.selectExpr("count(*)", "count_if(toxic)").first()
+            if not 0 < n_toxic < n_texts:
+                return cls([])
+
+            partial = labelled.select("toxic", "text").mapInArrow(_count_words, _WORD_COUNTS)
+            counts = partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("n_toxic", "n_clean")))
+            counts = scratch.replace("counts", counts)
+            candidates = _candidates(counts, n_toxic / n_texts, max_words)
+            sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_texts)) < max_sample)
+            bias, length_weight, weights = _weigh(sample, candidates, max_sample)
+
+            chosen = sorted(np.flatnonzero(weights), key=lambda number: -weights[number])
+            spellings = [candidates[number] for number in chosen]
+            ordinary, trusts = _neighbours(counts, spellings, max_words)
         return cls(list(map(Term, spellings, weights[chosen].tolist(), trusts)), ordinary, bias, length_weight)
 
     def score(self, text: Column | str) -> Column:
@@ -122,11 +128,13 @@ def _count_words(batches: Batches) -> Batches:
 
 
 def _candidates(counts: DataFrame, toxic_share: float, max_words: int) -> list[str]:
-    expected = (F.col("n_toxic") + F.col("n_clean")) * toxic_share
-    surprise = (F.col("n_toxic") - expected) / F.sqrt(expected * (1 - toxic_share))
-    usable = counts.where(F.length("word").between(1, MAX_TERM_LETTERS) & (F.col("n_toxic") >= _MIN_TOXIC_TEXTS))
-    ranked = usable.where(surprise >= _MIN_SURPRISE).orderBy(surprise.desc(), "word")
-    return [row.word for row in ranked.take(max_words)]
+    n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
+    expected = (n_toxic + n_clean) * toxic_share
+    surprise = (n_toxic - expected) / F.sqrt(expected * (1 - toxic_share))
+    leaning = n_toxic / toxic_share >= _MIN_ODDS * n_clean / (1 - toxic_share)
+    telling = counts.where((n_toxic >= _MIN_TOXIC_TEXTS) & (surprise >= _MIN_SURPRISE) & leaning)
+    spellable = telling.where(F.length("word").between(1, MAX_TERM_LETTERS))
+    return [row.word for row in top_rows(spellable, surprise, "word", max_words).collect()]
 
 
 def _weigh(sample: DataFrame, candidates: list[str], max_sample: int) -> TermWeights:
@@ -159,7 +167,7 @@ def _neighbours(counts: DataFrame, spellings: list[str], max_words: int) -> tupl
     match = batched_udf("nearest_term", lambda: TermFinder(spellings).match, "term int, edits byte")
     found = counts.select("*", F.inline(F.array(match(F.col("word")))))
     near = checkpoint(found.where("edits > 0").withColumn("ordinary", F.expr("n_clean >= n_toxic")))
-    ordinary = [row.word for row in near.where("ordinary").orderBy(F.desc("n_clean"), "word").take(max_words)]
+    ordinary = [row.word for row in top_rows(near.where("ordinary"), F.col("n_clean"), "word", max_words).collect()]
     trust = "(sum(IF(ordinary, 0, n_toxic)) + 4) / (sum(IF(ordinary, 0, n_toxic)) + 5 + 4 * count_if(n_clean = 1))"
     trusts = dict(near.groupBy("term").agg(F.expr(trust)).collect())
     return ordinary, [trusts.get(number, Term._field_defaults["trust"]) for number in range(len(spellings))]
