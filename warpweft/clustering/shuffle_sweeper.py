@@ -124,9 +124,9 @@ class ShuffleSweeper:
         """Apply ``step`` to each strip and the replies to it. The strips stay where they are."""
         replies = self._replies.where("strip IS NOT NULL").select("run", "strip", "bucket", "seen", "labels")
         replies = replies.repartitionById(self._n_strips, "strip")
-        return self._strips.groupBy("strip").cogroup(replies.groupBy("strip")).applyInArrow(
-            lambda strip, labels: step(strip, labels), schema
-        )
+        met = self._strips.groupBy("strip").cogroup(replies.groupBy("strip"))
+        # Spark counts a method's ``self`` as a parameter, and would then pass the group's key as well.
+        return met.applyInArrow(lambda strip, labels: step(strip, labels), schema)
 
     def _tallies(self, mail: DataFrame, *shape: int) -> np.ndarray:
         summed = np.zeros((self._problem.runs, *shape))
