@@ -83,9 +83,9 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     widths = np.diff(bounds).clip(1, shingle_words)
     n_shingles = np.diff(bounds) - widths + 1
     first_words, owners = ranges(bounds[:-1], n_shingles), owners_of(bounds_of(n_shingles))
-    spans = zip(word_starts[first_words].tolist(), (word_starts[first_words + widths[owners]] - 1).tolist())
+    spans = zip(memoryview(word_starts[first_words]), memoryview(word_starts[first_words + widths[owners]] - 1))
     data, digest = spaced.tobytes(), xxhash.xxh64_intdigest
-    hashes = np.array([digest(data[start:stop], _SEED) for start, stop in spans], "<u8")
+    hashes = np.fromiter((digest(data[start:stop], _SEED) for start, stop in spans), "<u8", len(owners))
 
     # A histogram of one byte's values per text gives the votes for eight bits at once.
     bits_of_value = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)

@@ -30,6 +30,7 @@ from warpweft.storage import Scratch, checkpoint
 _RESULT = "score double, hits array<struct<position: long, word: string, term: string, edits: byte, context: string>>"
 _WORD_COUNTS = "word string, n_toxic long, n_clean long"
 _TYPICAL_WORDS = 256
+_PRIOR_TRUST = 0.8
 
 # A candidate term is in this many toxic texts, which is this many standard deviations over chance, and it is this
 # many times as common in toxic texts as in clean ones.
@@ -41,7 +42,7 @@ class Term(NamedTuple):
 
     spelling: str
     weight: float
-    trust: float = 0.8
+    trust: float = _PRIOR_TRUST
 
 
 @dataclass(frozen=True)
@@ -168,6 +169,7 @@ def _neighbours(counts: DataFrame, spellings: list[str], max_words: int) -> tupl
     found = counts.select("*", F.inline(F.array(match(F.col("word")))))
     near = checkpoint(found.where("edits > 0").withColumn("ordinary", F.expr("n_clean >= n_toxic")))
     ordinary = [row.word for row in top_rows(near.where("ordinary"), F.col("n_clean"), "word", max_words).collect()]
-    trust = "(sum(IF(ordinary, 0, n_toxic)) + 4) / (sum(IF(ordinary, 0, n_toxic)) + 5 + 4 * count_if(n_clean = 1))"
-    trusts = dict(near.groupBy("term").agg(F.expr(trust)).collect())
-    return ordinary, [trusts.get(number, Term._field_defaults["trust"]) for number in range(len(spellings))]
+    misspelled = F.expr("sum(IF(ordinary, 0, n_toxic))") + _PRIOR_TRUST
+    harmless = F.expr("count_if(n_clean = 1)") + (1 - _PRIOR_TRUST)
+    trusts = dict(near.groupBy("term").agg(misspelled / (misspelled + harmless)).collect())
+    return ordinary, [trusts.get(number, _PRIOR_TRUST) for number in range(len(spellings))]
