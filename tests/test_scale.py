@@ -8,6 +8,7 @@ from tests.support.compare import plan_of, rows_of
 from tests.support.dense import Dense, by_side, labelling
 from warpweft import CoClustering, FitSettings, SparseMatrix, fit
 from warpweft.clustering import strips
+from warpweft.clustering.grouped import fit_per_group
 from warpweft.clustering.sweeps import Sweeps, single_start
 from warpweft.operators import joins, modularity
 from warpweft.operators.joins import hot_keys, join_many, lookup
@@ -121,6 +122,19 @@ def test_a_fit_with_a_hot_cell_over_many_tasks(spark, monkeypatch, skewed, eithe
     assert "WindowGroupLimit" in plan_of(model.top_columns(3))
 
 
+def test_a_long_row_keeps_its_group_in_strips_that_hold_none_of_it(spark, monkeypatch):
+    monkeypatch.setattr(strips, "MAX_STRIP_ENTRIES", 8_000)
+    values = np.random.default_rng(2).poisson(2.0, (10, 6)) * (np.arange(10) != 7)[:, None]
+    copies = spark.range(50_000).selectExpr("7L AS i", "0L AS j", "1D AS v")
+    matrix = SparseMatrix.shaped(Dense.of(values).to_spark(spark).stored.union(copies), 10, 6)
+    values[7, 0], start = 50_000, labelling(spark, [0, 1, 2, 0, 1, 2])
+    expected = Dense.of(values[5:]).fit(dict(start.collect()), 3, sweeps=1).rows
+    for names in ("id DIV 5", "1 - id DIV 5"):
+        groups = spark.range(10).selectExpr("id", f"{names} AS group")
+        fitted = fit_per_group(matrix, groups, FitSettings(3, max_iterations=0, method="block"), start)
+        assert [row[2] for row in rows_of(fitted)[5:]] == list(expected.values())
+
+
 @pytest.mark.parametrize("method", ["row", "block"])
 def test_a_fit_survives_losing_its_cached_blocks(spark, method):
     dense = Dense.of(np.random.default_rng(3).poisson(0.6, (30, 24)))
