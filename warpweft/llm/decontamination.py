@@ -68,7 +68,8 @@ def _matches(docs: DataFrame, items: DataFrame, shingle_words: int, min_containm
     suspects = lookup(docs, candidates.select("doc"), "doc", "left_semi", payload_bytes=_KEY_BYTES)
     offered = with_shingles(suspects.select("doc", "doc_id", _words().alias("words")), widths, _phrase, "shingle")
     any_item = shingles.select("shingle").distinct()
-    present = lookup(offered.drop("position"), any_item, "shingle", max_rows=n_shingles, payload_bytes=row_bytes).distinct()
+    present = lookup(offered, any_item, "shingle", max_rows=n_shingles, payload_bytes=row_bytes)
+    present = present.drop("position").distinct()
     whole_items = shingles.select("item", "item_id", "size", "needed", "shingle")
     found = join_many(candidates, whole_items, "item", n_shingles, row_bytes).join(present, ["doc", "shingle"])
     counted = found.groupBy("doc", "doc_id", "item", "item_id", "size", "needed").count()
@@ -120,7 +121,9 @@ def _size_partitions(shingles: DataFrame) -> list[Row]:
 
 
 def _probes(docs: DataFrame, partitions: list[Row], widths: list[int]) -> DataFrame:
-    ceilings = (F.when(F.size("words") >= partition.min_words, partition.max_hash) for partition in partitions)
-    split = docs.select("doc", _words().alias("words"))
-    reaching = split.withColumn("max_hash", F.array_max(F.array(*ceilings).cast("array<long>")))
+    # The ceiling is never null. Spark would otherwise test for that at the scan, and split each text again to do so.
+    ceiling = F.lit(-(2**63))
+    for partition in partitions:
+        ceiling = F.greatest(ceiling, F.when(F.size("words") >= partition.min_words, partition.max_hash))
+    reaching = docs.select("doc", _words().alias("words")).withColumn("max_hash", ceiling)
     return with_shingles(reaching, widths, F.xxhash64, "hash").where("hash <= max_hash").select("doc", "hash")
