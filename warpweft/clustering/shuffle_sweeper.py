@@ -1,4 +1,4 @@
-"""Sweeps for any number of rows and columns, with no label on the driver or in a broadcast.
+"""Sweeps for any number of rows and columns, in which no label is collected or broadcast.
 
 The entries are shuffled by row once and cached as strips. In a sweep, each strip gets the labels of the columns it
 uses, labels its rows, and sends its columns' weight per row cluster to their buckets. Each bucket labels its columns

@@ -32,7 +32,7 @@ HotKeys = Mapping[object, int]
 
 
 def broadcast_budget(spark: SparkSession) -> int:
-    """The setting, or else the default cut to what a small driver can hold a few times over."""
+    """The setting, or else the default cut to what the application's heap can hold a few times over."""
     if (configured := spark.conf.get(BROADCAST_SETTING, None)) is not None:
         return int(configured)
     return min(DEFAULT_BROADCAST_BYTES, spark._jvm.Runtime.getRuntime().maxMemory() // 8)
