@@ -6,7 +6,7 @@ import pytest
 from tests.llm.texts import ascii_lower, edit_distance, in_order, odd_rows, prose, table
 from tests.support.compare import assert_matches_sql
 from warpweft.llm import queries, queries_sql
-from warpweft.llm.license_templates import BASE_NAMES, NOTICES, OTHER_NAMES
+from warpweft.llm.license_templates import BASE_NAMES, NOTICES, OTHER_NAMES, Template
 from warpweft.llm.licenses import scan_licenses
 
 
@@ -52,6 +52,15 @@ def test_reworded_notices_are_found_and_scrambled_ones_are_not(spark):
     assert {row.doc_id: list(map(tuple, row.matches)) for row in found} == expected
 
 
+def test_stray_phrases_between_two_notices_do_not_merge_them(spark):
+    # A made-up notice, and scraps of it that vote on every fourth diagonal from one copy to the other.
+    notice = [f"word{number}" for number in range(20)]
+    scraps = [word for start in range(17, 0, -1) for word in notice[start : start + 3]]
+    docs = table(spark, [(1, " ".join(notice + scraps + notice))])
+    [row] = scan_licenses(docs, [Template("own", " ".join(notice), 0.8)]).collect()
+    assert [(match.start, match.stop, match.similarity) for match in row.matches] == [(0, 20, 1.0), (71, 91, 1.0)]
+
+
 def test_empty_table(spark):
     assert scan_licenses(table(spark, [])).isEmpty()
 

@@ -92,22 +92,25 @@ def _diagonals(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def _spans(diagonals: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Merge diagonals that are no further apart than a template's edits allow, and keep the bands with the votes.
+    """Merge each strongest diagonal with those that a template's edits can reach, and keep the bands with the votes.
 
-    An edit spoils at most ``width`` grams. A span starts by the diagonal that has the template's earliest gram and
-    stops by that with its latest.
+    A band is never wider than that reach, so stray hits cannot chain two copies into one span. An edit spoils at most
+    ``width`` grams. A span starts by the diagonal that has the template's earliest gram and stops by that with its
+    latest.
     """
-    sizes = ["length", "width", "max_edits"]
-    sized = diagonals.join(F.broadcast(catalogue.select("template", *sizes)), "template")
-    along = Window.partitionBy("doc", "template").orderBy("diagonal")
-    is_apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.col("max_edits")
-    banded = sized.withColumn("band", F.count_if(is_apart).over(along))
-    bands = banded.groupBy("doc", "template", "band", *sizes).agg(
-        F.sum("votes").alias("votes"),
-        F.expr("greatest(min_by(diagonal, (first, -votes, diagonal)), 0) AS start"),
-        F.expr("max_by(diagonal, (last, votes, diagonal)) + length AS stop"),
-    )
-    return bands.where("votes > length - width * (max_edits + 1)").select("doc", "template", "start", "stop")
+    sized = diagonals.join(F.broadcast(catalogue.select("template", "length", "width", "max_edits")), "template")
+    # In units of a template's own reach, one window frame serves all templates. No diagonal lies on its edge.
+    sized = sized.withColumn("reaches", F.col("diagonal") / (F.col("max_edits") + 0.5))
+    band = Window.partitionBy("doc", "template").orderBy("reaches").rangeBetween(-1, 1)
+    merged = {
+        "band_votes": "sum(votes)",
+        "strongest": "max_by(diagonal, (votes, -diagonal))",
+        "opening": "min_by(diagonal, (first, -votes, diagonal))",
+        "closing": "max_by(diagonal, (last, votes, diagonal))",
+    }
+    bands = sized.withColumns({name: F.expr(value).over(band) for name, value in merged.items()})
+    chosen = bands.where("diagonal = strongest AND band_votes > length - width * (max_edits + 1)")
+    return chosen.selectExpr("doc", "template", "greatest(opening, 0) AS start", "closing + length AS stop")
 
 
 def _verified(words: Column, span: Column) -> Column:
