@@ -21,6 +21,7 @@ from warpweft.llm.columns import bind
 SLACKS = (1.0, 1.1, 1.25, 1.5, 2.0, 3.0, 5.0)
 
 _BISECTIONS = 30
+_TAIL_DEVIATIONS, _MIN_TAIL_TERMS = 20, 100
 _BINS_PER_DOUBLING = 16
 _SMALLEST_SIGNAL = 1e-6
 
@@ -41,23 +42,27 @@ class RiskLimit:
 
 
 def binomial_cdf(k: Column, n: Column, p: Column) -> Column:
-    """``P(X <= k)`` for ``X ~ Binomial(n, p)`` with ``0 < p < 1``. Terms are built as logarithms."""
+    """``P(X <= k)`` for ``X ~ Binomial(n, p)`` with ``k / n < p < 1``.
 
-    def add_term(so_far: Column, i: Column) -> Column:
-        step = F.log(F.greatest(n - i, F.lit(1)) / (i + 1) * p / (1 - p))
-        return F.array(so_far[0] + step, so_far[1] + F.exp(so_far[0]))
-
-    return F.aggregate(F.sequence(F.lit(0), k), F.array(n * F.log1p(-p), F.lit(0.0)), add_term)[1]
+    The terms on both sides of ``k`` are summed as multiples of the term at ``k``, by Horner's rule. Those many
+    standard deviations away vanish in double precision, so the cost grows only with the square root of ``k``.
+    """
+    odds, reach = p / (1 - p), F.ceil(_TAIL_DEVIATIONS * F.sqrt(k)) + _MIN_TAIL_TERMS
+    rising, falling = F.sequence(F.greatest(k - reach, F.lit(0)), k), F.sequence(F.least(k + reach, n), k)
+    up_to_k = F.aggregate(rising, F.lit(1.0), lambda total, i: 1 + total * (i / (n - i + 1) / odds))
+    from_k = F.aggregate(falling, F.lit(1.0), lambda total, i: 1 + total * ((n - i) / (i + 1) * odds))
+    return bind(up_to_k, lambda lower: lower / (lower + from_k - 1))
 
 
 def upper_bound(k: Column, n: Column, error: float) -> Column:
-    """The Clopper-Pearson bound: the rate above which ``k`` or fewer events in ``n`` have chance ``error``."""
+    """The Clopper-Pearson bound: the rate above which ``k`` or fewer events in ``n`` have chance ``error`` (< 0.5)."""
 
     def halve(ends: Column, middle: Column) -> Column:
         return F.when(binomial_cdf(k, n, middle) > error, F.array(middle, ends[1])).otherwise(F.array(ends[0], middle))
 
-    steps, whole = F.array_repeat(F.lit(0), _BISECTIONS), F.array(F.lit(0.0), F.lit(1.0))
-    return F.aggregate(steps, whole, lambda ends, _: bind((ends[0] + ends[1]) / 2, lambda mid: halve(ends, mid)))[1]
+    steps, whole = F.array_repeat(F.lit(0), _BISECTIONS), F.array(k / n, F.lit(1.0))
+    bisected = F.aggregate(steps, whole, lambda ends, _: bind((ends[0] + ends[1]) / 2, lambda mid: halve(ends, mid)))
+    return F.when(k < n, bisected[1]).otherwise(1.0)
 
 
 def severity(signals: Mapping[str, Column], cutoffs: Mapping[str, float]) -> Column:
