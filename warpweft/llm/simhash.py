@@ -46,8 +46,10 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 4, max_distan
     unless the group has no other, other columns are ignored, and an empty table gives no rows.
     """
     rows, groups = _grouped(docs, F.col("doc_id"), shingle_words, max_distance)
-    grouped = shuffle_lookup(rows, groups, "fingerprint")
-    return grouped.selectExpr("rank AS doc_id", "fingerprint", "first AS component_id")
+    # Most rows are alone and need no partner. With both sides stored, Spark can split any partition of the join.
+    shared = groups.where("n_rows > 1 OR own IS DISTINCT FROM first").select("fingerprint", "first")
+    grouped = shuffle_lookup(rows, write_table(shared, new_folder(docs.sparkSession, "groups")), "fingerprint", "left")
+    return grouped.selectExpr("rank AS doc_id", "fingerprint", "coalesce(first, rank) AS component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -66,10 +68,13 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 4, max_distanc
 
 
 def _grouped(docs: DataFrame, rank: Column, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``rank`` and ``fingerprint``; and per fingerprint its ``own`` least rank and its group's ``first``."""
+    """``(rank, fingerprint)`` per row, and ``(fingerprint, n_rows, own, first)`` per fingerprint.
+
+    ``own`` is the least rank among the fingerprint's rows, and ``first`` the least in its whole group.
+    """
     rows = docs.select(rank.alias("rank"), simhash("text", shingle_words).alias("fingerprint"))
     rows = write_table(rows, new_folder(docs.sparkSession, "fingerprints"))
-    distinct = checkpoint(rows.groupBy("fingerprint").agg(F.min("rank").alias("own")))
+    distinct = checkpoint(rows.groupBy("fingerprint").agg(F.min("rank").alias("own"), F.count("*").alias("n_rows")))
     roots = connected_components(link_fingerprints(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     linked = checkpoint(distinct.join(roots, "fingerprint"))
     firsts = shuffle_lookup(linked, linked.groupBy("root").agg(F.min("own").alias("first")), "root")
