@@ -17,6 +17,7 @@ from collections import defaultdict
 from functools import reduce
 from itertools import combinations
 from operator import xor
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from warpweft.llm.batches import bounds_of, ranges, runs
 from warpweft.llm.components import LINKS, stars
 from warpweft.operators.joins import lookup
 from warpweft.packing import Batches
+from warpweft.partitioning import task_count
 from warpweft.storage import checkpoint
 
 MAX_DISTANCE = 7
@@ -35,6 +37,9 @@ MAX_DISTANCE = 7
 _CHECK_BITS = 5
 _CODE_BITS = 2**_CHECK_BITS - 1
 
+# The least and the most replicas that one task writes.
+_TASK_REPLICAS = 500_000, 16_000_000
+
 # An anchor with more residents or visitors than this is split into a grid of tiles, which any task may get.
 _TILE_RESIDENTS = 1 << 10
 _TILE_VISITORS = 1 << 18
@@ -49,8 +54,12 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}, got {max_distance}")
-    offsets = _anchor_offsets(fingerprints.sparkSession, max_distance)
-    replicas = lookup(_replicas(fingerprints, offsets), _crowded_anchors(fingerprints, offsets), "anchor", "left")
+    spark = fingerprints.sparkSession
+    offsets = _anchor_offsets(spark, max_distance)
+    # Fingerprints are tiny, so tasks are sized by the replicas that they write and not by what they read.
+    n_replicas = fingerprints.count() * fmean(len(row.flips) for row in offsets.collect())
+    spread = fingerprints.repartition(task_count(spark, n_replicas, *_TASK_REPLICAS), "fingerprint")
+    replicas = lookup(_replicas(spread, offsets), _crowded_anchors(fingerprints, offsets), "anchor", "left")
     placed = _tiled(replicas.fillna(1, ["n_rows", "n_columns"])).repartition(F.shiftright("place", 1))
     return placed.sortWithinPartitions("place").mapInArrow(lambda batches: _compare(batches, max_distance), LINKS)
 
