@@ -94,7 +94,7 @@ def test_components_of_a_long_path_and_a_hub_over_many_tasks(spark):
 def test_a_child_cut_between_portions_still_joins_its_parents(monkeypatch):
     monkeypatch.setattr(components, "_LINKS_AT_ONCE", 1)
     batches = [pa.record_batch({"child": [9], "parent": [parent]}) for parent in (1, 2)]
-    assert {"child": 2, "parent": 1} in pa.Table.from_batches(components._contract(batches)).to_pylist()
+    assert {"child": 2, "parent": 1} in pa.Table.from_batches(components.contract(batches)).to_pylist()
 
 
 def test_query_equals_brute_force(spark, sample_tables):

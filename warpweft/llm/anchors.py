@@ -25,8 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warpweft.frames import small_table
-from warpweft.llm.batches import bounds_of, ranges, runs
-from warpweft.llm.components import LINKS, stars
+from warpweft.llm.components import LINKS, contract
 from warpweft.operators.joins import lookup
 from warpweft.packing import Batches
 from warpweft.partitioning import task_count
@@ -44,7 +43,6 @@ _TASK_REPLICAS = 500_000, 16_000_000
 _TILE_RESIDENTS = 1 << 10
 _TILE_VISITORS = 1 << 18
 _CENSUS_ONE_IN = 32
-_PAIRS_AT_ONCE = 1_000_000
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
@@ -128,9 +126,22 @@ def _compare(batches: Batches, max_distance: int) -> Batches:
         homes, residents, visitors = places[~visits], fingerprints[~visits], fingerprints[visits]
         firsts = np.searchsorted(homes, places[visits] - 1)
         counts = np.searchsorted(homes, places[visits]) - firsts
-        for run in runs(bounds_of(counts), _PAIRS_AT_ONCE):
-            guests, hosts = np.repeat(visitors[run], counts[run]), residents[ranges(firsts[run], counts[run])]
-            close = (np.bitwise_count((guests ^ hosts).view(np.uint64)) <= max_distance) & (guests != hosts)
-            if close.any():
-                yield stars(guests[close], hosts[close])
+        yield from contract(_close_pairs(visitors, residents, firsts, counts, max_distance))
         waiting = [rows.filter(places == places[-1] & ~1)]
+
+
+def _close_pairs(
+    visitors: np.ndarray, residents: np.ndarray, firsts: np.ndarray, counts: np.ndarray, max_distance: int
+) -> Batches:
+    """Compare each visitor with ``counts`` residents from ``firsts`` on, without listing the pairs.
+
+    In each step every visitor meets its next resident. Those with the most residents sort first and stay longest.
+    """
+    order = np.argsort(-counts, kind="stable")
+    visitors, firsts = visitors[order], firsts[order]
+    for step, n_staying in enumerate(len(counts) - np.cumsum(np.bincount(counts))[:-1]):
+        hosts = residents[step:].take(firsts[:n_staying])
+        distances = np.bitwise_count((visitors[:n_staying] ^ hosts).view(np.uint64))
+        close = np.flatnonzero(distances <= max_distance)
+        if len(close := close[distances[close] > 0]):
+            yield pa.record_batch({"child": visitors[close], "parent": hosts[close]})

@@ -41,7 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     with closing(Scratch(links.sparkSession, "components")) as scratch:
         while True:
             placed = links.repartition("child").sortWithinPartitions("child")
-            links = scratch.replace("links", placed.mapInArrow(_contract, LINKS))
+            links = scratch.replace("links", placed.mapInArrow(contract, LINKS))
             ends = links.select(F.explode(F.array("child", "parent")).alias("node"), "parent")
             nodes = ends.groupBy("node").agg(F.min("parent").alias("root"), F.max("parent").alias("rival"))
             nodes = scratch.replace("nodes", nodes)
@@ -51,13 +51,17 @@ def connected_components(links: DataFrame) -> DataFrame:
             links = skipped.selectExpr("child", "root AS parent")
 
 
-def _contract(batches: Batches) -> Batches:
-    """Consecutive portions overlap by one link, so that a child's parents are joined wherever the cut falls."""
-    pending = []
+def contract(batches: Batches) -> Batches:
+    """Replace links by ``stars``, a bounded portion at a time.
+
+    Consecutive portions overlap by one link, so that a child's parents are joined wherever the cut falls.
+    """
+    pending, n_pending = [], 0
     for batch in batches:
         pending.append(batch)
-        if sum(map(len, pending)) >= _LINKS_AT_ONCE:
+        n_pending += len(batch)
+        if n_pending >= _LINKS_AT_ONCE:
             yield stars(*(column.to_numpy() for column in pa.Table.from_batches(pending)))
-            pending = [batch[-1:]]
+            pending, n_pending = [batch[-1:]], 1
     if pending:
         yield stars(*(column.to_numpy() for column in pa.Table.from_batches(pending)))
