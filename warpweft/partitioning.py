@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def task_count(spark: SparkSession, work: float, least: float, most: float) -> int:
     """Enough tasks that none gets over ``most``, in full waves over the cores if each gets ``least``."""
     cores, needed = spark.sparkContext.defaultParallelism, max(1, math.ceil(work / most))
     return max(needed, min(cores * math.ceil(needed / cores), math.ceil(work / least)))
+
+
+def on_all_cores(frame: DataFrame, key: str) -> DataFrame:
+    """``frame`` as it is, or spread by ``key`` if it has too few partitions to keep the cores busy."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores, key)

@@ -9,18 +9,29 @@ from warpweft.functions.text import words
 from warpweft.matrix import SparseMatrix
 from warpweft.operators.joins import lookup
 from warpweft.operators.numbering import number_rows
+from warpweft.partitioning import on_all_cores
 from warpweft.storage import checkpoint
 
 
+def word_counts(documents: DataFrame) -> DataFrame:
+    """``(i, term, v)`` for each distinct word of each ``(id, text)`` row.
+
+    The counts are the lengths of the runs in a text's sorted words, so nothing is shuffled.
+    """
+    ordered = documents.select("id", F.explode(F.array(F.sort_array(words("text")))).alias("words"))
+    starts = "filter(sequence(0, size(words)), place -> get(words, place - 1) IS DISTINCT FROM get(words, place))"
+    cut = ordered.where("size(words) > 0").withColumn("starts", F.explode(F.array(F.expr(starts))))
+    runs = cut.select("*", F.posexplode("starts").alias("run", "start")).where("start < size(words)")
+    return runs.selectExpr("id AS i", "words[start] AS term", "starts[run + 1] - start AS v")
+
+
 def document_term_matrix(documents: DataFrame, min_documents: int) -> tuple[SparseMatrix, DataFrame]:
     """Count the words of ``(id, text)`` rows. Returns the matrix and its vocabulary ``(term, j)``.
 
     A word is kept if it occurs in ``min_documents`` documents; ``j`` is its rank in code point order.
     """
     spark = documents.sparkSession
-    # The text is smaller than its words, so it is what gets shuffled; the counting is then local.
-    tokens = documents.repartition("id").select(F.col("id").alias("i"), F.explode(words("text")).alias("term"))
-    counts = checkpoint(tokens.groupBy("i", "term").agg(F.count("*").alias("v")))
+    counts = checkpoint(word_counts(on_all_cores(documents, "id")))
     common = counts.groupBy("term").count().where(F.col("count") >= min_documents)
     vocabulary = number_rows(common.select("term"), ["term"], "j")
     n_terms, term_bytes = vocabulary.selectExpr("count(*)", "int(coalesce(avg(octet_length(term)), 0))").first()
