@@ -9,24 +9,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warpweft.llm.bpe import BpeCodec
+from warpweft.llm.centroids import Centroids
 from warpweft.llm.columns import is_held_out
 from warpweft.llm.decontamination import find_contamination
 from warpweft.llm.files import read_tokenizer
 from warpweft.llm.language_id import LanguageFilters
 from warpweft.llm.language_model import score_texts
+from warpweft.llm.lexical_search import search
 from warpweft.llm.license_templates import BASE_NAMES, TEMPLATES
 from warpweft.llm.licenses import scan_licenses
+from warpweft.llm.mixing import MixSettings, mix_sources
 from warpweft.llm.quality import QualityRules, text_measures
 from warpweft.llm.simhash import near_duplicate_groups
 from warpweft.llm.tables import read_table
 from warpweft.llm.token_files import TokenLayout, read_token_documents, write_token_files
 from warpweft.llm.toxicity import ToxicityModel
 from warpweft.llm.warc import read_records, write_warc
+from warpweft.operators.joins import lookup
 from warpweft.storage import new_folder, write_table
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+EMBEDDING_SIZE = 64
+N_CENTROIDS = 8
 
 
 def token_file_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -134,3 +140,35 @@ def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
         labels(matches).alias("labels"),
         F.coalesce(F.array_max(matches["similarity"]), F.lit(0.0)).alias("score"),
     )
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every complete embedding's cluster out of eight, with its distance, their sums, and a digest of the centroid."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    centroids = Centroids.fit(embeddings, N_CENTROIDS, EMBEDDING_SIZE, rounds=10, scale=1024, seed=3)
+    assigned = write_table(centroids.assign(embeddings), new_folder(spark, "clusters"))
+
+    inertia = assigned.agg(F.sum("distance")).first()[0]
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    digests = centroids.table(spark).select("cluster", digest.alias("centroid_sha256"))
+    clusters = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).join(digests, "cluster")
+    return lookup(assigned, clusters, "cluster", max_rows=N_CENTROIDS).select(
+        "vec_id",
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        F.lit(inertia).cast("long").alias("inertia"),
+        "centroid_sha256",
+        "n_compared",
+    )
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of 150% of the corpus, with weights 3, 1, 2 and two epochs."""
+    settings = MixSettings(share=1.5, max_epochs=2, block_words=1_024, shard_blocks=256)
+    return mix_sources(read_table(spark, sf_dir, "documents"), [3, 1, 2], settings).usage()
+
+
+def benchmark_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match it best by BM25."""
+    return search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))

@@ -81,3 +81,34 @@ SELECT id AS doc_id, item_id, count(*) / size AS containment
 FROM shingles JOIN items USING (shingle) WHERE NOT is_item
 GROUP BY id, item_id, size HAVING 5 * count(*) >= 4 * size
 """
+
+BENCHMARK_NEIGHBOURS = r"""
+WITH texts AS (
+    SELECT false AS is_item, doc_id AS id, text FROM documents
+    UNION ALL SELECT DISTINCT true, item_id, text FROM benchmark
+),
+split AS MATERIALIZED (
+    SELECT is_item, id, row_number() OVER () AS own, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    ) AS terms
+    FROM texts
+),
+corpus AS (SELECT count(*) AS n_docs, sum(len(terms)) AS n_terms FROM split WHERE NOT is_item AND len(terms) > 0),
+counted AS (
+    SELECT is_item, id, own, n, term, count(*) AS tf
+    FROM (SELECT is_item, id, own, len(terms) AS n, unnest(terms) AS term FROM split) GROUP BY ALL
+),
+gains AS (
+    SELECT id AS doc_id, own AS doc, term,
+        floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT
+            * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * n * n_docs // n_terms))) AS gain
+    FROM counted, corpus WHERE NOT is_item
+),
+scores AS (
+    SELECT id AS item_id, own, doc_id, doc, sum(tf * gain)::BIGINT AS score
+    FROM counted JOIN gains USING (term) WHERE is_item GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY own ORDER BY score DESC, doc_id NULLS LAST)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

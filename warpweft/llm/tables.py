@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of these, with any further columns it has:
 
-    * ``documents``: ``doc_id``, ``text``, ``lang``.
+    * ``documents``: ``doc_id``, ``text``, ``lang``, ``source``.
     * ``labels``: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1, for some of the documents.
     * ``benchmark``: ``item_id`` and ``text`` of the test items that training data must not contain.
     * ``pages``: ``page_id``, ``url``, ``html``.
+    * ``embeddings``: ``vec_id`` and ``embedding``, an array of numbers.
     """
     return spark.read.parquet(f"{folder}/{name}.parquet")
