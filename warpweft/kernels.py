@@ -1,7 +1,9 @@
-"""Two array routines that Arrow tasks share."""
+"""Array routines that Arrow tasks share."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 # The dense rows gathered for this many entries stay in the processor's cache.
@@ -33,3 +35,43 @@ def sparse_times_dense(lengths: np.ndarray, cols: np.ndarray, values: np.ndarray
                 entries = starts[stack, None] + span
                 product[stack] += (values[entries][:, None] @ dense.take(cols[entries], axis=0))[:, 0]
     return product
+
+
+def sparse_times_sparse(
+    lengths: np.ndarray,
+    cols: np.ndarray,
+    values: np.ndarray,
+    right_bounds: np.ndarray,
+    right_cols: np.ndarray,
+    right_values: np.ndarray,
+    width: int,
+) -> np.ndarray:
+    """The dense product of two matrices of compressed sparse rows. Only the pairs of filled cells are multiplied."""
+    firsts = right_bounds[cols]
+    n_pairs = right_bounds[cols + 1] - firsts
+    factors = np.arange(n_pairs.sum()) + np.repeat(firsts - (np.cumsum(n_pairs) - n_pairs), n_pairs)
+    cells = np.repeat(np.repeat(np.arange(len(lengths)) * width, lengths), n_pairs) + right_cols[factors]
+    sums = np.bincount(cells, np.repeat(values, n_pairs) * right_values[factors], len(lengths) * width)
+    return sums.astype(float, copy=False).reshape(len(lengths), width)
+
+
+def run_lengths(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The id and the length of each run of equal neighbours."""
+    starts = np.flatnonzero(np.diff(ids, prepend=ids[:1] ^ 1))
+    return ids[starts], np.diff(starts, append=len(ids))
+
+
+def sum_runs(blocks: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add up the vectors of each run of equal ids in blocks ``(ids, vectors)``. One block is held at a time."""
+    held = None
+    for ids, vectors in blocks:
+        distinct, lengths = run_lengths(ids)
+        if len(distinct) < len(ids):
+            vectors = sparse_times_dense(lengths, np.arange(len(ids)), np.ones(len(ids)), vectors)
+        if held is not None and held[0][-1] == distinct[0]:
+            vectors, held = np.vstack([vectors[:1] + held[1][-1], vectors[1:]]), (held[0][:-1], held[1][:-1])
+        if held is not None:
+            yield held
+        held = distinct, vectors
+    if held is not None:
+        yield held
