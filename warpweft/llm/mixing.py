@@ -206,7 +206,8 @@ def _dealt_blocks(spark: SparkSession, tree: SplittingTree) -> DataFrame:
 
 def _pieces(documents: DataFrame, blocks: DataFrame, block_words: int) -> DataFrame:
     touched = F.expr(f"explode(sequence(start DIV {block_words:d}, (start + size - 1) DIV {block_words:d}))")
-    met = documents.where("size > 0").withColumn("block", touched).join(blocks, ["source_id", "block"])
+    # Spark would estimate the blocks by the few shard numbers that they come from, and broadcast them.
+    met = documents.where("size > 0").withColumn("block", touched).join(blocks.hint("merge"), ["source_id", "block"])
     start, block_start = F.col("start"), F.col("block") * block_words
     first, stop = F.greatest(start, block_start), F.least(start + F.col("size"), block_start + F.col("block_words"))
     cut = met.withColumns({"offset": first - block_start, "first_word": first - start, "n_words": stop - first})
