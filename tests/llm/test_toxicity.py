@@ -1,14 +1,20 @@
 """The insults in these tests are made up for them."""
 
+import math
 import random
+import re
+import string
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tests.llm.texts import edit_distance, odd_rows, prose, table
-from warpweft.llm import queries
+from tests.llm.texts import edit_distance, in_order, odd_rows, prose, table
+from warpweft.llm import queries, term_weights
+from warpweft.llm.columns import is_held_out
 from warpweft.llm.levenshtein import LexiconTrie
 from warpweft.llm.tables import read_table
 from warpweft.llm.toxicity import Term, ToxicityModel
@@ -38,7 +44,7 @@ def test_misspellings_count_and_ordinary_neighbours_do_not(spark):
     caught = ["what an IDIOT!", "an id1ot,really", "the idi*t's hat", "idiiot", "num8skul", "**scum**"]
     results = scored(spark, MODEL, [*caught, "an idiom", "the sum is a scam", "idi0ts"])
     assert [found.score > 0.5 for found in results] == [True] * len(caught) + [False] * 3
-    assert [tuple(hit) for hit in results[1].hits] == [(1, "id1ot", "idiot", 1, "plain")]
+    assert [hit[:5] for hit in results[1].hits] == [(1, "id1ot", "idiot", 1, "plain")]
 
 
 def test_quotation_is_told_from_abuse(spark):
@@ -47,6 +53,11 @@ def test_quotation_is_told_from_abuse(spark):
         "Sie rief „so ein Idiot“ und ging": "quoted",
         "The witness called him an idiot": "reported",
         "you are an idiot": "aimed",
+        "mark my words you idiot": "aimed",
+        "I said you are an idiot": "aimed",
+        "I already said that you are an idiot": "aimed",
+        'you "idiot"': "aimed",
+        "She wrote that the word idiot is rude, did you see?": "reported",
         '"fine" idiot "fine"': "plain",
         'an "open mark and an idiot': "plain",
         "idiot": "plain",
@@ -56,6 +67,56 @@ def test_quotation_is_told_from_abuse(spark):
     assert [found.score > 0.5 for found in results] == [context in ("aimed", "plain") for context in contexts.values()]
 
 
+def brute_force(model, text):
+    """The score and the hits of a text whose only signs are straight quotes, commas and hyphens."""
+    rules, written, hits = model.context, re.findall(r"[^ ,-]+", text), []
+    bare, phrases = [word.strip('"').lower() for word in written], [re.split("[ -]", t.spelling) for t in model.terms]
+    lexicon = list(dict.fromkeys(word.lower() for phrase in phrases for word in phrase))
+
+    def nearest(word):
+        limits = (0 if word in model.ordinary or len(own) < 5 else 1 + (len(own) > 8) for own in lexicon)
+        near = ((edit_distance(word, own), own, limit) for own, limit in zip(lexicon, limits))
+        return min(((d, own) for d, own, limit in near if d <= limit), key=lambda pair: pair[0], default=(0, None))
+
+    opens, closes = ([n for n, word in enumerate(written) if word[end] == '"'] for end in (0, -1))
+    for first in range(len(bare)):
+        for phrase, term in sorted(zip(phrases, model.terms), key=lambda pair: len(pair[0])):
+            last = first + len(phrase) - 1
+            edits, taken_for = zip(*map(nearest, bare[first : last + 1]))
+            if list(taken_for) != [word.lower() for word in phrase]:
+                continue
+            start, end = max([-99, *(n for n in opens if n <= first)]), min([999, *(n for n in closes if n >= last)])
+            intact = not any(start <= n < first for n in closes) and not any(last < n <= end for n in opens)
+            quoted = intact and max(first - start, end - last) <= rules.quote_window
+            near = {n: max(0, 1 - (max(first - n, n - last) - 1) / rules.window) for n in range(len(bare))}
+            outside = [n for n in near if not (start <= n <= end if quoted else first <= n <= last)]
+            aimed = sum(near[n] for n in outside if bare[n] in rules.aiming)
+            own_words = [n + 1 for n in near if bare[n] in rules.owning]
+            reported = sum(near[n] for n in range(first) if bare[n] in rules.reporting and n not in own_words)
+            mention = 1 / (1 + math.exp(3 - 7 * quoted - 8 * reported + 7 * aimed))
+            hits.append((first, term, sum(edits), mention * 0.15 + (1 - mention) * (1 + min(1, aimed))))
+    evidence = sum(term.weight * term.trust**edits * factor for _, term, edits, factor in hits)
+    score = 1 / (1 + math.exp(-model.bias - model.length_weight * math.log1p(len(bare) / 256) - evidence))
+    return score, [(first, term.spelling, edits, pytest.approx(factor)) for first, term, edits, factor in hits]
+
+
+def test_hits_contexts_and_scores_equal_brute_force(spark):
+    terms = [Term("idiot", 1.0), Term("Half-wit", 2.0), Term("go die", 1.5), Term("utter numbskull idiot", 0.5, 0.4)]
+    model, rng = ToxicityModel(terms, ordinary=["idiom"], length_weight=-1.0), random.Random(8)
+    parts = 'Idiot idi0t idiom "idiot" half-wit half wit" go die "go you said I my words and, "so so" the'.split()
+    parts += ["go die", "uter num8skul idiot", "utter numbskull"]
+    texts = [" ".join(rng.choices(parts, k=n % 50)) for n in range(300)]
+    for text, found in zip(texts, scored(spark, model, texts), strict=True):
+        score, hits = brute_force(model, text)
+        assert [(hit.position, hit.term, hit.edits, hit.factor) for hit in found.hits] == hits
+        assert found.score == pytest.approx(score)
+
+
+def test_a_term_without_a_word_is_refused():
+    with pytest.raises(ValueError, match="needs a word"):
+        ToxicityModel([Term("*** !", 1.0)])
+
+
 def test_odd_texts_are_clean_and_long_ones_are_read_to_the_end(spark):
     *odd, long = scored(spark, MODEL, [*(text for _, text in odd_rows()), f"{prose(0, 100_000)} idiot"])
     assert all(0 < found.score < 0.1 and not found.hits for found in odd)
@@ -76,9 +137,41 @@ def test_the_lexicon_is_the_insults_and_not_what_accompanies_them(spark):
     assert [found.score > 0.5 for found in results] == [True, False, False]
 
 
-@pytest.mark.parametrize("labels", [[], [(1, 1), (2, 0)]], ids=["no labels", "no telling word"])
-def test_too_little_to_learn_from(spark, labels):
-    model = ToxicityModel.fit(table(spark, [(1, "a"), (2, None)]), table(spark, labels, LABELS))
+def test_thousands_of_terms_are_all_learned_however_long(spark):
+    rng = random.Random(7)
+    insults = ["".join(rng.choices(string.ascii_lowercase, k=60 if n == 0 else 7)) for n in range(5_000)]
+    texts = [f"{prose(n, 2)} {insults[n // 2 % 5_000] if n % 2 else ''}" for n in range(100_000)]
+    docs, labels = table(spark, enumerate(texts)), spark.range(len(texts)).selectExpr("id AS doc_id", "id % 2 AS toxic")
+    model = ToxicityModel.fit(docs, labels, max_sample=len(texts))
+    assert {term.spelling for term in model.terms} >= set(insults)
+    assert docs.where((model.score("text")["score"] >= 0.5) != (F.col("doc_id") % 2 == 1)).isEmpty()
+
+
+def test_word_lists_beyond_the_budget_are_an_error(spark, no_broadcast):
+    docs = table(spark, enumerate(["dimwit", "fine"] * 20))
+    with pytest.raises(ValueError, match="candidate terms take"):
+        ToxicityModel.fit(docs, docs.selectExpr("doc_id", "int(text = 'dimwit') AS toxic"))
+
+
+def test_weights_are_optimal_or_an_error(monkeypatch):
+    rng = np.random.default_rng(0)
+    features = rng.poisson(0.1, (400, 30)).astype(float)
+    labels = 1.0 * (features[:, :5].sum(axis=1) + rng.normal(0, 0.4, 400) > 0.5)
+    examples = term_weights.Examples(labels, rng.random(400), *features.nonzero(), features[features > 0], 30)
+    point = term_weights.minimise(examples, np.ones(400, bool), 0.5, np.zeros(32))
+    pulls = features.T @ (labels - 1 / (1 + np.exp(-point[0] - point[1] * examples.lengths - features @ point[2:])))
+    assert 5 <= np.count_nonzero(point[2:]) < 30 and point[2:].min() == 0
+    assert np.maximum(pulls - 0.5, 0) == pytest.approx(0.1 * point[2:], abs=0.005)
+
+    monkeypatch.setattr(term_weights, "MAX_STEPS", 2)
+    with pytest.raises(RuntimeError, match="not converged"):
+        term_weights.fit_term_weights(examples, np.arange(400) % 4 == 0)
+
+
+@pytest.mark.parametrize(("n_docs", "n_labels"), [(2, 0), (0, 2), (2, 2)])
+def test_too_little_to_learn_from(spark, n_docs, n_labels):
+    docs, labels = [(1, "a"), (2, None)][:n_docs], [(1, 1), (2, 0)][:n_labels]
+    model = ToxicityModel.fit(table(spark, docs), table(spark, labels, LABELS))
     assert not model.terms and scored(spark, model, ["idiot"])[0].score < 0.5
     assert scored(spark, model, []) == []
 
@@ -88,3 +181,11 @@ def test_held_out_accuracy(spark, sample_tables):
     both = queries.toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").where("held_out")
     flagged = dict(both.groupBy("toxic").avg("predicted").collect())
     assert flagged[1] >= 0.85 and flagged[0] <= 0.01
+
+
+def test_held_out_labels_change_no_score(spark, sample_tables, tmp_path):
+    flipped = F.when(is_held_out(5), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    read_table(spark, sample_tables, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    read_table(spark, sample_tables, "documents").drop("lang", "source").write.parquet(f"{tmp_path}/documents.parquet")
+    given, changed = (in_order(queries.toxicity_scores(spark, str(own)).collect()) for own in (sample_tables, tmp_path))
+    assert given == changed and any(predicted for *_, predicted, _ in given)

@@ -1,38 +1,27 @@
-"""Where texts use the terms of a lexicon, spelled rightly or not, and whether they quote them or aim them."""
+"""Where texts use the words and phrases of a lexicon, spelled rightly or not."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from warpweft.llm.batches import Memo, Words, flat_bytes, from_flat_bytes, split_at_spaces
-from warpweft.llm.levenshtein import LexiconTrie
-
-# What a hit counts for in each kind of context. The first that applies is taken.
-CONTEXT_WEIGHTS = {"quoted": 0.15, "reported": 0.35, "aimed": 2.0, "plain": 1.0}
-
-# Words after which an insult is being talked about, and words that point it at the reader (en, de, fr, es).
-_REPORTING_WORDS = """said says wrote writes called calling shouted posted quote quoted word words term slur insult
-    sagte schrieb nannte wort zitat traité écrit mot insulte dijo escribió llamó palabra insulto""".split()
-_AIMING_WORDS = "you you're you’re your yourself dich dir bist toi tu t'es vous eres tú usted".split()
-
-_CUE_WINDOW, _QUOTE_WINDOW = 4, 30
-_OPENS, _CLOSES, _REPORTS, _AIMS = 1, 2, 4, 8
-_OPENING_QUOTE = r"""^([“„«‘]|["'][\pL\pN])"""
-_CLOSING_QUOTE = r"""(["'”»’]|.“)!*$"""
+from warpweft.llm.batches import Memo, Words, bounds_of, flat_bytes, from_flat_bytes, split_at_spaces
+from warpweft.llm.levenshtein import MAX_TERM_LETTERS, LexiconTrie
+from warpweft.llm.term_context import ContextModel, Contexts
 
 # Punctuation that parts words. Signs that often stand in for a letter, such as * @ $ !, do not.
 _SEPARATORS = b",.;:?()[]{}<>/\\|-"
 _BLANKED = np.frombuffer(bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS)), np.uint8)
 
 
-def edit_tolerance(term: str) -> int:
-    """Short terms are too near to harmless words to allow a misspelling."""
-    return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
+def edit_tolerance(word: str) -> int:
+    """Short words are too near to harmless ones to allow a misspelling, and very long ones must match exactly too."""
+    return 0 if len(word) < 5 or len(word) > MAX_TERM_LETTERS else 1 if len(word) < 9 else 2
 
 
 def bare_words(texts: pa.Array) -> Words:
@@ -42,58 +31,79 @@ def bare_words(texts: pa.Array) -> Words:
 
 
 class Hits(NamedTuple):
-    """One entry per use of a term. ``position`` counts words, and ``context`` indexes ``CONTEXT_WEIGHTS``."""
+    """One entry per use of a term. ``position`` counts words, and ``word`` is the first one."""
 
     text: np.ndarray
     position: np.ndarray
     word: pa.Array
     term: np.ndarray
     edits: np.ndarray
-    context: np.ndarray
-
-    @property
-    def context_weights(self) -> np.ndarray:
-        return np.array(list(CONTEXT_WEIGHTS.values()))[self.context]
+    contexts: Contexts
 
 
 class TermFinder:
-    """Finds ``terms`` in batches of texts. ``ordinary`` words are never taken for misspellings."""
-
-    def __init__(self, terms: Sequence[str], ordinary: Collection[str] = (), misspellings: bool = True):
-        self._terms, self._ordinary = pa.array(terms, pa.string()), pa.array(ordinary, pa.string())
-        self._trie = LexiconTrie(terms, list(map(edit_tolerance, terms))) if misspellings else None
+    """Finds ``terms`` in batches of texts. ``ordinary`` words are never taken for misspellings.
+
+    A term is split into words as a text is, so it may be a phrase. ``words`` has the distinct words of all terms.
+    """
+
+    def __init__(
+        self, terms: Sequence[str], context: ContextModel, ordinary: Collection[str] = (), misspellings: bool = True
+    ):
+        self.words, codes, bounds = bare_words(pa.array(terms, pa.string()))
+        spelled = self.words.to_pylist()
+        self._context, self._ordinary = context, pa.array(ordinary, pa.string())
+        self._tolerant = np.int32([code for code, word in enumerate(spelled) if misspellings and edit_tolerance(word)])
+        tolerant = [spelled[code] for code in self._tolerant]
+        self._trie = LexiconTrie(tolerant, list(map(edit_tolerance, tolerant)))
+
+        # The terms as a tree of words, in which step ``n``, from a node by a word, leads to node ``n + 1``.
+        steps, term_at = {}, {}
+        for number, (start, stop) in enumerate(pairwise(bounds)):
+            node = 0
+            for code in codes[start:stop].tolist():
+                node = steps.setdefault(node << 32 | code, len(steps) + 1)
+            term_at.setdefault(node, number)
+        self._steps = pa.array(list(steps), pa.int64())
+        self._term_at = np.array([term_at.get(node, -1) for node in range(len(steps) + 1)])
         self._described = Memo(self._describe)
 
     def __call__(self, texts: pa.Array) -> tuple[Hits, np.ndarray]:
-        """The hits in order, and each text's number of words."""
+        """The hits by position and then by length, and each text's number of words."""
         words, bounds = split_at_spaces(_separated(texts))
-        terms, edits, cues = (field.to_numpy() for field in self._described(words).flatten())
-        places = np.flatnonzero(terms >= 0)
-        owners = np.searchsorted(bounds, places, "right") - 1
-        contexts = _contexts(cues, places, bounds[owners], bounds[owners + 1])
-        hits = Hits(owners, places - bounds[owners], _bare(words.take(places)), terms[places], edits[places], contexts)
-        return hits, np.diff(bounds)
+        codes, edits, cues = (field.to_numpy() for field in self._described(words).flatten())
+        owners, first, stop, terms = self._phrases(codes, bounds)
+        contexts = self._context.judge(cues, first, stop - 1, (bounds[owners], bounds[owners + 1]))
+        n_edits = np.subtract(*bounds_of(edits)[[stop, first]])
+        return Hits(owners, first - bounds[owners], _bare(words.take(first)), terms, n_edits, contexts), np.diff(bounds)
 
     def match(self, bare: pa.Array) -> pa.StructArray:
-        """``(term, edits)`` for bare words; the term is -1 where there is none."""
-        terms = pc.index_in(bare, self._terms).fill_null(-1).to_numpy()
-        edits = np.zeros_like(terms)
-        if self._trie:
-            terms, edits = self._trie.nearest(bare)
-            near = np.flatnonzero(edits > 0)
-            terms[near[pc.is_in(bare.take(near), self._ordinary).to_numpy(zero_copy_only=False)]] = -1
-        return pa.StructArray.from_arrays([np.int32(terms), np.int8(edits)], ["term", "edits"])
+        """``(code, edits)`` for bare words: the nearest of ``words``, or -1 where there is none."""
+        codes = pc.index_in(bare, self.words).fill_null(-1).to_numpy().copy()
+        nearest, edits = self._trie.nearest(bare)
+        near = np.flatnonzero((edits > 0) & (codes < 0))
+        near = near[~pc.is_in(bare.take(near), self._ordinary).to_numpy(zero_copy_only=False)]
+        n_edits = np.zeros(len(bare), np.int8)
+        codes[near], n_edits[near] = self._tolerant[nearest[near]], edits[near]
+        return pa.StructArray.from_arrays([codes, n_edits], ["code", "edits"])
 
     def _describe(self, words: pa.Array) -> pa.StructArray:
         bare = _bare(words)
-        tests = {
-            _OPENS: pc.match_substring_regex(words, _OPENING_QUOTE),
-            _CLOSES: pc.match_substring_regex(words, _CLOSING_QUOTE),
-            _REPORTS: pc.is_in(bare, pa.array(_REPORTING_WORDS)),
-            _AIMS: pc.is_in(bare, pa.array(_AIMING_WORDS)),
-        }
-        cues = sum(cue * holds.to_numpy(zero_copy_only=False) for cue, holds in tests.items())
-        return pa.StructArray.from_arrays([*self.match(bare).flatten(), np.int8(cues)], ["term", "edits", "cues"])
+        fields = [*self.match(bare).flatten(), self._context.cues(words, bare)]
+        return pa.StructArray.from_arrays(fields, ["code", "edits", "cues"])
+
+    def _phrases(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The text, the start, the stop and the term of every run of ``codes`` that is a term."""
+        first = np.flatnonzero(codes >= 0)
+        walks = np.array([np.searchsorted(bounds, first, "right") - 1, first, first, np.zeros_like(first)])
+        found = [walks[:, :0]]
+        while walks.size:
+            owners, first, stop, node = walks
+            node = pc.index_in(node << 32 | codes[stop], self._steps).fill_null(-1).to_numpy() + 1
+            found.append(np.array([owners, first, stop + 1, self._term_at[node]])[:, self._term_at[node] >= 0])
+            walks = np.array([owners, first, stop + 1, node])[:, (node > 0) & (stop + 1 < bounds[owners + 1])]
+        found = np.hstack(found)
+        return found[:, np.argsort(found[1], kind="stable")]
 
 
 def _separated(texts: pa.Array) -> pa.Array:
@@ -107,21 +117,3 @@ def _bare(words: pa.Array) -> pa.Array:
     dressed = pc.invert(pc.utf8_is_alnum(words))
     stripped = pc.replace_substring_regex(words.filter(dressed), r"^[^\pL\pN]+|(['’]s)?[^\pL\pM\pN]*$", "")
     return pc.replace_with_mask(words, dressed, stripped)
-
-
-def _contexts(cues: np.ndarray, places: np.ndarray, text_starts: np.ndarray, text_ends: np.ndarray) -> np.ndarray:
-    """Classify the words at ``places`` by the cues around them, within their own texts."""
-
-    def distances(cue: int, *, before: int, after: int) -> tuple[np.ndarray, np.ndarray]:
-        """How far the nearest cue is on either side, looking from ``before`` and ``after`` words away."""
-        marks = np.concatenate([[-1], np.flatnonzero(cues & cue), [len(cues)]])
-        left = marks[np.searchsorted(marks, places - before, "right") - 1]
-        right = marks[np.searchsorted(marks, places + after)]
-        return np.where(left >= text_starts, places - left, np.inf), np.where(right < text_ends, right - places, np.inf)
-
-    opened, reopens = distances(_OPENS, before=0, after=1)
-    closed, closes = distances(_CLOSES, before=1, after=0)
-    quoted = (opened < closed) & (closes < reopens) & (np.maximum(opened, closes) <= _QUOTE_WINDOW)
-    reported = distances(_REPORTS, before=1, after=1)[0] <= _CUE_WINDOW
-    aimed = np.minimum(*distances(_AIMS, before=1, after=1)) <= _CUE_WINDOW
-    return np.argmax([quoted, reported, aimed, np.ones_like(aimed)], axis=0)

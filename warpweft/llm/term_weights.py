@@ -1,20 +1,22 @@
 """Sparse logistic regression with non-negative weights, for a sample of bounded size.
 
 The L1 penalty is what makes a lexicon of it: a word that merely accompanies insults, such as the rare words of a
-much copied toxic text, explains nothing that the insults do not, and gets no weight.
+much copied toxic text, explains nothing that the insults do not, and gets no weight. Any number of terms may get one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-from warpweft.llm.batches import bounds_of
+PENALTIES = (1.0, 0.3, 0.1, 0.03)
+MAX_STEPS = 500
 
-_L1, _L2 = 0.1, 0.02
-_PASSES = 60
-_NEW_TERMS_PER_PASS = 50
+# The L2 penalty as a share of the L1 penalty, and the share of the latter below which a slope counts as none.
+_RIDGE, _FLAT = 0.2, 0.01
+_CONJUGATE_STEPS = 25
 
 # Priors, as mean and precision: most texts are not toxic, and length alone says little.
 _BASE_MEAN, _BASE_PRECISION = np.array([-3.0, 0.0]), np.array([1.0, 10.0])
@@ -26,35 +28,86 @@ class TermWeights(NamedTuple):
     weights: np.ndarray
 
 
+class Examples(NamedTuple):
+    """Labelled texts with a measure of their length, and the sparse table ``(rows, terms, values)`` of their terms."""
+
+    labels: np.ndarray
+    lengths: np.ndarray
+    rows: np.ndarray
+    terms: np.ndarray
+    values: np.ndarray
+    n_terms: int
+
+    def logits(self, coefficients: np.ndarray) -> np.ndarray:
+        """The coefficients are the bias, the weight of the length, and then those of the terms."""
+        evidence = np.bincount(self.rows, self.values * coefficients[2:][self.terms], len(self.labels))
+        return coefficients[0] + coefficients[1] * self.lengths + evidence
+
+    def sums(self, per_text: np.ndarray, power: int = 1) -> np.ndarray:
+        """For each coefficient, ``per_text`` times a power of its feature, summed over the texts."""
+        by_term = np.bincount(self.terms, self.values**power * per_text[self.rows], self.n_terms)
+        return np.append([per_text.sum(), (per_text * self.lengths**power).sum()], by_term)
+
+    def losses(self, coefficients: np.ndarray) -> np.ndarray:
+        return np.logaddexp(0, self.logits(coefficients) * (1 - 2 * self.labels))
+
+
 def logistic(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def fit_term_weights(
-    labels: np.ndarray, lengths: np.ndarray, rows: np.ndarray, terms: np.ndarray, values: np.ndarray, n_terms: int
-) -> TermWeights:
-    """Fit by coordinate descent on the sparse table ``(rows, terms, values)``; the most telling terms enter first."""
-    by_term, bounds = np.argsort(terms, kind="stable"), bounds_of(np.bincount(terms, minlength=n_terms))
-    design = np.column_stack([np.ones(len(labels)), lengths])
-    base, weights = _BASE_MEAN.copy(), np.zeros(n_terms)
-    logits = design @ base
-
-    for _ in range(_PASSES):
-        chances = logistic(logits)
-        slope = design.T @ (labels - chances) - _BASE_PRECISION * (base - _BASE_MEAN)
-        curvature = design.T * (chances * (1 - chances)) @ design + np.diag(_BASE_PRECISION)
-        step = np.linalg.solve(curvature, slope).clip(-1, 1)
-        base += step
-        logits += design @ step
-
-        pull = np.bincount(terms, (labels - logistic(logits))[rows] * values, n_terms) * (weights == 0)
-        entering = np.argsort(-pull, kind="stable")[:_NEW_TERMS_PER_PASS]
-        for term in [*np.flatnonzero(weights), *entering[pull[entering] > _L1]]:
-            entries = by_term[bounds[term] : bounds[term + 1]]
-            own, value = rows[entries], values[entries]
-            chances = logistic(logits[own])
-            slope = value @ (labels[own] - chances) - _L1 - _L2 * weights[term]
-            step = np.clip(slope / (value**2 @ (chances * (1 - chances)) + _L2), -min(1, weights[term]), 1)
-            weights[term] += step
-            logits[own] += step * value
-    return TermWeights(*base.tolist(), weights)
+def fit_term_weights(examples: Examples, validating: np.ndarray) -> TermWeights:
+    """Fit on all examples, with the one of ``PENALTIES`` under which the others best predict the ``validating``."""
+    coefficients, trials = np.append(_BASE_MEAN, np.zeros(examples.n_terms)), []
+    for penalty in PENALTIES:
+        coefficients = minimise(examples, ~validating, penalty, coefficients)
+        trials.append((examples.losses(coefficients)[validating].sum(), penalty, coefficients))
+    _, penalty, coefficients = min(trials)
+    coefficients = minimise(examples, np.ones_like(validating), penalty, coefficients)
+    return TermWeights(*coefficients[:2].tolist(), coefficients[2:])
+
+
+def minimise(examples: Examples, used: np.ndarray, penalty: float, point: np.ndarray) -> np.ndarray:
+    """Take projected Newton steps until no term would enter or move. Not getting there is an error."""
+
+    def per_coefficient(of_base: object, of_terms: float) -> np.ndarray:
+        return np.append(np.broadcast_to(of_base, 2), np.full(examples.n_terms, of_terms))
+
+    means, precisions = per_coefficient(_BASE_MEAN, 0), per_coefficient(_BASE_PRECISION, _RIDGE * penalty)
+    costs, floors = per_coefficient(0, penalty), per_coefficient(-np.inf, 0)
+
+    def objective(at: np.ndarray) -> float:
+        return examples.losses(at)[used].sum() + (costs * at + precisions * np.square(at - means) / 2).sum()
+
+    def bend(direction: np.ndarray) -> np.ndarray:
+        return free * (examples.sums(spreads * examples.logits(direction)) + precisions * direction)
+
+    for _ in range(MAX_STEPS):
+        chances = logistic(examples.logits(point))
+        slopes = examples.sums(used * (chances - examples.labels)) + costs + precisions * (point - means)
+        if np.abs(slopes[(point > floors) | (slopes < 0)]).max() <= _FLAT * penalty:
+            return point
+        spreads = used * chances * (1 - chances)
+        curvatures = examples.sums(spreads, power=2) + precisions
+        # A weight that its own slope would take below 0 goes there on its own, and the others move together.
+        free = point - slopes / curvatures > floors
+        step, before = np.where(free, _solve(bend, free * slopes, curvatures), slopes / curvatures), objective(point)
+        while objective(moved := np.maximum(point - step, floors)) > before:
+            step /= 2
+        point = moved
+    raise RuntimeError(f"the term weights have not converged after {MAX_STEPS} steps")
+
+
+def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+    """A rough solution of ``times(x) = target``, by conjugate gradients with the diagonal as preconditioner."""
+    solution, rest, direction = np.zeros_like(target), target, target / diagonal
+    size = first_size = (rest * direction).sum()
+    for _ in range(_CONJUGATE_STEPS):
+        if size <= 1e-3 * first_size:
+            break
+        image = times(direction)
+        length = size / (direction * image).sum()
+        solution, rest = solution + length * direction, rest - length * image
+        earlier, size = size, (rest * rest / diagonal).sum()
+        direction = rest / diagonal + size / earlier * direction
+    return solution

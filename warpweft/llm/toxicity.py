@@ -1,7 +1,7 @@
 """Toxicity scores from a weighted lexicon that sees through misspellings and tells quotation from abuse.
 
 Every use of a term adds to a text's log-odds: the term's weight, times the trust in a misspelling once per edit,
-times the weight of its context (:mod:`warpweft.llm.term_hits`). The lexicon can be given, or learned from labels.
+times the factor for its context (:mod:`warpweft.llm.term_context`). The lexicon can be given, or learned from labels.
 """
 
 from __future__ import annotations
@@ -19,18 +19,19 @@ from pyspark.sql import functions as F
 from warpweft.kernels import sum_by_cell
 from warpweft.llm.batches import ArrayFunction, as_lists, batched_udf, bounds_of, text_runs
 from warpweft.llm.columns import whole_text
-from warpweft.llm.levenshtein import MAX_TERM_LETTERS
-from warpweft.llm.ranking import top_rows
-from warpweft.llm.term_hits import CONTEXT_WEIGHTS, TermFinder, bare_words
-from warpweft.llm.term_weights import TermWeights, fit_term_weights, logistic
-from warpweft.operators.joins import lookup
+from warpweft.llm.term_context import CONTEXTS, ContextModel
+from warpweft.llm.term_hits import TermFinder, bare_words
+from warpweft.llm.term_weights import Examples, TermWeights, fit_term_weights, logistic
+from warpweft.operators.joins import BROADCAST_SETTING, fits_broadcast, lookup
 from warpweft.packing import Batches
 from warpweft.storage import Scratch, checkpoint
 
-_RESULT = "score double, hits array<struct<position: long, word: string, term: string, edits: byte, context: string>>"
-_WORD_COUNTS = "word string, n_toxic long, n_clean long"
+_HIT = "position: long, word: string, term: string, edits: long, context: string, factor: double"
+_COUNTS = "n_toxic", "n_clean", "n_sampled"
 _TYPICAL_WORDS = 256
 _PRIOR_TRUST = 0.8
+_VALIDATION_FOLDS = 4
+_ROW_BYTES, _FEATURE_BYTES = 48, 16
 
 # A candidate term is in this many toxic texts, which is this many standard deviations over chance, and it is this
 # many times as common in toxic texts as in clean ones.
@@ -38,7 +39,7 @@ _MIN_TOXIC_TEXTS, _MIN_SURPRISE, _MIN_ODDS = 2, 3.0, 3.0
 
 
 class Term(NamedTuple):
-    """``spelling`` is in lower case. ``trust`` is what a misspelling counts for, from 0 to 1."""
+    """``spelling`` is a word or a phrase, in any case. ``trust`` is what a misspelling counts for, from 0 to 1."""
 
     spelling: str
     weight: float
@@ -53,17 +54,26 @@ class ToxicityModel:
     ordinary: Collection[str] = ()
     bias: float = -3.0
     length_weight: float = 0.0
+    context: ContextModel = ContextModel()
+
+    def __post_init__(self) -> None:
+        words, _, bounds = bare_words(pa.array([term.spelling for term in self.terms], pa.string()))
+        if "" in words.to_pylist() or 0 in np.diff(bounds):
+            raise ValueError("every term needs a word, and each of its words a letter or a digit")
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, *, max_words: int = 50_000, max_sample: int = 50_000
+        cls, docs: DataFrame, labels: DataFrame, *, max_sample: int = 50_000, context: ContextModel = ContextModel()
     ) -> ToxicityModel:
         """Learn from the ``docs`` that have a label ``(doc_id, toxic)``.
 
-        Words are counted over all of them. The ``max_words`` that lean most to toxic texts are candidates, and are
-        weighed on a uniform sample of at most ``max_sample`` documents. Up to ``max_words`` words of clean texts are
-        then marked as ordinary. Null labels and ids are ignored, and an id with both labels is toxic. Without both
-        kinds of text the lexicon is empty.
+        Words are counted over all of them. All that lean to toxic texts are candidates, and are weighed on a uniform
+        sample of at most ``max_sample`` documents, of which a quarter first chooses the penalty. All words of clean
+        texts that are near a term are then marked as ordinary. No list of words is ever cut; one that does not fit the
+        broadcast budget is an error.
+
+        Null labels and ids are ignored, an id with both labels is toxic, and repeated documents count each time.
+        Without both kinds of text, as in an empty table, the lexicon is empty.
         """
         verdicts = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("any(toxic = 1) AS toxic"))
         labelled = lookup(docs.select("doc_id", whole_text("text").alias("text")), checkpoint(verdicts), "doc_id")
@@ -71,41 +81,39 @@ class ToxicityModel:
             labelled = scratch.replace("labelled", labelled)
             n_texts, n_toxic = labelled.selectExpr("count(*)", "count_if(toxic)").first()
             if not 0 < n_toxic < n_texts:
-                return cls([])
+                return cls([], context=context)
 
-            partial = labelled.select("toxic", "text").mapInArrow(_count_words, _WORD_COUNTS)
-            counts = partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("n_toxic", "n_clean")))
-            counts = scratch.replace("counts", counts)
-            candidates = _candidates(counts, n_toxic / n_texts, max_words)
-            sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_texts)) < max_sample)
-            bias, length_weight, weights = _weigh(sample, candidates, max_sample)
+            sampled = (F.pmod(F.xxhash64("doc_id"), F.lit(n_texts)) < max_sample).alias("sampled")
+            counts = scratch.replace("counts", _word_counts(labelled.select("toxic", sampled, "text")))
+            candidates = _candidates(counts, n_toxic / n_texts)
+            bias, length_weight, weights = _weigh(labelled.where(sampled), candidates, context, max_sample)
 
             chosen = sorted(np.flatnonzero(weights), key=lambda number: -weights[number])
             spellings = [candidates[number] for number in chosen]
-            ordinary, trusts = _neighbours(counts, spellings, max_words)
-        return cls(list(map(Term, spellings, weights[chosen].tolist(), trusts)), ordinary, bias, length_weight)
+            ordinary, trusts = _neighbours(counts, spellings, context)
+        return cls(list(map(Term, spellings, weights[chosen].tolist(), trusts)), ordinary, bias, length_weight, context)
 
     def score(self, text: Column | str) -> Column:
         """``struct(score, hits)``: the chance that the text is toxic, and each use of a term with its context.
 
-        A word near several terms is taken for the closest, and on a tie for the first. A null or empty text has no
-        hits and scores by the bias alone.
+        A word near several of the lexicon is taken for the closest, and on a tie for the first. A phrase and a term
+        within it both count. A null or empty text has no hits and scores by the bias alone.
         """
-        return batched_udf("toxicity", self._scorer, _RESULT)(whole_text(text))
+        return batched_udf("toxicity", self._scorer, f"score double, hits array<struct<{_HIT}>>")(whole_text(text))
 
     def _scorer(self) -> ArrayFunction:
         spellings = [term.spelling for term in self.terms]
         weights, trusts = np.array([(term.weight, term.trust) for term in self.terms], float).reshape(-1, 2).T
-        find, names = TermFinder(spellings, self.ordinary), pa.array(spellings, pa.string())
+        find, names = TermFinder(spellings, self.context, self.ordinary), pa.array(spellings, pa.string())
 
         def score(texts: pa.Array) -> pa.Array:
             hits, n_words = find(texts)
-            evidence = weights[hits.term] * trusts[hits.term] ** hits.edits * hits.context_weights
+            evidence = weights[hits.term] * trusts[hits.term] ** hits.edits * hits.contexts.factor
             logits = self.bias + self.length_weight * _length(n_words) + np.bincount(hits.text, evidence, len(texts))
-            contexts = pa.array(list(CONTEXT_WEIGHTS)).take(hits.context)
-            fields = [hits.position, hits.word, names.take(hits.term), hits.edits, contexts]
-            found = pa.StructArray.from_arrays(fields, ["position", "word", "term", "edits", "context"])
-            return pa.StructArray.from_arrays([logistic(logits), _by_text(found, hits.text, texts)], ["score", "hits"])
+            fields = {"position": hits.position, "word": hits.word, "term": names.take(hits.term), "edits": hits.edits}
+            fields |= {"context": pa.array(CONTEXTS).take(hits.contexts.kind), "factor": hits.contexts.factor}
+            found = _by_text(pa.record_batch(fields).to_struct_array(), hits.text, texts)
+            return pa.StructArray.from_arrays([logistic(logits), found], ["score", "hits"])
 
         return score
 
@@ -118,58 +126,84 @@ def _by_text(values: pa.Array | np.ndarray, owners: np.ndarray, texts: pa.Array)
     return as_lists(values, bounds_of(np.bincount(owners, minlength=len(texts))))
 
 
-def _count_words(batches: Batches) -> Batches:
-    for toxic, texts in batches:
-        for run in text_runs(texts):
-            words = bare_words(texts[run])
-            owners, codes = words.once_per_text()
-            in_toxic = toxic[run].to_numpy(zero_copy_only=False)[owners]
-            counts = [np.bincount(codes[side], minlength=len(words.distinct)) for side in (in_toxic, ~in_toxic)]
-            yield pa.record_batch([words.distinct, *counts], ["word", "n_toxic", "n_clean"])
+def _collected(stored: DataFrame, row_bytes: Column, what: str) -> pa.Table:
+    n_bytes = stored.agg(F.sum(row_bytes + _ROW_BYTES)).first()[0] or 0
+    if not fits_broadcast(stored.sparkSession, n_bytes):
+        raise ValueError(f"{what} take {n_bytes} bytes; lower max_sample or raise {BROADCAST_SETTING}")
+    return stored.toArrow()
+
+
+def _all_words(stored: DataFrame, what: str) -> list[str]:
+    return sorted(_collected(stored.select("word"), F.octet_length("word"), what)["word"].to_pylist())
+
 
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """Per word, the toxic texts, the clean ones and the sampled toxic ones that have it."""
 
-def _candidates(counts: DataFrame, toxic_share: float, max_words: int) -> list[str]:
+    def count(batches: Batches) -> Batches:
+        for *flags, own in batches:
+            for run in text_runs(own):
+                words = bare_words(own[run])
+                owners, codes = words.once_per_text()
+                toxic, sampled = (flag[run].to_numpy(zero_copy_only=False)[owners] for flag in flags)
+                kinds = toxic, ~toxic, toxic & sampled
+                counts = [np.bincount(codes[kind], minlength=len(words.distinct)) for kind in kinds]
+                yield pa.record_batch([words.distinct, *counts], ["word", *_COUNTS])
+
+    partial = texts.mapInArrow(count, ", ".join(["word string", *(f"{name} long" for name in _COUNTS)]))
+    return partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+
+def _candidates(counts: DataFrame, toxic_share: float) -> list[str]:
+    """A word in no sampled toxic text could get no weight, so the list does not grow beyond the sample's words."""
     n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
     expected = (n_toxic + n_clean) * toxic_share
     surprise = (n_toxic - expected) / F.sqrt(expected * (1 - toxic_share))
     leaning = n_toxic / toxic_share >= _MIN_ODDS * n_clean / (1 - toxic_share)
     telling = counts.where((n_toxic >= _MIN_TOXIC_TEXTS) & (surprise >= _MIN_SURPRISE) & leaning)
-    spellable = telling.where(F.length("word").between(1, MAX_TERM_LETTERS))
-    return [row.word for row in top_rows(spellable, surprise, "word", max_words).collect()]
+    return _all_words(telling.where("word != '' AND n_sampled > 0"), "the candidate terms")
 
 
-def _weigh(sample: DataFrame, candidates: list[str], max_sample: int) -> TermWeights:
-    """Only each sampled text's sums per candidate are collected, not the text."""
+def _weigh(sample: DataFrame, candidates: list[str], context: ContextModel, max_sample: int) -> TermWeights:
+    """Only each sampled text's sums per candidate are collected, not the text. Copies validate together."""
 
     def prepare() -> ArrayFunction:
-        find, n_terms = TermFinder(candidates, misspellings=False), max(1, len(candidates))
+        find, n_terms = TermFinder(candidates, context, misspellings=False), max(1, len(candidates))
 
         def features(texts: pa.Array) -> pa.Array:
             hits, n_words = find(texts)
-            cells, sums = sum_by_cell(hits.text * n_terms + hits.term, hits.context_weights, len(texts) * n_terms)
+            cells, sums = sum_by_cell(hits.text * n_terms + hits.term, hits.contexts.factor, len(texts) * n_terms)
             lists = [_by_text(values, cells // n_terms, texts) for values in (cells % n_terms, sums)]
             return pa.StructArray.from_arrays([n_words, *lists], ["n_words", "terms", "sums"])
 
         return features
 
     features = batched_udf("term_features", prepare, "n_words long, terms array<long>, sums array<double>")
-    rows = checkpoint(sample.select("toxic", features(F.col("text")).alias("found"))).limit(max_sample)
-    toxic, n_words, terms, sums = (column.combine_chunks() for column in rows.select("toxic", "found.*").toArrow())
+    rows = checkpoint(sample.select(F.xxhash64("text").alias("digest"), "toxic", features("text").alias("found")))
+    rows = rows.limit(max_sample).selectExpr("digest", "double(toxic) AS toxic", "found.*")
+    rows = _collected(rows, _FEATURE_BYTES * F.size("terms").cast("long"), "the sample's terms")
+    rows = rows.sort_by([("digest", "ascending"), ("toxic", "ascending")])
+
+    digests, toxic, n_words, terms, sums = (column.combine_chunks() for column in rows)
     sparse = (part.to_numpy() for part in (terms.value_parent_indices(), terms.flatten(), sums.flatten()))
-    return fit_term_weights(toxic.cast(pa.float64()).to_numpy(), _length(n_words.to_numpy()), *sparse, len(candidates))
+    examples = Examples(toxic.to_numpy(), _length(n_words.to_numpy()), *sparse, len(candidates))
+    return fit_term_weights(examples, digests.to_numpy() % _VALIDATION_FOLDS == 0)
 
 
-def _neighbours(counts: DataFrame, spellings: list[str], max_words: int) -> tuple[list[str], list[float]]:
+def _neighbours(counts: DataFrame, spellings: list[str], context: ContextModel) -> tuple[list[str], list[float]]:
     """The ordinary words near the terms, and how far a misspelling of each term can be trusted.
 
     A new neighbour is a misspelling or an ordinary word that training missed. By Good and Turing's estimate, those
     are as frequent as the neighbours that were seen in just one clean text.
     """
-    match = batched_udf("nearest_term", lambda: TermFinder(spellings).match, "term int, edits byte")
+    match = batched_udf("nearest_term", lambda: TermFinder(spellings, context).match, "code int, edits byte")
     found = counts.select("*", F.inline(F.array(match(F.col("word")))))
     near = checkpoint(found.where("edits > 0").withColumn("ordinary", F.expr("n_clean >= n_toxic")))
-    ordinary = [row.word for row in top_rows(near.where("ordinary"), F.col("n_clean"), "word", max_words).collect()]
     misspelled = F.expr("sum(IF(ordinary, 0, n_toxic))") + _PRIOR_TRUST
     harmless = F.expr("count_if(n_clean = 1)") + (1 - _PRIOR_TRUST)
-    trusts = dict(near.groupBy("term").agg(misspelled / (misspelled + harmless)).collect())
-    return ordinary, [trusts.get(number, _PRIOR_TRUST) for number in range(len(spellings))]
+    by_code = near.groupBy("code").agg(misspelled / (misspelled + harmless)).collect()
+
+    words = bare_words(pa.array(spellings, pa.string())).distinct
+    trusts = {words[code].as_py(): trust for code, trust in by_code}
+    ordinary = _all_words(near.where("ordinary"), "the ordinary words")
+    return ordinary, [trusts.get(spelling, _PRIOR_TRUST) for spelling in spellings]
