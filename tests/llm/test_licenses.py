@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 import pytest
 
@@ -61,6 +62,49 @@ def test_stray_phrases_between_two_notices_do_not_merge_them(spark):
     assert [(match.start, match.stop, match.similarity) for match in row.matches] == [(0, 20, 1.0), (71, 91, 1.0)]
 
 
+def brute_force(tokens, number, template):
+    """Every span's edit distance, and then the spans that no better one is near."""
+    wanted, required = words(template.text), " ".join(["", *words(template.required), ""])
+    max_edits, spans = int(len(wanted) * (1 - template.min_similarity) + 1e-9), []
+    for start in range(len(tokens)):
+        row = list(range(len(wanted) + 1))
+        for size, token in enumerate(tokens[start:][: 2 * len(wanted)], 1):
+            previous, row = row, [size]
+            for n, word in enumerate(wanted):
+                row.append(min(previous[n] + (token != word), previous[n + 1] + 1, row[n] + 1))
+            if row[-1] <= max_edits and required in " ".join(["", *tokens[start:][:size], ""]):
+                spans.append((row[-1], start, abs(size - len(wanted)), size))
+    best = [span for span in spans if span == min(own for own in spans if abs(own[1] - span[1]) <= 2 * max_edits)]
+    return [(start, start + size, number, template.label, 1 - edits / len(wanted)) for edits, start, _, size in best]
+
+
+def test_reworded_notices_equal_brute_force(spark):
+    """The edits are random, and the last template is made up to repeat itself and to allow very many of them."""
+    rng, rows, expected = random.Random(9), [], {}
+    templates = [NOTICES[4], NOTICES[-1], Template("own", "to be or not to be or to be", 0.5)]
+    for doc_id in range(150):
+        tokens = words(templates[doc_id % 3].text) * rng.choice([1, 1, 2])
+        for _ in range(rng.randint(0, 8)):
+            place = rng.choice([0, len(tokens) - 1, *rng.choices(range(len(tokens)), k=3)])
+            tokens[place : place + rng.randint(0, 1)] = rng.choices([*tokens, *["other"] * 20], k=rng.randint(0, 1))
+        tokens = words(prose(doc_id, doc_id % 4)) + tokens + words(prose(-doc_id, doc_id % 5))
+        rows.append((doc_id, " ".join(tokens)))
+        expected[doc_id] = sorted(match for own in enumerate(templates) for match in brute_force(tokens, *own))
+    found = scan_licenses(table(spark, rows), templates).collect()
+    assert {row.doc_id: list(map(tuple, row.matches)) for row in found} == expected
+    assert 100 < sum(map(bool, expected.values())) < 150
+
+
+def test_time_grows_in_proportion_to_the_matches_of_one_text(spark):
+    def seconds(n_matches):
+        started = time.perf_counter()
+        scanned = scan_licenses(table(spark, [(1, "mit license " * n_matches)]))
+        assert scanned.selectExpr("size(matches)").first()[0] == n_matches
+        return time.perf_counter() - started
+
+    assert 10 * seconds(20_000) > seconds(200_000)
+
+
 def test_empty_table(spark):
     assert scan_licenses(table(spark, [])).isEmpty()
 

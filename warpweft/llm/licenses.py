@@ -3,8 +3,8 @@
 The hash of every word k-gram of a document is joined to the places where a template has that k-gram. A hit at
 document position ``p`` and template position ``q`` votes for the *diagonal* ``p - q``: where the template would start.
 A verbatim copy puts all its votes on one diagonal, and each inserted or dropped word moves the rest to the next, so
-neighbouring diagonals are merged. A band with enough votes marks a span, which is verified by its edit distance in
-words to the template.
+neighbouring diagonals are merged. A band with enough votes marks where spans may start, and all spans from there are
+verified by their edit distance in words to the template. No span within a template's limit can lack the votes.
 """
 
 from __future__ import annotations
@@ -22,32 +22,36 @@ from warpweft.storage import checkpoint
 
 # In lower-cased text, a word is a run of ASCII letters and digits and of any characters beyond ASCII.
 _WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
-_SPAN_BYTES, _BYTES_PER_LETTER = 192, 4
+_PROPOSAL_BYTES, _BYTES_PER_LETTER, _BYTES_PER_START = 192, 4, 4
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gram_words: int = 3) -> DataFrame:
     """``(doc_id, n_words, matches)`` for every row.
 
     ``matches`` lists, by position, ``(start, stop, template, label, similarity)``: the words from ``start`` up to
-    ``stop`` match ``templates[template]``. Matches of different templates may overlap, and all are kept. A null or
-    empty text has no words and no matches. Null and repeated ids are passed on, each row is judged by its own text,
-    other columns are ignored, and an empty table gives no rows.
+    ``stop`` match ``templates[template]``. Matches of different templates may overlap, and all are kept. A span gives
+    way to a better one of its template that starts within twice the allowed edits. Better is fewer edits, then an
+    earlier start, then a length nearer to the template's, then a shorter one.
+
+    A null or empty text has no words and no matches, and a long one takes time in proportion. Null and repeated ids
+    are passed on, each row is judged by its own text, other columns are ignored, and an empty table gives no rows.
     """
     if gram_words < 1 or not templates:
         raise ValueError("a scan needs a positive gram_words and at least one template")
     catalogue = _catalogue(docs.sparkSession, templates, gram_words)
     keyed = docs.select(row_key().alias("doc"), "doc_id", "text")
-    spans = checkpoint(_spans(_diagonals(keyed, catalogue), catalogue))
+    starts = checkpoint(_starts(_diagonals(keyed, catalogue), catalogue))
 
-    # A list holds a few spans per word of one document at most, however often that document is repeated.
-    span = F.struct("start", "stop", "template", "label", "words", "required", "max_edits")
-    by_doc = spans.join(F.broadcast(catalogue), "template").groupBy("doc").agg(F.collect_list(span).alias("spans"))
-    span_bytes = _SPAN_BYTES + _BYTES_PER_LETTER * max(len(template.text) for template in templates)
-    proposed = lookup(keyed, by_doc, "doc", "left", max_rows=spans.count(), payload_bytes=span_bytes)
+    proposal = F.struct("starts", "template", "label", "words", "required", "max_edits")
+    by_doc = starts.join(F.broadcast(catalogue), "template").groupBy("doc").agg(F.collect_list(proposal).alias("found"))
+    n_proposals, n_starts = starts.selectExpr("count(*)", "ceil(coalesce(avg(size(starts)), 0))").first()
+    template_bytes = _PROPOSAL_BYTES + _BYTES_PER_LETTER * max(len(own.text + own.required) for own in templates)
+    proposal_bytes = template_bytes + _BYTES_PER_START * n_starts
+    proposed = lookup(keyed, by_doc, "doc", "left", max_rows=n_proposals, payload_bytes=proposal_bytes)
 
     def verify(words: Column) -> Column:
-        checked = F.transform(F.coalesce("spans", F.array()), lambda span: _verified(words, span))
-        matches = F.sort_array(F.array_distinct(F.array_compact(checked)))
+        by_template = F.transform(F.coalesce("found", F.array()), lambda own: _matches(words, own))
+        matches = F.sort_array(F.flatten(by_template))
         return F.struct(F.size(words).cast("long").alias("n_words"), matches.alias("matches"))
 
     return proposed.select("doc_id", F.inline(F.transform(F.array(_words("text")), verify)))
@@ -58,24 +62,18 @@ def _words(text: Column | str) -> Column:
 
 
 def _catalogue(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> DataFrame:
-    """A row per template, split by the rule that splits documents. One shorter than a k-gram is a single gram."""
+    """A row per template, split by the rule that splits documents.
+
+    Its grams are shorter than ``gram_words`` where its allowed edits could otherwise spoil them all.
+    """
     listed = json.dumps([{"template": number, **template._asdict()} for number, template in enumerate(templates)])
     schema = "array<struct<template: int, label: string, text: string, min_similarity: double, required: string>>"
     rows = spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(listed), schema)))
-    split = rows.withColumns({"words": _words("text"), "required": _delimited(_words("required"))})
-    return split.where("size(words) > 0").selectExpr(
-        "template",
-        "label",
-        "words",
-        "required",
-        "size(words) AS length",
-        f"least(size(words), {gram_words}) AS width",
-        "int(size(words) * (1 - min_similarity) + 1e-9) AS max_edits",
-    )
-
-
-def _delimited(words: Column) -> Column:
-    return F.concat_ws(" ", F.lit(""), words, F.lit(""))
+    split = rows.withColumns({"words": _words("text"), "required": _words("required")}).where("size(words) > 0")
+    max_edits = "least(int(size(words) * (1 - min_similarity) + 1e-9), size(words) - 1)"
+    sized = split.withColumn("max_edits", F.expr(max_edits))
+    width = f"int(least(size(words) DIV (max_edits + 1), {gram_words})) AS width"
+    return sized.selectExpr("template", "label", "words", "required", "size(words) AS length", width, "max_edits")
 
 
 def _diagonals(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -91,47 +89,62 @@ def _diagonals(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def _spans(diagonals: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Merge each strongest diagonal with those that a template's edits can reach, and keep the bands with the votes.
+def _starts(diagonals: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Merge each diagonal with the later ones that a template's edits can reach, and keep the bands with the votes.
 
-    A band is never wider than that reach, so stray hits cannot chain two copies into one span. An edit spoils at most
-    ``width`` grams. A span starts by the diagonal that has the template's earliest gram and stops by that with its
-    latest.
+    An edit spoils at most ``width`` grams, and a match starts within that reach of its lowest diagonal. The ascending
+    ``starts`` are at most as many as the words of one document, however often that document is repeated.
     """
     sized = diagonals.join(F.broadcast(catalogue.select("template", "length", "width", "max_edits")), "template")
     # In units of a template's own reach, one window frame serves all templates. No diagonal lies on its edge.
     sized = sized.withColumn("reaches", F.col("diagonal") / (F.col("max_edits") + 0.5))
-    band = Window.partitionBy("doc", "template").orderBy("reaches").rangeBetween(-1, 1)
-    merged = {
-        "band_votes": "sum(votes)",
-        "strongest": "max_by(diagonal, (votes, -diagonal))",
-        "opening": "min_by(diagonal, (first, -votes, diagonal))",
-        "closing": "max_by(diagonal, (last, votes, diagonal))",
-    }
-    bands = sized.withColumns({name: F.expr(value).over(band) for name, value in merged.items()})
-    chosen = bands.where("diagonal = strongest AND band_votes > length - width * (max_edits + 1)")
-    return chosen.selectExpr("doc", "template", "greatest(opening, 0) AS start", "closing + length AS stop")
+    band = Window.partitionBy("doc", "template").orderBy("reaches").rangeBetween(0, 1)
+    bands = sized.withColumn("votes", F.sum("votes").over(band)).where("votes > length - width * (max_edits + 1)")
+    starts = bands.withColumn("start", F.expr("explode(sequence(diagonal - max_edits, diagonal + max_edits))"))
+    return starts.where("start >= 0").groupBy("doc", "template").agg(F.expr("sort_array(collect_set(start)) AS starts"))
 
 
-def _verified(words: Column, span: Column) -> Column:
-    """The match of a span, or null. Words are spelled as one character each, to get their edit distance."""
+def _matches(words: Column, proposal: Column) -> Column:
+    """The matches of one template. Words are spelled as one character each, to get their edit distance."""
+    length, max_edits = F.size(proposal["words"]), proposal["max_edits"]
 
     def spelled(some_words: Column) -> Column:
-        codes = F.transform(some_words, lambda word: F.hex(F.array_position(span["words"], word) + 0x1000))
+        def letters(known: Column) -> Column:
+            return F.transform(some_words, lambda word: F.hex(F.array_position(known, word) + 0x1000))
+
+        codes = bind(F.concat(proposal["words"], proposal["required"]), letters)
         return F.decode(F.unhex(F.concat_ws("", codes)), "UTF-16BE")
 
-    def match(found: Column, edits: Column) -> Column:
-        fields = {
-            "start": span["start"],
-            "stop": span["start"] + F.size(found),
-            "template": span["template"],
-            "label": span["label"],
-            "similarity": 1 - edits / F.size(span["words"]),
-        }
-        holds = (edits <= span["max_edits"]) & _delimited(found).contains(span["required"])
-        return F.when(holds, F.struct(*(value.alias(name) for name, value in fields.items())))
-
-    def compare(found: Column) -> Column:
-        return bind(F.levenshtein(spelled(found), spelled(span["words"])), lambda edits: match(found, edits))
-
-    return bind(F.slice(words, span["start"] + 1, F.greatest(span["stop"] - span["start"], F.lit(0))), compare)
+    def best_from(start: Column, stretch: Column, template: Column, required: Column) -> Column:
+        def verified(size: Column) -> Column:
+            span = F.left(stretch, size)
+            rank = {"edits": F.levenshtein(span, template), "start": start, "off": F.abs(size - length), "size": size}
+            return F.when((size <= F.length(stretch)) & span.contains(required), _struct(rank))
+
+        return F.array_min(F.transform(F.sequence(length - max_edits, length + max_edits), verified))
+
+    def spans(wanted: Column) -> Column:
+        def best(start: Column) -> Column:
+            stretch = spelled(F.slice(words, start + 1, length + max_edits))
+            return bind(stretch, lambda own: best_from(start, own, wanted[0], wanted[1]))
+
+        return F.filter(F.transform(proposal["starts"], best), lambda span: span["edits"] <= max_edits)
+
+    def unbeaten(found: Column) -> Column:
+        def stands(span: Column, place: Column) -> Column:
+            reach = 2 * max_edits
+            near = F.slice(found, F.greatest(place - reach, F.lit(0)) + 1, 2 * reach + 1)
+            return ~F.exists(near, lambda rival: (F.abs(rival["start"] - span["start"]) <= reach) & (rival < span))
+
+        return F.filter(found, stands)
+
+    def match(span: Column) -> Column:
+        fields = {"start": span["start"], "stop": span["start"] + span["size"], "template": proposal["template"]}
+        return _struct(fields | {"label": proposal["label"], "similarity": 1 - span["edits"] / length})
+
+    wanted = F.transform(F.array(proposal["words"], proposal["required"]), spelled)
+    return F.transform(bind(bind(wanted, spans), unbeaten), match)
+
+
+def _struct(fields: dict[str, Column]) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
