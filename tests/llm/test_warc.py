@@ -9,7 +9,7 @@ from tests.llm.texts import ODD_TEXTS, in_order, prose, table
 from tests.support.compare import assert_matches_sql
 from warpweft.llm import queries, queries_sql
 from warpweft.llm.warc import coalesce_ranges, read_index, read_records, write_warc
-from warpweft.llm.warc_records import format_record, parse_record
+from warpweft.llm.warc_records import format_record, new_record_id, parse_record
 
 SCHEMA = "page_id long, url string, html string"
 
@@ -49,8 +49,9 @@ def test_a_selection_touches_only_its_own_bytes(spark, tmp_path):
     index = write_warc(table(spark, PAGES[:-2], SCHEMA), str(path)).collect()
     contents = b"".join(gzip.decompress(file.read_bytes()) for file in path.glob("archives/*"))
     referred = set(re.findall(rb"WARC-Refers-To: (\S+)", contents))
-    assert contents.count(b"WARC/1.1\r\n") == len(index)
-    assert len(referred) == 2 and referred <= set(re.findall(rb"WARC-Record-ID: (\S+)", contents))
+    record_ids = set(re.findall(rb"WARC-Record-ID: (\S+)", contents))
+    assert contents.count(b"WARC/1.1\r\n") == len(index) == len(record_ids)
+    assert len(referred) == 2 and referred <= record_ids
 
     # Made-up damage to every record that is not selected.
     for row in index:
@@ -70,7 +71,7 @@ def test_near_ranges_share_a_request_of_bounded_size():
 def test_a_payload_that_differs_from_its_digest_is_an_error():
     page = {"page_id": 1, "url": None, "original": None, "payload": b"a", "payload_bytes": 1, "sha1": bytes(20)}
     with pytest.raises(ValueError, match="damaged"):
-        parse_record(format_record(page, "2020-01-01T00:00:00Z"))
+        parse_record(format_record(page | {"record_id": new_record_id()}, "2020-01-01T00:00:00Z"))
 
 
 def test_empty_table(spark, tmp_path):

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from warpweft.llm.batches import text_runs
 from warpweft.llm.columns import row_key
 from warpweft.llm.files import attempt_name, create_file, open_file
-from warpweft.llm.warc_records import base32, format_record, parse_record
+from warpweft.llm.warc_records import base32, format_record, new_record_id, parse_record
 from warpweft.operators.joins import lookup, shuffle_lookup
 from warpweft.packing import Batches
 from warpweft.partitioning import task_count
@@ -28,6 +28,7 @@ from warpweft.storage import checkpoint, qualified, require_absent, write_table
 
 _PAGE = {"page_id": pa.int64(), "url": pa.string(), "record_type": pa.string(), "payload_digest": pa.string()}
 _INDEX = pa.schema(_PAGE | {"file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
+_WRITTEN = pa.schema([*_INDEX, ("key", pa.string()), ("record_id", pa.string())])
 _RECORDS = pa.schema(_PAGE | {"refers_to": pa.int64(), "payload_bytes": pa.int64(), "payload": pa.binary()})
 
 _KEY_BYTES = 48
@@ -48,9 +49,16 @@ def write_warc(
     require_absent(spark, path)
     folder = f"{qualified(spark, path)}/archives"
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    records = _with_revisits(pages, min_revisit_bytes)
-    index = records.mapInArrow(lambda batches: _write_archive(batches, folder, date), from_arrow_schema(_INDEX))
-    return write_table(index, f"{path}/index")
+
+    def archived(records: DataFrame) -> DataFrame:
+        return records.mapInArrow(lambda batches: _write_archive(batches, folder, date), from_arrow_schema(_WRITTEN))
+
+    # Responses are written first, since a revisit has to name the record that it repeats.
+    responses, revisits = _responses_and_revisits(pages, min_revisit_bytes)
+    stored = checkpoint(archived(responses.withColumn("original", F.lit(None))))
+    originals = stored.groupBy(F.col("key").alias("repeats")).agg(F.expr("max((page_id, url, record_id)) AS original"))
+    revisits = shuffle_lookup(revisits, originals, "repeats").withColumn("payload", F.lit(b""))
+    return write_table(stored.union(archived(revisits)).select(_INDEX.names), f"{path}/index")
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
@@ -95,8 +103,8 @@ def coalesce_ranges(spans: Iterable[tuple[int, int]], max_gap: int, max_read: in
         yield request
 
 
-def _with_revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Give each page either its ``payload`` or its ``original``. Copies are found on digests alone."""
+def _responses_and_revisits(pages: DataFrame, min_revisit_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Pages with their ``payload``, and pages with the key that each ``repeats``. Copies are found on digests."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
     described = pages.select(
         row_key("page_id", "html").alias("key"),
@@ -109,15 +117,15 @@ def _with_revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     # SHA-1 collisions can be crafted, so equality is decided by a stronger digest.
     eligible = described.where(F.col("payload_bytes") >= min_revisit_bytes)
     digests = checkpoint(eligible.withColumn("content", F.sha2("payload", 256)).drop("payload"))
-    groups = digests.groupBy("content").agg(F.expr("max((page_id, url)) AS original"), F.expr("count(*) AS n"))
+    groups = digests.groupBy("content").agg(F.expr("max((page_id, key)) AS original"), F.expr("count(*) AS n"))
     copies = shuffle_lookup(digests, groups.where("n > 1").drop("n"), "content").drop("content")
-    revisits = checkpoint(copies.where("page_id IS DISTINCT FROM original.page_id"))
-    responses = lookup(described, revisits.select("key"), "key", "left_anti", payload_bytes=_KEY_BYTES)
-    return responses.unionByName(revisits, allowMissingColumns=True).drop("key")
+    revisits = copies.where("page_id IS DISTINCT FROM original.page_id").withColumn("repeats", F.col("original.key"))
+    revisits = checkpoint(revisits.drop("original"))
+    return lookup(described, revisits.select("key"), "key", "left_anti", payload_bytes=_KEY_BYTES), revisits
 
 
 def _write_archive(batches: Batches, folder: str, date: str) -> Batches:
-    parts = (batch[run] for batch in batches for run in text_runs(batch["payload"].fill_null(b"")))
+    parts = (batch[run] for batch in batches for run in text_runs(batch["payload"]))
     if (first := next(parts, None)) is None:
         return
     name = f"{attempt_name()}.warc.gz"
@@ -126,6 +134,6 @@ def _write_archive(batches: Batches, folder: str, date: str) -> Batches:
             pages = part.to_pylist()
             for page in pages:
                 page.update(file=name, offset=archive.tell(), payload_digest=base32(page["sha1"]))
-                page["record_type"] = "revisit" if page["original"] else "response"
+                page.update(record_id=new_record_id(), record_type="revisit" if page["original"] else "response")
                 page["length"] = archive.write(format_record(page, date))
-            yield pa.RecordBatch.from_pylist(pages, _INDEX)
+            yield pa.RecordBatch.from_pylist(pages, _WRITTEN)

@@ -19,6 +19,11 @@ def base32(sha1: bytes) -> str:
     return base64.b32encode(sha1).decode()
 
 
+def new_record_id() -> str:
+    """The format wants an id of its own for every record, even for a repeated page."""
+    return f"<{uuid.uuid4().urn}>"
+
+
 def format_record(page: dict, date: str) -> bytes:
     """A response for a page with a ``payload``, or a revisit for one with an ``original``.
 
@@ -29,7 +34,7 @@ def format_record(page: dict, date: str) -> bytes:
     block = _format_headers("HTTP/1.1 200 OK", http) + (b"" if original else page["payload"])
     headers = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(page, digest),
+        "WARC-Record-ID": page["record_id"],
         "WARC-Date": date,
         "WARC-Target-URI": _target(page),
         "WARC-Payload-Digest": f"sha1:{digest}",
@@ -38,7 +43,7 @@ def format_record(page: dict, date: str) -> bytes:
     if original:
         headers |= {
             "WARC-Profile": _REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(original, digest),
+            "WARC-Refers-To": original["record_id"],
             "WARC-Refers-To-Target-URI": _target(original),
             "WARC-Refers-To-Date": date,
             "Refers-To-Page-ID": original["page_id"],
@@ -72,11 +77,6 @@ def _target(page: dict) -> str:
     return quote(page["url"] or "about:blank", safe=string.punctuation)
 
 
-def _record_id(page: dict, digest: str) -> str:
-    name = f"{_target(page)} {page['page_id']} {digest}"
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
-
-
 def _format_headers(first_line: str, headers: dict) -> bytes:
     lines = [first_line, *(f"{name}: {value}" for name, value in headers.items() if value is not None)]
     return "\r\n".join(lines).encode() + _BLANK_LINE
