@@ -1,9 +1,14 @@
+import random
+from collections import Counter, defaultdict
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.texts import SYLLABLES, odd_rows, prose, table
+from tests.llm.texts import SYLLABLES, in_order, odd_rows, prose, table
 from warpweft.llm import queries
-from warpweft.llm.language_id import LanguageFilters
+from warpweft.llm.columns import is_held_out
+from warpweft.llm.language_id import LanguageFilters, drop_foreign_texts
 from warpweft.llm.tables import read_table
 
 SCHEMA = "text string, lang string"
@@ -29,6 +34,28 @@ def test_new_texts_get_their_language_by_their_whole_length(spark, filters):
     assert min(score for _, score in found[:-1]) > 0.7 and found[-1][1] < 0.2
 
 
+def grams_of(text):
+    padded = [f" {word} " for word in set(text.split())]
+    return [word[n:][:size] for word in padded for size in range(1, 5) for n in range(len(word) - size + 1)]
+
+
+@pytest.mark.parametrize(("slots_per_gram", "error"), [(2_000, 1e-6), (4, 0.15)])
+def test_filters_agree_with_plain_sets_of_grams(spark, slots_per_gram, error):
+    counts = defaultdict(Counter)
+    for text, lang in TRAINING:
+        counts[lang].update(gram for gram in grams_of(text) if gram != " ")
+    rates = {lang: Counter({gram: n / own.total() for gram, n in own.items()}) for lang, own in counts.items()}
+    highest = rates["aa"] | rates["bb"] | rates["cc"]
+    sets = {lang: {g for g in own if own[g] >= max(2e-4, highest[g] / 4)} for lang, own in rates.items()}
+
+    texts = [f"{prose(n, 40, a)} {prose(n, n, b)}" for a in SYLLABLES for b in SYLLABLES for n in (1, 5)]
+    filters = LanguageFilters.fit(table(spark, TRAINING, SCHEMA), min_rate=2e-4, slots_per_gram=slots_per_gram)
+    for text, found in zip(texts, identified(spark, filters, texts), strict=True):
+        grams = [gram for gram in grams_of(text) if gram != " "]
+        share, lang = max((np.mean([gram in own for gram in grams]), lang) for lang, own in sets.items())
+        assert found == (lang, pytest.approx(share, abs=error))
+
+
 def test_exactly_the_texts_without_a_letter_are_undetermined(spark, filters):
     texts = [text for _, text in odd_rows()] + ["́ ½"]
     for text, (lang, score) in zip(texts, identified(spark, filters, texts), strict=True):
@@ -59,3 +86,26 @@ def test_held_out_accuracy(spark, sample_tables):
     docs = read_table(spark, sample_tables, "documents")
     both = queries.language_predictions(spark, sample_tables).join(docs, "doc_id")
     assert both.where("held_out").selectExpr("avg(int(lang = lang_pred))").first()[0] >= 0.95
+
+
+def test_held_out_languages_change_no_prediction(spark, sample_tables, tmp_path):
+    docs = read_table(spark, sample_tables, "documents")
+    relabelled = docs.withColumn("lang", F.when(is_held_out(5), "xx").otherwise(F.col("lang")))
+    relabelled.write.parquet(f"{tmp_path}/documents.parquet")
+    given, changed = (queries.language_predictions(spark, str(own)).collect() for own in (sample_tables, tmp_path))
+    assert in_order(given) == in_order(changed)
+
+
+def test_an_unlearned_language_in_a_known_script_is_dropped(spark):
+    """The made-up foreign language has the letters of a learned one, and so scores above the least floor."""
+    rng, syllables = random.Random(1), "ak ik ot on ka mi ur".split()
+    foreign = [" ".join("".join(rng.choices(syllables, k=3)) for _ in range(80)) for _ in range(20)]
+    known = [(prose(seed, 80, lang), lang if seed % 2 else None) for lang in ("aa", "bb") for seed in range(100)]
+    docs = table(spark, known + [(text, None) for text in foreign], SCHEMA)
+    assert drop_foreign_texts(docs, margin=1).count() == len(known) + len(foreign)
+    assert in_order(drop_foreign_texts(docs).select("text", "lang").collect()) == in_order(known)
+
+
+def test_a_language_whose_only_text_is_held_out_is_still_learned(spark):
+    docs = table(spark, [(prose(seed, 30), "aa") for seed in range(60)], SCHEMA).where("pmod(xxhash64(text), 10) = 0")
+    assert drop_foreign_texts(docs).count() == docs.count() > 0

@@ -122,6 +122,28 @@ class LanguageFilters:
         return (masks[:, number // 8] >> number % 8 & 1 for number in range(len(self.languages)))
 
 
+def drop_foreign_texts(docs: DataFrame, *, margin: float = 0.3, least_score: float = 0.4) -> DataFrame:
+    """The rows whose text is like one of the languages that the ``lang`` column names, with all their columns.
+
+    A tenth of the labelled texts is held out to see how new texts of each language score. A text stays if it falls
+    short of their 5th percentile by at most the share ``margin``, and has ``least_score``. Null texts and those without
+    a letter go. If no language is named, all others stay. Repeated rows share a fate.
+    """
+    is_held_out = F.pmod(F.xxhash64("text"), F.lit(10)) == 0
+    filters = LanguageFilters.fit(docs.where(~is_held_out))
+    tried = docs.where(is_held_out & F.col("lang").isNotNull()).select("lang", filters.identify("text").alias("found"))
+    low_score = F.expr("percentile_approx(found.score, 0.05) FILTER (WHERE found.lang = lang)")
+    low_scores = dict(tried.groupBy("lang").agg(F.coalesce(low_score, F.lit(0.0))).collect())
+    if low_scores.keys() - set(filters.languages):
+        filters = LanguageFilters.fit(docs)
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+
+    floors = [max(least_score, (1 - margin) * low_scores.get(lang, 0.0)) for lang in filters.languages]
+    found, floor_of = filters.identify("text"), F.map_from_arrays(F.lit(list(filters.languages)), F.lit(floors))
+    return docs.where(found["score"] >= floor_of[found["lang"]])
+
+
 def _slots_of(grams: np.ndarray, n_slots: int) -> Iterator[np.ndarray]:
     """Double hashing: the two halves of an n-gram's hash give all of its slots."""
     stride = grams >> 32 | 1
