@@ -12,25 +12,20 @@ from pyspark.sql import functions as F
 
 from warpweft.llm.columns import spare_name
 from warpweft.llm.decontamination import drop_contaminated
-from warpweft.llm.language_id import LanguageFilters
+from warpweft.llm.language_id import drop_foreign_texts
 from warpweft.llm.quality import QualityRules, text_measures
 from warpweft.llm.queries import bpe_round_trip
 from warpweft.llm.simhash import drop_near_duplicates
 from warpweft.llm.tables import read_table
 from warpweft.storage import new_folder, write_table
 
-MIN_LANGUAGE_SCORE = 0.4
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are unlike every language that the ``lang`` column names.
 
-    If it names none, there is nothing to compare with, and all texts with a letter stay. Repeated rows share a fate.
+    How unlike is calibrated on held-out texts. If no language is named, all texts with a letter stay.
     """
-    filters = LanguageFilters.fit(docs)
-    if not filters.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(filters.identify("text")["score"] >= MIN_LANGUAGE_SCORE)
+    return drop_foreign_texts(docs)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +50,10 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, none for a null or blank text, with digests of the ids and of their decoding."""
+    """Each row's token ids, none for a null or blank text, with digests of the ids and of their decoding.
+
+    Of the given columns only ``doc_id`` is passed on. Repeated rows are each encoded.
+    """
     return bpe_round_trip(docs)
 
 
