@@ -50,6 +50,23 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, corpus):
     assert in_order(encoded.select("doc_id").collect()) == in_order(row[:1] for row in clean)
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("language_id", [3, 3]),
+        ("quality_rules", [3, 3]),
+        ("simhash_near_dedup", [0, 3]),
+        ("benchmark_decontamination", [0, 1, 2, 3, 3, None]),
+        ("bpe_encoding", [0, 1, 2, 3, 3, None]),
+    ],
+)
+def test_each_stage_takes_null_blank_and_repeated_rows_without_a_language(spark, corpus, name, ids):
+    rows = [*enumerate(ODD_TEXTS[:3]), (3, prose(3, 60)), (3, prose(3, 60)), (None, None)]
+    folder = corpus([(*row, None, None) for row in rows])
+    result = dict(corpus_pipeline.STAGES)[name](spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert in_order(result.select("doc_id").collect()) == in_order(zip(ids))
+
+
 def test_empty_tables_pass_through_every_stage(spark, corpus):
     result = corpus_pipeline.run(spark, corpus([]))
     assert result.isEmpty() and result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"]

@@ -114,7 +114,7 @@ class QualityRules:
         """Learn from the ``docs`` that pass the base rules and have a label ``(doc_id, quality)``, 1 for good.
 
         Null labels and ids are ignored, and a null stratum is one like any other. Copies of a text are no
-        independent evidence, so they count once, as good if any of them is.
+        independent evidence, so they count once, as good if any of them is. An empty table gives no cutoffs.
         """
         verdicts = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.expr("any(quality = 1) AS good"))
         rows = docs.select("doc_id", _stratum(strata).alias("stratum"), measures.alias("measures"))
@@ -131,7 +131,7 @@ class QualityRules:
         """Add or replace column ``name``: ``struct(base_failed, severity, risk_bound, kept)`` for every row.
 
         A signal exactly at its threshold passes. In a stratum with too few labels for a certificate, only the
-        base rules apply and ``risk_bound`` is null.
+        base rules apply and ``risk_bound`` is null. Repeated rows get equal verdicts, and an empty table no rows.
         """
         key, found = spare_name(), spare_name()
         table = self.certificates.select(F.col("stratum").alias(key), F.struct("slack", "risk_bound").alias(found))
