@@ -48,6 +48,9 @@ def losing_work(spark):
         queries.language_model_scores,
         queries.bpe_digests,
         queries.simhash_components,
+        queries.embedding_clusters,
+        queries.source_mix,
+        queries.benchmark_neighbours,
     ],
 )
 def test_lost_work_changes_no_result(spark, sample_tables, query):

@@ -63,6 +63,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         "train_tokens",
         "unigram_score AS base_score",
         "score",
+        "score / n_tokens AS score_per_token",
     )
 
 
