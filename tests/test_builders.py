@@ -1,7 +1,10 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from warpweft.frames import small_table
 from warpweft.partitioning import on_all_cores
+from warpweft.session import session_settings
 from warpweft.sources.builders import word_counts
 
 
@@ -17,3 +20,11 @@ def test_well_split_texts_are_counted_without_a_shuffle(spark, capsys):
     word_counts(on_all_cores(texts, "id")).explain()
     plan = capsys.readouterr().out
     assert "Exchange" not in plan and plan.count("regexp_extract_all") == 1
+
+
+def test_a_file_with_one_row_group_is_counted_in_several_tasks(spark, tmp_path):
+    spark.range(5_000, numPartitions=1).selectExpr("id", "md5(string(id)) AS text").write.parquet(f"{tmp_path}/texts")
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        texts, cores = spark.read.parquet(f"{tmp_path}/texts"), spark.sparkContext.defaultParallelism
+        assert texts.rdd.getNumPartitions() >= cores
+        assert word_counts(on_all_cores(texts, "id")).select(F.spark_partition_id()).distinct().count() == cores

@@ -5,6 +5,10 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# With this many partitions for each core, a few empty or full ones make no difference.
+_AMPLE_PARTITIONS = 16
 
 
 def task_count(spark: SparkSession, work: float, least: float, most: float) -> int:
@@ -14,6 +18,14 @@ def task_count(spark: SparkSession, work: float, least: float, most: float) -> i
 
 
 def on_all_cores(frame: DataFrame, key: str) -> DataFrame:
-    """``frame`` as it is, or spread by ``key`` if it has too few partitions to keep the cores busy."""
+    """``frame`` as it is, or spread by ``key`` if one partition has twice a core's share of the rows.
+
+    The number of partitions does not tell: a file is split by bytes, but each row group goes to one split whole.
+    Counting the rows reads no column of such a file.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores, key)
+    if frame.rdd.getNumPartitions() >= _AMPLE_PARTITIONS * cores:
+        return frame
+    sizes = frame.groupBy(F.spark_partition_id()).count()
+    is_lopsided = sizes.selectExpr(f"max(count) * {cores} >= 2 * sum(count)").first()[0]
+    return frame.repartition(cores, key) if is_lopsided else frame
