@@ -84,6 +84,10 @@ class Dense:
             best.sum() / scale,
         )
 
+    def exact(self) -> "Dense":
+        """The same whole numbers as Python's, whose products never round."""
+        return Dense(self.a.astype(np.int64).astype(object), self.rows, self.cols)
+
     def distances_to_means(self, labels: dict[int, int], center: bool = True) -> dict[int, np.ndarray]:
         """For each cluster in use, every column's squared distance to that cluster's mean."""
         points = np.divide(*self.scaled(center)).T
@@ -97,7 +101,7 @@ class Dense:
 
 
 def one_hot(labels: list, k: int) -> np.ndarray:
-    return np.array([[label == g for g in range(k)] for label in labels], dtype=float).reshape(-1, k)
+    return np.array([[label == g for g in range(k)] for label in labels], dtype=int).reshape(-1, k)
 
 
 def choose(scores: np.ndarray, last: bool = True) -> list[int]:

@@ -11,7 +11,10 @@ import pytest
 
 from tests.support.compare import fetch, rows_of
 from tests.support.dense import Dense, by_side, choose, doc_term, one_hot, propagate, term_start
+from warpweft.clustering.sampled import Sampling, fit_on_sample
+from warpweft.functions.portable import scattered_fraction
 from warpweft.plans import fits, graphs
+from warpweft.sources.tables import Tables
 
 UPDATES = "(SELECT DISTINCT update_id, i, j, v FROM count_updates)"
 
@@ -85,6 +88,33 @@ def test_sampled_fit_keeps_most_of_the_criterion(spark, folder, tmp_path):
     assert report_in(tmp_path)["modularity"] == pytest.approx(dense.criterion(labels) / dense.a.sum())
 
 
+def sampled_fit(spark, folder, **sampling):
+    tables = Tables(spark, folder)
+    return fit_on_sample(tables.doc_term_matrix(), fits.SETTINGS, tables.term_labels(), Sampling(**sampling))
+
+
+def test_sampled_fit_keeps_most_of_the_criterion_for_any_seed(spark, sample_tables):
+    dense, full = doc_term(sample_tables), given_fit(sample_tables).final_criterion
+    for seed in range(10):
+        model = sampled_fit(spark, sample_tables, seed=seed).model
+        assert dense.criterion(by_side(model.labels.collect())) >= 0.9 * full
+
+
+def test_sampling_stops_by_the_criterion_of_unsampled_rows(spark, sample_tables, either_budget):
+    found, dense = sampled_fit(spark, sample_tables, seed=5), doc_term(sample_tables)
+    (b, scale), draws = dense.scaled(), scattered_fraction(np.array(dense.rows), 5)
+    labels, probed, share = [term_start(sample_tables).get(j) for j in dense.cols], [], 0.05
+    while len(probed) < 2 or probed[-1] - probed[-2] > 0.1 * probed[-1]:
+        scores, sampled = b @ one_hot(labels, 20), draws < (share := min(2 * share, 0.4))
+        probed.append(scores[draws > 0.9].max(axis=1).sum() / scale)
+        learned = Dense.of(dense.a[sampled]).scaled()[0].T @ one_hot(choose(scores[sampled]), 20)
+        labels = np.where(learned.max(axis=1) > 0, choose(learned), labels).tolist()
+
+    assert found.probe_criteria == pytest.approx(probed) and found.sampled_rows == sampled.sum()
+    expected = dense.fit(dict(zip(dense.cols, labels)), 20, sweeps=found.model.progress.sweeps)
+    assert by_side(found.model.labels.collect()) == expected.labels
+
+
 def test_fit_on_tf_idf_weights(spark, folder):
     dense, rows = doc_term(folder), fits.weight_then_cocluster_job(spark, folder).collect()
     dense.a = dense.a.clip(min=0) * np.log(len(dense.rows) / (dense.a > 0).sum(0).clip(min=1))

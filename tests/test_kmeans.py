@@ -4,11 +4,17 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
-from tests.support.compare import rows_of
+from tests.support.compare import plan_of, rows_of
 from tests.support.dense import Dense, by_side, doc_term, text_matrix
-from warpweft import ModularityCoClustering
+from warpweft import ModularityCoClustering, SparseMatrix
+from warpweft.clustering import strips
 from warpweft.clustering.kmeans import kmeans_col_labels
+from warpweft.clustering.kmeans.broadcast import broadcast_space
+from warpweft.clustering.kmeans.seeding import cluster_by_distances
+from warpweft.clustering.kmeans.shuffle import shuffle_space
+from warpweft.functions.portable import scattered_fraction
 from warpweft.plans import fits
+from warpweft.storage import Scratch
 
 
 def assert_is_kmeans(dense, result, center=True):
@@ -42,6 +48,65 @@ def test_best_run_on_uncentred_columns_finds_separated_groups(spark):
     assert len(set(zip(groups, labels.values()))) == len(set(labels.values())) == 2
 
 
+def planted_groups():
+    """Six groups of columns. The many long ones would take every centre that is drawn by length alone."""
+    groups, lengths = np.repeat(np.arange(6), [150, 60, 8, 20, 3, 40]), np.array([9_000, 2_000, 700, 200, 300, 60])
+    noise = np.random.default_rng(0).integers(3, size=(18, len(groups)))
+    return Dense.of(np.repeat(np.diag(lengths), 3, axis=0)[:, groups] + noise), groups
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_one_run_finds_groups_of_unequal_length(spark, seed):
+    dense, groups = planted_groups()
+    labels = [label for _, label, _ in rows_of(kmeans_col_labels(dense.to_spark(spark), 6, seed=seed))]
+    assert len(set(zip(groups, labels))) == len(set(labels)) == 6
+
+
+def test_rounds_are_added_while_copies_crowd_the_draws(spark):
+    kinds = np.repeat(np.arange(4), 20)
+    dense = Dense.of(np.diag([10**6, 10**4, 10**2, 1])[:, kinds])
+    found = kmeans_col_labels(dense.to_spark(spark), 4, center=False, seeding_rounds=1)
+    assert len({(kind, label) for kind, (_, label, _) in zip(kinds, rows_of(found))}) == 4
+    assert {distance for *_, distance in rows_of(found)} == {0}
+
+
+@pytest.mark.parametrize("space", [broadcast_space, shuffle_space])
+def test_a_seeding_round_equals_brute_force(spark, space):
+    dense, candidates = Dense.of(np.random.default_rng(1).poisson(2.0, (12, 30))), [17, 3, 25, 0, 9]
+    points = np.divide(*dense.scaled()).T
+    distances = np.square(points[:, None] - points[candidates]).sum(axis=2)
+    with space(dense.to_spark(spark), 2, center=True) as opened:
+        opened.forget()
+        opened.approach(candidates[:3], 3)
+        np.testing.assert_allclose(opened.approach(candidates, 2), distances[candidates, 3:], atol=1e-9)
+        assert opened.followers(5).tolist() == np.bincount(distances.argmin(axis=1)).tolist()
+        priorities = distances.min(axis=1) / scattered_fraction(np.arange(30), 7, 2)
+        assert opened.draw(30, 7, 2) == np.argsort(-priorities)[:25].tolist()
+
+
+def test_candidates_are_clustered_from_their_distances_alone():
+    rng = np.random.default_rng(2)
+    points, weights = rng.normal(size=(40, 3)), rng.integers(1, 50, 40)
+    cost, labels = cluster_by_distances(np.square(points[:, None] - points).sum(axis=2), weights, 5, rng)
+    means = np.array([np.average(points[labels == g], 0, weights[labels == g]) for g in range(5)])
+    to_means = np.square(points[:, None] - means).sum(axis=2)
+    assert np.array_equal(labels, to_means.argmin(axis=1)) and cost == pytest.approx(weights @ to_means.min(axis=1))
+
+
+def test_distributed_rounds_leave_the_entries_in_place_even_of_a_long_row(spark, monkeypatch, no_broadcast):
+    plans, replace = [], Scratch.replace
+    monkeypatch.setattr(Scratch, "replace", lambda *given: plans.append(plan_of(given[2])) or replace(*given))
+    monkeypatch.setattr(strips, "MAX_STRIP_ENTRIES", 8_000)
+    dense = Dense.of(np.random.default_rng(3).poisson(2.0, (10, 12)))
+    copies = spark.range(24_000).selectExpr("7L AS i", "id % 12 AS j", "1D AS v")
+    matrix = SparseMatrix.shaped(dense.to_spark(spark).stored.union(copies), 10, 12)
+    dense.a[7] += 2_000
+    assert_is_kmeans(dense, kmeans_col_labels(matrix, 3, seeding_rounds=1))
+    for plan in plans:
+        above_the_strips, _, _ = plan.partition("InMemoryTableScan")
+        assert "Exchange" not in above_the_strips.rpartition("FlatMapCoGroupsInArrow")[2]
+
+
 def test_labels_do_not_depend_on_the_broadcast_budget(spark, folder, request):
     broadcast = rows_of(fits.kmeans_col_labels(spark, folder))
     request.getfixturevalue("no_broadcast")

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from warpweft.clustering.problem import Chooser, Problem, SweepSums
+from warpweft.clustering.problem import Chooser, Problem, RowSample, SweepSums, cluster_masses
 from warpweft.clustering.strips import Bucket, PartialSums, RowStrips, Strip
 from warpweft.frames import from_arrow
 from warpweft.kernels import sum_by_cell
@@ -30,8 +30,7 @@ _BYTES_PER_COLUMN_AND_RUN = 24
 _BUCKET_RESULT = {
     "labels": np.int32,
     "scores": np.float64,
-    "totals": np.float64,
-    "row_masses": np.float64,
+    "overall": np.float64,
     "within_after_rows": np.float64,
     "within_after_cols": np.float64,
 }
@@ -50,52 +49,44 @@ class BroadcastSweeper:
         starts = problem.starts.toArrow().sort_by("id")
         self._col_ids = starts["id"].to_numpy()
         self._col_parts = self._col_ids % problem.parts
-        self._col_totals = np.zeros(len(self._col_ids))
         labels = pc.list_flatten(starts["labels"]).fill_null(problem.max_k).to_numpy()
         self._labels = np.ascontiguousarray(labels.reshape(-1, problem.runs).T, np.min_scalar_type(problem.max_k))
         self._scores = np.zeros(self._labels.shape)
         self._strips = RowStrips(problem.matrix, self._col_ids, problem.max_k, problem.runs, problem.parts)
 
     def prepare(self) -> None:
-        labels, parts, max_k = self._strips.share(self._labels), self._problem.parts, self._problem.max_k
-
-        def masses_in(strip: Strip) -> np.ndarray:
-            col_parts = np.zeros(len(strip.col_positions), np.intp)
-            col_parts[strip.cols] = strip.per_entry(strip.row_parts)
-            return _masses(labels.value[:, strip.col_positions], col_parts, strip.col_sums(strip.values), parts, max_k)
-
-        masses = self._strips.total(masses_in, (self._problem.runs, parts, max_k + 1))
+        self._col_totals = self._strips.column_sums(lambda strip: strip.col_sums(strip.values), 1).ravel()
+        masses = self._masses()
         self.totals, self.col_masses = masses[0].sum(axis=1), masses[..., :-1]
         self._seen_by_rows = self._labels, self.col_masses
 
-    def sweep(self, active: np.ndarray) -> SweepSums:
+    def sweep(self, active: np.ndarray, sample: RowSample | None = None) -> SweepSums:
         problem, live = self._problem, active[:, self._col_parts]
         seen_labels, seen_masses = self._seen_by_rows
         self._seen_by_rows = (
             np.where(live, self._labels, seen_labels),
             np.where(active[..., None], self.col_masses, seen_masses),
         )
-        steps = self._steps(np.flatnonzero(active.any(axis=1)).tolist())
+        steps = self._steps(np.flatnonzero(active.any(axis=1)).tolist())._replace(sample=sample)
         results = self._strips.reduce_by_column(steps.row_step, problem.max_k, steps.col_step, _BUCKET_RESULT)
         steps.col_labels.unpersist()
 
         # A matrix without rows has no strips and so no results; its columns keep these tie labels.
         labels, scores = np.empty_like(self._labels), np.zeros_like(self._scores)
         labels[:] = [[problem.tie.label(k)] for k in problem.ks]
-        sums = SweepSums(np.zeros_like(self.col_masses), *np.zeros((2, *active.shape)), np.zeros_like(active))
+        within, sampling = np.zeros((2, *active.shape)), np.zeros((problem.runs, 2))
+        sums = SweepSums(np.zeros_like(self.col_masses), *within, np.zeros_like(active), sampling)
         for result in results:
             labels[result.run, result.positions] = result.labels
             scores[result.run, result.positions] = result.scores
-            self._col_totals[result.positions] = result.totals
-            sums.row_masses[result.run].flat = result.row_masses
+            sums.row_masses[result.run].flat, sums.sampling[result.run] = np.split(result.overall, [-2])
             sums.within_after_rows[result.run] += result.within_after_rows
             sums.within_after_cols[result.run] += result.within_after_cols
 
         moved_runs, moved_cols = np.nonzero(live & (labels != self._labels))
         sums.cols_moved[moved_runs, self._col_parts[moved_cols]] = True
         self._labels, self._scores = np.where(live, labels, self._labels), np.where(live, scores, self._scores)
-        masses = _masses(self._labels, self._col_parts, self._col_totals, problem.parts, problem.max_k)
-        self.col_masses = masses[..., :-1]
+        self.col_masses = self._masses()[..., :-1]
         return sums
 
     def row_labels(self, runs: list[int]) -> DataFrame:
@@ -119,11 +110,9 @@ class BroadcastSweeper:
         labels, masses = self._seen_by_rows
         return _SweepSteps(self._strips.share(labels), masses, runs, self._problem.chooser(self.totals))
 
-
-def _masses(labels: np.ndarray, parts: np.ndarray, totals: np.ndarray, n_parts: int, max_k: int) -> np.ndarray:
-    """The summed ``totals`` of some columns, indexed ``[run, part, label]``."""
-    sums = [np.bincount(parts * (max_k + 1) + run, totals, n_parts * (max_k + 1)) for run in labels]
-    return np.array(sums, dtype=float).reshape(len(labels), n_parts, max_k + 1)
+    def _masses(self) -> np.ndarray:
+        shape = self._problem.parts, self._problem.max_k
+        return np.array([cluster_masses(run, self._col_parts, self._col_totals, *shape) for run in self._labels])
 
 
 class _SweepSteps(NamedTuple):
@@ -133,20 +122,26 @@ class _SweepSteps(NamedTuple):
     col_masses: np.ndarray
     runs: list[int]
     choose: Chooser
+    sample: RowSample | None = None
 
     def row_step(self, strip: Strip) -> Iterator[PartialSums]:
+        """All buckets get the rows' masses, followed by the two figures of ``SweepSums.sampling``."""
         _, n_parts, max_k = self.col_masses.shape
+        if self.sample:
+            strip, probe = map(strip.select, self.sample.masks(strip.row_ids))
         first_cells = strip.cols * max_k
         for run in self.runs:
             labels, _ = self._choose_rows(strip, run)
             row_masses = np.bincount(strip.row_parts * max_k + labels, strip.row_totals, n_parts * max_k)
-            cells = strip.per_entry(labels) + first_cells
-            yield PartialSums(run, *sum_by_cell(cells, strip.values, len(strip.col_positions) * max_k), row_masses)
+            sampling = [len(labels), self._choose_rows(probe, run)[1].sum()] if self.sample else [0, 0]
+            sums = sum_by_cell(strip.per_entry(labels) + first_cells, strip.values, len(strip.col_positions) * max_k)
+            yield PartialSums(run, *sums, np.append(row_masses, sampling))
 
     def col_step(self, bucket: Bucket) -> dict[str, np.ndarray]:
         _, n_parts, max_k = self.col_masses.shape
-        parts, totals = bucket.col_ids % n_parts, bucket.sums.sum(axis=1)
-        labels, scores = self.choose(bucket.sums, totals, parts, bucket.overall.reshape(-1, max_k), bucket.run)
+        parts, old = bucket.col_ids % n_parts, self.col_labels.value[bucket.run, bucket.positions]
+        row_masses, sampled = bucket.overall[:-2].reshape(-1, max_k), self.sample is not None
+        labels, scores = self.choose.for_columns(bucket.col_ids, bucket.sums, old, row_masses, bucket.run, sampled)
 
         def within(col_labels: np.ndarray) -> np.ndarray:
             labelled = np.flatnonzero(col_labels < max_k)
@@ -155,9 +150,8 @@ class _SweepSteps(NamedTuple):
         return {
             "labels": labels,
             "scores": scores,
-            "totals": totals,
-            "row_masses": bucket.overall,
-            "within_after_rows": within(self.col_labels.value[bucket.run, bucket.positions]),
+            "overall": bucket.overall,
+            "within_after_rows": within(old),
             "within_after_cols": within(labels),
         }
 
@@ -169,4 +163,4 @@ class _SweepSteps(NamedTuple):
 
     def _choose_rows(self, strip: Strip, run: int) -> tuple[np.ndarray, np.ndarray]:
         weights = strip.weights_by_label(self.col_labels.value[run], self.col_masses.shape[2])
-        return self.choose(weights, strip.row_totals, strip.row_parts, self.col_masses[run], run)
+        return self.choose(strip.row_ids, weights, strip.row_totals, strip.row_parts, self.col_masses[run], run)

@@ -1,22 +1,27 @@
-"""K-means on row strips, for columns few enough to broadcast. An iteration is one pass and one shuffle."""
+"""K-means on row strips, for columns few enough to broadcast. A round is one pass and one shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from warpweft.clustering.kmeans.geometry import (
+    MOMENTS,
     ColumnSpace,
     Measures,
     centred_product,
+    column_moments,
     distance_beyond_norm,
-    first_centres,
-    row_probe,
+    is_apart,
+    priority,
+    products_with_clusters,
 )
+from warpweft.clustering.kmeans.seeding import CANDIDATES_PER_CLUSTER
 from warpweft.clustering.strips import Bucket, PartialSums, RowStrips, Strip
 from warpweft.frames import from_arrow
 from warpweft.matrix import SparseMatrix
@@ -24,89 +29,105 @@ from warpweft.operators.joins import fits_broadcast
 from warpweft.operators.modularity import require_centrable
 from warpweft.storage import checkpoint
 
-# A column's id, share, pull, length, probe, distance and two labels.
+# A column's id, moments, length, distance and two labels.
 _BYTES_PER_COLUMN = 56
 
-_MOMENTS = ("total", "pull", "squares", "probe")
-
 
 def points_fit_broadcast(matrix: SparseMatrix, k: int) -> bool:
-    """A task also holds k inner products for each column of its strip, so those count too."""
-    return fits_broadcast(matrix.spark, matrix.cols.size * (_BYTES_PER_COLUMN + 8 * k))
+    """A task also holds an inner product per candidate for each column of its strip, so those count too."""
+    return fits_broadcast(matrix.spark, matrix.cols.size * (_BYTES_PER_COLUMN + 8 * CANDIDATES_PER_CLUSTER * k))
 
 
 @contextmanager
 def broadcast_space(matrix: SparseMatrix, k: int, center: bool) -> Iterator[ColumnSpace]:
     col_ids = np.sort(matrix.cols.ids.toArrow()["id"].to_numpy())
-    with closing(RowStrips(matrix, col_ids, max(k, len(_MOMENTS)))) as strips:
+    with closing(RowStrips(matrix, col_ids, max(CANDIDATES_PER_CLUSTER * k, len(MOMENTS)))) as strips:
         yield _BroadcastSpace(matrix.spark, strips, col_ids, k, center)
 
 
-def _as_partial_sums(columns: list[np.ndarray], overall: np.ndarray) -> list[PartialSums]:
-    table = np.column_stack(columns).ravel()
-    filled = np.flatnonzero(table != 0)
-    return [PartialSums(0, filled, table[filled], overall)]
-
-
-def _column_moments(strip: Strip) -> list[PartialSums]:
-    factors = [1.0, strip.per_entry(strip.row_totals), strip.values, strip.per_entry(row_probe(strip.row_ids))]
-    return _as_partial_sums([strip.col_sums(strip.values * factor) for factor in factors], np.zeros(0))
-
-
 class _BroadcastSpace:
     def __init__(self, spark: SparkSession, strips: RowStrips, col_ids: np.ndarray, k: int, center: bool):
         self._spark, self._strips, self._col_ids, self._k = spark, strips, col_ids, k
-        total, self._r_norm = strips.total(lambda s: np.array([s.values.sum(), s.row_totals @ s.row_totals]), (2,))
+        moments = strips.column_sums(lambda strip: column_moments(strip, strip.row_totals), len(MOMENTS))
+        totals, pulls, self._squares = moments.T
         if center:
-            require_centrable(total)
-
-        moments = np.zeros((len(col_ids), len(_MOMENTS)))
-        for result in strips.reduce_by_column(_column_moments, len(_MOMENTS), Bucket._asdict, {"sums": np.float64}):
-            moments[result.positions] = result.sums.reshape(-1, len(_MOMENTS))
-        totals, pulls, squares, probes = moments.T
-        self._sums, self._divisor = (totals, pulls), total if center else np.inf
-        self._points = np.array([totals / self._divisor, pulls])
-        self._shared_points = strips.share(self._points)
-        self._norms = centred_product(squares, self._points, self._points, self._r_norm)
-        self._probes = total * probes - totals * probes.sum() if center else probes
-
-    def start(self, seed: int) -> None:
-        points = pa.table({"id": self._col_ids, "norm": self._norms, "probe": self._probes})
-        chosen = first_centres(from_arrow(self._spark, points), self._k, seed)
-        self._labels = np.full(len(self._col_ids), self._k, np.int32)
-        self._labels[np.searchsorted(self._col_ids, chosen)] = np.arange(len(chosen))
+            require_centrable(totals.sum())
+        self._sums, self._divisor, self._r_norm = (totals, pulls), totals.sum() if center else np.inf, pulls.sum()
+        points = np.array([totals / self._divisor, pulls])
+        self._points, self._norms = strips.share(points), centred_product(self._squares, points, points, self._r_norm)
+
+    def forget(self) -> None:
+        self._gaps, self._nearest = self._norms, np.zeros(len(self._col_ids), np.int32)
+
+    def draw(self, count: int, seed: int, turn: int) -> list[int]:
+        apart = is_apart(self._gaps, self._squares)
+        ids = self._col_ids[apart]
+        return ids[np.argsort(-priority(ids, self._gaps[apart], seed, turn), kind="stable")[:count]].tolist()
+
+    def approach(self, candidates: list[int], n_new: int) -> np.ndarray:
+        n_old, order = len(candidates) - n_new, np.argsort(candidates)
+        labels = np.full(len(self._col_ids), n_new, np.int32)
+        labels[np.searchsorted(self._col_ids, candidates[n_old:])] = np.arange(n_new)
+
+        def closest(ids: np.ndarray, _: np.ndarray, distances: np.ndarray) -> dict[str, np.ndarray]:
+            listed = np.isin(ids, candidates)
+            return {"distance": distances.min(axis=1), "listed": ids[listed], "lines": distances[listed].ravel()}
+
+        between, self._gaps = np.zeros((len(candidates), n_new)), self._gaps if n_old else np.full(len(labels), np.inf)
+        for result in self._distances(labels, n_new, closest, distance=np.float64, listed=np.int64, lines=np.float64):
+            own = result.positions
+            gaps = self._norms[own] + result.distance
+            self._nearest[own] = np.where(gaps < self._gaps[own], n_old + result.nearest, self._nearest[own])
+            self._gaps[own] = np.minimum(gaps, self._gaps[own])
+            between[order[np.searchsorted(candidates, result.listed, sorter=order)]] = result.lines.reshape(-1, n_new)
+        places = np.searchsorted(self._col_ids, candidates)
+        self._gaps[places] = 0.0
+        return self._norms[places, None] + between
+
+    def followers(self, n_candidates: int) -> np.ndarray:
+        return np.bincount(self._nearest, minlength=max(1, n_candidates))
+
+    def start(self, clusters: np.ndarray) -> None:
+        self._labels = clusters[self._nearest]
 
     def measure(self) -> Measures:
-        k, r_norm, points, labels = self._k, self._r_norm, self._shared_points, self._strips.share(self._labels)
-        sizes, totals, pulls = (np.bincount(self._labels, values, k)[:k] for values in (None, *self._sums))
-        shares = totals / self._divisor
-
-        def products_with_clusters(strip: Strip) -> list[PartialSums]:
-            summed = strip.weights_by_label(labels.value, k)[:, :k]
-            products = [strip.col_sums(strip.values * strip.per_entry(cluster)) for cluster in summed.T]
-            return _as_partial_sums(products, np.square(summed).sum(axis=0))
-
-        def nearest_means(bucket: Bucket) -> dict[str, np.ndarray]:
-            clusters = shares, pulls, bucket.overall, sizes.clip(min=1)
-            distances = distance_beyond_norm(bucket.sums, points.value[:, bucket.positions, None], clusters, r_norm)
-            distances[:, sizes == 0] = np.inf
-            own = distances[np.arange(len(distances)), labels.value[bucket.positions] % k]
-            return {"nearest": distances.argmin(axis=1), "to_own": own, "saving": [(own - distances.min(axis=1)).sum()]}
+        def compare(_: np.ndarray, labels: np.ndarray, distances: np.ndarray) -> dict[str, np.ndarray]:
+            own = distances[np.arange(len(distances)), labels]
+            return {"to_own": own, "saving": [(own - distances.min(axis=1)).sum()]}
 
         self._nearest, distances, saving = np.zeros_like(self._labels), self._norms.copy(), 0.0
-        types = {"nearest": np.int32, "to_own": np.float64, "saving": np.float64}
-        for result in self._strips.reduce_by_column(products_with_clusters, k, nearest_means, types):
+        for result in self._distances(self._labels, self._k, compare, to_own=np.float64, saving=np.float64):
             self._nearest[result.positions] = result.nearest
             distances[result.positions] += result.to_own
             saving += result.saving[0]
-        labels.unpersist()
         # A column on its own is its cluster's mean, whatever rounding makes of a very long one.
-        self._distances = np.where(np.bincount(self._labels)[self._labels] == 1, 0.0, distances.clip(min=0))
-        return Measures(np.count_nonzero(self._nearest != self._labels), saving, float(self._distances.sum()))
+        self._to_own = np.where(np.bincount(self._labels)[self._labels] == 1, 0.0, distances.clip(min=0))
+        return Measures(np.count_nonzero(self._nearest != self._labels), saving, float(self._to_own.sum()))
 
     def advance(self) -> None:
         self._labels = self._nearest
 
     def result(self) -> DataFrame:
-        table = pa.table({"id": self._col_ids, "label": self._labels, "sq_distance": self._distances})
+        table = pa.table({"id": self._col_ids, "label": self._labels, "sq_distance": self._to_own})
         return checkpoint(from_arrow(self._spark, table))
+
+    def _distances(self, labels: np.ndarray, k: int, report: Callable, **types: type) -> list[SimpleNamespace]:
+        """Per bucket: the ``nearest`` of ``k`` means, and a ``report`` on ids, labels and ``distance_beyond_norm``."""
+        r_norm, points, shared = self._r_norm, self._points, self._strips.share(labels)
+        sizes, totals, pulls = (np.bincount(labels, values, k)[:k] for values in (None, *self._sums))
+        shares = totals / self._divisor
+
+        def send(strip: Strip) -> list[PartialSums]:
+            summed = strip.weights_by_label(shared.value, k)[:, :k]
+            return [PartialSums.of(products_with_clusters(strip, summed), np.square(summed).sum(axis=0))]
+
+        def finish(bucket: Bucket) -> dict[str, np.ndarray]:
+            clusters = shares, pulls, bucket.overall, sizes.clip(min=1)
+            distances = distance_beyond_norm(bucket.sums, points.value[:, bucket.positions, None], clusters, r_norm)
+            distances[:, sizes == 0] = np.inf
+            found = report(bucket.col_ids, shared.value[bucket.positions], distances)
+            return {"nearest": distances.argmin(axis=1), **found}
+
+        results = self._strips.reduce_by_column(send, k, finish, {"nearest": np.int32, **types})
+        shared.unpersist()
+        return results

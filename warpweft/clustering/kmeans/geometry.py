@@ -15,18 +15,35 @@ whether the columns are few enough to broadcast.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple, Protocol, TypeVar
+from typing import NamedTuple, Protocol
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from warpweft.functions.labels import seeded_fraction
+from warpweft.clustering.strips import Strip
+from warpweft.functions.portable import Numbers, scattered_fraction
 
-_PRIME = 2**31 - 1
-_PROBE_VALUES = 4_096
+MOMENTS = "total", "pull", "squares"
 
-Numbers = TypeVar("Numbers", float, np.ndarray, Column)
+_ROUNDING = 1e-14
+
+
+def column_moments(strip: Strip, row_totals: np.ndarray) -> np.ndarray:
+    """What a strip adds to the ``MOMENTS`` of each of its columns."""
+    factors = 1.0, strip.per_entry(row_totals), strip.values
+    return np.column_stack([strip.col_sums(strip.values * factor) for factor in factors])
+
+
+def products_with_clusters(strip: Strip, summed: np.ndarray) -> np.ndarray:
+    """What a strip adds to ``a . a'`` for each of its columns and each sum of columns, given ``[row, cluster]``."""
+
+    def products(rows: Strip, cluster: np.ndarray) -> np.ndarray:
+        # Most clusters have cells in few rows.
+        if 2 * np.count_nonzero(cluster) < len(cluster):
+            rows, cluster = rows.select(cluster != 0), cluster[cluster != 0]
+        return rows.col_sums(rows.values * rows.per_entry(cluster))
+
+    return np.column_stack([products(strip, cluster) for cluster in summed.T])
 
 
 def centred_product(
@@ -49,19 +66,14 @@ def distance_beyond_norm(
     return mean_norm - 2 * centred_product(raw, point, summed, r_norm) / size
 
 
-def row_probe(row_id: Numbers) -> Numbers:
-    """A scattered small whole number per row. Columns are told apart by their inner product with these."""
-    x = (row_id % _PRIME + _PRIME) % _PRIME
-    for offset in (1_234_567, 7_654_321):
-        x = (x + offset) * (x + 2 * offset) % _PRIME
-    return x % _PROBE_VALUES
+def is_apart(gap: Numbers, squares: Numbers) -> Numbers:
+    """Whether a squared distance is more than the rounding in a column whose cells have these summed ``squares``."""
+    return gap > squares * _ROUNDING
 
 
-def first_centres(points: DataFrame, k: int, seed: int) -> list[int]:
-    """Up to ``k`` unequal columns of ``(id, norm, probe)``, drawn in proportion to their squared length."""
-    distinct = points.groupBy("probe", F.expr("float(norm) AS norm")).agg(F.min("id").alias("id"))
-    priority = F.col("norm") / -F.log(seeded_fraction(seed, "id"))
-    return [point.id for point in distinct.orderBy(priority.desc(), "id").take(k)]
+def priority(ids: Numbers, gaps: Numbers, seed: int, turn: int) -> Numbers:
+    """The columns with the highest priorities are a sample in proportion to their gaps (Ohlsson, 1998)."""
+    return gaps / scattered_fraction(ids, seed, turn)
 
 
 class Measures(NamedTuple):
@@ -73,10 +85,22 @@ class Measures(NamedTuple):
 
 
 class ColumnSpace(Protocol):
-    """The columns of a matrix as labelled points."""
+    """The columns of a matrix as labelled points. While seeding, each has a *gap* to its nearest candidate centre."""
+
+    def forget(self) -> None:
+        """Begin without candidates. A column's gap is then its squared length."""
+
+    def draw(self, count: int, seed: int, turn: int) -> list[int]:
+        """Up to ``count`` columns whose gap ``is_apart``, by descending ``priority`` and then by id."""
+
+    def approach(self, candidates: list[int], n_new: int) -> np.ndarray:
+        """Narrow the gaps by the last ``n_new`` candidates, and give each candidate's squared distances to those."""
+
+    def followers(self, n_candidates: int) -> np.ndarray:
+        """To how many columns each candidate is the nearest. A tie goes to the earlier one."""
 
-    def start(self, seed: int) -> None:
-        """Label the ``first_centres``, and no other columns."""
+    def start(self, clusters: np.ndarray) -> None:
+        """Put each column in the cluster of its nearest candidate."""
 
     def measure(self) -> Measures:
         """Find each column's nearest cluster mean."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from warpweft.clustering.kmeans.broadcast import broadcast_space, points_fit_broadcast
 from warpweft.clustering.kmeans.geometry import ColumnSpace
+from warpweft.clustering.kmeans.seeding import seed_clusters
 from warpweft.clustering.kmeans.shuffle import shuffle_space
 from warpweft.functions.labels import DEFAULT_SEED, require_clusters
 from warpweft.matrix import SparseMatrix
@@ -36,26 +37,28 @@ def kmeans_runs(
     max_iterations: int = 30,
     runs: int = 1,
     tolerance: float = 0.005,
+    seeding_rounds: int = 3,
     seed: int = DEFAULT_SEED,
 ) -> KMeansRuns:
     """Cluster the columns ``runs`` times; ``sq_distance`` is a column's squared distance to its cluster's mean.
 
-    A run stops once at most the share ``tolerance`` of the columns is nearer to another cluster's mean, and moving
-    them would save at most that share of the cost.
+    A run starts from ``seeding_rounds`` of :mod:`warpweft.clustering.kmeans.seeding`. It stops once at most the share
+    ``tolerance`` of the columns is nearer to another cluster's mean, and moving them would save at most that share of
+    the cost.
     """
     require_clusters(k)
     if max_iterations < 1 or runs < 1:
         raise ValueError("k-means needs at least one run of at least one iteration")
 
     def run(space: ColumnSpace, number: int) -> tuple[DataFrame, float]:
-        space.start(seed + number)
-        space.measure()
+        seed_clusters(space, k, seeding_rounds, seed + number)
+        misplaced, saving, cost = space.measure()
         for iteration in range(1, max_iterations + 1):
-            space.advance()
-            misplaced, saving, cost = space.measure()
             log.info("k-means iteration %d: %d columns are nearer to another mean", iteration, misplaced)
             if misplaced <= tolerance * matrix.cols.size and saving <= tolerance * cost:
                 break
+            space.advance()
+            misplaced, saving, cost = space.measure()
         return space.result(), cost
 
     with (broadcast_space if points_fit_broadcast(matrix, k) else shuffle_space)(matrix, k, center) as opened:

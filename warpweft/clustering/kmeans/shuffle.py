@@ -1,99 +1,144 @@
-"""K-means as joins and aggregations, for any number of columns."""
+"""K-means for any number of columns. The entries stay in their strips; a round shuffles labels and inner products."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, closing, contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warpweft.clustering.kmeans.geometry import (
+    MOMENTS,
     ColumnSpace,
     Measures,
     centred_product,
+    column_moments,
     distance_beyond_norm,
-    first_centres,
-    row_probe,
+    is_apart,
+    priority,
+    products_with_clusters,
 )
+from warpweft.clustering.kmeans.seeding import CANDIDATES_PER_CLUSTER
+from warpweft.clustering.routed_strips import PlacedStrip, RoutedStrips, Routes, contents
+from warpweft.clustering.strips import Strip
 from warpweft.functions.numeric import double_array, long_array, sum_or_zero, zeros
 from warpweft.matrix import SparseMatrix
 from warpweft.operators.modularity import require_centrable
-from warpweft.operators.vectors import sum_by_position
-from warpweft.storage import Scratch, checkpoint, persisted
+from warpweft.packing import to_list_array
+from warpweft.storage import Scratch, checkpoint
 
 _NEAREST = "int(array_position(distances, array_min(distances)) - 1)"
 
 
 @contextmanager
 def shuffle_space(matrix: SparseMatrix, k: int, center: bool) -> Iterator[ColumnSpace]:
-    with persisted(matrix.cells) as cells, closing(Scratch(matrix.spark, "kmeans")) as scratch:
-        yield _ShuffleSpace(matrix, cells, k, center, scratch)
+    with closing(Scratch(matrix.spark, "kmeans")) as scratch, ExitStack() as caches:
+        layout = RoutedStrips(matrix, caches, CANDIDATES_PER_CLUSTER * k)
+        yield _ShuffleSpace(matrix.cols.ids, layout, k, center, scratch)
 
 
 class _ShuffleSpace:
-    """Holds the points as a table ``(id, total, share, pull, norm, label)``, where ``norm`` is ``b . b``."""
-
-    def __init__(self, matrix: SparseMatrix, cells: DataFrame, k: int, center: bool, scratch: Scratch):
-        self._matrix, self._cells, self._k, self._scratch = matrix, cells, k, scratch
-        row_sums = cells.groupBy(F.col("i").alias("id")).agg(F.sum("v").alias("r"))
-        sums = matrix.rows.join(cells, "i", row_sums).groupBy(F.col("j").alias("id"))
-        sums = sums.agg(
-            F.expr("sum(v) AS total"),
-            F.expr("sum(v * r) AS pull"),
-            F.expr("sum(v * v) AS squares"),
-            F.sum(F.col("v") * row_probe(F.col("i"))).alias("probe"),
-        )
-        sums = checkpoint(matrix.cols.complete(sums).fillna(0.0, ["total", "pull", "squares", "probe"]))
-        total, self._r_norm, r_probe = sums.agg(*map(sum_or_zero, ["total", "pull", "probe"])).first()
-
-        self._divisor, probe = math.inf, F.col("probe")
+    """Holds the points as a table with their ``id``, ``MOMENTS``, ``share``, ``label``, and ``norm = b . b``."""
+
+    def __init__(self, ids: DataFrame, layout: RoutedStrips, k: int, center: bool, scratch: Scratch):
+        self._layout, self._k, self._scratch = layout, k, scratch
+        as_one = ids.withColumn("label", F.lit(0))
+        sums = self._with_sums(as_one, 1, lambda strip, weights: column_moments(strip, weights[:, 0]), len(MOMENTS))
+        moments = {name: F.col("raw")[number] for number, name in enumerate(MOMENTS)}
+        sums = scratch.replace("moments", sums.withColumns(moments).drop("label", "raw"))
+        total, self._r_norm = sums.agg(sum_or_zero("total"), sum_or_zero("pull")).first()
         if center:
             require_centrable(total)
-            self._divisor, probe = total, total * probe - F.col("total") * r_probe
+        self._divisor = total if center else math.inf
         point = F.col("total") / self._divisor, F.col("pull")
         norm = centred_product(F.col("squares"), point, point, self._r_norm)
-        self._points = sums.withColumns({"share": point[0], "norm": norm, "probe": probe}).drop("squares")
+        self._points = sums.withColumns({"share": point[0], "norm": norm})
 
-    def start(self, seed: int) -> None:
-        chosen = first_centres(self._points, self._k, seed)
-        place = F.array_position(long_array(chosen), F.col("id"))
-        self._labelled = self._points.drop("probe").withColumn("label", F.when(place > 0, place - 1).cast("int"))
+    def forget(self) -> None:
+        self._seeded = self._points.withColumns({"gap": F.col("norm"), "nearest": F.lit(0)})
 
-    def measure(self) -> Measures:
-        k, r_norm = self._k, self._r_norm
-        products = self._products_with_clusters(self._labelled.select("id", "label").dropna())
-        points = self._labelled.join(products, "id", "left").withColumn("raw", F.coalesce("raw", zeros(k)))
-        points = self._scratch.replace("points", points)
+    def draw(self, count: int, seed: int, turn: int) -> list[int]:
+        apart = self._seeded.where(is_apart(F.col("gap"), F.col("squares")))
+        ranked = apart.select("id", priority(F.col("id"), F.col("gap"), seed, turn).alias("priority"))
+        return [point.id for point in ranked.orderBy(F.desc("priority"), "id").take(count)]
 
-        sums = [(0.0,) * 4] * k
-        clusters = points.dropna(subset="label").groupBy("label")
-        clusters = clusters.agg(F.sum("total") / self._divisor, F.sum("pull"), F.expr("sum(raw[label])"), F.count("*"))
-        for g, *measures in clusters.collect():
-            sums[g] = measures
-        *_, sizes = clusters = list(map(double_array, zip(*sums)))
+    def approach(self, candidates: list[int], n_new: int) -> np.ndarray:
+        n_old, is_candidate = len(candidates) - n_new, F.col("id").isin(candidates)
+        place = F.array_position(long_array(candidates[n_old:]), F.col("id")).cast("int")
+        measured, _ = self._with_distances(self._seeded.withColumn("label", F.when(place > 0, place - 1)), n_new)
 
-        def distance(raw: Column, g: Column) -> Column:
-            point, cluster = (F.col("share"), F.col("pull")), [values[g] for values in clusters]
-            return F.when(sizes[g] > 0, distance_beyond_norm(raw, point, cluster, r_norm)).otherwise(math.inf)
+        before, now = F.col("gap") if n_old else F.lit(math.inf), F.expr("norm + array_min(distances)")
+        nearest = F.when(now < before, n_old + F.expr(_NEAREST)).otherwise(F.col("nearest"))
+        gap = F.when(is_candidate, 0.0).otherwise(F.least(now, before))
+        self._seeded = measured.withColumns({"gap": gap, "nearest": nearest}).drop("distances")
+        lines = {point.id: point.norm + np.array(point.distances) for point in measured.where(is_candidate).collect()}
+        return np.array([lines[candidate] for candidate in candidates])
+
+    def followers(self, n_candidates: int) -> np.ndarray:
+        counts = dict(self._seeded.groupBy("nearest").count().collect())
+        return np.array([counts.get(number, 0) for number in range(max(1, n_candidates))])
+
+    def start(self, clusters: np.ndarray) -> None:
+        label = long_array(clusters)[F.col("nearest")].cast("int")
+        self._labelled = self._seeded.withColumn("label", label).drop("gap", "nearest")
 
+    def measure(self) -> Measures:
+        measured, sizes = self._with_distances(self._labelled, self._k)
         own = F.when(sizes[F.col("label")] > 1, F.expr("greatest(norm + distances[label], 0D)")).otherwise(0.0)
-        self._measured = points.withColumn("distances", F.transform("raw", distance)).withColumn("sq_distance", own)
-        saving = F.expr("distances[label] - array_min(distances)")
-        misplaced = F.expr(f"count_if(NOT label <=> {_NEAREST})")
+        self._measured = measured.withColumn("sq_distance", own)
+        saving, misplaced = F.expr("distances[label] - array_min(distances)"), F.expr(f"count_if(label != {_NEAREST})")
         return Measures(*self._measured.agg(misplaced, sum_or_zero(saving), sum_or_zero("sq_distance")).first())
 
     def advance(self) -> None:
-        self._labelled = self._measured.withColumn("label", F.expr(_NEAREST)).drop("raw", "distances", "sq_distance")
+        self._labelled = self._measured.withColumn("label", F.expr(_NEAREST)).drop("distances", "sq_distance")
 
     def result(self) -> DataFrame:
         return checkpoint(self._measured.select("id", "label", "sq_distance"))
 
-    def _products_with_clusters(self, labels: DataFrame) -> DataFrame:
-        """``(id, raw)``: each column's uncentred inner product with the sum of each cluster's columns."""
-        rows, cols, k = self._matrix.rows, self._matrix.cols, self._k
-        sums = sum_by_position(cols.join(self._cells, "j", labels), ["i"], "label", k).selectExpr("i AS id", "vec")
-        products = ", ".join(f"sum(v * vec[{g}])" for g in range(k))
-        paired = rows.join(self._cells, "i", sums, payload_bytes=16 + 8 * k)
-        return paired.groupBy(F.col("j").alias("id")).agg(F.expr(f"array({products})").alias("raw"))
+    def _with_distances(self, labelled: DataFrame, k: int) -> tuple[DataFrame, Column]:
+        """Add ``distances``, the ``distance_beyond_norm`` to each of ``k`` means. Also gives the clusters' sizes."""
+        points = self._with_sums(labelled, k, lambda strip, weights: products_with_clusters(strip, weights[:, :k]), k)
+        points, sums = self._scratch.replace("points", points), [(0.0,) * 4] * k
+        clusters = points.dropna(subset="label").groupBy("label")
+        clusters = clusters.agg(F.sum("total") / self._divisor, F.sum("pull"), F.expr("sum(raw[label])"), F.count("*"))
+        for g, *measures in clusters.collect():
+            sums[g] = measures
+        *_, sizes = clusters = list(map(double_array, zip(*sums)))
+
+        def distance(raw: Column, g: Column) -> Column:
+            point, cluster = (F.col("share"), F.col("pull")), [values[g] for values in clusters]
+            return F.when(sizes[g] > 0, distance_beyond_norm(raw, point, cluster, self._r_norm)).otherwise(math.inf)
+
+        return points.withColumn("distances", F.transform("raw", distance)).drop("raw"), sizes
+
+    def _with_sums(
+        self, labelled: DataFrame, k: int, measure: Callable[[Strip, np.ndarray], np.ndarray], width: int
+    ) -> DataFrame:
+        """Add ``raw``: the ``width`` sums per column that ``measure`` makes of the rows' weights under ``k`` labels."""
+        layout, long_rows = self._layout, self._layout.long_rows
+
+        def announce(routes: Routes, members: pa.Table) -> pa.Table:
+            labels = routes.in_slots(members, "label").fill_null(k).to_numpy()
+            return routes.to_strips(0, labels, labels < k)
+
+        def weigh(strip: PlacedStrip, news: pa.Table) -> np.ndarray:
+            labels = np.full(len(strip.col_ids), k)
+            labels[contents(news, "cols")] = contents(news, "labels")
+            return strip.cells.weights_by_label(labels, k)
+
+        def respond(strip: PlacedStrip, news: pa.Table) -> pa.Table:
+            sums = measure(strip.cells, long_rows.completed(strip, 0, weigh(strip, news))).astype(float)
+            return pa.table({"id": strip.col_ids, "raw": to_list_array(sums)}).filter(sums.any(axis=1))
+
+        members = labelled.select("id", "label", layout.bucket_of("id").alias("bucket")).dropna()
+        news = layout.on_buckets(announce, members)
+        if len(long_rows.ids):
+            pieces = layout.on_strips(lambda strip, own: long_rows.pieces(strip, 0, weigh(strip, own)), news)
+            long_rows = long_rows.summed(pieces, 1, k + 1)
+        summed = F.expr(f"array({', '.join(f'sum(raw[{n}])' for n in range(width))}) AS raw")
+        sums = layout.on_strips(respond, news, "id long, raw array<double>").groupBy("id").agg(summed)
+        return labelled.join(sums.hint("merge"), "id", "left").withColumn("raw", F.coalesce("raw", zeros(width)))

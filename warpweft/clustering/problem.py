@@ -4,6 +4,9 @@ Several fits can share each pass over the data. A *run* is one start, with a num
 own. A *part* is one of several unrelated matrices stored as one: column ``j`` belongs to part
 ``j mod parts``, and each row has entries in a single part. Every run is fitted on every part, and arrays
 of per-fit figures are indexed ``[run, part]``.
+
+A part can also be a block of a larger matrix, with that matrix's margins. It then has a *border*: a row and a column
+with negative ids, which hold the sums of all that lies outside. They stay in an extra cluster that no other may join.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from warpweft.functions.labels import Tie
+from warpweft.functions.portable import ROUNDING, product_difference, scattered_fraction
 from warpweft.matrix import SparseMatrix
 
 
@@ -28,6 +32,7 @@ class Problem:
     parts: int
     center: bool
     tie: Tie
+    bordered: bool = False
 
     @property
     def runs(self) -> int:
@@ -35,43 +40,98 @@ class Problem:
 
     @property
     def max_k(self) -> int:
-        return max(self.ks)
+        return max(self.ks) + self.bordered
 
     def chooser(self, totals: np.ndarray) -> Chooser:
         """The rule for choosing clusters, given the total of each part."""
-        centred = totals if self.center else np.zeros_like(totals)
-        return Chooser(self.ks, self.tie is Tie.LAST, np.where(centred == 0, 1.0, np.abs(centred)), np.sign(centred))
+        return Chooser(self.ks, self.tie is Tie.LAST, self.bordered).centred_on(totals * self.center)
 
 
 class Chooser(NamedTuple):
-    """Scores a cluster as ``scale * S - r * sign * mass``, with a scale and a sign per part."""
+    """Scores a cluster as ``scale * S - r * sign * mass``, with a scale and a sign per part.
+
+    Where the two best scores are so close that rounding could have decided, all are worked out exactly.
+    """
 
     ks: tuple[int, ...]
     last_wins: bool
-    scale: np.ndarray
-    signs: np.ndarray
+    bordered: bool
+    scale: np.ndarray = np.ones(1)
+    signs: np.ndarray = np.zeros(1)
+
+    def centred_on(self, totals: np.ndarray) -> Chooser:
+        """A part whose total is 0 is not centred."""
+        return self._replace(scale=np.where(totals == 0, 1.0, np.abs(totals)), signs=np.sign(totals))
 
     def __call__(
-        self, weights: np.ndarray, totals: np.ndarray, parts: np.ndarray, masses: np.ndarray, run: int
+        self, ids: np.ndarray, weights: np.ndarray, totals: np.ndarray, parts: np.ndarray, masses: np.ndarray, run: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The best cluster and its score for each line of a table of weights per cluster."""
         if len(self.scale) == 1:
             parts = np.zeros(1, np.intp)
         k = self.ks[run]
         by_precedence = slice(k - 1, None, -1) if self.last_wins else slice(k)
-        scaled = weights[:, by_precedence] * self.scale[parts, None]
-        scaled -= totals[:, None] * (masses * self.signs[:, None])[parts, by_precedence]
-        best = scaled.argmax(axis=1)
-        return np.arange(k)[by_precedence][best], scaled[np.arange(len(best)), best] / self.scale[parts]
+        masses = (masses * self.signs[:, None])[parts, by_precedence]
+        best, scaled = _first_largest(weights[:, by_precedence], self.scale[parts, None], totals[:, None], masses)
+        labels = np.arange(k)[by_precedence][best]
+        if self.bordered:
+            labels[ids < 0] = max(self.ks)
+        return labels, scaled / self.scale[parts]
+
+    def for_columns(
+        self, ids: np.ndarray, weights: np.ndarray, old: np.ndarray, row_masses: np.ndarray, run: int, sampled: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The same for columns. A sample is centred on its own margins, and moves a column only if it has cause."""
+        choose = self.centred_on(row_masses.sum(axis=1) * np.abs(self.signs)) if sampled else self
+        labels, scores = choose(ids, weights, weights.sum(axis=1), ids % len(self.scale), row_masses, run)
+        return np.where(scores > 0, labels, old) if sampled else labels, scores
+
+
+def cluster_masses(labels: np.ndarray, parts: np.ndarray, totals: np.ndarray, n_parts: int, k: int) -> np.ndarray:
+    """The summed ``totals`` of some rows or columns, indexed ``[part, label]``. Label ``k`` means no cluster."""
+    return np.bincount(parts * (k + 1) + labels, totals, n_parts * (k + 1)).astype(float).reshape(n_parts, k + 1)
+
+
+def _first_largest(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place and the value of the first largest ``a b - c d`` in each line."""
+    rough = a * b
+    rough -= c * d
+    lines, best = np.arange(len(rough)), rough.argmax(axis=1)
+    largest, rough[lines, best] = rough[lines, best], -np.inf
+    slack = ROUNDING * (np.abs(largest) + np.abs(c[:, 0]) * np.abs(d).max(axis=1))
+    if len(close := np.flatnonzero(rough[lines, rough.argmax(axis=1)] > largest - slack)):
+        nearest, remainder = product_difference(*(np.broadcast_to(term, rough.shape)[close] for term in (a, b, c, d)))
+        largest[close] = nearest.max(axis=1)
+        best[close] = np.where(nearest == largest[close, None], remainder, -np.inf).argmax(axis=1)
+    return best, largest
+
+
+class RowSample(NamedTuple):
+    """A ``share`` of the rows for a sweep to learn from, and a disjoint ``probe_share`` that it only scores.
+
+    Under one seed, a larger sample contains every smaller one, and the probe stays the same.
+    """
+
+    share: float
+    probe_share: float
+    seed: int
+
+    def masks(self, row_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        draws = scattered_fraction(row_ids, self.seed)
+        return draws < self.share, draws > 1 - self.probe_share
 
 
 class SweepSums(NamedTuple):
-    """One sweep's figures per fit. Masses are the weight in each cluster, indexed ``[run, part, g]``."""
+    """One sweep's figures per fit. Masses are the weight in each cluster, indexed ``[run, part, g]``.
+
+    After a sweep on a sample, ``sampling[run]`` has the number of its rows and the summed winning scores of the probe.
+    """
 
     row_masses: np.ndarray
     within_after_rows: np.ndarray
     within_after_cols: np.ndarray
     cols_moved: np.ndarray
+    sampling: np.ndarray
 
 
 class Sweeper(Protocol):
@@ -83,8 +143,8 @@ class Sweeper(Protocol):
     def prepare(self) -> None:
         """Lay out the matrix, and set ``totals`` per part and ``col_masses`` under the starting labels."""
 
-    def sweep(self, active: np.ndarray) -> SweepSums:
-        """Relabel the rows and then the columns of the ``active`` fits, and update ``col_masses``."""
+    def sweep(self, active: np.ndarray, sample: RowSample | None = None) -> SweepSums:
+        """Relabel the rows, or a sample, and then the columns of the ``active`` fits, and update ``col_masses``."""
 
     def row_labels(self, runs: list[int]) -> DataFrame:
         """``(run, id, label, score)`` for every row. Valid until the next sweep."""

@@ -1,62 +1,73 @@
-"""A cheaper fit: the sweeps run on a random share of the rows."""
+"""A cheaper fit by progressive sampling: the early sweeps, in which most labels move, see only a share of the rows.
+
+The matrix is laid out once. The sample doubles with every sweep, up to a limit, for as long as the criterion still
+rises on a *probe* of rows that are never sampled. A sweep over all rows then labels everything. It is repeated while it
+finds much to mend, as it does after a sample that was too small or unlucky. The rule is the same at every size.
+"""
 
 from __future__ import annotations
 
 import logging
-from fractions import Fraction
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from warpweft.clustering.model import CoClustering
+from warpweft.clustering.problem import RowSample
 from warpweft.clustering.settings import FitSettings
 from warpweft.clustering.sweeps import Sweeps, single_start
-from warpweft.functions.labels import DEFAULT_SEED, seeded_fraction
-from warpweft.functions.numeric import sum_or_zero
+from warpweft.functions.labels import DEFAULT_SEED
 from warpweft.matrix import SparseMatrix
-from warpweft.operators.graph import overwrite_labels
-from warpweft.operators.scoring import weigh_rows
-from warpweft.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Sampling:
+    """The shares of the rows in the first sample, in the largest one and in the probe, and when to stop.
+
+    Sampling ends once a sweep has raised the probe's criterion by at most the share ``probe_gain``. The fit ends once
+    the columns of a whole sweep have raised the criterion by at most the share ``final_gain``.
+    """
+
+    first_share: float = 0.1
+    max_share: float = 0.4
+    probe_share: float = 0.1
+    probe_gain: float = 0.1
+    final_gain: float = 0.02
+    seed: int = DEFAULT_SEED
+
+    def __post_init__(self) -> None:
+        if not 0 < self.first_share <= self.max_share <= 1 - self.probe_share < 1:
+            raise ValueError(f"shares must be positive, and the largest sample must leave room for the probe: {self}")
+
+
 class SampledFit(NamedTuple):
-    """The model's history is that of the sample, and its final criterion that of the whole matrix."""
+    """The model's history is that of the whole sweeps. ``sampled_rows`` is the size of the last and largest sample."""
 
     model: CoClustering
     sampled_rows: int
+    probe_criteria: list[float]
 
 
 def fit_on_sample(
-    matrix: SparseMatrix, settings: FitSettings, start: DataFrame, *, share: float = 0.2, seed: int = DEFAULT_SEED
+    matrix: SparseMatrix, settings: FitSettings, start: DataFrame, sampling: Sampling = Sampling()
 ) -> SampledFit:
-    """Fit on ``share`` of the rows by the stop rule of ``settings``, then label all rows and all columns once.
+    """Co-cluster ``matrix`` from the column labels ``start``. ``max_iterations`` bounds each of the two phases."""
+    with Sweeps(matrix, single_start(start), settings) as sweeps:
+        share, probed = sampling.first_share, []
+        for _ in range(settings.max_iterations + 1):
+            sampled_rows, criterion = sweeps.step_on_sample(RowSample(share, sampling.probe_share, sampling.seed))
+            log.info("sweep on %d rows, from a criterion of %.6f on the probe", sampled_rows, criterion)
+            share, probed = min(2 * share, sampling.max_share), [*probed, criterion]
+            if len(probed) > 1 and criterion - probed[-2] <= sampling.probe_gain * abs(criterion):
+                break
 
-    Only the sample is laid out and cached. Columns about which it says nothing keep their label from ``start``
-    until that last step.
-    """
-    if not 0 < share <= 1:
-        raise ValueError(f"share must be above 0 and at most 1, got {share}")
-    sample = SparseMatrix.declared(
-        matrix.stored.where(seeded_fraction(seed, "i") < share),
-        matrix.rows.ids.where(seeded_fraction(seed, "id") < share),
-        matrix.cols.ids,
-    )
-    # As one part, a sample that cannot be centred is skipped instead of failing the whole fit.
-    with Sweeps(sample, single_start(start), settings, parts=1) as sweeps:
-        if not sweeps.finished:
-            sweeps.finish()
-            learned = sweeps.col_labels().where("score != 0")
-            start = checkpoint(overwrite_labels(matrix.cols.complete(start.select("id", "label")), learned))
-
-    def label_rows(of: SparseMatrix, col_labels: DataFrame) -> DataFrame:
-        weights, scorer = weigh_rows(of, col_labels, settings.k, settings.center)
-        return checkpoint(scorer.assign(weights, settings.tie).select("id", "label", "score", "total"))
-
-    rows = label_rows(matrix, start)
-    cols, progress = label_rows(matrix.transposed(), rows), sweeps.progress[0, 0]
-    criterion, progress.total = cols.agg(sum_or_zero("score"), sum_or_zero("total")).first()
-    progress.final_criterion = Fraction(criterion)
-    log.info("%d rows sampled; modularity on all rows %s", sample.rows.size, progress.modularity)
-    return SampledFit(CoClustering(rows.drop("total"), cols, settings, progress), sample.rows.size)
+        progress = sweeps.progress[0, 0]
+        while not sweeps.finished:
+            sweeps.step()
+            if progress.final_criterion - progress.criteria[-1] <= sampling.final_gain * abs(progress.final_criterion):
+                break
+        log.info("%d rows sampled; modularity on all rows %s", sampled_rows, progress.modularity)
+        return SampledFit(CoClustering.from_sweeps(sweeps), sampled_rows, probed)

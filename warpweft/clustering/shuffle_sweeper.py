@@ -1,57 +1,50 @@
-"""Sweeps for any number of rows and columns, in which no label is collected or broadcast.
+"""Sweeps for any number of rows and columns, in which no label is collected or broadcast and only changes are sent.
 
-The entries are shuffled by row once and cached as strips. In a sweep, each strip gets the labels of the columns it
-uses, labels its rows, and sends its columns' weight per row cluster to their buckets. Each bucket labels its columns
-and replies to the strips that wrote to it. Only the replies are stored, which cuts the lineage; row labels never
-leave their task. A row too long for a strip is dealt over all of them, and its weights are added up beforehand.
+They run on :mod:`warpweft.clustering.routed_strips`. Each strip remembers the labels of its rows and columns, and each
+bucket its columns' labels and their weight per row cluster. In a sweep, a strip hears which of its columns have moved,
+labels its rows, and tells the buckets what weight the rows that moved take from one cluster to another. A bucket
+updates its weights, labels its columns, and tells the strips about those that moved. The traffic therefore dies down
+with this *frontier*. The memories and the news for the strips are stored after each sweep, which cuts the lineage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import ExitStack
 from functools import partial
-from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-
-from warpweft.clustering.problem import Chooser, Problem, SweepSums
-from warpweft.clustering.strips import (
-    MAX_TABLE_CELLS,
-    STRIP_ARRAYS,
-    RowCensus,
-    Strip,
-    make_strip,
-    with_declared_rows,
+
+from warpweft.clustering.problem import Chooser, Problem, RowSample, SweepSums, cluster_masses
+from warpweft.clustering.routed_strips import (
+    LongRows,
+    PlacedStrip,
+    RoutedStrips,
+    Routes,
+    contents,
+    parcel,
+    per_value,
+    sum_tallies,
 )
+from warpweft.frames import union_all
 from warpweft.functions.numeric import long_array
-from warpweft.kernels import sum_by_cell
-from warpweft.packing import Batches, PackedRows, from_binary_runs, narrow_rows_to_arrow, to_binary_runs
+from warpweft.packing import Batches
+from warpweft.session import as_planned
 from warpweft.storage import Scratch, persisted
 
-_STRIPS = PackedRows("strip", "n_declared", col_ids=np.int64, col_buckets=np.int32, **STRIP_ARRAYS)
-
-# A row is a message between a strip and a bucket, a bucket's own columns, or a task's tallies. Each uses some arrays.
-_ARRAYS = {"ids": "i8", "seen": "i4", "labels": "i4", "cells": "i4", "sums": "f8", "scores": "f8"}
-_MAIL = pa.schema(
-    dict.fromkeys(["run", "strip", "bucket"], pa.int32())
-    | dict.fromkeys(_ARRAYS, pa.binary())
-    | {"tallies": pa.list_(pa.float64())}
-)
-_MAIL_SCHEMA = from_arrow_schema(_MAIL)
+# What only the application reads, and what is therefore left out of the shuffles.
+_REPORTED = "ids", "scores", "totals", "tallies"
 
 
 class ShuffleSweeper:
     """A ``Sweeper`` that collects nothing but a few sums per fit and cluster. Label ``max_k`` means no cluster.
 
-    A reply has the labels that the rows have ``seen`` and the newer ``labels``. A fit that has stopped stays with the
-    former, so it merely repeats its last sweep.
+    The strips do not hear of the last moves of a fit that has stopped, so it merely repeats its last sweep.
     """
 
     def __init__(self, problem: Problem):
@@ -61,44 +54,40 @@ class ShuffleSweeper:
         self._resources.callback(self._scratch.close)
 
     def prepare(self) -> None:
-        problem, matrix = self._problem, self._problem.matrix
-        self._n_strips, long_rows = RowCensus.of(matrix, problem.max_k)
-        self._n_buckets = max(self._n_strips, matrix.cols.size * problem.max_k // MAX_TABLE_CELLS)
-        with narrow_rows_to_arrow(matrix.spark):
-            self._strips = self._resources.enter_context(persisted(self._lay_out(long_rows)))
-            # Later plans can rely on the partitioning of a cache only once it is filled.
-            self._strips.count()
-
-        shape = problem.runs, problem.parts, problem.max_k
-        sums = self._strips.mapInArrow(_column_sums, _MAIL_SCHEMA)
-        starts = problem.starts.withColumn("bucket", self._bucket_of("id"))
-        met = sums.groupBy("bucket").cogroup(starts.groupBy("bucket"))
-        self._replies = self._scratch.replace("replies", met.applyInArrow(_starter(*shape), _MAIL_SCHEMA))
-        masses = self._tallies(self._replies, problem.parts, problem.max_k + 1)
+        problem, runs, parts, k = self._problem, self._problem.runs, self._problem.parts, self._problem.max_k
+        self._layout = layout = RoutedStrips(problem.matrix, self._resources, k, parts)
+        starts = problem.starts.withColumn("bucket", layout.bucket_of("id"))
+        started = layout.on_buckets(partial(_start, n_runs=runs, n_parts=parts, k=k), starts)
+        self._stored = self._scratch.replace("memories", started)
+
+        masses = sum_tallies(self._stored, runs, parts * (k + 1)).reshape(runs, parts, k + 1)
         self.totals, self.col_masses = masses[0].sum(axis=1), masses[..., :-1]
-        self._rows = _RowStep(problem.chooser(self.totals), self.col_masses, np.zeros(shape[:2], bool), long_rows)
+        idle = np.zeros((runs, parts), bool)
+        self._rows = _RowStep(problem.chooser(self.totals), self.col_masses, idle, layout.long_rows)
 
-    def sweep(self, active: np.ndarray) -> SweepSums:
-        parts, k = self._problem.parts, self._problem.max_k
+    def sweep(self, active: np.ndarray, sample: RowSample | None = None) -> SweepSums:
+        layout, (runs, parts, k) = self._layout, self.col_masses.shape
         masses = np.where(active[..., None], self.col_masses, self._rows.masses)
-        rows = self._rows._replace(active=active, masses=masses)
-        if len(rows.long_rows):
-            rows = rows._replace(long_sums=self._tallies(self._on_strips(rows.weigh_long), len(rows.long_rows), k + 3))
-        with persisted(self._on_strips(rows.send)) as sent:
-            row_masses = self._tallies(sent, parts, k)
-            buckets = sent.where("bucket IS NOT NULL").repartitionById(self._n_buckets, "bucket")
-            replies = buckets.groupBy("bucket", "run").applyInArrow(_col_step(rows.choose, row_masses), _MAIL_SCHEMA)
-            self._replies = self._scratch.replace("replies", replies)
-        tallies = self._tallies(self._replies, parts, k + 3)
+        rows, news = self._rows._replace(active=active, masses=masses, sample=sample), self._for_strips()
+        if len(rows.long_rows.ids):
+            rows = rows._replace(long_rows=rows.long_rows.summed(layout.on_strips(rows.weigh_long, news), runs, k + 3))
+        with as_planned(news.sparkSession), persisted(layout.on_strips(rows.move, news)) as sent:
+            row_masses, sampling = np.hsplit(sum_tallies(sent, runs, parts * k + 2), [-2])
+            row_masses = row_masses.reshape(runs, parts, k)
+            move = partial(_move_columns, choose=rows.choose, row_masses=row_masses, sampled=sample is not None)
+            for_buckets = self._stored.where("strip IS NULL").union(sent.where("bucket IS NOT NULL")).drop(*_REPORTED)
+            memories = union_all([layout.on_buckets(move, for_buckets), sent.where("bucket IS NULL").drop("tallies")])
+            self._stored = self._scratch.replace("memories", memories)
+            tallies = sum_tallies(self._stored, runs, parts * (k + 4)).reshape(runs, parts, k + 4)
         self._rows, self.col_masses = rows._replace(active=np.zeros_like(active)), tallies[..., :k]
-        return SweepSums(row_masses, tallies[..., k], tallies[..., k + 1], tallies[..., k + 2] > 0)
+        return SweepSums(row_masses, tallies[..., -3], tallies[..., -2], tallies[..., -1] > 0, sampling)
 
     def row_labels(self, runs: list[int]) -> DataFrame:
-        labels = self._on_strips(self._rows.label, "run int, id long, label int, score double")
-        return labels.where(F.col("run").isin(runs))
+        schema = "run int, id long, label int, score double"
+        return self._layout.on_strips(self._rows.label, self._for_strips(), schema).where(F.col("run").isin(runs))
 
     def col_labels(self, runs: list[int]) -> DataFrame:
-        own = self._replies.where("strip IS NULL").where(F.col("run").isin(runs))
+        own = self._stored.where("strip IS NULL").where(F.col("run").isin(runs))
         found = own.mapInArrow(_unpack_columns, "run int, id long, label int, score double, total double")
         wanted = self._problem.matrix.cols.ids.withColumn("run", F.explode(long_array(runs).cast("array<int>")))
         tie_label = long_array(map(self._problem.tie.label, self._problem.ks))[F.col("run")]
@@ -108,188 +97,121 @@ class ShuffleSweeper:
     def close(self) -> None:
         self._resources.close()
 
-    def _bucket_of(self, col_id: str) -> Column:
-        return F.pmod(F.hash(col_id), F.lit(self._n_buckets))
-
-    def _lay_out(self, long_rows: np.ndarray) -> DataFrame:
-        matrix, n_strips = self._problem.matrix, self._n_strips
-        entries = matrix.cells if len(long_rows) else matrix.cols.restrict(matrix.stored, "j")
-        dealt_by = F.when(F.col("i").isin(long_rows.tolist()), F.col("j"))
-        placed = with_declared_rows(matrix, entries).withColumn("strip", F.pmod(F.hash("i", dealt_by), F.lit(n_strips)))
-        placed = placed.repartitionById(n_strips, "strip").withColumn("bucket", self._bucket_of("j"))
-        packed = placed.mapInArrow(partial(_pack, long_rows=long_rows, parts=self._problem.parts), _STRIPS.schema)
-        return packed.repartitionById(n_strips, "strip").sortWithinPartitions("strip")
-
-    def _on_strips(self, step: Callable[[pa.Table, pa.Table], pa.Table], schema: object = _MAIL_SCHEMA) -> DataFrame:
-        """Apply ``step`` to each strip and the replies to it. The strips stay where they are."""
-        replies = self._replies.where("strip IS NOT NULL").select("run", "strip", "bucket", "seen", "labels")
-        replies = replies.repartitionById(self._n_strips, "strip")
-        met = self._strips.groupBy("strip").cogroup(replies.groupBy("strip"))
-        # Spark counts a method's ``self`` as a parameter, and would then pass the group's key as well.
-        return met.applyInArrow(lambda strip, labels: step(strip, labels), schema)
-
-    def _tallies(self, mail: DataFrame, *shape: int) -> np.ndarray:
-        summed = np.zeros((self._problem.runs, *shape))
-        for run, cell, value in mail.select("run", F.posexplode("tallies")).groupBy("run", "pos").sum("col").collect():
-            summed[run].flat[cell] = value
-        return summed
+    def _for_strips(self) -> DataFrame:
+        return self._stored.where("strip IS NOT NULL").select("run", "strip", "bucket", "cols", "labels", "own_labels")
 
 
 class _RowStep(NamedTuple):
-    """What a strip does with the replies to it.
-
-    ``long_sums[run, n]`` has a long row's weight under each label, its length, and its length times its part.
-    """
+    """What a strip does with its memory and the news from the buckets."""
 
     choose: Chooser
     masses: np.ndarray
     active: np.ndarray
-    long_rows: np.ndarray
-    long_sums: np.ndarray | None = None
-
-    def weigh_long(self, packed: pa.Table, replies: pa.Table) -> pa.Table:
-        (strip, extra), mail = _unpack(packed), []
-        is_long = np.isin(strip.row_ids, self.long_rows)
-        for run, _, weights in self._weights(strip, extra, replies):
-            sums = np.column_stack([weights, strip.row_lengths, strip.row_lengths * strip.row_parts])
-            tallies = np.zeros((len(self.long_rows), sums.shape[1]))
-            tallies[np.searchsorted(self.long_rows, strip.row_ids[is_long])] = sums[is_long]
-            mail.append(_mail(run, tallies=[tallies.ravel()]))
-        return pa.concat_tables(mail)
-
-    def send(self, packed: pa.Table, replies: pa.Table) -> pa.Table:
-        (strip, extra), (_, n_parts, k), mail = _unpack(packed), self.masses.shape, []
-        for run, seen, weights in self._weights(strip, extra, replies):
-            labels, _ = self._choose(strip, run, weights)
-            cells, sums = sum_by_cell(strip.cols * k + strip.per_entry(labels), strip.values, len(seen) * k)
-            row_masses = np.bincount(strip.row_parts * k + labels, strip.row_totals, n_parts * k)
-            mail += [_to_buckets(run, extra, seen, cells, sums, k), _mail(run, tallies=[row_masses])]
-        return pa.concat_tables(mail)
-
-    def label(self, packed: pa.Table, replies: pa.Table) -> pa.Table:
-        (strip, extra), tables = _unpack(packed), []
-        for run, _, weights in self._weights(strip, extra, replies):
-            labels, scores = self._choose(strip, run, weights)
-            columns = [np.full(len(labels), run, np.int32), strip.row_ids, np.int32(labels), scores]
-            tables.append(pa.table(columns, ["run", "id", "label", "score"])[: extra.n_declared])
+    long_rows: LongRows
+    sample: RowSample | None = None
+
+    def weigh_long(self, strip: PlacedStrip, parcels: pa.Table) -> pa.Table:
+        labelled = self._col_labels(strip, parcels)
+        return pa.concat_tables(self.long_rows.pieces(strip, run, self._sums(strip, seen)) for run, seen, _ in labelled)
+
+    def move(self, strip: PlacedStrip, parcels: pa.Table) -> pa.Table:
+        cells, (_, n_parts, k), sent = strip.cells, self.masses.shape, []
+        for run, seen, memory in self._col_labels(strip, parcels):
+            (labels, scores), sampling = self._choose(strip, run, seen), [0, 0]
+            if self.sample:
+                sampled, probed = self.sample.masks(cells.row_ids)
+                labels[~sampled] = k
+                sampling = sampled[: strip.n_declared].sum(), (scores * probed)[: strip.n_declared].sum()
+            old = contents(memory, "own_labels") if len(memory) else np.full(len(labels), k)
+            tallies = np.append(cluster_masses(labels, cells.row_parts, cells.row_totals, n_parts, k)[:, :k], sampling)
+            sent.append(parcel(run, strip=strip.number, labels=seen, own_labels=labels, tallies=tallies))
+            sent.append(_shifted_weights(strip, run, old, labels, k))
+        return pa.concat_tables(sent)
+
+    def label(self, strip: PlacedStrip, parcels: pa.Table) -> pa.Table:
+        tables = []
+        for run, seen, _ in self._col_labels(strip, parcels):
+            labels, scores = self._choose(strip, run, seen)
+            columns = [np.full(len(labels), run, np.int32), strip.cells.row_ids, np.int32(labels), scores]
+            tables.append(pa.table(columns, ["run", "id", "label", "score"])[: strip.n_declared])
         return pa.concat_tables(tables)
 
-    def _weights(self, strip: Strip, extra: SimpleNamespace, replies: pa.Table) -> Iterator[tuple]:
-        """Per run: the labels in force for the strip's columns, and each row's weight under each label."""
+    def _col_labels(self, strip: PlacedStrip, parcels: pa.Table) -> Iterator[tuple[int, np.ndarray, pa.Table]]:
+        """Per run: the labels in force for the strip's columns, and its memory."""
         n_runs, n_parts, k = self.masses.shape
-        replies = replies.sort_by([("run", "ascending"), ("bucket", "ascending")])
-        newer, older = (_array(replies, name).reshape(n_runs, -1) for name in ("labels", "seen"))
-        for run, labels in enumerate(np.where(self.active[:, extra.col_ids % n_parts], newer, older)):
-            yield run, labels, strip.weights_by_label(labels, k)
-
-    def _choose(self, strip: Strip, run: int, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        totals, parts = strip.row_totals.copy(), strip.row_parts.copy()
-        if (is_long := np.isin(strip.row_ids, self.long_rows)).any():
-            whole = self.long_sums[run, np.searchsorted(self.long_rows, strip.row_ids[is_long])]
-            weights = weights.astype(float)
-            weights[is_long], totals[is_long] = whole[:, :-2], whole[:, :-2].sum(axis=1)
-            parts[is_long] = whole[:, -1] / whole[:, -2].clip(min=1)
-        return self.choose(weights, totals, parts, self.masses[run], run)
-
-
-def _col_step(choose: Chooser, row_masses: np.ndarray) -> Callable[[pa.Table], pa.Table]:
-    """Per part, a bucket tallies its cluster masses, its weight inside clusters before and after, and its moves."""
-    _, n_parts, k = row_masses.shape
-
-    def relabel(messages: pa.Table) -> pa.Table:
-        run, seen = messages["run"][0].as_py(), _array(messages, "seen")
-        asked, bounds = from_binary_runs(messages["ids"], _ARRAYS["ids"])
-        cells, cell_bounds = from_binary_runs(messages["cells"], _ARRAYS["cells"])
-        ids, slots = np.unique_inverse(asked)
-        cols = slots[cells // k + np.repeat(bounds[:-1], np.diff(cell_bounds))]
-        weights = np.bincount(cols * (k + 1) + cells % k, _array(messages, "sums"), len(ids) * (k + 1))
-        weights = weights.reshape(-1, k + 1)
-
-        parts, totals, old = ids % n_parts, weights.sum(axis=1), np.empty(len(ids), np.intp)
-        labels, scores = choose(weights, totals, parts, row_masses[run], run)
-        old[slots], every = seen, np.arange(len(ids))
-        masses = np.bincount(parts * k + labels, totals, n_parts * k).reshape(-1, k)
+        for run, (memory, news) in enumerate(_by_run(parcels, n_runs, "bucket")):
+            seen = contents(memory, "labels").copy() if len(memory) else np.full(len(strip.col_ids), k)
+            cols, labels = contents(news, "cols"), contents(news, "labels")
+            heard = self.active[run, strip.col_ids[cols] % n_parts]
+            seen[cols[heard]] = labels[heard]
+            yield run, seen, memory
+
+    def _sums(self, strip: PlacedStrip, seen: np.ndarray) -> np.ndarray:
+        """What adds up over the pieces of a row: its weight under each label, its length, and that times its part."""
+        cells = strip.cells
+        weights = cells.weights_by_label(seen, self.masses.shape[2])
+        return np.column_stack([weights, cells.row_lengths, cells.row_lengths * cells.row_parts])
+
+    def _choose(self, strip: PlacedStrip, run: int, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sums = self.long_rows.completed(strip, run, self._sums(strip, seen))
+        weights, parts = sums[:, :-2], np.intp(sums[:, -1] / sums[:, -2].clip(min=1))
+        return self.choose(strip.cells.row_ids, weights, weights.sum(axis=1), parts, self.masses[run], run)
+
+
+def _shifted_weights(strip: PlacedStrip, run: int, old: np.ndarray, new: np.ndarray, k: int) -> pa.Table:
+    """By how much the rows that moved change each column's weight, and its number of cells, in each cluster."""
+    moved = strip.cells.select(old != new)
+    labels = np.concatenate([moved.per_entry(side[old != new]) for side in (old, new)])
+    signs, in_a_cluster = np.repeat([-1, 1], len(moved.cols)), labels < k
+    cells, places = np.unique_inverse((np.tile(moved.cols, 2) * k + labels)[in_a_cluster])
+    counts, sums = (np.bincount(places, (signs * values)[in_a_cluster]) for values in (1, np.tile(moved.values, 2)))
+    return strip.to_buckets(run, cells // k, labels=cells % k, counts=counts, sums=sums)
+
+
+def _start(routes: Routes, starts: pa.Table, n_runs: int, n_parts: int, k: int) -> pa.Table:
+    """A bucket announces the starting labels, and tallies the mass under each label."""
+    by_run, sent = pc.list_flatten(routes.in_slots(starts, "labels")).fill_null(k).to_numpy().reshape(-1, n_runs).T, []
+    for run, labels in enumerate(by_run):
+        masses = cluster_masses(labels, routes.ids % n_parts, routes.totals, n_parts, k)
+        sent.append(parcel(run, bucket=routes.bucket, own_labels=labels, tallies=masses.ravel()))
+        sent.append(routes.to_strips(run, labels, labels < k))
+    return pa.concat_tables(sent)
+
+
+def _move_columns(
+    routes: Routes, parcels: pa.Table, choose: Chooser, row_masses: np.ndarray, sampled: bool
+) -> pa.Table:
+    """Per part, a bucket tallies its masses, its weight inside clusters before and after, and its moves."""
+    (n_runs, n_parts, k), every, sent = row_masses.shape, np.arange(len(routes.ids)), []
+    parts, n_cells = routes.ids % n_parts, len(every) * (k + 1)
+    for run, (memory, news) in enumerate(_by_run(parcels, n_runs, "strip")):
+        both, old = pa.concat_tables([memory, news]), contents(memory, "own_labels")
+        cells = np.append(contents(memory, "cols"), routes.slots_of(news)) * (k + 1) + contents(both, "labels")
+        counts, weights = (np.bincount(cells, contents(both, name), n_cells) for name in ("counts", "sums"))
+        # A cluster that all of a column's cells have left weighs exactly 0, whatever rounding has left behind.
+        weights = np.where(counts > 0, weights, 0.0).reshape(-1, k + 1)
+        labels, scores = choose.for_columns(routes.ids, weights, old, row_masses[run], run, sampled)
+
         per_column = weights[every, old], weights[every, labels], old != labels
         sums = [np.bincount(parts, values, n_parts) for values in per_column]
-        own = _runs([0, len(ids)], ids=ids, labels=labels, scores=scores, sums=totals)
-        summary = _mail(run, tallies=[np.column_stack([masses, *sums]).ravel()], **own)
-        return pa.concat_tables([_replies(run, messages, bounds, seen, labels[slots]), summary])
-
-    return relabel
-
-
-def _starter(n_runs: int, n_parts: int, k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """A bucket replies with the starting labels, and tallies the mass under each label."""
-
-    def start(messages: pa.Table, starts: pa.Table) -> pa.Table:
-        (asked, bounds), mail = from_binary_runs(messages["ids"], _ARRAYS["ids"]), []
-        wanted = starts["labels"].take(pc.index_in(asked, starts["id"]))
-        for run, labels in enumerate(pc.list_flatten(wanted).fill_null(k).to_numpy().reshape(-1, n_runs).T):
-            masses = np.bincount(asked % n_parts * (k + 1) + labels, _array(messages, "sums"), n_parts * (k + 1))
-            mail += [_replies(run, messages, bounds, labels, labels), _mail(run, tallies=[masses])]
-        return pa.concat_tables(mail)
-
-    return start
-
+        tallies = np.column_stack([cluster_masses(labels, parts, routes.totals, n_parts, k), *sums]).ravel()
+        filled = np.flatnonzero(counts)
+        cols, clusters = np.divmod(filled, k + 1)
+        kept = {"cols": cols, "labels": clusters, "counts": counts[filled], "sums": weights.take(filled)}
+        reported = dict(zip(_REPORTED, (routes.ids, scores, routes.totals, tallies)))
+        sent.append(parcel(run, bucket=routes.bucket, own_labels=labels, **kept, **reported))
+        sent.append(routes.to_strips(run, labels, old != labels))
+    return pa.concat_tables(sent)
 
-def _pack(batches: Batches, long_rows: np.ndarray, parts: int) -> Batches:
-    """Make one partition a strip: its declared rows, then the long rows of other strips; columns by bucket."""
-    if not (received := list(batches)):
-        return
-    table = pa.Table.from_batches(received)
-    declared = table["i"].filter(table["j"].is_null()).to_numpy()
-    row_ids = np.concatenate([declared, np.setdiff1d(long_rows, declared)])
-    cols = table.group_by(["bucket", "j"], use_threads=False).aggregate([]).drop_null().sort_by("bucket")
-    col_ids = cols["j"].to_numpy()
-    extra = {"strip": table["strip"][0].as_py(), "n_declared": len(declared), "col_buckets": cols["bucket"]}
-    strip = make_strip(table, row_ids, col_ids, np.arange(len(col_ids)), parts)
-    yield _STRIPS.encode([{"col_ids": col_ids, **extra, **strip._asdict()}])
 
-
-def _unpack(packed: pa.Table) -> tuple[Strip, SimpleNamespace]:
-    [row] = _STRIPS.decode(packed.to_batches())
-    return Strip(*(getattr(row, name) for name in Strip._fields)), row
-
-
-def _column_sums(batches: Batches) -> Batches:
-    for row in _STRIPS.decode(batches):
-        sums = np.bincount(row.cols, row.values, len(row.col_ids))
-        yield from _to_buckets(0, row, np.zeros_like(row.col_ids), row.col_positions, sums, 1).to_batches()
+def _by_run(parcels: pa.Table, n_runs: int, sender: str) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """Each run's memory, which has no ``sender``, and its news."""
+    runs, is_news = parcels["run"].to_numpy(), parcels[sender].is_valid().to_numpy()
+    for run in range(n_runs):
+        yield parcels.filter((runs == run) & ~is_news), parcels.filter((runs == run) & is_news)
 
 
 def _unpack_columns(batches: Batches) -> Batches:
     for batch in batches:
-        ids, bounds = from_binary_runs(batch["ids"], _ARRAYS["ids"])
-        measures = [_array(batch, name) for name in ("labels", "scores", "sums")]
-        runs = np.repeat(batch["run"].to_numpy(), np.diff(bounds))
-        yield pa.record_batch([runs, ids, *measures], ["run", "id", "label", "score", "total"])
-
-
-def _to_buckets(
-    run: int, strip: SimpleNamespace, seen: np.ndarray, cells: np.ndarray, sums: np.ndarray, k: int
-) -> pa.Table:
-    """One message per bucket that a strip has columns in. Cells are renumbered from each message's first column."""
-    buckets, firsts = np.unique(strip.col_buckets, return_index=True)
-    bounds = np.append(firsts, len(seen))
-    cuts = np.searchsorted(cells, bounds * k)
-    per_cell = _runs(cuts, cells=cells - np.repeat(firsts * k, np.diff(cuts)), sums=sums)
-    per_column = _runs(bounds, ids=strip.col_ids, seen=seen)
-    return _mail(run, strip=np.full_like(buckets, strip.strip), bucket=buckets, **per_column, **per_cell)
-
-
-def _replies(run: int, messages: pa.Table, bounds: np.ndarray, seen: np.ndarray, labels: np.ndarray) -> pa.Table:
-    return _mail(run, strip=messages["strip"], bucket=messages["bucket"], **_runs(bounds, seen=seen, labels=labels))
-
-
-def _mail(run: int, **columns: object) -> pa.Table:
-    n_rows = len(next(iter(columns.values())))
-    blank = {field.name: pa.nulls(n_rows, field.type) for field in _MAIL}
-    return pa.table(blank | columns | {"run": np.full(n_rows, run, np.int32)}, schema=_MAIL)
-
-
-def _runs(bounds: np.ndarray, **arrays: np.ndarray) -> dict[str, pa.Array]:
-    return {name: to_binary_runs(values.astype(_ARRAYS[name]), bounds) for name, values in arrays.items()}
-
-
-def _array(mail: pa.Table, name: str) -> np.ndarray:
-    return from_binary_runs(mail[name], _ARRAYS[name])[0]
+        arrays = [contents(batch, name) for name in ("ids", "own_labels", "scores", "totals")]
+        yield pa.record_batch([per_value(batch, "run", "ids"), *arrays], ["run", "id", "label", "score", "total"])

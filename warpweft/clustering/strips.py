@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from warpweft.kernels import sum_by_cell
 from warpweft.matrix import SparseMatrix
 from warpweft.operators.joins import CENSUS_FRACTION
-from warpweft.packing import Batches, PackedRows, narrow_rows_to_arrow, sum_over_batches
+from warpweft.packing import Batches, PackedRows, narrow_rows_to_arrow
 from warpweft.partitioning import task_count
+from warpweft.session import as_planned
 from warpweft.storage import persisted
 
 # A task's share of the work: entries per strip, and cells in a dense table of sums per row or column.
@@ -66,6 +67,11 @@ class Strip(NamedTuple):
     def per_entry(self, per_row: np.ndarray) -> np.ndarray:
         return np.repeat(per_row, self.row_lengths)
 
+    def select(self, rows: np.ndarray) -> Strip:
+        """The rows in a mask, with all columns."""
+        entries, per_row = self.per_entry(rows), (self.row_ids, self.row_parts, self.row_lengths, self.row_totals)
+        return Strip(*(own[rows] for own in per_row), self.col_positions, self.cols[entries], self.values[entries])
+
     def col_sums(self, per_entry: np.ndarray) -> np.ndarray:
         return np.bincount(self.cols, per_entry, len(self.col_positions))
 
@@ -87,6 +93,12 @@ class PartialSums(NamedTuple):
     sums: np.ndarray
     overall: np.ndarray
 
+    @classmethod
+    def of(cls, table: np.ndarray, overall: np.ndarray) -> PartialSums:
+        """The sums of a single run, from a table with a line for each of the strip's columns."""
+        filled = np.flatnonzero(table.ravel() != 0)
+        return cls(0, filled, table.take(filled), overall)
+
 
 class Bucket(NamedTuple):
     """The complete sums of one run for the columns at ``positions`` of the sorted ids."""
@@ -115,7 +127,7 @@ class RowStrips:
         packed = by_row.mapInArrow(lambda batches: _pack(batches, ids.value, parts, n_buckets), _STRIPS.schema)
         with narrow_rows_to_arrow(spark):
             self._strips = self._resources.enter_context(persisted(packed))
-        self._col_ids, self._n_buckets = ids, n_buckets
+        self._col_ids, self._n_cols, self._n_buckets = ids, len(col_ids), n_buckets
 
     def share(self, value: object) -> Broadcast:
         """Broadcast ``value`` for as long as the strips live."""
@@ -123,11 +135,6 @@ class RowStrips:
         self._resources.callback(shared.unpersist)
         return shared
 
-    def total(self, measure: Callable[[Strip], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-        """The sum of a small array over all strips."""
-        with narrow_rows_to_arrow(self._spark):
-            return sum_over_batches(self._strips, lambda batch: sum(map(measure, _unpack([batch]))), shape)
-
     def flat_map(self, emit: Callable[[Strip], Batches], schema: str) -> DataFrame:
         return self._strips.mapInArrow(
             lambda batches: (result for strip in _unpack(batches) for result in emit(strip)), schema
@@ -153,11 +160,28 @@ class RowStrips:
 
         scatter = partial(_scatter, send=send, width=width, n_buckets=n_buckets)
         messages = self._strips.mapInArrow(scatter, _MESSAGES.schema).repartitionById(n_buckets, "bucket")
-        finished = list(results.decode(messages.mapInArrow(receive, results.schema).toArrow().to_batches()))
+        with as_planned(self._spark):
+            finished = list(results.decode(messages.mapInArrow(receive, results.schema).toArrow().to_batches()))
         for result in finished:
             result.positions = slice(result.bucket, None, n_buckets)
         return finished
 
+    def column_sums(self, measure: Callable[[Strip], np.ndarray], width: int) -> np.ndarray:
+        """The sum over all strips of a table with ``width`` numbers for each of a strip's columns.
+
+        Loops begin with this, so it is here that the strips are built.
+        """
+        with narrow_rows_to_arrow(self._spark), as_planned(self._spark):
+            self._strips.count()
+
+        def send(strip: Strip) -> list[PartialSums]:
+            return [PartialSums.of(measure(strip), np.zeros(0))]
+
+        sums = np.zeros((self._n_cols, width))
+        for result in self.reduce_by_column(send, width, Bucket._asdict, {"sums": np.float64}):
+            sums[result.positions] = result.sums.reshape(-1, width)
+        return sums
+
     def close(self) -> None:
         self._resources.close()
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warpweft.clustering.broadcast_sweeper import BroadcastSweeper, columns_fit_broadcast
-from warpweft.clustering.problem import Problem, Sweeper
+from warpweft.clustering.problem import Problem, RowSample, Sweeper
 from warpweft.clustering.settings import FitSettings, Method
 from warpweft.clustering.shuffle_sweeper import ShuffleSweeper
 from warpweft.frames import small_table
@@ -82,8 +82,8 @@ class Sweeps:
 
     ``starts`` holds ``(id, labels)``: a column's first cluster in each run. A column that is missing, or
     whose label is null or out of range, starts in none. ``ks`` gives each run's number of clusters and
-    defaults to one run with ``settings.k``. For ``parts`` see :mod:`warpweft.clustering.problem`; a part
-    that cannot be centred runs no sweeps, where a whole matrix raises an error.
+    defaults to one run with ``settings.k``. For ``parts`` and ``bordered`` see :mod:`warpweft.clustering.problem`; a
+    part that cannot be centred runs no sweeps, where a whole matrix raises an error.
     """
 
     def __init__(
@@ -93,15 +93,18 @@ class Sweeps:
         settings: FitSettings,
         ks: Sequence[int] | None = None,
         parts: int | None = None,
+        bordered: bool = False,
     ):
         ks = tuple(ks or [settings.k])
         require_clusters(min(ks))
         valid = F.array(*(label_or_null(k, f"labels[{run}]") for run, k in enumerate(ks)))
+        if bordered:
+            valid = F.when(F.col("id") < 0, F.array_repeat(F.lit(max(ks)), len(ks))).otherwise(valid)
         starts = matrix.cols.complete(starts).select("id", valid.alias("labels"))
         self.settings = settings
         self.progress: dict[tuple[int, int], Progress] = {}
         self._whole_matrix = parts is None
-        self._problem = Problem(matrix, starts, ks, parts or 1, settings.center, settings.tie)
+        self._problem = Problem(matrix, starts, ks, parts or 1, settings.center, settings.tie, bordered)
 
     def __enter__(self) -> Sweeps:
         problem = self._problem
@@ -157,6 +160,14 @@ class Sweeps:
                 self._record(fit, progress.criteria[-1])
                 progress.converged = True
 
+    def step_on_sample(self, sample: RowSample) -> tuple[int, float]:
+        """Move the columns of a single fit by a sample of the rows, as a better start. It does not count as a sweep.
+
+        Returns the number of sampled rows, and the criterion of the probe's rows under the labels before the move.
+        """
+        [(n_rows, criterion)] = self._sweeper.sweep(np.ones((1, 1), bool), sample).sampling
+        return int(n_rows), float(criterion)
+
     def row_labels(self, run: int | None = None) -> DataFrame:
         """``(run, id, label, score)`` for one run or all. Compute it before the next sweep or the exit."""
         return self._sweeper.row_labels(self._runs(run))

@@ -2,8 +2,9 @@
 
 With ``S`` a row's weight in a cluster, ``r`` the row's sum, ``C`` the cluster's weight over all rows and
 ``N`` the total, the row's modularity cells in that cluster add up to ``S - r C / N``. Clusters are
-compared on ``N S - r C``, which is exact for whole-number weights, so ties do not depend on the order in
-which Spark adds. For columns, pass the transposed matrix.
+compared on ``N S - r C``. Its four sums are exact for whole-number weights, and where the two best clusters are close
+its products are too, so ties do not depend on the size of the total or on the order in which Spark adds. For columns,
+pass the transposed matrix.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from warpweft.functions.labels import Tie, argmax, label_or_null, require_clusters
 from warpweft.functions.numeric import double_array, tabulate, zeros
+from warpweft.functions.portable import ROUNDING, product_difference
 from warpweft.matrix import SparseMatrix
 from warpweft.operators.modularity import require_centrable
 from warpweft.operators.vectors import sum_by_position
@@ -27,8 +29,7 @@ from warpweft.storage import checkpoint
 class Scorer:
     """Turns ``(total, vec)``, a row's sum and its weight per cluster, into scores.
 
-    ``scale`` is ``|N|`` and ``masses`` holds each cluster's ``C`` times the sign of ``N``. A cluster
-    with a null mass does not compete.
+    ``scale`` is ``|N|`` and ``masses`` holds each cluster's ``C`` times the sign of ``N``.
     """
 
     k: int
@@ -61,8 +62,27 @@ class Scorer:
 
     def assign(self, weights: DataFrame, tie: Tie) -> DataFrame:
         """Add the best ``label`` and its ``score``. Clusters that a row does not touch compete too."""
-        winner = argmax("_scaled", tie).alias("label"), F.expr("array_max(_scaled) / _scale AS score")
-        return self._scaled(weights).select(*weights.columns, *winner)
+        reach = "abs(array_max(_scaled)) + abs(total) * greatest(array_max(_masses), -array_min(_masses))"
+        close = F.expr(f"get(sort_array(_scaled, false), 1) > array_max(_scaled) - {ROUNDING!r}D * ({reach})")
+        scaled = self._scaled(weights).withColumn("_exact", F.when(close, _exact_scores()))
+        label = F.coalesce(argmax("_exact", tie), argmax("_scaled", tie))
+        score = F.expr("coalesce(array_max(_exact).nearest, array_max(_scaled)) / _scale")
+        return scaled.select(*weights.columns, label.alias("label"), score.alias("score"))
+
+    def challenge(self, weights: DataFrame, tie: Tie) -> DataFrame:
+        """For rows with a ``label``, add the ``best_label`` and its ``gain``, which is 0 only on a true tie."""
+        scaled = self._scaled(weights).withColumn("_exact", _exact_scores()).withColumn("_best", F.array_max("_exact"))
+        gain = "(_best.nearest - _exact[label].nearest) + (_best.remainder - _exact[label].remainder)"
+        added = argmax("_exact", tie).alias("best_label"), F.expr(f"({gain}) / _scale AS gain")
+        return scaled.select(*weights.columns, *added)
+
+
+def _exact_scores() -> Column:
+    def exact(weight: Column, mass: Column) -> Column:
+        nearest, remainder = product_difference(weight, F.col("_scale"), F.col("total"), mass)
+        return F.struct(nearest.alias("nearest"), remainder.alias("remainder"))
+
+    return F.zip_with("vec", "_masses", exact)
 
 
 def valid_labels(labels: DataFrame, k: int, name: str = "label") -> DataFrame:
@@ -110,6 +130,5 @@ def misfiled_rows(matrix: SparseMatrix, row_labels: DataFrame, k: int) -> DataFr
     Each column first takes its best cluster under the given row labels.
     """
     weights, scorer = weigh_rows(matrix, assign_cols(matrix, row_labels, k), k, center=True)
-    filed = scorer.score(weights).join(valid_labels(row_labels, k).dropna(), "id")
-    gain = F.expr("array_max(scores) - scores[label] AS gain")
-    return filed.select("id", "label", argmax("scores", Tie.LAST).alias("best_label"), gain).where("gain > 0")
+    filed = weights.join(valid_labels(row_labels, k).dropna(), "id")
+    return scorer.challenge(filed, Tie.LAST).select("id", "label", "best_label", "gain").where("gain > 0")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +40,8 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def as_planned(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a block whose jobs fix all their partitions themselves. Planning them anew at each stage only takes time."""
+    return session_settings(spark, {"spark.sql.adaptive.enabled": "false"})
