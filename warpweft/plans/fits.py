@@ -17,10 +17,12 @@ from warpweft.clustering.sampled import fit_on_sample
 from warpweft.clustering.settings import FitSettings, Method
 from warpweft.clustering.starts import random_labels
 from warpweft.clustering.sweeps import Sweeps, single_start
+from warpweft.clustering.topic_tree import grow_topic_tree
 from warpweft.frames import stack_sides, union_all
 from warpweft.jobs.matrix_file import StartedFit
 from warpweft.matrix import SparseMatrix
 from warpweft.operators.algebra import row_sums
+from warpweft.operators.coherence import cluster_coherence
 from warpweft.operators.quality import agreement_scores, contingency
 from warpweft.operators.updates import apply_updates, update_matrix
 from warpweft.operators.weighting import tf_idf
@@ -103,9 +105,9 @@ def consensus_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cocluster_sampled_fit(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
-    """A fit on a fifth of the documents, extended to all. Reports the sample size and the modularity."""
+    """A fit on growing samples of the documents, extended to all. Reports the sample size and the modularity."""
     tables = Tables(spark, sf_dir)
-    model, sampled_rows = fit_on_sample(tables.doc_term_matrix(), SETTINGS, tables.term_labels())
+    model, sampled_rows, _ = fit_on_sample(tables.doc_term_matrix(), SETTINGS, tables.term_labels())
     report = {"sampled_rows": sampled_rows, "modularity": model.progress.modularity}
     write_json(spark, f"{output or new_folder(spark, 'sampled-fit')}/report.json", report)
     return model.labels
@@ -198,6 +200,19 @@ def top_terms_per_cluster(spark: SparkSession, sf_dir: str) -> DataFrame:
     return named.select("label", "rank", "j", "term", "score")
 
 
+def term_cluster_coherence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each fitted cluster's ten leading terms, and how much more often than by chance they share a document."""
+    tables = Tables(spark, sf_dir)
+    leaders = _fit_from_given_labels(tables).top_columns(10)
+    return cluster_coherence(tables.doc_term_matrix(), leaders, N_CLUSTERS).withColumnRenamed("ids", "terms")
+
+
+def topic_tree_job(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
+    """Every document's and term's place in a tree of topics, which needs no number of clusters. Stores the tree."""
+    tree = grow_topic_tree(Tables(spark, sf_dir).doc_term_matrix())
+    return tree.save(output or new_folder(spark, "topics")).members
+
+
 def fit_quality_scores(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
     """How well the fitted clusters match the editors' categories. Writes the counts behind the scores."""
     tables = Tables(spark, sf_dir)
