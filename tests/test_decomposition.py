@@ -1,12 +1,15 @@
+from contextlib import ExitStack
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.support.compare import fetch, rows_of
+from tests.support.compare import fetch, plan_of, rows_of
 from tests.support.dense import Dense, doc_term
-from warpweft.decomposition import gram
+from warpweft.decomposition import gram, wide
 from warpweft.decomposition.narrow import principal_components
 from warpweft.decomposition.wide import wide_principal_components
-from warpweft.frames import small_table
+from warpweft.frames import from_arrow, small_table
 from warpweft.plans import summaries
 
 
@@ -94,6 +97,31 @@ def test_common_columns_are_broadcast_and_the_others_joined(spark, monkeypatch):
     assert_leading_components(dense, result.withColumnRenamed("id", "j"), 4)
 
 
+def test_a_task_sums_its_strips_where_they_lie_and_sends_each_column_once(spark, monkeypatch):
+    monkeypatch.setattr(gram, "MAX_STRIP_ENTRIES", 100)
+    monkeypatch.setattr(gram, "MAX_TASK_ENTRIES", 500)
+    monkeypatch.setattr(gram, "_MAX_COMMON_BYTES", 200)
+    monkeypatch.setattr(gram, "sum_by_id", lambda terms, width: terms)
+    a, x = np.random.default_rng(6).integers(1, 4, (100, 10)), np.arange(30.0).reshape(10, 3)
+    with ExitStack() as caches:
+        operator = gram.Gram(Dense.of(a).to_spark(spark), caches, 3)
+        with operator.times(from_arrow(spark, pa.table(gram.vector_batch(np.arange(10), x))), 3) as terms:
+            above_the_strips, sent = plan_of(terms).partition("InMemoryTableScan")[0], rows_of(terms)
+    assert operator.n_tasks == 2 and "Exchange" not in above_the_strips
+    assert np.array_equal(np.reshape([np.frombuffer(vec) for _, vec in sent], (10, 2, 3)).sum(axis=1), a.T @ a @ x)
+
+
+def test_a_growing_basis_needs_far_fewer_vectors_than_one_that_restarts(spark, monkeypatch):
+    dense, widths, times = Dense.of(np.random.default_rng(7).poisson(0.3, (300, 200))), [], gram.Gram.times
+    monkeypatch.setattr(gram.Gram, "times", lambda *given: widths[-1].append(given[2]) or times(*given))
+    for max_blocks in (wide.MAX_BLOCKS, 1):
+        widths.append([])
+        monkeypatch.setattr(wide, "MAX_BLOCKS", max_blocks)
+        result = wide_principal_components(dense.to_spark(spark), 20)
+        assert_leading_components(dense, result.withColumnRenamed("id", "j"), 20)
+    assert sum(widths[0]) < 0.7 * sum(widths[1])
+
+
 def test_components_that_have_not_converged_are_an_error(spark):
     matrix = Dense.of(np.random.default_rng(5).poisson(0.5, (60, 40))).to_spark(spark)
     with pytest.raises(RuntimeError, match="not converged"):
