@@ -12,8 +12,9 @@ from warpweft.frames import small_table
 from warpweft.functions.labels import DEFAULT_SEED, seeded_fraction
 from warpweft.functions.numeric import sum_or_zero
 from warpweft.matrix import Axis, SparseMatrix
-from warpweft.operators.blocks import BlockWeights
+from warpweft.operators.blocks import BlockWeights, criterion
 from warpweft.operators.joins import lookup
+from warpweft.operators.priority_sample import PrioritySample, priority_sample
 from warpweft.operators.scoring import valid_labels
 from warpweft.storage import checkpoint
 
@@ -27,6 +28,10 @@ _QUANTILE_ACCURACY = 2_000
 _MISS_CHANCE = 1e-6
 _ROUNDING_SLACK = 1e-9
 
+# A sample is this much larger than labels that split the weight evenly need, and never larger than the limit.
+_SAMPLE_MARGIN = 1.5
+_MAX_SAMPLE = 1_000_000
+
 
 def profile_by_category(matrix: SparseMatrix, row_labels: DataFrame, k: int) -> DataFrame:
     """Per row label: the exact number of entries, and sketches of the rest.
@@ -62,47 +67,48 @@ def estimate_modularity(
     *,
     tolerance: float = 0.01,
     entry_id: Column | None = None,
+    n_counts: int = 0,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """``(estimate, lower_bound, upper_bound)``, the bounds at most ``tolerance`` from the estimate.
 
-    Only a sample, whose size depends on ``tolerance`` and not on the matrix, is joined to the labels.
-    Entries are drawn in proportion to their weight, so a few heavy ones cannot spoil the estimate. The
-    sample grows, up to the whole matrix, until the interval is narrow enough.
+    The entries are scanned once for a ``priority_sample``, whose size depends on ``tolerance`` and not on the matrix,
+    and only that is joined to the labels. Entries are drawn in proportion to their weight, so a few heavy ones cannot
+    spoil the estimate. If signs cancel so far that the interval is too wide, a larger sample is drawn, and in the end
+    the modularity is computed exactly.
 
     ``entry_id`` tells copies of an entry apart, so that each is drawn on its own. The default repeats as
-    long as the input is split in the same way.
+    long as the input is split in the same way. ``n_counts`` is a low guess at the number of entries of size 1 or more,
+    which speeds up the scan and changes no result.
     """
-    entry_id = F.monotonically_increasing_id() if entry_id is None else entry_id
-    drawn = matrix.stored.withColumn("draw", seeded_fraction(seed, "i", "j", entry_id))
-    mass = matrix.stored.agg(sum_or_zero(F.abs("v"))).first()[0]
-    wanted_draws = math.log(2 / _MISS_CHANCE) / (2 * tolerance**2)
-    # An entry lighter than the threshold is drawn by chance and then counts with the threshold's weight.
-    # A power of two keeps the sums exact, and so the result repeatable.
-    first = 2.0 ** (math.frexp(mass / wanted_draws)[1] - 1)
-    sides = ("i", matrix.rows, row_labels, "row_label"), ("j", matrix.cols, col_labels, "col_label")
-
-    for threshold in (first, first / 8, first / 64, 0.0):
-        sample = checkpoint(drawn.where(F.abs("v") > F.col("draw") * threshold).select("i", "j", "v"))
-        labelled, size = sample, sample.count()
-        for key, axis, labels, name in sides:
-            found = _labels_of(sample, key, size, axis, labels, k).toDF(key, name)
-            labelled = lookup(labelled, found, key, max_rows=size)
-        weight = F.signum("v") * F.greatest(F.abs("v"), F.lit(threshold))
-        variance = threshold * F.greatest(threshold - F.abs("v"), F.lit(0.0))
-        blocks = labelled.groupBy("row_label", "col_label")
-        sums = blocks.agg(F.sum(weight).alias("weight"), F.sum(variance).alias("variance")).collect()
-        weights = BlockWeights(sums, k)
-        if weights.total == 0 and threshold > 0:
-            continue
-        estimate = weights.criterion / weights.total
-        margin = _margin_of_error(weights, sums, threshold)
-        if margin <= tolerance:
-            break
+    draw = seeded_fraction(seed, "i", "j", F.monotonically_increasing_id() if entry_id is None else entry_id)
+    size, margin = math.ceil(_SAMPLE_MARGIN * math.log(2 / _MISS_CHANCE) / (2 * tolerance**2)), math.inf
+    while margin > tolerance and size <= _MAX_SAMPLE:
+        sample = priority_sample(matrix.stored, size, draw, floor=n_counts // size)
+        sums, size = _sampled_blocks(matrix, sample, row_labels, col_labels, k), 8 * size
+        if (weights := BlockWeights(sums, k)).total != 0:
+            estimate, margin = weights.criterion / weights.total, _margin_of_error(weights, sums, sample.threshold)
+    if margin > tolerance:
+        estimate, margin = criterion(matrix, row_labels, col_labels, k).first().modularity, _ROUNDING_SLACK
     row = (estimate, estimate - margin, estimate + margin)
     return small_table(matrix.spark, [row], "estimate double, lower_bound double, upper_bound double")
 
 
+def _sampled_blocks(
+    matrix: SparseMatrix, sample: PrioritySample, row_labels: DataFrame, col_labels: DataFrame, k: int
+) -> list[Row]:
+    """Unbiased estimates of each block's ``weight`` and of that estimate's ``variance``."""
+    labelled, size, threshold = sample
+    for key, axis, labels, name in ("i", matrix.rows, row_labels, "row"), ("j", matrix.cols, col_labels, "col"):
+        found = _labels_of(sample.entries, key, size, axis, labels, k).toDF(key, f"{name}_label")
+        labelled = lookup(labelled, found, key, max_rows=size)
+    # The threshold is applied after summing, which keeps sums of whole numbers exact and so the result repeatable.
+    light, heavy = F.when(F.abs("v") < threshold, F.col("v")), F.when(F.abs("v") >= threshold, F.col("v"))
+    weight = threshold * sum_or_zero(F.signum(light)) + sum_or_zero(heavy)
+    variance = threshold * (threshold * F.count(light) - sum_or_zero(F.abs(light)))
+    return labelled.groupBy("row_label", "col_label").agg(weight.alias("weight"), variance.alias("variance")).collect()
+
+
 def _labels_of(sample: DataFrame, key: str, size: int, axis: Axis, labels: DataFrame, k: int) -> DataFrame:
     """``(id, label)`` for the sample's ids on the axis. The sample goes to the tables, which are only scanned."""
     listed = axis.ids.selectExpr("id", f"{k} AS label").unionByName(valid_labels(labels, k))

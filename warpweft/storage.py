@@ -92,6 +92,11 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"output path already exists: {path}")
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
