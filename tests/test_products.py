@@ -1,4 +1,4 @@
-"""Products with a narrow operand, whose panels are broadcast in turn."""
+"""Products with a narrow operand, whose panels are broadcast in turn, and of two matrices stored in buckets."""
 
 from contextlib import contextmanager
 
@@ -19,8 +19,9 @@ from warpweft.kernels import sparse_times_sparse, sum_runs
 from warpweft.operators import products
 from warpweft.operators.joins import BROADCAST_SETTING
 from warpweft.operators.panels import Operand
-from warpweft.operators.products import multiply_to_vectors
+from warpweft.operators.products import multiply, multiply_to_vectors
 from warpweft.session import session_settings
+from warpweft.sources.bucketed import BucketedMatrix
 from warpweft.sources.matrix_text import write_entries
 
 MOSTLY_ZERO = st.sampled_from([0.0, 0.0, 0.0, 1.0, -2.5])
@@ -98,3 +99,42 @@ def test_twelve_operands_as_tall_as_a_vocabulary_are_broadcast_and_read_once(spa
         found = run_product_batch(spark, f"{tmp_path}/matrix", shape, operands, extents, f"{tmp_path}/out")
     assert len(panels) == 2 and n_reads.value == 12 * height
     assert rows_of(found) == sorted(expected)
+
+
+def stored_sides(spark, folder, left, right, size):
+    return [
+        BucketedMatrix.store(SparseMatrix.shaped(entries, size, size), f"{folder}/{name}", index, n_buckets=5)
+        for entries, name, index in ((left, "the left's", "j"), (right, "right", "i"))
+    ]
+
+
+def test_stored_sides_are_joined_without_an_exchange_in_any_session(spark, tmp_path, no_broadcast):
+    left, right = np.random.default_rng(2).integers(-1, 3, (2, 30, 30))
+    stored_sides(spark, tmp_path, *(Dense.of(side).to_spark(spark).entries for side in (left, right)), 30)
+    for table in spark.catalog.listTables(pattern="warpweft_*"):
+        spark.sql(f"DROP TABLE {table.name}")
+    sides = [BucketedMatrix.open(spark, f"{tmp_path}/{name}") for name in ("the left's", "right")]
+
+    _, join, below_the_join = plan_of(multiply(*sides)).partition("SortMergeJoin")
+    assert join and "Exchange" not in below_the_join and below_the_join.count("Bucketed: true") == 2
+    for factors, expected in ((sides, left @ right), (sides[::-1], right @ left)):
+        assert np.array_equal(Dense.from_entries(multiply(*factors).collect(), range(30), range(30)).a, expected)
+
+
+def test_hot_keys_of_stored_sides_are_still_split(spark, tmp_path, no_broadcast):
+    """Index 1 is heavy on the left and 2 on the right, and 3 is so on neither but makes many pairs."""
+    left, right = (
+        spark.range(150_000).selectExpr(f"id AS {outer}", f"IF(id < 1100, 3, IF(id % 3 = 0, {heavy}, id)) AS {inner}")
+        for outer, inner, heavy in (("i", "j", 1), ("j", "i", 2))
+    )
+    extra = spark.range(1, 3).selectExpr("id AS i", "id AS j")
+    left, right = (side.unionByName(extra).withColumn("v", F.lit(2.0)) for side in (left, right))
+    sides = stored_sides(spark, tmp_path, left, right, 150_000)
+    assert [side.heavy_ids for side in sides] == [[1], [2]]
+
+    product = multiply(*sides)
+    in_place, _, salted = plan_of(product).rpartition("SortMergeJoin")
+    assert "NOT j" in in_place and "IN (1,2,3)" in in_place and "_left" in salted and "_right" in salted
+    expected = left.toDF("i", "t", "a").join(right.toDF("j", "t", "b"), "t").selectExpr("i", "j", "a * b AS v")
+    digest = "sum(v * pmod(xxhash64(i, j), 1000))"
+    assert product.selectExpr(digest).first() == expected.selectExpr(digest).first()

@@ -122,6 +122,13 @@ def shuffle_lookup(
     return _salted(facts, key, salts, salt).join(_replicated(table, key, salts, salt), [key, salt], how).drop(salt)
 
 
+def keys_with_many_pairs(left: DataFrame, right: DataFrame, key: str) -> list:
+    """The keys that would make too many rows of a join for one task, counted exactly."""
+    sizes = left.groupBy(key).count().toDF(key, "_left").join(right.groupBy(key).count().hint("merge"), key)
+    pairs = F.expr("double(_left) * count")
+    return [row[key] for row in sizes.where(pairs >= ROWS_PER_SALT).orderBy(pairs.desc()).take(_MAX_SALTED_KEYS)]
+
+
 def join_many(left: DataFrame, right: DataFrame, key: str, max_right_rows: int, payload_bytes: int = 0) -> DataFrame:
     """An inner join in which keys repeat on both sides. Those that make many pairs are spread over a grid of tasks."""
     if is_small(right, max_right_rows, payload_bytes):
