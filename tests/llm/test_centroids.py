@@ -1,5 +1,6 @@
 import hashlib
 import math
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -29,7 +30,7 @@ def brute_force(rows, k, dimensions, rounds=10):
     usable = [(i, v) for i, v in rows if v and len(v) == dimensions and all(x is not None for x in v)]
     usable = [(i, v) for i, v in usable if all(map(math.isfinite, v))]
     usable.sort(key=lambda row: ("none" if row[0] is None else digest(f"3:{row[0]}"), row[1]))
-    points = [[math.floor(1024 * x) for x in vector] for _, vector in usable]
+    points = [[math.floor(1024 * Fraction(x)) for x in vector] for _, vector in usable]
     centroids = points[:k]
 
     def nearest(point):
@@ -43,9 +44,9 @@ def brute_force(rows, k, dimensions, rounds=10):
 
 
 @settings(max_examples=200, deadline=None)
-@given(data=st.data(), dimensions=st.integers(1, 4), k=st.integers(1, 9), n=st.integers(0, 12), extreme=st.booleans())
-def test_the_walk_finds_the_first_nearest_centroid(data, dimensions, k, n, extreme):
-    unit = largest_component(dimensions) // 3 if extreme else 1
+@given(data=st.data(), dimensions=st.integers(1, 4), k=st.integers(1, 9), n=st.integers(0, 12))
+def test_the_walk_finds_the_first_nearest_centroid(data, dimensions, k, n):
+    unit = np.array(data.draw(st.sampled_from([1, largest_component(dimensions) // 3, 10**30])))
     centroids, vectors = (
         unit * data.draw(arrays(np.int64, (count, dimensions), elements=st.integers(-3, 3))) for count in (k, n)
     )
@@ -84,24 +85,28 @@ def test_odd_rows_equal_brute_force(spark):
 def test_fewer_vectors_than_centroids_and_an_empty_cluster(spark, rows):
     centroids, expected = brute_force(rows, 8, 2)
     fitted = Centroids.fit(embeddings(spark, rows), 8, 2)
-    assert [row.centroid for row in fitted.table(spark).collect()] == centroids
+    assert [[1024 * x for x in row.centroid] for row in fitted.table(spark).collect()] == centroids
     assert in_order(fitted.assign(embeddings(spark, rows)).drop("n_compared").collect()) == in_order(expected)
     assert fitted.assign(embeddings(spark, [(5, [0.0, 0.0])])).count() == bool(centroids)
 
 
-def test_components_that_would_overflow_are_refused(spark):
-    with pytest.raises(OverflowError, match="lower the scale"):
-        Centroids.fit(embeddings(spark, [(1, [1e30, 0.0])]), 2, 2)
+def assert_query_is_right(spark, folder):
+    def as_long(value):
+        return value if value < 2**63 else None
+
+    centroids, assigned = brute_force(read_table(spark, folder, "embeddings")["vec_id", "embedding"].collect(), 8, 64)
+    sums = [sum(distance for _, own, distance in assigned if own == c) for c in range(8)]
+    digests = [digest(",".join(map(str, centroid))) for centroid in centroids]
+    expected = [(i, c, *map(as_long, [distance, sums[c], sum(sums)]), digests[c]) for i, c, distance in assigned]
+    assert in_order(queries.embedding_clusters(spark, folder).drop("n_compared").collect()) == in_order(expected)
 
 
 def test_query_equals_brute_force(spark, sample_tables):
-    rows = read_table(spark, sample_tables, "embeddings").select("vec_id", "embedding").collect()
-    centroids, assigned = brute_force(rows, 8, 64)
-    sums = [sum(distance for _, own, distance in assigned if own == c) for c in range(8)]
-    expected = [(i, c, d, sums[c], sum(sums), digest(",".join(map(str, centroids[c])))) for i, c, d in assigned]
-    assert in_order(queries.embedding_clusters(spark, sample_tables).drop("n_compared").collect()) == in_order(expected)
+    assert_query_is_right(spark, sample_tables)
 
 
-def test_query_on_an_empty_table(spark, tmp_path):
-    embeddings(spark, []).write.parquet(f"{tmp_path}/embeddings.parquet")
-    assert queries.embedding_clusters(spark, str(tmp_path)).isEmpty()
+@pytest.mark.parametrize("sizes", [[], [1e6, -2e6, 1.5e6, 0.5], [3e38, -1e308, 1e-300, 1e7]], ids=str)
+def test_query_on_no_vectors_and_on_huge_components(spark, tmp_path, sizes):
+    rows = [(n, [size * (1 - n % 3 / 7), *[n / 9] * 63]) for n, size in enumerate(sizes * 6)]
+    embeddings(spark, rows).write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert_query_is_right(spark, str(tmp_path))

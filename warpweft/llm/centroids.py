@@ -7,7 +7,9 @@ shuffled, so a cluster or a group of copies may be of any size.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -18,24 +20,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from warpweft.frames import small_table
-from warpweft.llm.nearest_centroid import CentroidLists, largest_component
+from warpweft.llm.nearest_centroid import MAX_LONG, CentroidLists, largest_component
 from warpweft.operators.joins import fits_broadcast
 from warpweft.operators.vectors import complete_vectors
 from warpweft.packing import Batches, PackedRows, from_list_array
 from warpweft.storage import persisted
 
-_BLOCKS = PackedRows(components=np.int64)
+_BLOCKS = PackedRows(components=np.float64)
 
 # A centroid's component is held as it is, in a sorted list with its owner, and as a sum.
 _BYTES_PER_COMPONENT = 32
+_DIGIT_BITS = 32
 
 
 @dataclass(frozen=True)
 class Centroids:
     """``points[c]`` is the centroid of cluster ``c``, on a grid on which a component ``x`` is ``floor(scale * x)``.
 
-    Only vectors with as many components as a centroid, none of them null or non-finite, take part. A component so
-    large that a squared distance could pass 64 bits is an error.
+    Only vectors with as many components as a centroid, none of them null or non-finite, take part. Their
+    components may be of any size.
     """
 
     points: np.ndarray
@@ -60,15 +63,15 @@ class Centroids:
         vectors = _usable(embeddings, dimensions)
         draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("i").cast("string")), 256)
         first = vectors.orderBy(draw.asc_nulls_last(), "vec").limit(k).toArrow()["vec"].combine_chunks()
-        points = _on_grid(first, dimensions, scale)
+        points = _on_grid(from_list_array(first, dimensions), scale)
 
         def pack(batches: Batches) -> Batches:
             for batch in batches:
-                yield _BLOCKS.encode([{"components": _on_grid(batch["vec"], dimensions, scale).ravel()}])
+                yield _BLOCKS.encode([{"components": batch["vec"].flatten()}])
 
         with persisted(vectors.select("vec").mapInArrow(pack, _BLOCKS.schema)) as blocks:
             for _ in range(rounds if len(points) else 0):
-                before, points = points, _moved(blocks, points)
+                before, points = points, _moved(blocks, points, scale)
                 if np.array_equal(before, points):
                     break
         return cls(points, scale)
@@ -76,9 +79,9 @@ class Centroids:
     def assign(self, embeddings: DataFrame) -> DataFrame:
         """``(vec_id, cluster, distance, n_compared)`` for each row that takes part, also with a null or repeated id.
 
-        ``distance`` is the squared distance on the grid to the nearest centroid, the first on a tie, and
-        ``n_compared`` the number of centroids that the search could not rule out. Other columns are ignored, and
-        without centroids or vectors there are no rows.
+        ``distance`` is the squared distance on the grid to the nearest centroid, the first on a tie; it is null if it
+        passes 64 bits. ``n_compared`` is the number of centroids that the search could not rule out. Other columns are
+        ignored, and without centroids or vectors there are no rows.
         """
         (k, dimensions), scale = self.points.shape, self.scale
         vectors = _usable(embeddings, dimensions).where(F.lit(k > 0)).withColumnRenamed("i", "vec_id")
@@ -87,46 +90,58 @@ class Centroids:
         def search(batches: Batches) -> Batches:
             lists = CentroidLists(points.value) if k else None
             for batch in batches:
-                found = lists.nearest(_on_grid(batch["vec"], dimensions, scale))
-                yield pa.record_batch({"vec_id": batch["vec_id"], **found._asdict()})
+                found = lists.nearest(_on_grid(from_list_array(batch["vec"], dimensions), scale))
+                distance = pa.array(np.int64(found.distance.clip(max=MAX_LONG)), mask=found.distance > MAX_LONG)
+                yield pa.record_batch({"vec_id": batch["vec_id"], **found._asdict(), "distance": distance})
 
         found = StructType.fromDDL("cluster int, distance long, n_compared int")
         return vectors.mapInArrow(search, StructType([vectors.schema["vec_id"], *found]))
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """``(cluster, centroid)``, in units of the grid."""
-        return small_table(spark, enumerate(self.points.tolist()), "cluster int, centroid array<long>")
+        """``(cluster, centroid)``, in the units of the embeddings."""
+        return small_table(spark, enumerate((self.points / self.scale).tolist()), "cluster int, centroid array<double>")
 
 
 def _usable(embeddings: DataFrame, dimensions: int) -> DataFrame:
     return complete_vectors(embeddings.selectExpr("vec_id AS i", "CAST(embedding AS array<double>) AS vec"), dimensions)
 
 
-def _on_grid(vectors: pa.ListArray, dimensions: int, scale: int) -> np.ndarray:
-    points, limit = np.floor(from_list_array(vectors, dimensions) * scale), largest_component(dimensions)
-    if np.abs(points).max(initial=0) > limit:
-        raise OverflowError(f"components must lie within {limit / scale:.6g} of 0; lower the scale")
-    return points.astype(np.int64)
+def _on_grid(vectors: np.ndarray, scale: int) -> np.ndarray:
+    def exactly(x: float) -> int:
+        return math.floor(x * scale if math.isfinite(x * scale) else Fraction(x) * scale)
 
+    if np.abs(vectors).max(initial=0) < largest_component(vectors.shape[1]) // scale:
+        return np.floor(vectors * scale).astype(np.int64)
+    return np.array([list(map(exactly, vector)) for vector in vectors.tolist()], object).reshape(vectors.shape)
 
-def _moved(blocks: DataFrame, points: np.ndarray) -> np.ndarray:
-    """The centroids after one round. Sums over tasks are decimals, which cannot overflow."""
+
+def _moved(blocks: DataFrame, points: np.ndarray, scale: int) -> np.ndarray:
+    """The centroids after one round."""
     shared = blocks.sparkSession.sparkContext.broadcast(points)
-    parts = blocks.mapInArrow(partial(_cluster_sums, points=shared), "cell long, part long")
-    cells, totals = parts.groupBy("cell").agg(F.sum(F.col("part").cast("decimal(28, 0)"))).toArrow()
+    parts = blocks.mapInArrow(partial(_cluster_sums, points=shared, scale=scale), "cell long, shift long, digit long")
+    cells, shifts, digits = (column.to_numpy() for column in parts.groupBy("cell", "shift").sum("digit").toArrow())
     shared.unpersist()
 
     table = np.zeros((len(points), points.shape[1] + 1), object)
-    table.flat[cells.to_numpy()] = [int(total) for total in totals.to_pylist()]
+    np.add.at(table.ravel(), cells, digits.astype(object) << shifts.astype(object))
     sums, sizes = table[:, :-1], table[:, -1:]
-    return np.where(sizes > 0, sums // np.maximum(sizes, 1), points).astype(np.int64)
+    moved = np.where(sizes > 0, sums // np.maximum(sizes, 1), points)
+    return moved.astype(np.int64) if np.abs(moved).max() <= largest_component(points.shape[1]) else moved
+
 
+def _cluster_sums(batches: Batches, points: Broadcast, scale: int) -> Batches:
+    """A task's table of each cluster's summed components and, last, its number of vectors.
 
-def _cluster_sums(batches: Batches, points: Broadcast) -> Batches:
-    """The filled cells of a task's table with each cluster's summed components and, last, its number of vectors."""
+    Its cells are sent as digits of 32 bits, which Spark can add over any number of tasks without overflow.
+    """
     (k, dimensions), lists = points.value.shape, CentroidLists(points.value)
-    table = np.zeros((k, dimensions + 1), np.int64)
+    table, shift = np.zeros((k, dimensions + 1), np.int64), 0
     for block in _BLOCKS.decode(batches):
-        vectors = block.components.reshape(-1, dimensions)
-        np.add.at(table, lists.nearest(vectors).cluster, np.pad(vectors, ((0, 0), (0, 1)), constant_values=1))
-    yield pa.record_batch({"cell": np.flatnonzero(table), "part": table[table != 0]})
+        vectors = _on_grid(block.components.reshape(-1, dimensions), scale)
+        table = table.astype(np.result_type(table, vectors), copy=False)
+        np.add.at(table, lists.nearest(vectors).cluster, np.hstack([vectors, np.ones_like(vectors[:, :1])]))
+    while len(cells := np.flatnonzero(table)):
+        higher = np.sign(table) * (np.abs(table) >> _DIGIT_BITS)
+        digits = np.int64((table - (higher << _DIGIT_BITS)).take(cells))
+        yield pa.record_batch({"cell": cells, "shift": np.full(len(cells), shift), "digit": digits})
+        table, shift = higher, shift + _DIGIT_BITS

@@ -5,23 +5,26 @@ values, always to the nearer side, and gets its exact distance to each centroid
 lists are its *frontier*. A centroid not met yet is in every dimension at least as far away as the frontier, so the walk
 stops once the frontier's summed squared gaps exceed the best distance. At equality it goes on, since a centroid with a
 smaller number could still tie. The walks of many vectors advance together.
+
+All arithmetic is exact: in 64 bits where that is enough, and otherwise, slowly, in Python's whole numbers.
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
-_NOT_MET = np.iinfo(np.int64).max
-_BEYOND_THE_ENDS = 1 << 40
+MAX_LONG = np.iinfo(np.int64).max
+
 _CELLS_AT_ONCE = 1 << 20
 
 
 def largest_component(dimensions: int) -> int:
     """Up to this magnitude, every squared distance fits 64 bits."""
-    return math.isqrt((_NOT_MET - 1) // dimensions) // 2
+    return math.isqrt((MAX_LONG - 1) // dimensions) // 2
 
 
 class Nearest(NamedTuple):
@@ -33,25 +36,32 @@ class Nearest(NamedTuple):
 
 
 class CentroidLists:
-    """One or more ``centroids`` with whole components within ``largest_component``, sorted along each dimension."""
+    """One or more ``centroids``, sorted along each dimension.
+
+    Centroids and vectors are arrays of 64-bit integers within ``largest_component``, or else of Python's.
+    """
 
     def __init__(self, centroids: np.ndarray):
-        (k, dimensions), ends = centroids.shape, ((0, 0), (1, 1))
-        self._centroids = centroids
-        self._owners = np.pad(np.argsort(centroids.T, axis=1, kind="stable"), ends)
-        self._values = np.pad(np.sort(centroids.T, axis=1), ends, constant_values=(-_BEYOND_THE_ENDS, _BEYOND_THE_ENDS))
+        k, dimensions = centroids.shape
+        self._centroids, self._sorted = centroids, np.sort(centroids.T, axis=1)
+        self._owners = np.pad(np.argsort(centroids.T, axis=1, kind="stable"), ((0, 0), (1, 1))).ravel()
         self._vectors_at_once = max(1, _CELLS_AT_ONCE // max(k, dimensions * min(k, dimensions)))
 
     def nearest(self, vectors: np.ndarray) -> Nearest:
         """Ties go to the centroid with the smaller number."""
-        groups = np.split(vectors, range(self._vectors_at_once, len(vectors), self._vectors_at_once))
-        return Nearest(*map(np.concatenate, zip(*map(self._walk, groups))))
+        kind = np.result_type(vectors, self._centroids)
+        # Each list ends on both sides in an entry that is never the nearer one.
+        far, not_met = (1 << 2_000, 1 << 4_000) if kind == object else (1 << 40, MAX_LONG)
+        ends = np.full((len(self._sorted), 1), far, kind)
+        walk = partial(self._walk, lists=np.hstack([-ends, self._sorted, ends]), not_met=not_met)
+        groups = np.split(vectors.astype(kind), range(self._vectors_at_once, len(vectors), self._vectors_at_once))
+        return Nearest(*map(np.concatenate, zip(*map(walk, groups))))
 
-    def _walk(self, vectors: np.ndarray) -> Nearest:
-        (k, dimensions), values, owners = self._centroids.shape, self._values.ravel(), self._owners.ravel()
-        distances, best = np.full((len(vectors), k), _NOT_MET), np.full(len(vectors), _NOT_MET)
+    def _walk(self, vectors: np.ndarray, lists: np.ndarray, not_met: int) -> Nearest:
+        (k, dimensions), values, owners = self._centroids.shape, lists.ravel(), self._owners
+        distances, best = np.full((len(vectors), k), not_met, lists.dtype), np.full(len(vectors), not_met, lists.dtype)
         # After ``depth`` steps, the entries that were met lie between ``below`` and ``below + depth + 1``.
-        below = np.column_stack([np.searchsorted(line, own) for line, own in zip(self._values, vectors.T)])
+        below = np.column_stack([np.searchsorted(line, own) for line, own in zip(lists, vectors.T)])
         below += np.arange(dimensions) * (k + 2) - 1
         walking, points = np.arange(len(vectors)), vectors
         for depth in range(k):
@@ -62,7 +72,7 @@ class CentroidLists:
                 break
             met = (walking[:, None] * k + owners[np.where(downward, below, below + depth + 1)]).ravel()
             below -= downward
-            vector, centroid = np.divmod(np.unique(met[distances.take(met) == _NOT_MET]), k)
+            vector, centroid = np.divmod(np.unique(met[distances.take(met) == not_met]), k)
             distances[vector, centroid] = exact = np.square(vectors[vector] - self._centroids[centroid]).sum(axis=1)
             np.minimum.at(best, vector, exact)
-        return Nearest(np.int32(distances.argmin(axis=1)), best, (distances != _NOT_MET).sum(axis=1, dtype=np.int32))
+        return Nearest(np.int32(distances.argmin(axis=1)), best, (distances != not_met).sum(axis=1, dtype=np.int32))

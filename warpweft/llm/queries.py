@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warpweft.frames import small_table
 from warpweft.llm.bpe import BpeCodec
 from warpweft.llm.centroids import Centroids
 from warpweft.llm.columns import is_held_out
@@ -149,10 +150,12 @@ def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     centroids = Centroids.fit(embeddings, N_CENTROIDS, EMBEDDING_SIZE, rounds=10, scale=1024, seed=3)
     assigned = write_table(centroids.assign(embeddings), new_folder(spark, "clusters"))
 
-    inertia = assigned.agg(F.sum("distance")).first()[0]
-    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
-    digests = centroids.table(spark).select("cluster", digest.alias("centroid_sha256"))
-    clusters = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).join(digests, "cluster")
+    # A sum that passes 64 bits is null, as a distance is.
+    summed = F.when(F.every(F.col("distance").isNotNull()), F.try_sum("distance"))
+    inertia, spelled = assigned.agg(summed).first()[0], (",".join(map(str, point)) for point in centroids.points)
+    clusters = small_table(spark, enumerate(spelled), "cluster int, centroid string")
+    clusters = clusters.select("cluster", F.sha2("centroid", 256).alias("centroid_sha256"))
+    clusters = assigned.groupBy("cluster").agg(summed.alias("cluster_inertia")).join(clusters, "cluster")
     return lookup(assigned, clusters, "cluster", max_rows=N_CENTROIDS).select(
         "vec_id",
         "cluster",
