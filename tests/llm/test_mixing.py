@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.texts import in_order, odd_rows, prose, table, words
-from warpweft.llm import queries
+from tests.support.compare import assert_matches_sql
+from warpweft.llm import queries, queries_sql
 from warpweft.llm.mixing import MixSettings, capped_targets, mix_sources
 from warpweft.llm.splitting_tree import SplittingTree, multivariate_hypergeometric, permuted
 from warpweft.llm.tables import read_table
@@ -155,4 +156,6 @@ def test_too_many_sources_and_bad_weights_are_refused(spark):
 
 def test_query_follows_the_weights(spark, sample_tables):
     rows = read_table(spark, sample_tables, "documents").select("doc_id", "text", "source").collect()
-    assert_follows_the_weights(queries.source_mix(spark, sample_tables).collect(), rows)
+    usage = queries.source_mix(spark, sample_tables)
+    assert_follows_the_weights(usage.collect(), rows)
+    assert_matches_sql(usage.drop("taken"), queries_sql.SOURCE_TARGETS, sample_tables)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from warpweft.frames import small_table, union_all
-from warpweft.llm.batches import batched_udf, owners_of
+from warpweft.llm.batches import batched_udf, owners_of, text_runs
 from warpweft.llm.columns import whole_text
 from warpweft.llm.term_bags import Bags, ItemBlock
 from warpweft.packing import Batches, sum_over_batches
@@ -132,7 +132,7 @@ class _Scorer(NamedTuple):
     def leaders(self, batches: Batches) -> Batches:
         """A task's best classes for each item, by score and first member. Its best documents all lie in those."""
         top, floors, best = self.settings.top, np.ones(self.block.n_items, np.int64), []
-        for batch in batches:
+        for batch in (whole[run] for whole in batches for run in text_runs(whole["bag"])):
             for first, scores in self._scores(batch):
                 classes, items = np.nonzero(scores >= floors)
                 found = {name: batch[name].take(first + classes) for name in ("first", "members")}

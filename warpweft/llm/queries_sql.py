@@ -112,3 +112,21 @@ scores AS (
 SELECT item_id, row_number() OVER (PARTITION BY own ORDER BY score DESC, doc_id NULLS LAST)::INT AS rank, doc_id, score
 FROM scores WHERE score > 0 QUALIFY rank <= 10
 """
+
+SOURCE_TARGETS = r"""
+WITH sized AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size FROM documents
+),
+sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+        [2, 3, 1][1 + row_number() OVER (ORDER BY source NULLS LAST) % 3] AS weight
+    FROM sized GROUP BY source
+),
+levels AS (
+    SELECT *, (1.5 * sum(source_size) OVER () - 2 * (sum(source_size) OVER sooner - source_size))
+        / (sum(weight) OVER () - sum(weight) OVER sooner + weight) AS words_per_weight
+    FROM sources WINDOW sooner AS (ORDER BY source_size / weight, source ROWS UNBOUNDED PRECEDING)
+),
+targets AS (SELECT *, least(2 * source_size, weight * max(words_per_weight) OVER ()) AS target FROM levels)
+SELECT doc_id, size, source_size, target FROM sized JOIN targets ON sized.source IS NOT DISTINCT FROM targets.source
+"""
