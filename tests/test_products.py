@@ -108,11 +108,10 @@ def stored_sides(spark, folder, left, right, size):
     ]
 
 
-def test_stored_sides_are_joined_without_an_exchange_in_any_session(spark, tmp_path, no_broadcast):
+def test_stored_sides_are_joined_without_an_exchange(spark, tmp_path, no_broadcast):
     left, right = np.random.default_rng(2).integers(-1, 3, (2, 30, 30))
     stored_sides(spark, tmp_path, *(Dense.of(side).to_spark(spark).entries for side in (left, right)), 30)
-    for table in spark.catalog.listTables(pattern="warpweft_*"):
-        spark.sql(f"DROP TABLE {table.name}")
+    assert not spark.catalog.listTables(pattern="warpweft_*")
     sides = [BucketedMatrix.open(spark, f"{tmp_path}/{name}") for name in ("the left's", "right")]
 
     _, join, below_the_join = plan_of(multiply(*sides)).partition("SortMergeJoin")

@@ -40,6 +40,7 @@ STATED = [
     (matrices.matrix_trace, matrices_sql.MATRIX_TRACE),
     (matrices.matrix_add, matrices_sql.MATRIX_ADD),
     (matrices.matrix_product, matrices_sql.MATRIX_PRODUCT),
+    (matrices.two_step_term_links, matrices_sql.TWO_STEP_TERM_LINKS),
     (matrices.matrix_times_indicator, matrices_sql.MATRIX_TIMES_INDICATOR),
     (matrices.independence_matrix, matrices_sql.INDEPENDENCE_MATRIX),
     (matrices.modularity_at_stored_cells, matrices_sql.MODULARITY_AT_STORED_CELLS),

@@ -10,11 +10,15 @@ from warpweft.matrix import transpose
 from warpweft.operators import algebra, argmax, modularity, vectors
 from warpweft.operators.products import multiply, multiply_to_vectors
 from warpweft.operators.reindex import order_by_cluster
+from warpweft.partitioning import task_count
+from warpweft.sources.bucketed import BucketedMatrix
 from warpweft.sources.tables import N_CLUSTERS, N_FEATURES, Tables
 from warpweft.storage import new_folder
 
 SLICE_ROWS = 4_000
 
+_MIN_BUCKET_ENTRIES, _MAX_BUCKET_ENTRIES = 10_000, 10_000_000
+
 
 def row_slice(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The entries of the first 4,000 rows, with all columns."""
@@ -95,6 +99,17 @@ def matrix_product(spark: SparkSession, sf_dir: str) -> DataFrame:
     return multiply(tables.doc_term_matrix(), tables.link_matrix())
 
 
+def two_step_term_links(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
+    """How far one term stands in for another by way of a third.
+
+    The links are stored by column and by row, so that this product and later ones join them without a shuffle.
+    """
+    links, folder = Tables(spark, sf_dir).link_matrix(), output or new_folder(spark, "links")
+    n_buckets = task_count(spark, links.stored.count(), _MIN_BUCKET_ENTRIES, _MAX_BUCKET_ENTRIES)
+    by_column = BucketedMatrix.store(links, f"{folder}/by-column", "j", n_buckets)
+    return multiply(by_column, BucketedMatrix.store(by_column, f"{folder}/by-row", "i", n_buckets))
+
+
 def matrix_times_indicator(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The document-term matrix times the one-hot term labels: each document's weight per term cluster."""
     tables = Tables(spark, sf_dir)

@@ -73,6 +73,12 @@ SELECT i, to_j AS j, sum(cells.v * links.v) AS v FROM cells JOIN links ON cells.
 GROUP BY i, to_j HAVING sum(cells.v * links.v) <> 0
 """
 
+TWO_STEP_TERM_LINKS = f"""
+WITH {LINKS}
+SELECT one.from_j AS i, two.to_j AS j, sum(one.v * two.v) AS v FROM links one JOIN links two ON one.to_j = two.from_j
+GROUP BY ALL HAVING sum(one.v * two.v) <> 0
+"""
+
 MATRIX_TIMES_INDICATOR = f"""
 WITH {DOC_TERM}
 SELECT i, list(coalesce(s, 0) ORDER BY g) AS product FROM (SELECT DISTINCT i FROM entries) CROSS JOIN clusters
