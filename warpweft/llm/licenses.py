@@ -77,16 +77,14 @@ def _catalogue(spark: SparkSession, templates: Sequence[Template], gram_words: i
 
 
 def _diagonals(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The votes per diagonal, and the template positions between which they fall."""
+    """The votes per diagonal. Repeated rows vote once."""
     placed = catalogue.withColumn("offset", F.expr("explode(sequence(0, length - width))"))
     grams = placed.selectExpr("template", "offset", "xxhash64(slice(words, offset + 1, width)) AS hash")
     widths = [row.width for row in catalogue.select("width").distinct().collect()] or [1]
     hashed = with_shingles(docs.select("doc", _words("text").alias("words")), widths, F.xxhash64, "hash")
     # The grams are as many as the words of the templates, which the caller holds in memory.
     hits = hashed.join(F.broadcast(grams), "hash").withColumn("diagonal", F.expr("position - offset"))
-    return hits.groupBy("doc", "template", "diagonal").agg(
-        F.count_distinct("offset").alias("votes"), F.min("offset").alias("first"), F.max("offset").alias("last")
-    )
+    return hits.groupBy("doc", "template", "diagonal").agg(F.count_distinct("offset").alias("votes"))
 
 
 def _starts(diagonals: DataFrame, catalogue: DataFrame) -> DataFrame:
