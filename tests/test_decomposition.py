@@ -89,6 +89,13 @@ def test_wide_components_of_awkward_matrices(spark, monkeypatch, values, strip_e
     assert_leading_components(dense, result.withColumnRenamed("id", "j"), 8)
 
 
+def test_a_variance_ten_billion_times_the_others_does_not_hide_them(spark):
+    dense = Dense.of(np.random.default_rng(8).poisson(2 / np.arange(1, 81), (90, 80)) + 4e5 * np.eye(90, 80, 79))
+    variances = wide_principal_components(dense.to_spark(spark), 12).select("component", "variance").distinct()
+    expected = np.linalg.eigvalsh(np.cov(dense.a.T))[::-1][:12]
+    assert [variance for _, variance in rows_of(variances)] == pytest.approx(expected, rel=0.05)
+
+
 def test_common_columns_are_broadcast_and_the_others_joined(spark, monkeypatch):
     monkeypatch.setattr(gram, "MAX_STRIP_ENTRIES", 300)
     monkeypatch.setattr(gram, "_MAX_COMMON_BYTES", 1_500)
