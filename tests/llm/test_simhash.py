@@ -7,6 +7,7 @@ import pytest
 import xxhash
 
 from tests.llm.texts import ascii_lower, in_order, odd_rows, prose, table, words
+from tests.support.compare import plan_of
 from warpweft.frames import small_table
 from warpweft.llm import anchors, components, queries
 from warpweft.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -62,6 +63,11 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert in_order(found) == in_order({(least[value], min(group[value])) for value in least})
 
 
+def test_texts_are_not_shuffled_to_drop_their_copies(spark):
+    kept = drop_near_duplicates(spark.range(50).selectExpr("id AS doc_id", "md5(string(id % 20)) AS text"))
+    assert "Exchange hash" not in plan_of(kept) and sorted(row.doc_id for row in kept.collect()) == list(range(20))
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(table(spark, [])).isEmpty()
 

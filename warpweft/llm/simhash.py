@@ -20,11 +20,12 @@ from warpweft.llm.anchors import link_fingerprints
 from warpweft.llm.batches import batched_udf, bounds_of, flat_bytes, owners_of, ranges, split_at_spaces
 from warpweft.llm.columns import row_key, spare_name, whole_text
 from warpweft.llm.components import connected_components
-from warpweft.operators.joins import shuffle_lookup
+from warpweft.operators.joins import lookup, shuffle_lookup
 from warpweft.storage import checkpoint, new_folder, write_table
 
 _SEED = 42
 _BATCH_BYTES = 1 << 20
+_KEY_BYTES = 48
 
 
 def simhash(text: Column | str, shingle_words: int = 4) -> Column:
@@ -55,16 +56,25 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 4, max_distan
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one row of each group of ``near_duplicate_groups``, with all its columns: that with the least id.
 
-    Ties go by a hash of the text, and then by a hash of the whole row.
+    Ties go by a hash of the text, and then by a hash of the whole row. All is decided on keys, so the texts are only
+    filtered, and not shuffled as long as the keys that go fit the broadcast budget.
     """
     rank = F.struct(F.col("doc_id").isNull().alias("anonymous"), "doc_id", row_key().alias("key"))
-    _, groups = _grouped(docs, rank, shingle_words, max_distance)
+    rows, groups = _grouped(docs, rank, shingle_words, max_distance)
     key, number = spare_name(), spare_name()
+    firsts = groups.where("own = first").select(F.col("first.key").alias(key), F.lit(True).alias("stays"))
+    counted = rows.groupBy(F.col("rank.key").alias(key)).count().join(firsts, key, "left")
+    doubtful = checkpoint(counted.where("stays IS NULL OR count > 1"))
+
+    keyed, repeated = docs.withColumn(key, row_key()), doubtful.where("stays").select(key)
+    kept = lookup(keyed, doubtful.select(key), key, "left_anti", payload_bytes=_KEY_BYTES).drop(key)
+    if repeated.isEmpty():
+        return kept
     # Spark applies the limit to one row per key before the shuffle, so a much repeated row is no burden.
     among_repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.struct(docs["*"]).cast("string")))
-    single = docs.withColumn(key, row_key()).withColumn(number, F.row_number().over(among_repeats))
-    firsts = groups.where("own = first").select(F.col("first.key").alias(key))
-    return single.where(F.col(number) == 1).join(firsts, key, "left_semi").drop(key, number)
+    repeats = lookup(keyed, repeated, key, "left_semi", payload_bytes=_KEY_BYTES)
+    single = repeats.withColumn(number, F.row_number().over(among_repeats)).where(F.col(number) == 1)
+    return kept.union(single.drop(key, number))
 
 
 def _grouped(docs: DataFrame, rank: Column, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
