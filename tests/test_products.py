@@ -53,7 +53,7 @@ def test_runs_are_summed_across_blocks(ids, step):
     assert found == [(i, ids.count(i)) for i in sorted(set(ids))]
 
 
-@pytest.mark.parametrize(("budget", "n_panels"), [(100_000, 1), (12_000, 3), (4_000, 9)])
+@pytest.mark.parametrize(("budget", "n_panels"), [(100_000, 1), (12_000, 3), (4_000, 11)])
 def test_any_budget_gives_the_same_rows(spark, monkeypatch, budget, n_panels):
     """Columns are empty, sparse or dense. One row is very long, and one has entries that cancel."""
     rng = np.random.default_rng(0)
