@@ -84,20 +84,20 @@ def test_twelve_operands_as_tall_as_a_vocabulary_are_broadcast_and_read_once(spa
             n_reads.add(len(batch))
             yield batch
 
-    operands, expected = {}, []
-    for width, sparsity in ((width, sparsity) for width in (3, 20, 100) for sparsity in (80, 90, 99, 10)):
-        rows = spark.range(height, numPartitions=2).mapInArrow(counted, "id long")
-        cells = rows.selectExpr("id AS i", f"explode(sequence(0, {width - 1})) AS j")
-        filled = cells.withColumn("v", cell(F.col("i"), F.col("j"), sparsity)).where(f"v % 100 >= {sparsity}")
-        operands[name := f"{width}_{sparsity}"] = SparseMatrix.shaped(filled, height, width)
+    shapes, expected = [(width, sparsity) for width in (3, 20, 100) for sparsity in (80, 90, 99, 10)], []
+    rows = spark.range(height).mapInArrow(counted, "id long")
+    named = rows.selectExpr("id AS i", f"inline(array({', '.join(map(str, shapes))})) AS (width, sparsity)")
+    cells = named.selectExpr("*", "explode(sequence(0, width - 1)) AS j", "concat_ws('_', width, sparsity) AS operand")
+    operands = cells.withColumn("v", cell(*map(F.col, ["i", "j", "sparsity"]))).where("v % 100 >= sparsity")
+    widths, extents = {f"{width}_{sparsity}": width for width, sparsity in shapes}, {"all": 40, "top": 9}
+    for name, (width, sparsity) in zip(widths, shapes):
         dense = cell(*np.ogrid[:height, :width], sparsity)
         product = (left.astype(float) @ (dense * (dense % 100 >= sparsity))).tolist()
-        expected += [(extent, name, i, product[i]) for extent, n in (("all", 40), ("top", 9)) for i in range(n)]
+        expected += [(extent, name, i, product[i]) for extent, n_rows in extents.items() for i in range(n_rows)]
 
     with panels_of(spark, monkeypatch, 128 << 20) as panels:
-        shape, extents = (40, height), {"all": 40, "top": 9}
-        found = run_product_batch(spark, f"{tmp_path}/matrix", shape, operands, extents, f"{tmp_path}/out")
-    assert len(panels) == 2 and n_reads.value == 12 * height
+        found = run_product_batch(spark, f"{tmp_path}/matrix", left.shape, operands, widths, extents, f"{tmp_path}/out")
+    assert len(panels) == 2 and n_reads.value == height
     assert rows_of(found) == sorted(expected)
 
 

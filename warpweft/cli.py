@@ -10,11 +10,12 @@ from dataclasses import MISSING, fields
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from warpweft.frames import union_all
 from warpweft.jobs.matrix_file import run_job
 from warpweft.jobs.products import run_product_batch
 from warpweft.jobs.settings import FIT_SETTINGS, JobSettings
-from warpweft.matrix import SparseMatrix
 from warpweft.session import build_session
 from warpweft.sources.matrix_text import read_entries
 
@@ -28,12 +29,11 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _multiply(arguments: argparse.Namespace) -> None:
     spark, shape = build_session(), (arguments.n_rows, arguments.n_cols)
-    operands = {}
-    for path, width in arguments.operand:
-        operand_shape = arguments.n_cols, int(width)
-        operands[path] = SparseMatrix.shaped(read_entries(spark, path, operand_shape), *operand_shape)
+    widths = {path: int(width) for path, width in arguments.operand}
+    files = {path: read_entries(spark, path, (arguments.n_cols, width)) for path, width in widths.items()}
+    operands = union_all(entries.withColumn("operand", F.lit(path)) for path, entries in files.items())
     extents = {"all": arguments.n_rows} | {f"first_{n}": n for n in arguments.first_rows}
-    run_product_batch(spark, arguments.input_path, shape, operands, extents, arguments.results_path)
+    run_product_batch(spark, arguments.input_path, shape, operands, widths, extents, arguments.results_path)
 
 
 def _parser() -> argparse.ArgumentParser:

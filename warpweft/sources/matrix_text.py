@@ -5,6 +5,7 @@ The shape is declared apart from the files. Fields after the third are ignored a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -101,13 +102,16 @@ def read_matrix_folders(spark: SparkSession, path: str, declarations: DataFrame,
 
 
 def read_entries(spark: SparkSession, path: str, shape: tuple[int, int] | None = None) -> DataFrame:
-    """The ``(i, j, v)`` entries of trusted files. A line that does not pass fails the job that reads it."""
+    """The ``(i, j, v)`` entries of trusted files. A line that does not pass fails the job that reads it.
+
+    Subfolders named ``COLUMN=VALUE`` add a leading column.
+    """
     checked = check_lines(read_lines(spark, path), shape).frame
     complaint = F.raise_error(F.concat_ws(": ", F.lit(f"bad line in {path}"), "reason", "line"))
-    return checked.where(F.when(F.col("reason").isNull(), True).otherwise(complaint)).select("i", "j", "v")
+    return checked.where(F.when(F.col("reason").isNull(), True).otherwise(complaint)).drop("line", "reason")
 
 
-def write_entries(entries: DataFrame, path: str) -> None:
+def write_entries(entries: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``(i, j, v)`` to a new folder, with as many digits as it takes to read back the same doubles."""
     require_absent(entries.sparkSession, path)
-    entries.select(F.concat_ws(",", "i", "j", "v")).write.text(path)
+    entries.select(*partition_by, F.concat_ws(",", "i", "j", "v")).write.partitionBy(list(partition_by)).text(path)
