@@ -20,7 +20,6 @@ def spark():
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.buffer.pageSize": "1m",
-        "spark.sql.ui.explainMode": "simple",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

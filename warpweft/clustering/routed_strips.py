@@ -24,6 +24,7 @@ from warpweft.clustering.strips import MAX_TABLE_CELLS, STRIP_ARRAYS, RowCensus,
 from warpweft.kernels import run_lengths
 from warpweft.matrix import SparseMatrix
 from warpweft.packing import Batches, PackedRows, from_binary_runs, narrow_rows_to_arrow, to_binary_runs
+from warpweft.session import as_planned
 from warpweft.storage import persisted
 
 _STRIPS = PackedRows("strip", "n_declared", col_ids=np.int64, col_buckets=np.int32, **STRIP_ARRAYS)
@@ -156,9 +157,10 @@ class RoutedStrips:
 
         with narrow_rows_to_arrow(matrix.spark):
             self._strips = in_place(self._packed(matrix, parts), self._n_strips, "strip")
+            # Later plans can rely on the partitioning of a cache only once it is filled, or if it is planned just once.
+            self._strips.count()
+        with as_planned(matrix.spark):
             self._routes = in_place(self._strips.mapInArrow(_uses, PARCEL_SCHEMA), self._n_buckets, "bucket")
-            # Later plans can rely on the partitioning of a cache only once it is filled.
-            self._routes.count()
 
     def bucket_of(self, col_id: str) -> Column:
         return F.pmod(F.hash(col_id), F.lit(self._n_buckets))

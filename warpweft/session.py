@@ -12,7 +12,8 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Loops build many small plans, and recording a Python call site for each expression is slow.
+    # Loops build many small plans. Describing each at length, or recording a call site for each expression, is slow.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
