@@ -5,11 +5,14 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ascii_lower, odd_rows, prose, table, words
 from warpweft.llm import queries
 from warpweft.llm.backoff_automaton import BackoffAutomaton, Grams, Smoothing
+from warpweft.llm.batches import distinct_with_places
 from warpweft.llm.language_model import score_texts
 
 
@@ -77,3 +80,9 @@ def test_query_follows_the_definition_and_beats_single_words(spark, sample_table
     scores = queries.language_model_scores(spark, sample_tables).selectExpr(*columns).collect()
     assert_same(scores, brute_force(rows, 3))
     assert sum(row.score - row.base_score for row in scores if not row[1]) > 0
+
+
+@given(st.lists(st.integers(0, 9)), st.sampled_from([0, 2**56, 2**64 - 10]))
+def test_keys_that_differ_only_in_their_last_bits_are_told_apart(offsets, base):
+    keys = np.array([base + offset for offset in offsets], np.uint64)
+    assert all(map(np.array_equal, distinct_with_places(keys), np.unique_inverse(keys)))

@@ -18,7 +18,7 @@ import numpy as np
 # The word that ends each text. It is also the context in which the next text starts.
 END = 0
 
-_LANE_TOKENS = 128
+_LANE_TOKENS = 32
 
 
 @dataclass(frozen=True)
@@ -85,6 +85,9 @@ class BackoffAutomaton:
         searching = np.flatnonzero(states)
         while len(searching):
             wanted = states[searching] * self._n_words + words[searching]
+            # Searches for ascending keys share most of their steps, which then hit the processor's cache.
+            ascending = np.argsort(wanted)
+            searching, wanted = searching[ascending], wanted[ascending]
             places = np.searchsorted(self._keys, wanted).clip(max=len(self._keys) - 1)
             found = self._keys[places] == wanted
             arcs[searching[found]] = places[found]

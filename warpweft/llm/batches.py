@@ -72,8 +72,8 @@ def pack_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def distinct_with_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """As ``np.unique`` with the inverse, in half the memory."""
-    order, is_first = np.argsort(keys).astype(np.int32), np.ones(len(keys), bool)
+    """As ``np.unique`` with the inverse, in half the memory. The keys have 64 bits and are not negative."""
+    order, is_first = _ascending_order(keys.view(np.uint64)), np.ones(len(keys), bool)
     keys = keys[order]
     is_first[1:] = keys[1:] != keys[:-1]
     places = np.empty_like(order)
@@ -81,6 +81,16 @@ def distinct_with_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[is_first], places
 
 
+def _ascending_order(keys: np.ndarray) -> np.ndarray:
+    """Sorting values is much faster than ``argsort``, so each key's leading bits are sorted with its place attached."""
+    place_bits = len(keys).bit_length()
+    lost_bits = max(0, int(keys.max(initial=0)).bit_length() + place_bits - 64)
+    tagged = keys >> lost_bits << place_bits | np.arange(len(keys), dtype=np.uint32)
+    tagged.sort()
+    order = (tagged & (1 << place_bits) - 1).astype(np.int32)
+    return order[np.argsort(keys[order], kind="stable")] if lost_bits else order
+
+
 def scramble(keys: np.ndarray) -> np.ndarray:
     """Mix the bits of unsigned 64-bit keys one to one, with the SplitMix64 finaliser."""
     keys = (keys ^ (keys >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
