@@ -33,6 +33,7 @@ def written(spark, tokenizer, tmp_path_factory):
 def test_cutting_texts_into_pieces_changes_no_id(name):
     rng = random.Random(1)
     parts = [*"     \n\n\t\r'.,!1aZé中 \u0085 　᠎​\x1f", "'s", "'ll", "the", "한", "<|endoftext|>"]
+    parts += ["\nThe", "\n\nan", "Ж", "×", "\0"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(3_000)] + ODD_TEXTS[1:]
     library, tokenize = Tokenizer.from_str(read_tokenizer(name)), BatchTokenizer(read_tokenizer(name))
     for batch in (texts[:1_000], texts[1_000:], [""]):

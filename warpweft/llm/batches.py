@@ -175,9 +175,14 @@ class Memo:
         self._values = compute(self._keys)
 
     def __call__(self, strings: pa.Array) -> pa.Array:
-        n_known = len(self._keys)
-        encoded = pa.concat_arrays([self._keys, strings]).dictionary_encode()
-        new = encoded.dictionary[n_known:]
+        # The known strings are looked up among the batch's, whose hash table is much the smaller one to build.
+        encoded = strings.dictionary_encode()
+        met = pc.index_in(self._keys, encoded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(encoded.dictionary), -1, np.int32)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = encoded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._keys) + np.arange(len(new))
+
         values = pa.concat_arrays([self._values, *(self._compute(new[run]) for run in text_runs(new, self._budget))])
-        self._keys, self._values = encoded.dictionary[: self._capacity], values[: self._capacity]
-        return values.take(encoded.indices[n_known:])
+        self._keys, self._values = pa.concat_arrays([self._keys, new])[: self._capacity], values[: self._capacity]
+        return values.take(places[encoded.indices.to_numpy()])

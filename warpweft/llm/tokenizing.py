@@ -1,26 +1,33 @@
 """Running a tokenizer of the ``tokenizers`` library over batches of texts.
 
-A byte-level tokenizer never joins a space to the visible character before it. Texts can thus be cut there,
-and each distinct piece encoded once, which gives the same ids several times faster. Any other tokenizer is
-given the texts whole.
+A byte-level tokenizer never joins a space or a line feed to the visible character before it, nor a stop or a comma to a
+letter before it, and a line feed before a letter is a token of its own. Texts can thus be cut there, and each distinct
+piece encoded once, which gives the same ids several times faster. Any other tokenizer is given the texts whole.
 """
 
 from __future__ import annotations
 
 import json
+import re
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from warpweft.llm.batches import Memo, as_lists, bounds_of, flat_bytes, from_flat_bytes, interleave, join_lists, runs
 
 _IDS = pa.list_(pa.int32())
-_JOINED_BYTES = 4_000
+_JOINED_BYTES = 1_000
+_REMEMBERED_PIECES = 600_000
 
 # Pieces that keep their ids when they are strung together: a space, then no white space or control character.
 _JOINABLE = r"^ [^\pZ\pC]+$"
+# Pieces that the tokenizer would not split further: a word of Latin or Russian letters, perhaps after a space.
+_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
+# How a byte-level vocabulary spells the zero byte.
+_ZERO_BYTE = "Ā"
 
 
 class BatchTokenizer:
@@ -34,45 +41,74 @@ class BatchTokenizer:
         self.n_ids = max(vocabulary.values()) + 1
         self._token_bytes = np.zeros(self.n_ids, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._piece_ids = Memo(self._encode_pieces) if _is_byte_level(json.loads(tokenizer_json)) else None
+        self._merger = Tokenizer(self._tokenizer.model)
+        self._merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        can_cut = _is_byte_level(json.loads(tokenizer_json))
+        self._piece_ids = Memo(self._encode_pieces, _REMEMBERED_PIECES) if can_cut else None
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if self._piece_ids is None:
-            return self._encode_each(texts)
+            return _encode_each(self._tokenizer, texts)
         data, bounds = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[bounds] = is_cut[_spaces_after_visible(data)] = True
+        is_cut, lone_feeds = np.zeros(len(data) + 1, bool), _feeds_before_letters(data, bounds)
+        for places in (bounds, _spaces_after_visible(data), _marks_after_letters(data), lone_feeds, lone_feeds + 1):
+            is_cut[places] = True
         cuts = np.flatnonzero(is_cut)
         return join_lists(self._piece_ids(from_flat_bytes(data, cuts, pa.string())), np.searchsorted(cuts, bounds))
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        encode = self._tokenizer.encode_batch_fast
-        ids = [np.int32(encode([text], add_special_tokens=False)[0].ids) for text in texts.to_pylist()]
-        return pa.array(ids, _IDS)
-
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
-        """Most pieces are encoded many to a call, and told apart again by the byte lengths of the tokens."""
-        joinable = pc.match_substring_regex(pieces, _JOINABLE).to_numpy(zero_copy_only=False)
-        data, bounds = flat_bytes(pieces.filter(joinable))
+        """Most pieces are encoded many to a call. Words need only merging, with a zero byte to keep them apart."""
+        is_word = pc.match_substring_regex(pieces, _WORD).to_numpy(zero_copy_only=False)
+        words, others = self._encode_joined(self._merger, pieces.filter(is_word), "\0"), pieces.filter(~is_word)
+        joinable = pc.match_substring_regex(others, _JOINABLE).to_numpy(zero_copy_only=False)
+        together = self._encode_joined(self._tokenizer, others.filter(joinable), "")
+        alone = _encode_each(self._tokenizer, others.filter(~joinable))
+        return interleave(is_word, words, interleave(joinable, together, alone))
+
+    def _encode_joined(self, tokenizer: Tokenizer, pieces: pa.Array, separator: str) -> pa.ListArray:
+        """The pieces are told apart again by the byte lengths of the tokens."""
+        data, bounds = flat_bytes(pc.binary_join_element_wise(pieces, separator, ""))
         joined_bounds = bounds[[0, *(run.stop for run in runs(bounds, _JOINED_BYTES))]]
-        ids = self._encode_each(from_flat_bytes(data, joined_bounds, pa.string())).values
-        together = as_lists(ids, np.searchsorted(bounds_of(self._token_bytes[ids.to_numpy()]), bounds))
-        return interleave(joinable, together, self._encode_each(pieces.filter(~joinable)))
+        ids = _encode_each(tokenizer, from_flat_bytes(data, joined_bounds, pa.string())).values.to_numpy()
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        if separator:
+            ids, bounds = np.delete(ids, bounds[1:] - 1), bounds - np.arange(len(bounds))
+        return as_lists(ids, bounds)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    encode = tokenizer.encode_batch_fast
+    return pa.array([np.int32(encode([text], add_special_tokens=False)[0].ids) for text in texts.to_pylist()], _IDS)
 
 
 def _spaces_after_visible(data: np.ndarray) -> np.ndarray:
-    """Spaces in UTF-8 that surely follow no white space, which starts only with C2 or E1 to E3 beyond ASCII."""
-    spaces = np.flatnonzero(data[3:] == 0x20) + 3
+    """Spaces and line feeds that surely follow no white space, which beyond ASCII starts with C2 or E1 to E3."""
+    spaces = np.flatnonzero((data[3:] == 0x20) | (data[3:] == 0x0A)) + 3
     one, two, three = data[spaces - 1], data[spaces - 2], data[spaces - 3]
     return spaces[np.where(one < 0x80, one > 0x20, (two != 0xC2) & ((three < 0xE1) | (three > 0xE3)))]
 
 
+def _feeds_before_letters(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    feeds = np.setdiff1d(np.flatnonzero(data == 0x0A), bounds - 1)
+    return feeds[_is_letter(data[feeds + 1])]
+
+
+def _marks_after_letters(data: np.ndarray) -> np.ndarray:
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    return marks[_is_letter(data[marks - 1])]
+
+
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    return (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
+
+
 def _is_byte_level(config: dict) -> bool:
     """Whether this is plain byte-level BPE, in which each character of a token stands for one byte."""
     splitter, model = config["pre_tokenizer"] or {}, config["model"]
     plain_specials = all(
         token["content"].isascii()
         and token["content"].split() == [token["content"]]
+        and not re.search(r"^[A-Za-z]|[.,]", token["content"])
         and not (token["lstrip"] or token["rstrip"] or token["single_word"])
         for token in config["added_tokens"]
     )
@@ -84,5 +120,6 @@ def _is_byte_level(config: dict) -> bool:
         and not splitter["add_prefix_space"]
         and model.get("type") == "BPE"
         and sum(len(token) == 1 for token in model["vocab"]) == 256
+        and sum(_ZERO_BYTE in token for token in model["vocab"]) == 1
         and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
     )
