@@ -6,6 +6,7 @@ import pytest
 
 from tests.support.compare import fetch, plan_of, rows_of
 from tests.support.dense import Dense, doc_term
+from warpweft import SparseMatrix
 from warpweft.decomposition import gram, wide
 from warpweft.decomposition.narrow import principal_components
 from warpweft.decomposition.wide import wide_principal_components
@@ -96,6 +97,26 @@ def test_a_variance_ten_billion_times_the_others_does_not_hide_them(spark):
     assert [variance for _, variance in rows_of(variances)] == pytest.approx(expected, rel=0.05)
 
 
+@pytest.mark.parametrize(
+    ("spectrum", "count", "max_blocks"),
+    [
+        (np.r_[[1.25] * 100, np.ones(1_900)], 100, wide.MAX_BLOCKS),
+        (np.r_[[1.15] * 5, np.linspace(1, 0.9, 1_995)], 10, wide.MAX_BLOCKS),
+        (np.r_[[1.15] * 5, np.linspace(1, 0.9, 1_995)], 10, 2),
+        (np.ones(2_000), 10, wide.MAX_BLOCKS),
+    ],
+    ids=["many-above-a-plateau", "few-above-a-slope", "with-fresh-starts", "plateau-alone"],
+)
+def test_eigenvalues_just_above_a_crowd_of_others_are_found(spark, monkeypatch, spectrum, count, max_blocks):
+    """Each column has two cells of opposite sign in rows of its own, so the covariance is diagonal."""
+    monkeypatch.setattr(wide, "MAX_BLOCKS", max_blocks)
+    rows = np.arange(2 * len(spectrum))
+    cells = pa.table({"i": rows, "j": rows // 2, "v": (-1.0) ** rows * np.sqrt(spectrum[rows // 2] * rows[-1] / 2)})
+    matrix = SparseMatrix.shaped(from_arrow(spark, cells), len(rows), len(spectrum))
+    variances = wide_principal_components(matrix, count).select("component", "variance").distinct()
+    assert [variance for _, variance in rows_of(variances)] == pytest.approx(spectrum[:count], rel=0.05)
+
+
 def test_common_columns_are_broadcast_and_the_others_joined(spark, monkeypatch):
     monkeypatch.setattr(gram, "MAX_STRIP_ENTRIES", 300)
     monkeypatch.setattr(gram, "_MAX_COMMON_BYTES", 1_500)
