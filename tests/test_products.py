@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import plan_of, rows_of
 from tests.support.dense import Dense
 from warpweft import SparseMatrix
-from warpweft.frames import from_arrow
+from warpweft.frames import from_arrow, small_table
 from warpweft.jobs.products import run_product_batch
 from warpweft.kernels import sparse_times_sparse, sum_runs
 from warpweft.operators import products
@@ -23,6 +23,7 @@ from warpweft.operators.products import multiply, multiply_to_vectors
 from warpweft.session import session_settings
 from warpweft.sources.bucketed import BucketedMatrix
 from warpweft.sources.matrix_text import write_entries
+from warpweft.storage import read_json
 
 MOSTLY_ZERO = st.sampled_from([0.0, 0.0, 0.0, 1.0, -2.5])
 
@@ -95,12 +96,30 @@ def test_twelve_operands_as_tall_as_a_vocabulary_are_broadcast_and_read_once(spa
         product = (left.astype(float) @ (dense * (dense % 100 >= sparsity))).tolist()
         expected += [(extent, name, i, product[i]) for extent, n_rows in extents.items() for i in range(n_rows)]
 
+    monkeypatch.setattr(products, "_assembled", None)
     with panels_of(spark, monkeypatch, 128 << 20) as panels:
         found = run_product_batch(spark, f"{tmp_path}/matrix", left.shape, operands, widths, extents, f"{tmp_path}/out")
-    assert len(panels) == 2 and n_reads.value == height
+    assert [len(panel.is_dense) for panel in panels] == [192, 200, 100] and n_reads.value == height
     assert rows_of(found) == sorted(expected)
 
 
+def test_a_batch_puts_together_only_the_product_of_an_operand_beyond_one_panel(spark, monkeypatch, tmp_path):
+    rng, widths = np.random.default_rng(3), {"a": 1, "none": 0, "b": 1, "large": 5, "c": 2, "d": 1}
+    left, assembled, assemble = rng.poisson(0.3, (20, 100)), [], products._assembled
+    right = {name: rng.integers(1, 9, (100, width)).astype(float) for name, width in widths.items()}
+    cells = [(name, i, j, float(v)) for name, own in right.items() for (i, j), v in np.ndenumerate(own)]
+    operands = small_table(spark, cells, "operand string, i long, j long, v double")
+    write_entries(Dense.of(left).to_spark(spark).entries, f"{tmp_path}/in")
+
+    monkeypatch.setattr(products, "_assembled", lambda *given: assembled.append(given[1]) or assemble(*given))
+    with panels_of(spark, monkeypatch, 5_000) as panels:
+        found = run_product_batch(spark, f"{tmp_path}/in", left.shape, operands, widths, {"top": 9}, f"{tmp_path}/out")
+    assert assembled == [5] and [len(panel.is_dense) for panel in panels] == [2, 2, 2, 1, 2, 1]
+    expected = [("top", name, i, (left[i] @ own).tolist()) for name, own in right.items() for i in range(9)]
+    assert rows_of(found) == sorted(expected)
+    assert read_json(spark, f"{tmp_path}/out/report.json")["product_rows"] == {"top": dict.fromkeys(widths, 9)}
+
+
 def stored_sides(spark, folder, left, right, size):
     return [
         BucketedMatrix.store(SparseMatrix.shaped(entries, size, size), f"{folder}/{name}", index, n_buckets=5)
