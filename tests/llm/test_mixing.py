@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from tests.llm.texts import in_order, odd_rows, prose, table, words
 from tests.support.compare import assert_matches_sql
@@ -135,12 +136,23 @@ def test_written_shards_hold_the_texts_in_reading_order(spark, tmp_path):
         rebuilt[piece.doc_id, piece.epoch] += piece.text
     assert all(rebuilt[n, epoch] == rows[n][1] for n in range(6, 30, 3) for epoch in (0, 1))
     assert not any(rows[n][2] == "z" for n, _ in rebuilt)
+    assert all("xyz"[piece.source_id] == rows[piece.doc_id][2] for piece in written)
 
     files = [pq.read_table(path).to_pydict() for path in sorted(tmp_path.glob("mix/*.parquet"))]
     assert [set(file["shard"]) for file in files] == [{n} for n in range(mix.n_shards)] and mix.n_shards > 2
     assert all(file["position"] == sorted(file["position"]) for file in files)
 
 
+def test_shards_are_not_written_from_documents_that_changed_after_mixing(spark, tmp_path):
+    rows = [(1, "one two", "a"), (2, "three", "a")]
+    mix = mix_sources(documents(spark, rows), [1])
+    assert mix.write(documents(spark, [*rows, (3, "added", "a")]), f"{tmp_path}/more").count() == 2
+    for name, changed in (("gone", rows[:1]), ("edited", [rows[0], (2, "four", "a")])):
+        with pytest.raises(PySparkException, match="document 2 has changed or gone"):
+            mix.write(documents(spark, changed), f"{tmp_path}/{name}")
+        assert not list(tmp_path.glob(f"{name}/*.parquet"))
+
+
 def test_empty_table(spark, tmp_path):
     mix = mix_sources(documents(spark, []), [1])
     assert mix.usage().isEmpty() and mix.write(documents(spark, []), f"{tmp_path}/mix").isEmpty()

@@ -58,8 +58,8 @@ class Mix:
 
     * ``sources``: ``(source_id, source, source_size, target)``, in words.
     * ``documents``: ``(row, doc_id, source_id, size)`` for each input row; ``row`` tells repeated ones apart.
-    * ``pieces``: ``(shard, position, offset, row, doc_id, key, epoch, first_word, n_words)``. Those words of a document
-      stand ``offset`` words into the block at ``position`` of the shard.
+    * ``pieces``: ``(shard, position, offset, row, doc_id, key, source_id, epoch, first_word, n_words)``. Those words of
+      a document stand ``offset`` words into the block at ``position`` of the shard.
     """
 
     sources: DataFrame
@@ -76,9 +76,10 @@ class Mix:
     def write(self, docs: DataFrame, path: str) -> DataFrame:
         """Write the mixed ``docs`` as one Parquet file per shard, with a row per piece in reading order.
 
-        A piece's ``text`` keeps the white space that follows each of its words.
+        A piece's ``text`` keeps the white space that follows each of its words. Further documents are ignored. If one
+        that the mix takes is missing or has another text by now, the write fails rather than miss the targets.
         """
-        piece = F.struct("shard", "position", "offset", "doc_id", "epoch", "first_word", "n_words")
+        piece = F.struct("shard", "position", "offset", "doc_id", "source_id", "epoch", "first_word", "n_words")
         # One row's list is bounded by the length of its text.
         wanted = self.pieces.groupBy("row", "key").agg(F.collect_list(piece).alias("pieces"))
         texts = docs.select(row_key().alias("key"), whole_text("text").alias("text")).dropDuplicates(["key"])
@@ -89,8 +90,9 @@ class Mix:
 
             return F.transform("pieces", with_text)
 
-        split = F.array(words_of(F.col("text"), _WORD_AND_ITS_SPACE))
-        filled = shuffle_lookup(checkpoint(wanted), texts, "key").select(F.inline(F.transform(split, cut)[0]))
+        changed = F.format_string("document %s has changed or gone since it was mixed", F.col("pieces")[0]["doc_id"])
+        split = F.array(words_of(F.coalesce("text", F.raise_error(changed)), _WORD_AND_ITS_SPACE))
+        filled = shuffle_lookup(checkpoint(wanted), texts, "key", "left").select(F.inline(F.transform(split, cut)[0]))
         shards = filled.repartitionById(max(1, self.n_shards), "shard")
         return write_table(shards.sortWithinPartitions("shard", "position", "offset"), path)
 
@@ -211,5 +213,5 @@ def _pieces(documents: DataFrame, blocks: DataFrame, block_words: int) -> DataFr
     start, block_start = F.col("start"), F.col("block") * block_words
     first, stop = F.greatest(start, block_start), F.least(start + F.col("size"), block_start + F.col("block_words"))
     cut = met.withColumns({"offset": first - block_start, "first_word": first - start, "n_words": stop - first})
-    columns = "shard", "position", "offset", "row", "doc_id", "key", "epoch", "first_word", "n_words"
+    columns = "shard", "position", "offset", "row", "doc_id", "key", "source_id", "epoch", "first_word", "n_words"
     return cut.where("n_words > 0").select(*columns)
