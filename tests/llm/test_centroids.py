@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from tests.llm.texts import in_order, table
-from warpweft.llm import queries
+from tests.support.compare import assert_matches_sql
+from warpweft.llm import queries, queries_sql
 from warpweft.llm.centroids import Centroids
 from warpweft.llm.nearest_centroid import CentroidLists, largest_component
 from warpweft.llm.tables import read_table
@@ -68,6 +69,22 @@ def test_the_threshold_spares_most_distances_in_few_dimensions():
     assert found.n_compared.mean() < 0.1 * len(centroids)
 
 
+@pytest.mark.parametrize(("k", "dimensions"), [(40, 3), (5, 300)])
+def test_just_the_centroids_met_before_the_threshold_are_compared(k, dimensions):
+    def n_met(vector):
+        distances = np.square(centroids - vector).sum(axis=1)
+        lists, met = np.argsort(np.abs(centroids - vector), axis=0), set()
+        for frontier in lists:
+            if met and np.square(centroids[frontier, range(dimensions)] - vector).sum() > distances[[*met]].min():
+                break
+            met.update(frontier)
+        return len(met)
+
+    rng = np.random.default_rng(2)
+    centroids, vectors = (rng.integers(0, 10**7, (count, dimensions)) for count in (k, 200))
+    assert CentroidLists(centroids).nearest(vectors).n_compared.tolist() == list(map(n_met, vectors))
+
+
 def test_odd_rows_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(n, (rng.integers(-4, 5, 3) / 700).tolist()) for n in range(150)]
@@ -90,6 +107,18 @@ def test_fewer_vectors_than_centroids_and_an_empty_cluster(spark, rows):
     assert fitted.assign(embeddings(spark, [(5, [0.0, 0.0])])).count() == bool(centroids)
 
 
+@pytest.mark.parametrize("points", [np.zeros((0, 2), np.int64), np.array([[1, -2]]), np.array([[10**40, 3]])], ids=str)
+def test_saved_centroids_come_back_exactly(spark, tmp_path, points):
+    Centroids(points, 512).save(spark, f"{tmp_path}/centroids.json")
+    loaded = Centroids.load(spark, f"{tmp_path}/centroids.json")
+    assert loaded.scale == 512 and loaded.points.dtype == points.dtype and np.array_equal(loaded.points, points)
+
+
+def test_query_matches_sql(spark, sample_tables):
+    found = queries.embedding_clusters(spark, sample_tables).drop("n_compared")
+    assert_matches_sql(found, queries_sql.EMBEDDING_CLUSTERS, sample_tables)
+
+
 def assert_query_is_right(spark, folder):
     def as_long(value):
         return value if value < 2**63 else None

@@ -24,7 +24,7 @@ from warpweft.llm.nearest_centroid import MAX_LONG, CentroidLists, largest_compo
 from warpweft.operators.joins import fits_broadcast
 from warpweft.operators.vectors import complete_vectors
 from warpweft.packing import Batches, PackedRows, from_list_array
-from warpweft.storage import persisted
+from warpweft.storage import persisted, read_json, write_json
 
 _BLOCKS = PackedRows(components=np.float64)
 
@@ -101,6 +101,15 @@ class Centroids:
         """``(cluster, centroid)``, in the units of the embeddings."""
         return small_table(spark, enumerate((self.points / self.scale).tolist()), "cluster int, centroid array<double>")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the exact centroids to a new JSON file, so that later deliveries can be assigned without a new fit."""
+        write_json(spark, path, {"scale": self.scale, "shape": self.points.shape, "points": self.points.tolist()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Centroids:
+        saved = read_json(spark, path)
+        return cls(_narrowed(np.array(saved["points"], object).reshape(saved["shape"])), saved["scale"])
+
 
 def _usable(embeddings: DataFrame, dimensions: int) -> DataFrame:
     return complete_vectors(embeddings.selectExpr("vec_id AS i", "CAST(embedding AS array<double>) AS vec"), dimensions)
@@ -125,8 +134,12 @@ def _moved(blocks: DataFrame, points: np.ndarray, scale: int) -> np.ndarray:
     table = np.zeros((len(points), points.shape[1] + 1), object)
     np.add.at(table.ravel(), cells, digits.astype(object) << shifts.astype(object))
     sums, sizes = table[:, :-1], table[:, -1:]
-    moved = np.where(sizes > 0, sums // np.maximum(sizes, 1), points)
-    return moved.astype(np.int64) if np.abs(moved).max() <= largest_component(points.shape[1]) else moved
+    return _narrowed(np.where(sizes > 0, sums // np.maximum(sizes, 1), points))
+
+
+def _narrowed(points: np.ndarray) -> np.ndarray:
+    """Python's whole numbers as 64-bit ones, if all distances fit those."""
+    return points.astype(np.int64) if np.abs(points).max(initial=0) <= largest_component(points.shape[1]) else points
 
 
 def _cluster_sums(batches: Batches, points: Broadcast, scale: int) -> Batches:

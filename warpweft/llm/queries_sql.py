@@ -130,3 +130,39 @@ levels AS (
 targets AS (SELECT *, least(2 * source_size, weight * max(words_per_weight) OVER ()) AS target FROM levels)
 SELECT doc_id, size, source_size, target FROM sized JOIN targets ON sized.source IS NOT DISTINCT FROM targets.source
 """
+
+EMBEDDING_CLUSTERS = """
+WITH RECURSIVE vectors AS MATERIALIZED (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS point FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+),
+components AS MATERIALIZED (SELECT vec_id, unnest(range(64)) AS place, unnest(point)::HUGEINT AS x FROM vectors),
+starts AS (
+    SELECT vec_id, row_number() OVER (ORDER BY sha256('3:' || vec_id)) - 1 AS cluster FROM vectors QUALIFY cluster < 8
+),
+centroids(step, cluster, place, y) AS (
+    SELECT 0, cluster, place, x FROM starts JOIN components USING (vec_id)
+    UNION ALL
+    SELECT step + 1, cluster, place, coalesce((total - (total % n + n) % n) // n, y)
+    FROM centroids LEFT JOIN (
+        SELECT cluster, place, sum(x) AS total, count(*) AS n
+        FROM components JOIN (
+            SELECT vec_id, cluster FROM components JOIN centroids USING (place) GROUP BY vec_id, cluster
+            QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY sum((x - y) * (x - y)), cluster) = 1
+        ) USING (vec_id)
+        GROUP BY cluster, place
+    ) USING (cluster, place)
+    WHERE step < 10
+),
+final AS (FROM centroids WHERE step = 10),
+assigned AS (
+    SELECT vec_id, cluster, sum((x - y) * (x - y)) AS distance
+    FROM components JOIN final USING (place) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+),
+digests AS (SELECT cluster, sha256(string_agg(y, ',' ORDER BY place)) AS centroid_sha256 FROM final GROUP BY cluster)
+SELECT vec_id, cluster::INT AS cluster, distance::BIGINT AS distance,
+    sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia, sum(distance) OVER ()::BIGINT AS inertia,
+    centroid_sha256
+FROM assigned JOIN digests USING (cluster)
+"""
