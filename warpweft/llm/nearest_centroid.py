@@ -4,7 +4,8 @@ The centroids are listed once per dimension, sorted by that component. A vector
 values, always to the nearer side, and gets its exact distance to each centroid that it meets. The next entries of the
 lists are its *frontier*. A centroid not met yet is in every dimension at least as far away as the frontier, so the walk
 stops once the frontier's summed squared gaps exceed the best distance. At equality it goes on, since a centroid with a
-smaller number could still tie. The walks of many vectors advance together.
+smaller number could still tie. The walks of many vectors advance together. Each keeps only its best centroid and a mark
+for those it has met, so a centroid that is never met costs next to nothing.
 
 All arithmetic is exact: in 64 bits where that is enough, and otherwise, slowly, in Python's whole numbers.
 """
@@ -19,7 +20,8 @@ import numpy as np
 
 MAX_LONG = np.iinfo(np.int64).max
 
-_CELLS_AT_ONCE = 1 << 20
+# So many components stay in the processor's cache. Most marks are never touched.
+_CELLS_AT_ONCE, _MARKS_AT_ONCE = 16_000, 1 << 24
 
 
 def largest_component(dimensions: int) -> int:
@@ -45,34 +47,58 @@ class CentroidLists:
         k, dimensions = centroids.shape
         self._centroids, self._sorted = centroids, np.sort(centroids.T, axis=1)
         self._owners = np.pad(np.argsort(centroids.T, axis=1, kind="stable"), ((0, 0), (1, 1))).ravel()
-        self._vectors_at_once = max(1, _CELLS_AT_ONCE // max(k, dimensions * min(k, dimensions)))
+        self._list_marks = np.arange(1, dimensions + 1, dtype=np.min_scalar_type(dimensions))
+        self._pairs_at_once = max(1, _CELLS_AT_ONCE // dimensions)
+        self._vectors_at_once = max(1, min(_MARKS_AT_ONCE // k, self._pairs_at_once))
 
     def nearest(self, vectors: np.ndarray) -> Nearest:
         """Ties go to the centroid with the smaller number."""
         kind = np.result_type(vectors, self._centroids)
         # Each list ends on both sides in an entry that is never the nearer one.
-        far, not_met = (1 << 2_000, 1 << 4_000) if kind == object else (1 << 40, MAX_LONG)
+        far, unknown = (1 << 2_000, 1 << 4_000) if kind == object else (1 << 40, MAX_LONG)
         ends = np.full((len(self._sorted), 1), far, kind)
-        walk = partial(self._walk, lists=np.hstack([-ends, self._sorted, ends]), not_met=not_met)
+        walk = partial(self._walk, lists=np.hstack([-ends, self._sorted, ends]), unknown=unknown)
         groups = np.split(vectors.astype(kind), range(self._vectors_at_once, len(vectors), self._vectors_at_once))
         return Nearest(*map(np.concatenate, zip(*map(walk, groups))))
 
-    def _walk(self, vectors: np.ndarray, lists: np.ndarray, not_met: int) -> Nearest:
-        (k, dimensions), values, owners = self._centroids.shape, lists.ravel(), self._owners
-        distances, best = np.full((len(vectors), k), not_met, lists.dtype), np.full(len(vectors), not_met, lists.dtype)
+    def _walk(self, vectors: np.ndarray, lists: np.ndarray, unknown: int) -> Nearest:
+        (k, dimensions), values, owners, n = self._centroids.shape, lists.ravel(), self._owners, len(vectors)
+        best = Nearest(np.zeros(n, np.int32), np.full(n, unknown, lists.dtype), np.zeros(n, np.int32))
+        marks = np.zeros(n * k, self._list_marks.dtype)
         # After ``depth`` steps, the entries that were met lie between ``below`` and ``below + depth + 1``.
-        below = np.column_stack([np.searchsorted(line, own) for line, own in zip(lists, vectors.T)])
+        below = np.column_stack([line.searchsorted(own) for line, own in zip(lists, vectors.T)])
         below += np.arange(dimensions) * (k + 2) - 1
-        walking, points = np.arange(len(vectors)), vectors
+        walking, points = np.arange(n), vectors
         for depth in range(k):
-            down, up = points - values[below], values[below + depth + 1] - points
-            goes_on = np.square(np.minimum(down, up)).sum(axis=1) <= best[walking]
-            walking, points, below, downward = walking[goes_on], points[goes_on], below[goes_on], (down <= up)[goes_on]
+            down, up = points - values.take(below), values[depth + 1 :].take(below) - points
+            gaps, downward = np.minimum(down, up), down <= up
+            if not (goes_on := _squared_lengths(gaps) <= best.distance[walking]).all():
+                walking, points, below, downward = (own[goes_on] for own in (walking, points, below, downward))
             if not len(walking):
                 break
-            met = (walking[:, None] * k + owners[np.where(downward, below, below + depth + 1)]).ravel()
+            pairs = walking[:, None] * k + owners.take(below + ~downward * (depth + 1))
             below -= downward
-            vector, centroid = np.divmod(np.unique(met[distances.take(met) == not_met]), k)
-            distances[vector, centroid] = exact = np.square(vectors[vector] - self._centroids[centroid]).sum(axis=1)
-            np.minimum.at(best, vector, exact)
-        return Nearest(np.int32(distances.argmin(axis=1)), best, (distances != not_met).sum(axis=1, dtype=np.int32))
+            pairs = self._first_meetings(pairs, marks)
+            for first in range(0, len(pairs), self._pairs_at_once):
+                self._compare(vectors, *np.divmod(pairs[first : first + self._pairs_at_once], k), best)
+        return best
+
+    def _first_meetings(self, pairs: np.ndarray, marks: np.ndarray) -> np.ndarray:
+        """Mark and return the new ones among ``pairs[vector, list]``. Of lists that share a pair, one mark lasts."""
+        new = np.flatnonzero(marks.take(pairs) == 0)
+        pairs, own_marks = pairs.take(new), np.tile(self._list_marks, len(pairs)).take(new)
+        marks[pairs] = own_marks
+        return pairs[marks.take(pairs) == own_marks]
+
+    def _compare(self, vectors: np.ndarray, vector: np.ndarray, centroid: np.ndarray, best: Nearest) -> None:
+        """Update ``best`` by the exact distances of some pairs."""
+        exact, before = _squared_lengths(vectors[vector] - self._centroids[centroid]), best.distance[vector]
+        np.minimum.at(best.distance, vector, exact)
+        best.cluster[vector[exact < before]] = len(self._centroids)
+        is_best = exact == best.distance[vector]
+        np.minimum.at(best.cluster, vector[is_best], np.int32(centroid[is_best]))
+        np.add.at(best.n_compared, vector, np.int32(1))
+
+
+def _squared_lengths(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", rows, rows)
