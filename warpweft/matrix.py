@@ -8,8 +8,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warpweft import partitioning
+from warpweft.frames import union_all
 from warpweft.functions.numeric import is_finite
-from warpweft.operators.joins import HotKeys, hot_keys, lookup
+from warpweft.operators.bitmaps import Bitmap
+from warpweft.operators.joins import HotKeys, hot_keys, is_small, lookup
 from warpweft.storage import checkpoint
 
 
@@ -32,7 +35,7 @@ class Axis:
     """The row ids or the column ids of a matrix.
 
     Its size bounds every table with one row per id, so the axis decides how such tables are joined to
-    the entries. The size and the hot ids are measured at most once.
+    the entries. The size, the number of entries and the hot ids are measured at most once.
     """
 
     def __init__(
@@ -55,6 +58,35 @@ class Axis:
     def hot(self) -> HotKeys:
         return hot_keys(self._stored, self._index)
 
+    @cached_property
+    def n_entries(self) -> int:
+        return self._stored.count()
+
+    @cached_property
+    def heavy(self) -> list[int]:
+        """The ids with too many entries to share a task with others."""
+        if self.n_entries <= partitioning.MAX_TASK_ROWS:
+            return []
+        return [key for key, n_entries in self.hot.items() if 2 * n_entries > partitioning.MAX_TASK_ROWS]
+
+    @cached_property
+    def _bitmap(self) -> Bitmap | None:
+        """The ids as a bitmap, if they can be broadcast in that form only."""
+        if is_small(self.ids, self.size) or not is_small(self.ids, self.size // 64):
+            return None
+        return bitmap if (bitmap := Bitmap(self.ids)).is_small else None
+
+    def spread(self, facts: DataFrame, key: str) -> DataFrame:
+        """``facts``, which are no more than the entries, in tasks of bounded size that each hold whole ids."""
+        return partitioning.spread(facts, self.n_entries, key)
+
+    def cells_of(self, entries: DataFrame, key: str) -> DataFrame:
+        """``nonzero_cells`` after ``spread``. The entries of heavy ids are first added up where they lie instead."""
+        if not self.heavy:
+            return nonzero_cells(self.spread(entries, key))
+        is_heavy = F.col(key).isin(self.heavy)
+        return union_all(map(nonzero_cells, [self.spread(entries.where(~is_heavy), key), entries.where(is_heavy)]))
+
     def complete(self, table: DataFrame) -> DataFrame:
         """``table`` with exactly one row per id of the axis, null where it had none."""
         return self.ids.join(table, "id", "left")
@@ -64,15 +96,16 @@ class Axis:
     ) -> DataFrame:
         """Join ``facts[key]`` to ``table``, whose ``id`` column holds distinct ids of this axis."""
         keyed = table.withColumnRenamed("id", key)
-        return lookup(
-            facts, keyed, key, how, max_rows=self.size, payload_bytes=payload_bytes, hot=lambda: self.hot
-        )
+        measures = {"max_rows": self.size, "hot": lambda: self.hot, "n_facts": lambda: self.n_entries}
+        return lookup(facts, keyed, key, how, payload_bytes=payload_bytes, **measures)
 
     def restrict(self, entries: DataFrame, key: str, attributes: DataFrame | None = None) -> DataFrame:
         """Keep the entries on this axis and, in the same join, add the columns of ``attributes``."""
         if attributes is not None:
             return self.join(entries, key, self.complete(attributes))
-        return entries if self._covers_entries else self.join(entries, key, self.ids, "left_semi")
+        if self._covers_entries:
+            return entries
+        return self._bitmap.keep(entries, key) if self._bitmap else self.join(entries, key, self.ids, "left_semi")
 
 
 @dataclass(frozen=True)
@@ -131,7 +164,7 @@ class SparseMatrix:
     @property
     def cells(self) -> DataFrame:
         """One row per nonzero cell."""
-        return nonzero_cells(self.entries)
+        return self.rows.cells_of(self.entries, "i")
 
     def annotated(self, rows: DataFrame | None = None, cols: DataFrame | None = None) -> DataFrame:
         """``entries`` with the columns of a per-row and a per-column table, both keyed by ``id``."""

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from warpweft.partitioning import spread
+
 BROADCAST_SETTING = "spark.warpweft.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 << 20
 
@@ -99,27 +101,35 @@ def lookup(
     max_rows: int | None = None,
     payload_bytes: int = 0,
     hot: Callable[[], HotKeys] | None = None,
+    n_facts: Callable[[], int] | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``table`` that has at most one row per ``key``.
 
     ``max_rows`` is a known bound on the table's size, and ``hot`` gives the facts' hot keys. Each is
-    measured here if it is needed and not given.
+    measured here if it is needed and not given. If ``n_facts`` counts the facts, a shuffle is sized for them.
     """
     if is_small(table, table.count() if max_rows is None else max_rows, payload_bytes):
         return facts.join(F.broadcast(table), key, how)
-    return shuffle_lookup(facts, table, key, how, hot)
+    return shuffle_lookup(facts, table, key, how, hot, n_facts)
 
 
 def shuffle_lookup(
-    facts: DataFrame, table: DataFrame, key: str, how: str = "inner", hot: Callable[[], HotKeys] | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot: Callable[[], HotKeys] | None = None,
+    n_facts: Callable[[], int] | None = None,
 ) -> DataFrame:
     """As ``lookup``, for a table that grows with the facts and so is never worth a broadcast."""
-    keys = hot() if hot else hot_keys(facts, key)
+    keys, size = hot() if hot else hot_keys(facts, key), n_facts() if n_facts else 0
     if not keys:
-        return facts.join(table, key, how)
+        # Were only one side spread, Spark could shuffle it into the partitions that the other already has.
+        return spread(facts, size, key).join(spread(table, size, key), key, how)
     salts = {value: salt_count(facts.sparkSession, n_rows) for value, n_rows in keys.items()}
     salt = "_salt" + "_" * max(map(len, facts.columns))
-    return _salted(facts, key, salts, salt).join(_replicated(table, key, salts, salt), [key, salt], how).drop(salt)
+    salted = spread(_salted(facts, key, salts, salt), size, key, salt)
+    return salted.join(spread(_replicated(table, key, salts, salt), size, key, salt), [key, salt], how).drop(salt)
 
 
 def keys_with_many_pairs(left: DataFrame, right: DataFrame, key: str) -> list:

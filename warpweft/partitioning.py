@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # With this many partitions for each core, a few empty or full ones make no difference.
 _AMPLE_PARTITIONS = 16
 
+# A task sorts or hashes this many narrow rows in about 100 MB.
+MAX_TASK_ROWS = 1_000_000
+
 
 def task_count(spark: SparkSession, work: float, least: float, most: float) -> int:
     """Enough tasks that none gets over ``most``, in full waves over the cores if each gets ``least``."""
@@ -17,6 +20,18 @@ def task_count(spark: SparkSession, work: float, least: float, most: float) -> i
     return max(needed, min(cores * math.ceil(needed / cores), math.ceil(work / least)))
 
 
+def tasks_for_rows(spark: SparkSession, n_rows: float) -> int:
+    return task_count(spark, n_rows, MAX_TASK_ROWS / 10, MAX_TASK_ROWS)
+
+
+def spread(frame: DataFrame, n_rows: float, *keys: str) -> DataFrame:
+    """``frame`` ready to be joined or grouped by ``keys`` in tasks of bounded size, if ``n_rows`` exceed one task.
+
+    The session's number of shuffle partitions is fixed, so its tasks would grow with the data.
+    """
+    return frame.repartition(tasks_for_rows(frame.sparkSession, n_rows), *keys) if n_rows > MAX_TASK_ROWS else frame
+
+
 def on_all_cores(frame: DataFrame, key: str) -> DataFrame:
     """``frame`` as it is, or spread by ``key`` if one partition has twice a core's share of the rows.
 
