@@ -7,13 +7,15 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.support.compare import rows_of
+from tests.support.compare import plan_of, rows_of
 from tests.support.dense import Dense, by_side, choose, doc_term, one_hot, term_start
 from warpweft.clustering import topic_tree
 from warpweft.clustering.topic_tree import grow_topic_tree
 from warpweft.frames import small_table
 from warpweft.operators.coherence import cluster_coherence
+from warpweft.operators.joins import BROADCAST_SETTING
 from warpweft.plans import fits
+from warpweft.session import session_settings
 
 
 def assert_is_the_tree_of_its_draws(dense, members, sweeps=31):
@@ -55,6 +57,16 @@ def test_distributed_nodes_and_nodes_in_one_task_give_the_same_tree(spark, monke
     assert_is_the_tree_of_its_draws(dense, local.members.collect(), sweeps=3)
 
 
+def test_entries_get_their_halves_in_place_when_the_members_are_too_many_to_broadcast(spark, monkeypatch):
+    dense = Dense.of(np.random.default_rng(2).poisson(0.2 + 3 * np.equal.outer(np.arange(130) % 2, np.arange(70) % 2)))
+    plans, halves = [], topic_tree._halves
+    monkeypatch.setattr(topic_tree, "_halves", lambda labelled: plans.append(plan_of(labelled)) or halves(labelled))
+    with session_settings(spark, {BROADCAST_SETTING: "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        members = grow_topic_tree(dense.to_spark(spark), max_iterations=2, task_share=0.9).members.collect()
+    assert plans and not any("hashpartitioning" in plan for plan in plans)
+    assert_is_the_tree_of_its_draws(dense, members, sweeps=3)
+
+
 def test_an_independent_matrix_is_one_leaf_and_a_total_of_zero_an_error(spark):
     assert rows_of(grow_topic_tree(Dense.of(np.ones((3, 2))).to_spark(spark)).nodes) == [([], 3, 2, True)]
     with pytest.raises(ValueError, match="cannot be centred"):

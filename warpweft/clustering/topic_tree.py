@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warpweft.clustering.grouped import GROUPS_PER_PASS
-from warpweft.clustering.model import CoClustering
 from warpweft.clustering.problem import Chooser
 from warpweft.clustering.settings import FitSettings
 from warpweft.clustering.strips import MAX_STRIP_ENTRIES
@@ -32,9 +31,11 @@ from warpweft.functions.labels import DEFAULT_SEED
 from warpweft.functions.portable import Numbers, scattered_fraction
 from warpweft.kernels import sum_by_cell
 from warpweft.matrix import SparseMatrix
+from warpweft.operators.bitmaps import Bitmap
 from warpweft.operators.blocks import excess_weight
 from warpweft.operators.modularity import require_centrable
 from warpweft.operators.numbering import number_rows
+from warpweft.partitioning import spread
 from warpweft.storage import Scratch, checkpoint, require_absent, write_table
 
 log = logging.getLogger(__name__)
@@ -90,20 +91,23 @@ def grow_topic_tree(
         require_centrable(total)
 
         limit = min(MAX_STRIP_ENTRIES, task_share * n_entries)
-        pending, small, leaves = [(root, {"": n_entries})], [], []
+        pending, small, leaves, n_small = [(root, {"": n_entries})], [], [], 0
         while pending:
             entries, sizes = pending.pop()
             large = sorted(node for node, size in sizes.items() if size > limit)
             small.append(entries.where(~F.col("node").isin(large)))
+            n_small += sum(size for size in sizes.values() if size <= limit)
             for first in range(0, len(large), GROUPS_PER_PASS):
                 nodes = large[first : first + GROUPS_PER_PASS]
                 labelled, split = _bisect(entries.where(F.col("node").isin(nodes)), nodes, settings, seed)
                 log.info("%d of %d large nodes at depth %d are split", len(split), len(nodes), len(nodes[0]))
                 leaves.append(entries.where(F.col("node").isin(*set(nodes) - set(split))).drop("v"))
-                halves = scratch.replace(f"halves{len(leaves)}", _halves(labelled.where(F.col("node").isin(split))))
-                pending.append((halves, dict(halves.groupBy("node").count().collect())))
+                if split:
+                    halves = _halves(labelled.where(F.col("node").isin(split)))
+                    halves = scratch.replace(f"halves{len(leaves)}", halves)
+                    pending.append((halves, dict(halves.groupBy("node").count().collect())))
 
-        by_node = union_all(small).groupBy("node")
+        by_node = spread(union_all(small), n_small, "node").groupBy("node")
         leaves.append(by_node.applyInArrow(lambda node: _grow_subtree(node, settings, seed), _BORDER))
         placed = checkpoint(union_all(leaves).where((F.col("i") == OUTSIDE) != (F.col("j") == OUTSIDE)))
 
@@ -128,9 +132,13 @@ def _is_split(blocks: np.ndarray) -> bool:
 def _root(matrix: SparseMatrix, rows: DataFrame, cols: DataFrame) -> DataFrame:
     """``(node, i, j, v)``, with the members numbered from 0. A node is named by the digits of its path."""
     corner = matrix.spark.range(1).selectExpr("0D AS v")
-    entries = union_all([matrix.annotated(rows, cols).select("row", "col", "v"), rows, cols, corner])
-    cells = entries.fillna({"row": OUTSIDE, "col": OUTSIDE, "v": 0.0}).groupBy("row", "col").agg(F.sum("v").alias("v"))
-    return cells.selectExpr("'' AS node", "row AS i", "col AS j", "v")
+    cells = matrix.cells
+    for axis, index, numbers, name in ((matrix.rows, "i", rows, "row"), (matrix.cols, "j", cols, "col")):
+        bitmap = Bitmap(numbers, numbered_by=name)
+        cells = bitmap.keep(cells, index) if bitmap.is_small else axis.join(cells, index, numbers)
+    bordered = union_all([cells.select("row", "col", "v"), rows, cols, corner])
+    filled = bordered.fillna({"row": OUTSIDE, "col": OUTSIDE, "v": 0.0})
+    return filled.selectExpr("'' AS node", "row AS i", "col AS j", "v")
 
 
 def _bisect(entries: DataFrame, nodes: list[str], settings: FitSettings, seed: int) -> tuple[DataFrame, list[str]]:
@@ -145,10 +153,14 @@ def _bisect(entries: DataFrame, nodes: list[str], settings: FitSettings, seed: i
     )
     with Sweeps(stacked, single_start(start), settings, parts=len(nodes), bordered=True) as sweeps:
         sweeps.finish()
-        fitted = CoClustering.from_sweeps(sweeps)
-
-    labelled = stacked.rows.join(coded, "row", fitted.rows.selectExpr("id", "label AS row_half"))
-    labelled = stacked.cols.join(labelled, "col", fitted.cols.selectExpr("id", "label AS col_half"))
+        rows = Bitmap(sweeps.row_labels().where("label = 1"))
+        cols = Bitmap(sweeps.col_labels().where("label = 1 AND id >= 0").selectExpr(f"id DIV {len(nodes)} AS id"))
+
+    # A member's half is one bit, so the halves go to the entries, which stay where they are.
+    labelled = entries
+    for second_half, index, name in ((rows, "i", "row_half"), (cols, "j", "col_half")):
+        half = F.expr(f"IF({index} = {OUTSIDE}, 2, int({name}))")
+        labelled = second_half.mark(labelled, index, name).withColumn(name, half)
     blocks = {node: np.zeros((3, 3)) for node in nodes}
     for node, row_half, col_half, weight in labelled.groupBy("node", "row_half", "col_half").sum("v").collect():
         blocks[node][row_half, col_half] = weight
@@ -162,8 +174,10 @@ def _halves(labelled: DataFrame) -> DataFrame:
         return F.when(F.col(own_half) == F.col("half"), F.col(index)).otherwise(OUTSIDE).alias(index)
 
     doubled = labelled.withColumn("half", F.explode(F.lit([0, 1])))
-    cells = doubled.groupBy(F.expr("node || half AS node"), within("i", "row_half"), within("j", "col_half"))
-    return cells.agg(F.sum("v").alias("v"))
+    entries = doubled.select(F.expr("node || half AS node"), within("i", "row_half"), within("j", "col_half"), "v")
+    # Only in the border do several entries fall into one cell.
+    in_border = F.least("i", "j") == OUTSIDE
+    return entries.where(~in_border).union(entries.where(in_border).groupBy("node", "i", "j").sum("v"))
 
 
 class _Node(NamedTuple):
@@ -180,10 +194,11 @@ class _Node(NamedTuple):
         """Both halves if the node is split, and otherwise none."""
         col_halves, criteria = np.where(self.cols == OUTSIDE, 2, _drawn(self.cols, seed, len(self.name))), []
         while len(criteria) <= settings.max_iterations:
-            row_halves = self._choose(choose, self.rows, self.i, col_halves[self.j])
-            criteria.append(self._criterion(row_halves, col_halves))
-            col_halves = self._choose(choose, self.cols, self.j, row_halves[self.i])
-            if len(criteria) > 1 and abs(criteria[-1] - criteria[-2]) <= settings.epsilon:
+            row_halves, weights = self._choose(choose, self.rows, self.i, col_halves[self.j])
+            criteria.append(_criterion(row_halves, weights))
+            before, (col_halves, _) = col_halves, self._choose(choose, self.cols, self.j, row_halves[self.i])
+            settled = len(criteria) > 1 and abs(criteria[-1] - criteria[-2]) <= settings.epsilon
+            if settled or np.array_equal(before, col_halves):
                 break
         if _is_split(self._blocks(row_halves, col_halves)):
             yield from (self._half(half, row_halves == half, col_halves == half) for half in (0, 1))
@@ -192,17 +207,16 @@ class _Node(NamedTuple):
         i, j = np.pad(self.rows, (0, len(self.cols)), "minimum"), np.pad(self.cols, (len(self.rows), 0), "minimum")
         return pa.table({"node": pa.repeat(self.name, len(i)), "i": i, "j": j})
 
-    def _choose(self, choose: Chooser, ids: np.ndarray, owners: np.ndarray, opposite: np.ndarray) -> np.ndarray:
+    def _choose(
+        self, choose: Chooser, ids: np.ndarray, owners: np.ndarray, opposite: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The halves of one side, and its weights under those of the other."""
         weights = np.bincount(3 * owners + opposite, self.v, 3 * len(ids)).reshape(-1, 3)
-        return choose(ids, weights, weights.sum(axis=1), np.zeros_like(ids), weights.sum(axis=0)[None], 0)[0]
+        return choose(ids, weights, weights.sum(axis=1), np.zeros_like(ids), weights.sum(axis=0)[None], 0)[0], weights
 
     def _blocks(self, row_halves: np.ndarray, col_halves: np.ndarray) -> np.ndarray:
         return np.bincount(3 * row_halves[self.i] + col_halves[self.j], self.v, 9).reshape(3, 3)
 
-    def _criterion(self, row_halves: np.ndarray, col_halves: np.ndarray) -> Fraction:
-        blocks = self._blocks(row_halves, col_halves)
-        return excess_weight(blocks.trace(), blocks.sum(axis=1), blocks.sum(axis=0), blocks.sum())
-
     def _half(self, half: int, has_row: np.ndarray, has_col: np.ndarray) -> _Node:
         rows, cols = np.append(OUTSIDE, self.rows[has_row]), np.append(OUTSIDE, self.cols[has_col])
         i, j = (has_row * has_row.cumsum())[self.i], (has_col * has_col.cumsum())[self.j]
@@ -210,6 +224,11 @@ class _Node(NamedTuple):
         return _Node(f"{self.name}{half}", rows, cols, *np.divmod(cells, len(cols)), v)
 
 
+def _criterion(row_halves: np.ndarray, weights: np.ndarray) -> Fraction:
+    blocks = np.column_stack([np.bincount(row_halves, own, 3) for own in weights.T])
+    return excess_weight(blocks.trace(), blocks.sum(axis=1), blocks.sum(axis=0), blocks.sum())
+
+
 def _grow_subtree(entries: pa.Table, settings: FitSettings, seed: int) -> pa.Table:
     """The borders of the leaves below one node, which name their members."""
     (rows, i), (cols, j), v = np.unique_inverse(entries["i"]), np.unique_inverse(entries["j"]), entries["v"].to_numpy()
