@@ -154,3 +154,20 @@ def test_components_that_have_not_converged_are_an_error(spark):
     matrix = Dense.of(np.random.default_rng(5).poisson(0.5, (60, 40))).to_spark(spark)
     with pytest.raises(RuntimeError, match="not converged"):
         wide_principal_components(matrix, 3, tolerance=1e-9, max_passes=2)
+
+
+@pytest.mark.parametrize("long_row", [False, True])
+def test_many_rare_columns_are_multiplied_in_panels_and_not_in_more_tasks(spark, monkeypatch, long_row):
+    monkeypatch.setattr(gram, "MAX_STRIP_ENTRIES", 100)
+    monkeypatch.setattr(gram, "MAX_TASK_ENTRIES", 300)
+    monkeypatch.setattr(gram, "_MAX_VECTORS", 30)
+    monkeypatch.setattr(gram, "_MAX_COMMON_BYTES", 200)
+    monkeypatch.setattr(gram, "_MAX_PANEL_CELLS", 200, raising=False)
+    a, x = np.random.default_rng(9).poisson(0.06, (80, 90)), np.arange(270.0).reshape(90, 3)
+    a[0] += long_row
+    with ExitStack() as caches:
+        operator = gram.Gram(Dense.of(a).to_spark(spark), caches, 3)
+        with operator.times(from_arrow(spark, pa.table(gram.vector_batch(np.arange(90), x))), 3) as images:
+            found = [(j, np.frombuffer(vec).tolist()) for j, vec in rows_of(images)]
+    assert operator.n_tasks == 2
+    assert found == [(j, (a.T @ a @ x)[j].tolist()) for j in np.flatnonzero(a.any(axis=0))]
