@@ -120,6 +120,22 @@ def test_a_batch_puts_together_only_the_product_of_an_operand_beyond_one_panel(s
     assert read_json(spark, f"{tmp_path}/out/report.json")["product_rows"] == {"top": dict.fromkeys(widths, 9)}
 
 
+def test_a_large_operand_is_never_collected(spark, monkeypatch):
+    """Some rows of the operand are empty, and one row of the left side is very long."""
+    rng = np.random.default_rng(4)
+    right = rng.integers(1, 9, (400, 300)) * (rng.random((400, 300)) < 0.2) * (np.arange(400) % 7 > 0)[:, None]
+    left = rng.poisson(0.05, (30, 400)) * (np.arange(30) > 1)[:, None]
+    left[1, 7] = 3
+    extra = spark.range(60_000).selectExpr("0L AS i", "id % 400 AS j", "1D AS v")
+    matrix = SparseMatrix.shaped(Dense.of(left).to_spark(spark).stored.union(extra), 30, 400)
+    left[0] = 150
+
+    monkeypatch.setattr(products, "MAX_COLLECTED_BYTES", 100_000, raising=False)
+    monkeypatch.setattr(Operand, "panel", None)
+    vectors = multiply_to_vectors(matrix, Dense.of(right).to_spark(spark))
+    assert list(matrix.rows.hot) == [0] and rows_of(vectors) == list(enumerate((left @ right).tolist()))
+
+
 def stored_sides(spark, folder, left, right, size):
     return [
         BucketedMatrix.store(SparseMatrix.shaped(entries, size, size), f"{folder}/{name}", index, n_buckets=5)
