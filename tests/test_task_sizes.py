@@ -9,6 +9,7 @@ from tests.support.dense import Dense
 from warpweft import SparseMatrix, partitioning
 from warpweft.frames import small_table
 from warpweft.operators.joins import BROADCAST_SETTING
+from warpweft.operators.products import multiply
 from warpweft.session import session_settings
 
 COUNTS = np.random.default_rng(0).poisson(0.7, (100, 40))
@@ -39,3 +40,11 @@ def test_ids_too_many_to_broadcast_one_by_one_are_checked_without_a_shuffle(spar
     with session_settings(spark, {BROADCAST_SETTING: "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         kept = SparseMatrix.declared(entries, small_table(spark, zip(listed), "id long"), spark.range(1)).entries
         assert "hashpartitioning" not in plan_of(kept) and [i for i, _, _ in rows_of(kept)] == listed
+
+
+def test_the_terms_of_a_product_are_added_up_in_bounded_tasks(spark, either_budget):
+    left, right = Dense.of(COUNTS).to_spark(spark).stored, np.eye(40) - np.eye(40, k=1)
+    product = multiply(SparseMatrix.shaped(left.union(left), 100, 40), Dense.of(right).to_spark(spark))
+    expected = 2 * COUNTS @ right
+    assert largest_task(product) <= 1_000
+    assert rows_of(product) == [(i, j, expected[i, j]) for i, j in np.argwhere(expected)]
