@@ -21,6 +21,9 @@ from warpweft.functions.labels import Tie
 from warpweft.functions.portable import ROUNDING, product_difference, scattered_fraction
 from warpweft.matrix import SparseMatrix
 
+# Scoring takes several tables as large as the weights, and over a dozen for ties, so it goes block by block.
+_SCORES_AT_ONCE = 100_000
+
 
 @dataclass(frozen=True)
 class Problem:
@@ -67,6 +70,10 @@ class Chooser(NamedTuple):
         self, ids: np.ndarray, weights: np.ndarray, totals: np.ndarray, parts: np.ndarray, masses: np.ndarray, run: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The best cluster and its score for each line of a table of weights per cluster."""
+        if len(ids) > (step := max(1, _SCORES_AT_ONCE // self.ks[run])):
+            spans = (slice(first, first + step) for first in range(0, len(ids), step))
+            blocks = (self(ids[span], weights[span], totals[span], parts[span], masses, run) for span in spans)
+            return tuple(map(np.concatenate, zip(*blocks)))
         if len(self.scale) == 1:
             parts = np.zeros(1, np.intp)
         k = self.ks[run]

@@ -36,6 +36,9 @@ MAX_STRIP_ENTRIES = 2_500_000
 MAX_TABLE_CELLS = 4_000_000
 _MIN_STRIP_ENTRIES = 25_000
 
+# A task that also holds the state of all columns gets a shorter strip.
+_MAX_ENTRIES_BESIDE_COLUMNS = 1_000_000
+
 # A bucket should have enough to add up, and be wide enough that its messages are not mostly overhead.
 _MIN_BUCKET_SUMS = 1_000_000
 _MIN_BUCKET_CELLS = 4_000
@@ -216,13 +219,13 @@ class RowCensus(NamedTuple):
     long_rows: np.ndarray
 
     @classmethod
-    def of(cls, matrix: SparseMatrix, width: int) -> RowCensus:
+    def of(cls, matrix: SparseMatrix, width: int, max_entries: float = math.inf) -> RowCensus:
         sampled = with_declared_rows(matrix, matrix.stored).sample(CENSUS_FRACTION, seed=0)
         per_row = sampled.groupBy("i").agg(F.expr("count(j) AS entries"), F.expr("count_if(j IS NULL) AS declared"))
         long_rows = f"collect_list(i) FILTER (WHERE entries > {MAX_STRIP_ENTRIES / 2 * CENSUS_FRACTION})"
         [(*counts, long_rows)] = per_row.selectExpr("sum(entries)", "sum(declared)", long_rows).collect()
         n_entries, n_rows = ((count or 0) / CENSUS_FRACTION for count in counts)
-        by_entries = task_count(matrix.spark, n_entries, _MIN_STRIP_ENTRIES, MAX_STRIP_ENTRIES)
+        by_entries = task_count(matrix.spark, n_entries, _MIN_STRIP_ENTRIES, min(MAX_STRIP_ENTRIES, max_entries))
         return cls(max(by_entries, math.ceil(n_rows * width / MAX_TABLE_CELLS)), np.sort(np.int64(long_rows)))
 
 
@@ -247,7 +250,7 @@ def make_strip(entries: pa.Table, row_ids: np.ndarray, col_ids: np.ndarray, posi
 
 def _partition_by_row(matrix: SparseMatrix, width: int) -> tuple[DataFrame, int]:
     """The entries and declared rows in partitions of bounded size."""
-    n_strips, long_rows = RowCensus.of(matrix, width)
+    n_strips, long_rows = RowCensus.of(matrix, width, _MAX_ENTRIES_BESIDE_COLUMNS)
     # Repeated cells do no harm unless they make one row too long for a strip. Once they are added up, a
     # row has at most one entry per column, and the caller has checked the number of columns.
     entries = matrix.cells if len(long_rows) else matrix.stored

@@ -9,12 +9,14 @@ import numpy as np
 # The dense rows gathered for this many entries stay in the processor's cache.
 _ENTRIES_AT_ONCE = 1_024
 
+# A dense table of sums is at most this long, or as long as what is summed.
+_MAX_DENSE_CELLS = 2_000_000
+
 
 def sum_by_cell(cells: np.ndarray, values: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ascending distinct ``cells`` with their sums; sorts when a dense table would be mostly empty."""
-    if n_cells > 8 * len(cells):
-        order = np.argsort(cells, kind="stable")
-        cells = cells[order]
+    """Ascending distinct ``cells`` with their sums; sorts when a dense table would be mostly empty or large."""
+    if n_cells > max(len(cells), min(8 * len(cells), _MAX_DENSE_CELLS)):
+        cells, order = _sort_stably(cells, n_cells)
         starts = np.flatnonzero(np.diff(cells, prepend=-1) != 0)
         return cells[starts], np.add.reduceat(values[order], starts)
     sums = np.bincount(cells, values, n_cells)
@@ -22,6 +24,18 @@ def sum_by_cell(cells: np.ndarray, values: np.ndarray, n_cells: int) -> tuple[np
     return filled, sums[filled]
 
 
+def _sort_stably(cells: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted cells and where each came from. If both fit one integer, a plain sort does it much faster."""
+    place_bits = len(cells).bit_length()
+    if int(n_cells).bit_length() + place_bits > 63:
+        order = np.argsort(cells, kind="stable")
+        return cells[order], order
+    keys = np.left_shift(cells, place_bits, dtype=np.int64)
+    keys |= np.arange(len(cells))
+    keys.sort()
+    return keys >> place_bits, np.bitwise_and(keys, (1 << place_bits) - 1, out=keys)
+
+
 def sparse_times_dense(lengths: np.ndarray, cols: np.ndarray, values: np.ndarray, dense: np.ndarray) -> np.ndarray:
     """Compressed sparse rows times a dense matrix. Rows of equal length are multiplied as one stack."""
     product = np.zeros((len(lengths), dense.shape[1]))
