@@ -11,6 +11,7 @@ from warpweft.frames import small_table
 from warpweft.operators.joins import BROADCAST_SETTING
 from warpweft.operators.products import multiply
 from warpweft.session import session_settings
+from warpweft.streaming.cells import MatrixUpserts
 
 COUNTS = np.random.default_rng(0).poisson(0.7, (100, 40))
 
@@ -48,3 +49,11 @@ def test_the_terms_of_a_product_are_added_up_in_bounded_tasks(spark, either_budg
     expected = 2 * COUNTS @ right
     assert largest_task(product) <= 1_000
     assert rows_of(product) == [(i, j, expected[i, j]) for i, j in np.argwhere(expected)]
+
+
+def test_a_stored_matrix_is_sorted_and_merged_in_bounded_tasks(spark, tmp_path, no_broadcast):
+    table = MatrixUpserts(f"{tmp_path}/matrix", Dense.of(COUNTS + 1).to_spark(spark)).table
+    assert largest_task(table.read()) <= 1_000
+    table.add(1, small_table(spark, [(0, 0, 5.0)], MatrixUpserts.schema))
+    assert largest_task(table.read()) <= 1_000
+    assert rows_of(table.read()) == [(i, j, v + 1 + 5 * (i == j == 0)) for (i, j), v in np.ndenumerate(COUNTS)]

@@ -22,6 +22,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from warpweft.frames import small_table
 from warpweft.operators.joins import is_small
+from warpweft.partitioning import spread, tasks_for_rows
 from warpweft.storage import Version, VersionedFolder, read_json, write_json, write_table
 
 # A snapshot shares its number with the change set it ends on, and counts as the newer by its name.
@@ -75,10 +76,10 @@ class KeyedTable:
         files, changes = self._layers()
         return self._scan(files) if changes is None else self._overlay(self._scan(files), changes)
 
-    def initialise(self, rows: DataFrame) -> None:
-        """Store ``rows`` as version 0, unless the table has been written before."""
+    def initialise(self, rows: DataFrame, max_rows: int = 0) -> None:
+        """Store ``rows`` as version 0, unless the table has been written before. ``max_rows`` sizes their sort."""
         if not self.has_version(0):
-            self._write_snapshot(0, rows.select(*self._columns), [])
+            self._write_snapshot(0, rows.select(*self._columns), [], max_rows)
 
     def upsert(self, version: int, rows: DataFrame, delete_if: Column | None = None) -> None:
         """Insert or replace ``rows``, which have distinct keys; those matching ``delete_if`` are deleted."""
@@ -170,26 +171,34 @@ class KeyedTable:
     def _compact(self, number: int) -> None:
         files, changes = self._layers()
         touched = self._touched(files, changes)
-        self._write_snapshot(number, self._overlay(self._scan(touched), changes), sorted(set(files) - set(touched)))
+        stored, kept = self._scan(touched), sorted(set(files) - set(touched))
+        self._write_snapshot(number, self._overlay(stored, changes), kept, stored.count() + changes.count())
         for version in self._unneeded(self._keep_snapshots):
             self._versions.discard(version)
 
-    def _write_snapshot(self, number: int, rows: DataFrame, kept: list[_File]) -> None:
+    def _write_snapshot(self, number: int, rows: DataFrame, kept: list[_File], max_rows: int) -> None:
+        keys, n_tasks = list(dict.fromkeys(self._range_keys + self._keys)), tasks_for_rows(self._spark, max_rows)
+        ordered = rows.orderBy(keys)
+        if n_tasks > 1:
+            ordered = rows.repartitionByRange(n_tasks, *keys).sortWithinPartitions(keys)
         with self._versions.commit(number, _SNAPSHOT) as path:
-            ordered = rows.orderBy(*dict.fromkeys(self._range_keys + self._keys))
             written = write_table(ordered, f"{path}/rows", maxRecordsPerFile=str(self._file_rows))
             by_file = written.select("_metadata.file_name", self._position()).groupBy("file_name")
             ranges, folder = by_file.agg(F.min("position"), F.max("position")).collect(), path.rpartition("/")[2]
             files = kept + [_File(f"{folder}/rows/{name}", low, high) for name, low, high in ranges]
             write_json(self._spark, f"{path}/files.json", {"files": files})
 
-    def _key_filter(self, rows: DataFrame) -> DataFrame:
-        """The keys of ``rows``, broadcast if few enough, so that the snapshot is scanned but not shuffled."""
+    def _filter_by_keys(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+        """Join to the keys of ``rows``, broadcast if few enough, so that ``stored`` is scanned but not shuffled."""
         keys = rows.select(*self._keys)
-        return F.broadcast(keys) if is_small(keys, keys.count(), _KEY_BYTES) else keys.distinct()
+        if is_small(keys, keys.count(), _KEY_BYTES):
+            return stored.join(F.broadcast(keys), self._keys, how)
+        n_rows = stored.count()
+        stored, keys = (spread(side, n_rows, *self._keys) for side in (stored, keys.distinct()))
+        return stored.join(keys, self._keys, how)
 
     def _overlay(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = snapshot.join(self._key_filter(changes), self._keys, "left_anti")
+        untouched = self._filter_by_keys(snapshot, changes, "left_anti")
         return self._newest(changes).unionByName(untouched)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
@@ -203,4 +212,4 @@ class KeyedTable:
         history = self._scan(self._touched(files, wanted)).selectExpr("*", "false AS _deleted", "-1L AS _version")
         if changes is not None:
             history = history.unionByName(changes)
-        return self._newest(history.join(self._key_filter(wanted), self._keys, "left_semi"))
+        return self._newest(self._filter_by_keys(history, wanted, "left_semi"))

@@ -22,7 +22,8 @@ class MatrixUpserts(CountUpdateStream):
 
     def __init__(self, home: str, matrix: SparseMatrix):
         super().__init__(home, matrix.rows.ids, matrix.cols.ids)
-        self.table.initialise(matrix.cells)
+        if not self.table.has_version(0):
+            self.table.initialise(matrix.cells, matrix.rows.n_entries)
 
     def merge(self, accepted: DataFrame, version: int) -> None:
         self.table.add(version, accepted.select("i", "j", "v"), delete_if=F.col("v") == 0)
