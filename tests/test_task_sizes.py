@@ -10,6 +10,7 @@ from warpweft import SparseMatrix, partitioning
 from warpweft.frames import small_table
 from warpweft.operators.joins import BROADCAST_SETTING
 from warpweft.operators.products import multiply
+from warpweft.plans import matrices
 from warpweft.session import session_settings
 from warpweft.streaming.cells import MatrixUpserts
 
@@ -57,3 +58,10 @@ def test_a_stored_matrix_is_sorted_and_merged_in_bounded_tasks(spark, tmp_path,
     table.add(1, small_table(spark, [(0, 0, 5.0)], MatrixUpserts.schema))
     assert largest_task(table.read()) <= 1_000
     assert rows_of(table.read()) == [(i, j, v + 1 + 5 * (i == j == 0)) for (i, j), v in np.ndenumerate(COUNTS)]
+
+
+def test_sparse_vectors_are_packed_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(matrices.Tables, "doc_term_matrix", lambda _: Dense.of(COUNTS).to_spark(spark))
+    vectors = matrices.sparse_row_vectors(spark, "unused")
+    assert largest_task(vectors.select(F.explode("indices"))) <= 1_000
+    assert rows_of(vectors) == [(i, np.flatnonzero(a).tolist(), a[a != 0].tolist()) for i, a in enumerate(COUNTS)]

@@ -40,7 +40,8 @@ def transpose_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sparse_row_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's nonzero cells as one sparse vector."""
-    return vectors.sparse_rows(Tables(spark, sf_dir).doc_term_matrix().cells)
+    matrix = Tables(spark, sf_dir).doc_term_matrix()
+    return vectors.sparse_rows(matrix.rows.spread(matrix.cells, "i"))
 
 
 def vectors_to_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
