@@ -10,6 +10,7 @@ from warpweft import SparseMatrix, partitioning
 from warpweft.frames import small_table
 from warpweft.operators.joins import BROADCAST_SETTING
 from warpweft.operators.products import multiply
+from warpweft.operators.weighting import tf_idf
 from warpweft.plans import matrices
 from warpweft.session import session_settings
 from warpweft.streaming.cells import MatrixUpserts
@@ -65,3 +66,8 @@ def test_sparse_vectors_are_packed_in_bounded_tasks(spark, monkeypatch):
     vectors = matrices.sparse_row_vectors(spark, "unused")
     assert largest_task(vectors.select(F.explode("indices"))) <= 1_000
     assert rows_of(vectors) == [(i, np.flatnonzero(a).tolist(), a[a != 0].tolist()) for i, a in enumerate(COUNTS)]
+
+
+def test_counts_are_weighted_in_bounded_tasks(spark, no_broadcast):
+    weights = tf_idf(Dense.of(COUNTS).to_spark(spark)).entries
+    assert largest_task(weights) <= 1_000 and weights.count() == np.count_nonzero(COUNTS)
