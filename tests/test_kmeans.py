@@ -12,6 +12,7 @@ from warpweft.clustering.kmeans import kmeans_col_labels
 from warpweft.clustering.kmeans.broadcast import broadcast_space
 from warpweft.clustering.kmeans.seeding import cluster_by_distances
 from warpweft.clustering.kmeans.shuffle import shuffle_space
+from warpweft.clustering.routed_strips import RoutedStrips, contents
 from warpweft.functions.portable import scattered_fraction
 from warpweft.plans import fits
 from warpweft.storage import Scratch
@@ -107,6 +108,20 @@ def test_distributed_rounds_leave_the_entries_in_place_even_of_a_long_row(spark,
         assert "Exchange" not in above_the_strips.rpartition("FlatMapCoGroupsInArrow")[2]
 
 
+def test_distributed_rounds_send_only_the_inner_products_that_are_not_zero(spark, monkeypatch, no_broadcast):
+    sent, visit = [], RoutedStrips.on_buckets
+
+    def recording(layout, step, rows, *schema):
+        if "sums" in rows.columns:
+            sent.append(contents(rows.toArrow(), "sums"))
+        return visit(layout, step, rows, *schema)
+
+    monkeypatch.setattr(RoutedStrips, "on_buckets", recording)
+    dense = Dense.of(np.diag(np.arange(1, 13)))
+    assert_is_kmeans(dense, kmeans_col_labels(dense.to_spark(spark), 3, seeding_rounds=1))
+    assert len(sent[-1]) == 12 and all(sums.all() for sums in sent)
+
+
 def test_labels_do_not_depend_on_the_broadcast_budget(spark, folder, request):
     broadcast = rows_of(fits.kmeans_col_labels(spark, folder))
     request.getfixturevalue("no_broadcast")

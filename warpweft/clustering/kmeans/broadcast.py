@@ -24,6 +24,7 @@ from warpweft.clustering.kmeans.geometry import (
 from warpweft.clustering.kmeans.seeding import CANDIDATES_PER_CLUSTER
 from warpweft.clustering.strips import Bucket, PartialSums, RowStrips, Strip
 from warpweft.frames import from_arrow
+from warpweft.kernels import sum_by_cell
 from warpweft.matrix import SparseMatrix
 from warpweft.operators.joins import fits_broadcast
 from warpweft.operators.modularity import require_centrable
@@ -34,7 +35,7 @@ _BYTES_PER_COLUMN = 56
 
 
 def points_fit_broadcast(matrix: SparseMatrix, k: int) -> bool:
-    """A task also holds an inner product per candidate for each column of its strip, so those count too."""
+    """A task may also hold an inner product per candidate for each column of its strip, so those count too."""
     return fits_broadcast(matrix.spark, matrix.cols.size * (_BYTES_PER_COLUMN + 8 * CANDIDATES_PER_CLUSTER * k))
 
 
@@ -119,7 +120,13 @@ class _BroadcastSpace:
 
         def send(strip: Strip) -> list[PartialSums]:
             summed = strip.weights_by_label(shared.value, k)[:, :k]
-            return [PartialSums.of(products_with_clusters(strip, summed), np.square(summed).sum(axis=0))]
+            cells, sums = [], []
+            for cluster, products in enumerate(products_with_clusters(strip, summed)):
+                filled = np.flatnonzero(products != 0)
+                cells.append(filled * k + cluster)
+                sums.append(products[filled])
+            table = sum_by_cell(np.concatenate(cells), np.concatenate(sums), len(strip.col_positions) * k)
+            return [PartialSums(0, *table, np.square(summed).sum(axis=0))]
 
         def finish(bucket: Bucket) -> dict[str, np.ndarray]:
             clusters = shares, pulls, bucket.overall, sizes.clip(min=1)

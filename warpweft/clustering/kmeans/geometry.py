@@ -14,7 +14,7 @@ whether the columns are few enough to broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -34,8 +34,8 @@ def column_moments(strip: Strip, row_totals: np.ndarray) -> np.ndarray:
     return np.column_stack([strip.col_sums(strip.values * factor) for factor in factors])
 
 
-def products_with_clusters(strip: Strip, summed: np.ndarray) -> np.ndarray:
-    """What a strip adds to ``a . a'`` for each of its columns and each sum of columns, given ``[row, cluster]``."""
+def products_with_clusters(strip: Strip, summed: np.ndarray) -> Iterator[np.ndarray]:
+    """For each sum of columns in ``[row, cluster]``, what a strip adds to ``a . a'`` for each of its columns."""
 
     def products(rows: Strip, cluster: np.ndarray) -> np.ndarray:
         # Most clusters have cells in few rows.
@@ -43,7 +43,7 @@ def products_with_clusters(strip: Strip, summed: np.ndarray) -> np.ndarray:
             rows, cluster = rows.select(cluster != 0), cluster[cluster != 0]
         return rows.col_sums(rows.values * rows.per_entry(cluster))
 
-    return np.column_stack([products(strip, cluster) for cluster in summed.T])
+    return (products(strip, cluster) for cluster in summed.T)
 
 
 def centred_product(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, closing, contextmanager
 
 import numpy as np
@@ -23,7 +23,7 @@ from warpweft.clustering.kmeans.geometry import (
     products_with_clusters,
 )
 from warpweft.clustering.kmeans.seeding import CANDIDATES_PER_CLUSTER
-from warpweft.clustering.routed_strips import PlacedStrip, RoutedStrips, Routes, contents
+from warpweft.clustering.routed_strips import PlacedStrip, RoutedStrips, Routes, contents, per_value
 from warpweft.clustering.strips import Strip
 from warpweft.functions.numeric import double_array, long_array, sum_or_zero, zeros
 from warpweft.matrix import SparseMatrix
@@ -32,6 +32,7 @@ from warpweft.packing import to_list_array
 from warpweft.storage import Scratch, checkpoint
 
 _NEAREST = "int(array_position(distances, array_min(distances)) - 1)"
+_SUMS = pa.schema({"id": pa.int64(), "raw": pa.list_(pa.float64())})
 
 
 @contextmanager
@@ -47,7 +48,7 @@ class _ShuffleSpace:
     def __init__(self, ids: DataFrame, layout: RoutedStrips, k: int, center: bool, scratch: Scratch):
         self._layout, self._k, self._scratch = layout, k, scratch
         as_one = ids.withColumn("label", F.lit(0))
-        sums = self._with_sums(as_one, 1, lambda strip, weights: column_moments(strip, weights[:, 0]), len(MOMENTS))
+        sums = self._with_sums(as_one, 1, lambda strip, weights: column_moments(strip, weights[:, 0]).T, len(MOMENTS))
         moments = {name: F.col("raw")[number] for number, name in enumerate(MOMENTS)}
         sums = scratch.replace("moments", sums.withColumns(moments).drop("label", "raw"))
         total, self._r_norm = sums.agg(sum_or_zero("total"), sum_or_zero("pull")).first()
@@ -116,9 +117,12 @@ class _ShuffleSpace:
         return points.withColumn("distances", F.transform("raw", distance)).drop("raw"), sizes
 
     def _with_sums(
-        self, labelled: DataFrame, k: int, measure: Callable[[Strip, np.ndarray], np.ndarray], width: int
+        self, labelled: DataFrame, k: int, measure: Callable[[Strip, np.ndarray], Iterable[np.ndarray]], width: int
     ) -> DataFrame:
-        """Add ``raw``: the ``width`` sums per column that ``measure`` makes of the rows' weights under ``k`` labels."""
+        """Add ``raw``: the ``width`` sums per column that ``measure`` makes of the rows' weights under ``k`` labels.
+
+        It gives one sum at a time for all of a strip's columns. Most are 0, and only the others go to the buckets.
+        """
         layout, long_rows = self._layout, self._layout.long_rows
 
         def announce(routes: Routes, members: pa.Table) -> pa.Table:
@@ -131,14 +135,23 @@ class _ShuffleSpace:
             return strip.cells.weights_by_label(labels, k)
 
         def respond(strip: PlacedStrip, news: pa.Table) -> pa.Table:
-            sums = measure(strip.cells, long_rows.completed(strip, 0, weigh(strip, news))).astype(float)
-            return pa.table({"id": strip.col_ids, "raw": to_list_array(sums)}).filter(sums.any(axis=1))
+            sent = []
+            for place, sums in enumerate(measure(strip.cells, long_rows.completed(strip, 0, weigh(strip, news)))):
+                filled = np.flatnonzero(sums != 0)
+                sent.append(strip.to_buckets(place, filled, sums=sums[filled]))
+            return pa.concat_tables(sent)
+
+        def add_up(routes: Routes, parcels: pa.Table) -> pa.Table:
+            sums = np.zeros(len(routes.ids) * width)
+            for batch in parcels.to_batches(max_chunksize=1 + len(parcels) // width):
+                cells = routes.slots_of(batch) * width + per_value(batch, "run", "cols")
+                np.add.at(sums, cells, contents(batch, "sums"))
+            return pa.table([routes.ids, to_list_array(sums.reshape(-1, width))], schema=_SUMS)
 
         members = labelled.select("id", "label", layout.bucket_of("id").alias("bucket")).dropna()
-        news = layout.on_buckets(announce, members)
+        news = self._scratch.replace("labels", layout.on_buckets(announce, members))
         if len(long_rows.ids):
             pieces = layout.on_strips(lambda strip, own: long_rows.pieces(strip, 0, weigh(strip, own)), news)
             long_rows = long_rows.summed(pieces, 1, k + 1)
-        summed = F.expr(f"array({', '.join(f'sum(raw[{n}])' for n in range(width))}) AS raw")
-        sums = layout.on_strips(respond, news, "id long, raw array<double>").groupBy("id").agg(summed)
+        sums = layout.on_buckets(add_up, layout.on_strips(respond, news), _SUMS)
         return labelled.join(sums.hint("merge"), "id", "left").withColumn("raw", F.coalesce("raw", zeros(width)))

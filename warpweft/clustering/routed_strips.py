@@ -103,8 +103,9 @@ class Routes:
 
     def slots_of(self, parcels: pa.Table) -> np.ndarray:
         """The slots of the ``cols`` in parcels from strips."""
-        firsts = np.searchsorted(self._strips, per_value(parcels, "strip", "cols"))
-        return self._slots[firsts + contents(parcels, "cols") - self._cols[firsts]]
+        firsts = np.searchsorted(self._strips, parcels["strip"].to_numpy())
+        cols, bounds = from_binary_runs(parcels["cols"], _ARRAYS["cols"])
+        return self._slots[np.repeat(firsts - self._cols[firsts], np.diff(bounds)) + cols]
 
     def in_slots(self, rows: pa.Table, name: str) -> pa.ChunkedArray:
         """A column of a table keyed by ``id``, with null for the ids that it lacks."""
@@ -173,14 +174,16 @@ class RoutedStrips:
         met = self._strips.groupBy("strip").cogroup(rows.repartitionById(self._n_strips, "strip").groupBy("strip"))
         return met.applyInArrow(lambda packed, own: step(*_unpack(packed.to_batches()), own), schema)
 
-    def on_buckets(self, step: Callable[[Routes, pa.Table], pa.Table], rows: DataFrame) -> DataFrame:
+    def on_buckets(
+        self, step: Callable[[Routes, pa.Table], pa.Table], rows: DataFrame, schema: pa.Schema = _PARCELS
+    ) -> DataFrame:
         """Apply ``step`` to each bucket that has entries and the ``rows`` that name it in column ``bucket``."""
 
         def visit(uses: pa.Table, own: pa.Table) -> pa.Table:
-            return step(Routes(uses), own) if len(uses) else _PARCELS.empty_table()
+            return step(Routes(uses), own) if len(uses) else schema.empty_table()
 
         met = self._routes.groupBy("bucket").cogroup(rows.repartitionById(self._n_buckets, "bucket").groupBy("bucket"))
-        return met.applyInArrow(visit, PARCEL_SCHEMA)
+        return met.applyInArrow(visit, from_arrow_schema(schema))
 
     def _packed(self, matrix: SparseMatrix, parts: int) -> DataFrame:
         long_rows, n_strips = self.long_rows.ids, self._n_strips
