@@ -9,6 +9,7 @@ from tests.support.dense import Dense
 from warpweft import FitSettings
 from warpweft.clustering import sweeps as sweep_loop
 from warpweft.clustering.starts import random_starts
+from warpweft.clustering.strips import RowStrips
 from warpweft.clustering.sweeps import Sweeps
 from warpweft.operators.joins import BROADCAST_SETTING
 from warpweft.session import session_settings
@@ -43,3 +44,13 @@ def test_nine_runs_are_broadcast_within_fifty_bytes_a_column(spark, monkeypatch)
         expected = dense.fit({j: labels[run] for j, labels in drawn}, 5)
         assert {col.id: col.label for col in found if col.run == run} == expected.cols
         assert {col.id: col.score for col in found if col.run == run} == pytest.approx(expected.col_scores)
+
+
+def test_a_sweep_collects_a_bit_per_column_and_the_labels_that_moved(spark, monkeypatch):
+    matrix = Dense.of(np.random.default_rng(2).poisson(0.3, (8, 2_000))).to_spark(spark)
+    collected, reduce = [], RowStrips.reduce_by_column
+    monkeypatch.setattr(RowStrips, "reduce_by_column", lambda *given: collected.append(reduce(*given)) or collected[-1])
+    with Sweeps(matrix, random_starts(matrix.cols.ids, 3, 1), FitSettings(3)) as sweeps:
+        sweeps.finish()
+    arrays = [own for result in collected[-1] for own in vars(result).values() if isinstance(own, np.ndarray)]
+    assert sum(own.nbytes for own in arrays) < 2_000
