@@ -8,6 +8,7 @@ from tests.support.compare import plan_of, rows_of
 from tests.support.dense import Dense
 from warpweft import SparseMatrix, partitioning
 from warpweft.frames import small_table
+from warpweft.operators.coherence import cluster_coherence
 from warpweft.operators.joins import BROADCAST_SETTING
 from warpweft.operators.products import multiply
 from warpweft.operators.weighting import tf_idf
@@ -71,3 +72,9 @@ def test_sparse_vectors_are_packed_in_bounded_tasks(spark, monkeypatch):
 def test_counts_are_weighted_in_bounded_tasks(spark, no_broadcast):
     weights = tf_idf(Dense.of(COUNTS).to_spark(spark)).entries
     assert largest_task(weights) <= 1_000 and weights.count() == np.count_nonzero(COUNTS)
+
+
+def test_coherence_groups_the_entries_in_tasks_sized_for_them(spark):
+    leaders = small_table(spark, [(0, 1, 0), (0, 2, 1)], "label int, rank int, id long")
+    found = cluster_coherence(Dense.of(COUNTS + 1).to_spark(spark), leaders, 1)
+    assert "REPARTITION_BY_NUM" in plan_of(found) and rows_of(found) == [(0, [0, 1], 1.0)]
