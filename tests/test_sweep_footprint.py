@@ -54,3 +54,26 @@ def test_a_sweep_collects_a_bit_per_column_and_the_labels_that_moved(spark, monk
         sweeps.finish()
     arrays = [own for result in collected[-1] for own in vars(result).values() if isinstance(own, np.ndarray)]
     assert sum(own.nbytes for own in arrays) < 2_000
+
+
+def test_all_runs_share_one_message_from_a_strip_to_a_bucket(spark, monkeypatch):
+    dense = Dense.of(np.random.default_rng(3).poisson([3.0] * 3 + [0.05] * 40 + [0.0] * 2, (60, 45)))
+    matrix, posted = dense.to_spark(spark), []
+    starts, frames = random_starts(matrix.cols.ids, 4, 5), type(matrix.stored)
+    post = frames.repartitionById
+
+    def recording(messages, n_buckets, key):
+        posted.append((messages.count(), n_buckets))
+        return post(messages, n_buckets, key)
+
+    monkeypatch.setattr("warpweft.clustering.strips.task_count", lambda *_: 3)
+    monkeypatch.setattr(frames, "repartitionById", recording)
+    with Sweeps(matrix, starts, FitSettings(4), [4] * 5) as fits:
+        fits.finish()
+        found = fits.col_labels().collect()
+    assert set(posted) == {(9, 3)}
+    drawn = starts.collect()
+    for run in range(5):
+        expected = dense.fit({j: labels[run] for j, labels in drawn}, 4)
+        assert {col.id: col.label for col in found if col.run == run} == expected.cols
+        assert {col.id: col.score for col in found if col.run == run} == pytest.approx(expected.col_scores)
