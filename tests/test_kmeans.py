@@ -122,6 +122,20 @@ def test_distributed_rounds_send_only_the_inner_products_that_are_not_zero(spark
     assert len(sent[-1]) == 12 and all(sums.all() for sums in sent)
 
 
+def test_distributed_rounds_do_not_work_out_the_distances_of_earlier_ones_again(spark, monkeypatch, no_broadcast):
+    plans, replace = [], Scratch.replace
+
+    def recording(scratch, name, frame):
+        if name in ("labels", "points"):
+            plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        return replace(scratch, name, frame)
+
+    monkeypatch.setattr(Scratch, "replace", recording)
+    dense = Dense.of(np.random.default_rng(4).poisson(2.0, (10, 12)))
+    assert_is_kmeans(dense, kmeans_col_labels(dense.to_spark(spark), 3, seeding_rounds=1))
+    assert len(plans) >= 5 and not any("transform(raw" in plan for plan in plans)
+
+
 def test_labels_do_not_depend_on_the_broadcast_budget(spark, folder, request):
     broadcast = rows_of(fits.kmeans_col_labels(spark, folder))
     request.getfixturevalue("no_broadcast")

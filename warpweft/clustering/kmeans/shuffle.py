@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, closing, contextmanager
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warpweft.clustering.kmeans.geometry import (
@@ -25,13 +26,13 @@ from warpweft.clustering.kmeans.geometry import (
 from warpweft.clustering.kmeans.seeding import CANDIDATES_PER_CLUSTER
 from warpweft.clustering.routed_strips import PlacedStrip, RoutedStrips, Routes, contents, per_value
 from warpweft.clustering.strips import Strip
-from warpweft.functions.numeric import double_array, long_array, sum_or_zero, zeros
+from warpweft.functions.numeric import long_array, sum_or_zero, zeros
 from warpweft.matrix import SparseMatrix
 from warpweft.operators.modularity import require_centrable
-from warpweft.packing import to_list_array
+from warpweft.packing import Batches, from_list_array, to_list_array
 from warpweft.storage import Scratch, checkpoint
 
-_NEAREST = "int(array_position(distances, array_min(distances)) - 1)"
+_DISTANCES = {"closest": "int", "to_closest": "double", "to_own": "double"}
 _SUMS = pa.schema({"id": pa.int64(), "raw": pa.list_(pa.float64())})
 
 
@@ -42,6 +43,33 @@ def shuffle_space(matrix: SparseMatrix, k: int, center: bool) -> Iterator[Column
         yield _ShuffleSpace(matrix.cols.ids, layout, k, center, scratch)
 
 
+class _Means(NamedTuple):
+    """The means of some ``clusters``, given by the four sums that ``distance_beyond_norm`` takes."""
+
+    clusters: np.ndarray
+    r_norm: float
+
+    @property
+    def sizes(self) -> np.ndarray:
+        return self.clusters[-1]
+
+    def distances(self, points: pa.RecordBatch) -> np.ndarray:
+        """The ``distance_beyond_norm`` of each point to each mean."""
+        point = [points[name].to_numpy()[:, None] for name in ("share", "pull")]
+        clusters = *self.clusters[:-1], self.sizes.clip(min=1)
+        distances = distance_beyond_norm(from_list_array(points["raw"], len(self.sizes)), point, clusters, self.r_norm)
+        distances[:, self.sizes == 0] = np.inf
+        return distances
+
+    def compare(self, batches: Batches) -> Batches:
+        """Replace ``raw`` by the ``_DISTANCES``. ``to_own`` means nothing for a point without a label."""
+        for points in batches:
+            distances, kept = self.distances(points), points.drop_columns("raw")
+            to_own = distances[np.arange(len(points)), points["label"].fill_null(0).to_numpy()]
+            found = np.int32(distances.argmin(axis=1)), distances.min(axis=1), to_own
+            yield pa.record_batch([*kept.columns, *found], [*kept.column_names, *_DISTANCES])
+
+
 class _ShuffleSpace:
     """Holds the points as a table with their ``id``, ``MOMENTS``, ``share``, ``label``, and ``norm = b . b``."""
 
@@ -70,13 +98,15 @@ class _ShuffleSpace:
     def approach(self, candidates: list[int], n_new: int) -> np.ndarray:
         n_old, is_candidate = len(candidates) - n_new, F.col("id").isin(candidates)
         place = F.array_position(long_array(candidates[n_old:]), F.col("id")).cast("int")
-        measured, _ = self._with_distances(self._seeded.withColumn("label", F.when(place > 0, place - 1)), n_new)
+        points, means = self._with_products(self._seeded.withColumn("label", F.when(place > 0, place - 1)), n_new)
 
-        before, now = F.col("gap") if n_old else F.lit(math.inf), F.expr("norm + array_min(distances)")
-        nearest = F.when(now < before, n_old + F.expr(_NEAREST)).otherwise(F.col("nearest"))
+        before, now = F.col("gap") if n_old else F.lit(math.inf), F.expr("norm + to_closest")
+        nearest = F.when(now < before, n_old + F.col("closest")).otherwise(F.col("nearest"))
         gap = F.when(is_candidate, 0.0).otherwise(F.least(now, before))
-        self._seeded = measured.withColumns({"gap": gap, "nearest": nearest}).drop("distances")
-        lines = {point.id: point.norm + np.array(point.distances) for point in measured.where(is_candidate).collect()}
+        measured, lines = self._with_distances(points, means), {}
+        self._seeded = measured.withColumns({"gap": gap, "nearest": nearest}).drop(*_DISTANCES)
+        for drawn in points.where(is_candidate).toArrow().to_batches():
+            lines.update(zip(drawn["id"].to_pylist(), drawn["norm"].to_numpy()[:, None] + means.distances(drawn)))
         return np.array([lines[candidate] for candidate in candidates])
 
     def followers(self, n_candidates: int) -> np.ndarray:
@@ -88,33 +118,33 @@ class _ShuffleSpace:
         self._labelled = self._seeded.withColumn("label", label).drop("gap", "nearest")
 
     def measure(self) -> Measures:
-        measured, sizes = self._with_distances(self._labelled, self._k)
-        own = F.when(sizes[F.col("label")] > 1, F.expr("greatest(norm + distances[label], 0D)")).otherwise(0.0)
-        self._measured = measured.withColumn("sq_distance", own)
-        saving, misplaced = F.expr("distances[label] - array_min(distances)"), F.expr(f"count_if(label != {_NEAREST})")
+        points, means = self._with_products(self._labelled, self._k)
+        sizes = long_array(np.int64(means.sizes))
+        own = F.when(sizes[F.col("label")] > 1, F.expr("greatest(norm + to_own, 0D)")).otherwise(0.0)
+        self._measured = self._with_distances(points, means).withColumn("sq_distance", own)
+        saving, misplaced = F.expr("to_own - to_closest"), F.expr("count_if(label != closest)")
         return Measures(*self._measured.agg(misplaced, sum_or_zero(saving), sum_or_zero("sq_distance")).first())
 
     def advance(self) -> None:
-        self._labelled = self._measured.withColumn("label", F.expr(_NEAREST)).drop("distances", "sq_distance")
+        self._labelled = self._measured.withColumn("label", F.col("closest")).drop(*_DISTANCES, "sq_distance")
 
     def result(self) -> DataFrame:
         return checkpoint(self._measured.select("id", "label", "sq_distance"))
 
-    def _with_distances(self, labelled: DataFrame, k: int) -> tuple[DataFrame, Column]:
-        """Add ``distances``, the ``distance_beyond_norm`` to each of ``k`` means. Also gives the clusters' sizes."""
+    def _with_products(self, labelled: DataFrame, k: int) -> tuple[DataFrame, _Means]:
+        """Add ``raw``, the inner product with the sum of each of ``k`` clusters. Also gives their means."""
         points = self._with_sums(labelled, k, lambda strip, weights: products_with_clusters(strip, weights[:, :k]), k)
-        points, sums = self._scratch.replace("points", points), [(0.0,) * 4] * k
+        points, sums = self._scratch.replace("points", points), np.zeros((4, k))
         clusters = points.dropna(subset="label").groupBy("label")
         clusters = clusters.agg(F.sum("total") / self._divisor, F.sum("pull"), F.expr("sum(raw[label])"), F.count("*"))
         for g, *measures in clusters.collect():
-            sums[g] = measures
-        *_, sizes = clusters = list(map(double_array, zip(*sums)))
-
-        def distance(raw: Column, g: Column) -> Column:
-            point, cluster = (F.col("share"), F.col("pull")), [values[g] for values in clusters]
-            return F.when(sizes[g] > 0, distance_beyond_norm(raw, point, cluster, self._r_norm)).otherwise(math.inf)
+            sums[:, g] = measures
+        return points, _Means(sums, self._r_norm)
 
-        return points.withColumn("distances", F.transform("raw", distance)).drop("raw"), sizes
+    def _with_distances(self, points: DataFrame, means: _Means) -> DataFrame:
+        """Several steps read the ``_DISTANCES``, so they are worked out once and stored."""
+        schema = ", ".join([points.drop("raw").schema.toDDL(), *map(" ".join, _DISTANCES.items())])
+        return self._scratch.replace("distances", points.mapInArrow(means.compare, schema))
 
     def _with_sums(
         self, labelled: DataFrame, k: int, measure: Callable[[Strip, np.ndarray], Iterable[np.ndarray]], width: int
