@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import plan_of, rows_of
-from tests.support.dense import Dense
-from warpweft import SparseMatrix, partitioning
+from tests.support.dense import Dense, labelling
+from warpweft import FitSettings, SparseMatrix, partitioning
+from warpweft.clustering import grouped
 from warpweft.frames import small_table
 from warpweft.operators.coherence import cluster_coherence
 from warpweft.operators.joins import BROADCAST_SETTING
@@ -78,3 +79,16 @@ def test_coherence_groups_the_entries_in_tasks_sized_for_them(spark):
     leaders = small_table(spark, [(0, 1, 0), (0, 2, 1)], "label int, rank int, id long")
     found = cluster_coherence(Dense.of(COUNTS + 1).to_spark(spark), leaders, 1)
     assert "REPARTITION_BY_NUM" in plan_of(found) and rows_of(found) == [(0, [0, 1], 1.0)]
+
+
+def test_the_columns_of_each_group_are_found_in_bounded_tasks_beside_a_heavy_one(spark, monkeypatch):
+    starts, single_start = [], grouped.single_start
+    monkeypatch.setattr(grouped, "single_start", lambda labels: starts.append(labels) or single_start(labels))
+    copies = spark.range(60_000).selectExpr("id % 100 AS i", "0L AS j", "1D AS v")
+    matrix = SparseMatrix.shaped(Dense.of(COUNTS).to_spark(spark).stored.union(copies), 100, 40)
+    counts, start = COUNTS + 600 * (np.arange(40) == 0), {j: j % 3 for j in range(40)}
+    groups = spark.range(100).selectExpr("id", "id DIV 2 AS group")
+    fitted = grouped.fit_per_group(matrix, groups, FitSettings(3, max_iterations=0), labelling(spark, start))
+    expected = [label for own in np.split(counts, 50) for label in Dense.of(own).fit(start, 3, sweeps=1).rows.values()]
+    assert [row[2] for row in rows_of(fitted)] == expected
+    assert largest_task(*starts) <= 1_000 < starts[0].count()
