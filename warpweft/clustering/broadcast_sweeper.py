@@ -22,13 +22,14 @@ from warpweft.clustering.problem import Chooser, Problem, RowSample, SweepSums,
 from warpweft.clustering.strips import Bucket, Courier, PartialSums, RowStrips, Strip
 from warpweft.kernels import sum_by_cell
 from warpweft.operators.joins import fits_broadcast
-from warpweft.packing import Batches
+from warpweft.packing import Batches, PackedRows
 
 # Held per column: its id, sum and part, and for each run its label before, during and after a sweep.
 _BYTES_PER_COLUMN = 20
 _LABELS_PER_COLUMN_AND_RUN = 3
 
 _COLUMNS = "run int, id long, label int, score double, total double"
+_STARTS = PackedRows(first_id=np.int64, gaps=np.int64, labels=np.int32)
 _BUCKET_RESULT = {
     "moved": np.uint8,
     "labels": np.int32,
@@ -44,17 +45,31 @@ def columns_fit_broadcast(problem: Problem) -> bool:
     return fits_broadcast(problem.matrix.spark, problem.matrix.cols.size * per_column)
 
 
+def _collect_starts(starts: DataFrame, n_runs: int, max_k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted column ids, and their labels in each run. Ids are sent as gaps, which mostly take a single byte."""
+
+    def pack(batches: Batches) -> Batches:
+        for batch in batches:
+            ids, labels = batch["id"].to_numpy(), pc.list_flatten(batch["labels"]).fill_null(max_k)
+            yield _STARTS.encode([{"first_id": ids[:1], "gaps": np.diff(ids), "labels": labels}])
+
+    packed = starts.sortWithinPartitions("id").mapInArrow(pack, _STARTS.schema).toArrow()
+    ids, labels = [np.zeros(0, np.int64)], [np.zeros(0, np.min_scalar_type(max_k))]
+    for block in _STARTS.decode(packed.to_batches()):
+        ids.append(np.append(block.first_id, block.gaps).cumsum())
+        labels.append(block.labels.astype(labels[0].dtype))
+    ids, labels = np.concatenate(ids), np.concatenate(labels).reshape(-1, n_runs)
+    order = np.argsort(ids, kind="stable")
+    return ids[order], np.ascontiguousarray(labels[order].T)
+
+
 class BroadcastSweeper:
     """A ``Sweeper`` for problems that pass ``columns_fit_broadcast``. Label ``max_k`` means no cluster."""
 
     def __init__(self, problem: Problem):
         self._problem = problem
-        kind = "array<byte>" if problem.max_k <= np.iinfo(np.int8).max else "array<int>"
-        starts = problem.starts.selectExpr("id", f"CAST(labels AS {kind}) AS labels").toArrow().sort_by("id")
-        self._col_ids = starts["id"].to_numpy()
+        self._col_ids, self._labels = _collect_starts(problem.starts, problem.runs, problem.max_k)
         self._col_parts = np.int32(self._col_ids % problem.parts)
-        labels = pc.list_flatten(starts["labels"]).fill_null(problem.max_k).to_numpy()
-        self._labels = np.ascontiguousarray(labels.reshape(-1, problem.runs).T, np.min_scalar_type(problem.max_k))
         self._has_scores, self._sample = np.zeros((problem.runs, problem.parts), bool), None
         self._strips = RowStrips(problem.matrix, self._col_ids, problem.max_k, problem.runs, problem.parts)
 

@@ -100,7 +100,8 @@ class Sweeps:
         valid = F.array(*(label_or_null(k, f"labels[{run}]") for run, k in enumerate(ks)))
         if bordered:
             valid = F.when(F.col("id") < 0, F.array_repeat(F.lit(max(ks)), len(ks))).otherwise(valid)
-        starts = matrix.cols.complete(starts).select("id", valid.alias("labels"))
+        # The starts are as many as the columns. Broadcasting them would collect them all, and at full width.
+        starts = matrix.cols.complete(starts.hint("merge")).select("id", valid.alias("labels"))
         self.settings = settings
         self.progress: dict[tuple[int, int], Progress] = {}
         self._whole_matrix = parts is None
