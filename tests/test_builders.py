@@ -2,10 +2,12 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tests.support.compare import plan_of, rows_of
 from warpweft.frames import small_table
 from warpweft.partitioning import on_all_cores
 from warpweft.session import session_settings
-from warpweft.sources.builders import word_counts
+from warpweft.sources import builders
+from warpweft.sources.builders import purchase_matrix, word_counts
 
 
 def test_word_counts_of_odd_texts(spark):
@@ -28,3 +30,13 @@ def test_a_file_with_one_row_group_is_counted_in_several_tasks(spark, tmp_path):
         texts, cores = spark.read.parquet(f"{tmp_path}/texts"), spark.sparkContext.defaultParallelism
         assert texts.rdd.getNumPartitions() >= cores
         assert word_counts(on_all_cores(texts, "id")).select(F.spark_partition_id()).distinct().count() == cores
+
+
+def test_orders_are_matched_to_their_lines_without_a_broadcast(spark, monkeypatch):
+    plans, checkpoint = [], builders.checkpoint
+    monkeypatch.setattr(builders, "checkpoint", lambda frame: plans.append(plan_of(frame)) or checkpoint(frame))
+    orders = small_table(spark, [(1, 10), (2, None), (3, 30), (3, 31), (None, 40)], "order long, customer long")
+    lines = [(1, 5, 2.0), (1, 5, 2.0), (1, None, 1.0), (2, 5, 1.0), (3, 6, 4.0), (4, 6, 1.0), (None, 7, 1.0)]
+    matrix = purchase_matrix(orders, small_table(spark, lines, "order long, product long, quantity double"))
+    assert rows_of(matrix.entries) == [(10, 5, 2.0), (10, 5, 2.0), (30, 6, 4.0), (31, 6, 4.0)]
+    assert len(plans) == 1 and "Broadcast" not in plans[0]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from warpweft.functions.text import words
 from warpweft.matrix import SparseMatrix
-from warpweft.operators.joins import lookup
+from warpweft.operators.joins import lookup, shuffle_lookup
 from warpweft.operators.numbering import number_rows
 from warpweft.partitioning import on_all_cores
 from warpweft.storage import checkpoint
@@ -42,5 +42,5 @@ def document_term_matrix(documents: DataFrame, min_documents: int) -> tuple[Spar
 
 def purchase_matrix(orders: DataFrame, lines: DataFrame) -> SparseMatrix:
     """Quantity by customer and product, from ``(order, customer)`` and ``(order, product, quantity)``."""
-    bought = lookup(lines, orders, "order")
+    bought = shuffle_lookup(lines, orders.hint("merge"), "order", n_facts=lines.count)
     return SparseMatrix.from_entries(checkpoint(bought.selectExpr("customer AS i", "product AS j", "quantity AS v")))
