@@ -15,6 +15,7 @@ from warpweft.operators.products import multiply
 from warpweft.operators.weighting import tf_idf
 from warpweft.plans import matrices
 from warpweft.session import session_settings
+from warpweft.sources.builders import purchase_matrix
 from warpweft.streaming.cells import MatrixUpserts
 
 COUNTS = np.random.default_rng(0).poisson(0.7, (100, 40))
@@ -92,3 +93,10 @@ def test_the_columns_of_each_group_are_found_in_bounded_tasks_beside_a_heavy_one
     expected = [label for own in np.split(counts, 50) for label in Dense.of(own).fit(start, 3, sweeps=1).rows.values()]
     assert [row[2] for row in rows_of(fitted)] == expected
     assert largest_task(*starts) <= 1_000 < starts[0].count()
+
+
+def test_order_lines_are_shuffled_to_their_orders_in_bounded_tasks(spark):
+    orders = spark.range(1_000).selectExpr("id AS order", "id % 50 AS customer")
+    lines = spark.range(3_000, numPartitions=1).selectExpr("id DIV 3 AS order", "id AS product", "1D AS quantity")
+    bought = purchase_matrix(orders, lines).entries
+    assert largest_task(bought) < 1_500 and rows_of(bought) == sorted((n // 3 % 50, n, 1.0) for n in range(3_000))
