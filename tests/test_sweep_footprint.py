@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from tests.support.dense import Dense
-from warpweft import FitSettings
+from warpweft import FitSettings, SparseMatrix
 from warpweft.clustering import sweeps as sweep_loop
 from warpweft.clustering.starts import random_starts
-from warpweft.clustering.strips import RowStrips
+from warpweft.clustering.strips import RowCensus, RowStrips
 from warpweft.clustering.sweeps import Sweeps
 from warpweft.operators.joins import BROADCAST_SETTING
 from warpweft.session import session_settings
@@ -77,3 +77,9 @@ def test_all_runs_share_one_message_from_a_strip_to_a_bucket(spark, monkeypatch)
         expected = dense.fit({j: labels[run] for j, labels in drawn}, 4)
         assert {col.id: col.label for col in found if col.run == run} == expected.cols
         assert {col.id: col.score for col in found if col.run == run} == pytest.approx(expected.col_scores)
+
+
+def test_a_short_row_that_is_sampled_by_chance_is_not_taken_for_a_long_one(spark, monkeypatch):
+    monkeypatch.setattr("warpweft.clustering.strips.MAX_STRIP_ENTRIES", 1_000)
+    entries = spark.range(60_000).selectExpr("IF(id < 30000, 0, id DIV 10) AS i", "id % 10 AS j", "1D AS v")
+    assert RowCensus.of(SparseMatrix.shaped(entries, 6_000, 10), 4).long_rows.tolist() == [0]

@@ -239,6 +239,10 @@ class RowCensus(NamedTuple):
         per_row = sampled.groupBy("i").agg(F.expr("count(j) AS entries"), F.expr("count_if(j IS NULL) AS declared"))
         long_rows = f"collect_list(i) FILTER (WHERE entries > {MAX_STRIP_ENTRIES / 2 * CENSUS_FRACTION})"
         [(*counts, long_rows)] = per_row.selectExpr("sum(entries)", "sum(declared)", long_rows).collect()
+        if long_rows:
+            # A short row can stand out in the sample by chance, and would cost every sweep a second pass.
+            lengths = matrix.stored.where(F.col("i").isin(long_rows)).groupBy("i").count().collect()
+            long_rows = [i for i, length in lengths if length > MAX_STRIP_ENTRIES / 2]
         n_entries, n_rows = ((count or 0) / CENSUS_FRACTION for count in counts)
         by_entries = task_count(matrix.spark, n_entries, _MIN_STRIP_ENTRIES, min(MAX_STRIP_ENTRIES, max_entries))
         return cls(max(by_entries, math.ceil(n_rows * width / MAX_TABLE_CELLS)), np.sort(np.int64(long_rows)))
